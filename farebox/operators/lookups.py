@@ -1,0 +1,33 @@
+"""Joining a large table to a lookup table on a key that may be very unevenly used."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+SALTS = 16
+
+
+def join_lookup(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Join (`inner` or `left`) so that no key, however busy, ends up in one task.
+
+    The lookup is measured first, so it should be stored or cheap to compute. A small one is
+    broadcast. A larger one is repeated once per salt, and each key's facts are spread over the
+    salts by a hash of their values, which a retried task repeats exactly.
+    """
+    if _text_bytes(lookup) <= max_broadcast_bytes:
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    spread = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _text_bytes(table: DataFrame) -> int:
+    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
