@@ -125,8 +125,7 @@ def scaled_features(rows: DataFrame) -> DataFrame:
 
 def correlations(rows: DataFrame, columns: Sequence[str] = FARE_COLUMNS) -> DataFrame:
     """Pearson's coefficient for each pair of columns; null if either is constant."""
-    summary = moments(rows, columns)
-    covariance = summary.covariance if summary.count else np.zeros((len(columns), len(columns)))
+    covariance = moments(rows, columns).covariance
 
     def pearson(a: int, b: int) -> float | None:
         spread = np.sqrt(covariance[a, a] * covariance[b, b])

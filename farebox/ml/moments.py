@@ -39,11 +39,14 @@ class Moments:
 
     @property
     def mean(self) -> np.ndarray:
+        """The means, exact for a constant column."""
         return np.clip(self.products[0, 1:] / self.count, self.least, self.greatest)
 
     @property
     def covariance(self) -> np.ndarray:
-        """The population covariance, exactly zero for a constant column."""
+        """The population covariance, exactly zero for a column that is constant or empty."""
+        if not self.count:
+            return self.products[1:, 1:]
         spread = self.products[1:, 1:] / self.count - np.outer(self.mean, self.mean)
         varies = (self.least < self.greatest) & (np.diag(spread) > 0)
         return np.where(np.outer(varies, varies), spread, 0.0)

@@ -48,7 +48,7 @@ def tune(train: DataFrame, grid: Sequence[Penalty] = PENALTY_GRID) -> Tuning:
 def grid_coefficients(rows: DataFrame, grid: Sequence[Penalty] = PENALTY_GRID) -> DataFrame:
     """Each feature's coefficient under each penalty, per unit and per deviation of the feature."""
     train = moments(train_test(rows)[0], FARE_COLUMNS)
-    deviation = dict(zip(FARE_COLUMNS, train.deviation.tolist())) if train.count else {}
+    deviation = dict(zip(FARE_COLUMNS, train.deviation.tolist()))
     return small_frame(
         rows.sparkSession,
         [
