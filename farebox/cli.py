@@ -9,11 +9,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.ml.features import NoTrainingRowsError
+from farebox.errors import JobError
 from farebox.operators.run_history import model_scores
 from farebox.plans import daily_revenue, exports, processing, refresh, training, workflow
 from farebox.queries import catalogue
-from farebox.schemas import ZONE_COLUMNS, MissingColumnsError, NoInputError
+from farebox.schemas import ZONE_COLUMNS
 from farebox.session import build_session
 from farebox.sources import parquet
 from farebox.sources.processed import read_processed
@@ -98,7 +98,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result = _run_live(spark, LIVE_COMMANDS[command], **arguments)
         else:
             result = BATCH_COMMANDS[command](spark, **arguments)
-    except (NoInputError, MissingColumnsError, NoTrainingRowsError) as error:
+    except JobError as error:
         log.error("%s", error)
         return 1
     if isinstance(result, DataFrame):

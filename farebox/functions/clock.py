@@ -11,16 +11,18 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EXACT_SECONDS = "decimal(19,6)"
 
 
-def micros_between(start: Column, end: Column) -> Column:
-    """Microseconds from `start` to `end`, negative if `end` is earlier."""
-    return ((end - start).cast("decimal(19,6)") * MICROS_PER_SECOND).cast("bigint")
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from `start` to `end`, with fractions and sign."""
+    return (end - start).cast(_EXACT_SECONDS).cast("double")
 
 
 def minutes_between(start: Column, end: Column) -> Column:
     """Minutes from `start` to `end`, with fractions and sign."""
-    return micros_between(start, end) / MICROS_PER_MINUTE
+    # Going back to whole microseconds leaves the division as the only step that rounds.
+    return F.rint(seconds_between(start, end) * MICROS_PER_SECOND) / MICROS_PER_MINUTE
 
 
 def month_start(time: Column) -> Column:
@@ -30,7 +32,7 @@ def month_start(time: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds on the wall clock since the start of 1970."""
-    return micros_between(F.expr(_EPOCH), time)
+    return ((time - F.expr(_EPOCH)).cast(_EXACT_SECONDS) * MICROS_PER_SECOND).cast("bigint")
 
 
 def to_instant(time: Column) -> Column:

@@ -1,15 +1,29 @@
-"""The cleaning rules, declared once for the filter, the audit and the quarantine."""
+"""The cleaning rules, declared once for the filter, the audit and the quarantine.
 
+A rule gives two SQL conditions over a trip and its features. The trip is clean if every rule
+`holds`, and a rule is blamed for its rejection if it `fails`. A limit on a missing value does
+neither, which leaves the blame to the rule that explains why the value is missing.
+"""
+
+from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from farebox.functions.values import nan_to_null
 from farebox.schemas import CORE_SCHEMA, DROPOFF_TIME, PICKUP_TIME
 
 
+class Rule(Protocol):
+    """What cleaning needs to know of a rule; `fails` must never be null."""
+
+    name: str
+    holds: str
+    fails: str
+
+
 @dataclass(frozen=True)
 class Required:
     """A core column must hold a value; NaN is none."""
@@ -20,23 +34,20 @@ class Required:
     def name(self) -> str:
         return f"missing_{self.column}"
 
-    def holds(self) -> Column:
-        value = F.col(self.column)
+    @property
+    def holds(self) -> str:
         if CORE_SCHEMA[self.column].dataType == DoubleType():
-            return value.isNotNull() & ~F.isnan(value)
-        return value.isNotNull()
+            return _is_number(self.column)
+        return f"{self.column} IS NOT NULL"
 
-    def fails(self) -> Column:
-        return ~self.holds()
+    @property
+    def fails(self) -> str:
+        return f"NOT ({self.holds})"
 
 
 @dataclass(frozen=True)
 class InRange:
-    """A column must lie between two limits; the upper one is always allowed.
-
-    A missing value neither holds nor fails: the row is not clean, but the blame goes to the rule
-    that explains why the value is missing.
-    """
+    """A column must lie between two limits; the upper one is always allowed."""
 
     name: str
     column: str
@@ -44,17 +55,33 @@ class InRange:
     high: float
     allow_low: bool = True
 
-    def holds(self) -> Column:
-        value = F.col(self.column)
-        above_low = value >= self.low if self.allow_low else value > self.low
+    @property
+    def holds(self) -> str:
+        above = ">=" if self.allow_low else ">"
         # Spark orders NaN above every number, so the upper limit excludes it.
-        return above_low & (value <= self.high)
+        return f"{self.column} {above} {self.low} AND {self.column} <= {self.high}"
+
+    @property
+    def fails(self) -> str:
+        return f"{_is_number(self.column)} AND NOT ({self.holds})"
 
-    def fails(self) -> Column:
-        return nan_to_null(F.col(self.column)).isNotNull() & ~self.holds()
 
+@dataclass(frozen=True)
+class PickedUpIn:
+    """The pickup must lie in one year. Without this rule, a month of the year spans all years."""
+
+    year: int
+    name: str = "pickup_year"
+
+    @property
+    def holds(self) -> str:
+        start, end = (f"TIMESTAMP_NTZ '{year:04d}-01-01'" for year in (self.year, self.year + 1))
+        return f"{PICKUP_TIME} >= {start} AND {PICKUP_TIME} < {end}"
+
+    @property
+    def fails(self) -> str:
+        return f"({self.holds}) IS FALSE"
 
-Rule = Required | InRange
 
 REQUIRED_COLUMNS = (
     PICKUP_TIME,
@@ -78,3 +105,17 @@ FARE_PER_MILE = InRange("fare_per_mile", "fare_per_mile", 1, 100)
 RANGE_RULES = (DURATION, DISTANCE, PASSENGERS, FARE, TOTAL, SPEED, FARE_PER_MILE)
 
 CLEANING_RULES = COMPLETENESS_RULES + RANGE_RULES
+
+
+def all_hold(rules: Iterable[Rule]) -> Column:
+    """True for the rows that pass every rule, and false or null for the others."""
+    return F.expr(" AND ".join(f"({rule.holds})" for rule in rules) or "true")
+
+
+def any_fails(rules: Iterable[Rule]) -> Column:
+    """True for the rows that fail a rule, and false for the others."""
+    return F.expr(" OR ".join(f"({rule.fails})" for rule in rules) or "false")
+
+
+def _is_number(column: str) -> str:
+    return f"{column} IS NOT NULL AND NOT isnan({column})"

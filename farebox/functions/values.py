@@ -1,9 +1,6 @@
 """General helpers for dirty numbers and costly expressions."""
 
 import math
-import operator
-from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,11 +16,6 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """True where every condition is."""
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def evaluated_once(value: Column) -> Column:
     """The value, computed once per row however many later filters use it.
 

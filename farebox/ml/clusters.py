@@ -52,10 +52,9 @@ def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
         return profiles.withColumn("cluster", F.col("profile"))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     laid_out = points.repartition(_PARTITIONS, "pulocationid").sortWithinPartitions("pulocationid")
+    k_means = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=1e-10, predictionCol="cluster")
     for start in range(_MAX_STARTS):
-        model = KMeans(
-            k=clusters, seed=seed + start, maxIter=_MAX_ITERATIONS, tol=1e-10, predictionCol="cluster"
-        ).fit(laid_out)
+        model = k_means.setSeed(seed + start).fit(laid_out)
         members = model.transform(points).drop("features")
         if members.select("cluster").distinct().count() == clusters:
             return members

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.frames import persisted, small_frame
 from farebox.ml import estimators
 from farebox.ml.fares import fit_baseline, fit_robust, formula_fare
 from farebox.ml.features import FARE_COLUMNS, FARE_TARGET
@@ -12,7 +13,7 @@ from farebox.ml.metrics import error_scores
 from farebox.ml.network import train_network
 from farebox.ml.tuning import tune
 from farebox.operators.splits import train_test
-from farebox.session import concurrently, persisted, small_frame
+from farebox.session import side_by_side
 
 
 def compare_fare_models(rows: DataFrame) -> DataFrame:
@@ -24,14 +25,14 @@ def compare_fare_models(rows: DataFrame) -> DataFrame:
     with persisted(rows.select("row_id", *FARE_COLUMNS)) as cached:
         train, test = train_test(cached)
         test_rows = test.count()
-        fits = [
-            lambda: estimators.fit(estimators.fare_forest(), train),
+        forest, network, robust, tuned, baseline = side_by_side(
+            spark,
+            lambda: estimators.fit_forest(train),
             lambda: train_network(cached).network,
             lambda: fit_robust(train),
             lambda: tune(train).model,
             lambda: fit_baseline(train),
-        ]
-        forest, network, robust, tuned, baseline = concurrently(spark, lambda fit: fit(), fits)
+        )
         predictions = {
             "formula": formula_fare(),
             "huber": robust.prediction(),
@@ -40,8 +41,9 @@ def compare_fare_models(rows: DataFrame) -> DataFrame:
             "tree": F.col("predicted_fare"),
             "tuned": tuned.prediction(),
         }
+        fare = F.col(FARE_TARGET)
         aggregates = [
-            F.struct(*error_scores(F.col(FARE_TARGET), F.col(name), "rmse", "mae", "r2")).alias(name)
+            F.struct(*error_scores(fare, F.col(name), "rmse", "mae", "r2")).alias(name)
             for name in predictions
         ]
         scores = forest.transform(test).withColumns(predictions).agg(*aggregates).first()

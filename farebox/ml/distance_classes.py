@@ -9,12 +9,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.frames import small_frame
 from farebox.functions.estimates import rule_miles
 from farebox.functions.features import DISTANCE_CLASSES, distance_class
 from farebox.ml import estimators
 from farebox.ml.features import CLASS_FEATURES, CLASS_TARGET
 from farebox.ml.metrics import class_scores, confusion_counts
-from farebox.session import small_frame
 
 # Columns from which the distance, and with it the class, can be read off.
 LEAKING_COLUMNS = frozenset({"trip_distance", "fare_per_mile", "average_speed_mph"})

@@ -32,8 +32,8 @@ class DurationModel:
     def transform(self, trips: DataFrame) -> DataFrame:
         """Add `predicted_minutes`, kept within the speeds that a clean trip can have."""
         minutes = F.exp(self.curve.prediction() + F.get(F.lit(self.allowances), _slot()))
-        minutes_at_one_mph = 60 * F.col("trip_distance")
-        fastest, slowest = minutes_at_one_mph / rules.SPEED.high, minutes_at_one_mph / rules.SPEED.low
+        at_one_mph = 60 * F.col("trip_distance")
+        fastest, slowest = at_one_mph / rules.SPEED.high, at_one_mph / rules.SPEED.low
         predicted = F.least(F.greatest(minutes, fastest), slowest)
         return _with_log_miles(trips).select(*trips.columns, predicted.alias("predicted_minutes"))
 
@@ -45,9 +45,7 @@ def fit_durations(train: DataFrame) -> DurationModel:
     curve = fit_linear(Moments.total(_COLUMNS, slots.values()))
     allowances = [0.0] * _SLOTS
     for slot, trips in slots.items():
-        *inputs, actual = trips.mean.tolist()
-        expected = curve.intercept + sum(w * x for w, x in zip(curve.coefficients.values(), inputs))
-        allowances[slot] = (actual - expected) * trips.count / (trips.count + _PRIOR_TRIPS)
+        allowances[slot] = -curve.mean_error(trips) * trips.count / (trips.count + _PRIOR_TRIPS)
     return DurationModel(curve, allowances)
 
 

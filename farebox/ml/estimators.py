@@ -5,8 +5,10 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 
+from farebox.errors import NoTrainingRowsError
+from farebox.frames import spread_over_cores
 from farebox.ml.fares import BASELINE_PENALTY
-from farebox.ml.features import FARE_FEATURES, FARE_TARGET, NoTrainingRowsError
+from farebox.ml.features import FARE_COLUMNS, FARE_FEATURES, FARE_TARGET
 from farebox.ml.linear import Penalty
 from farebox.operators.splits import DEFAULT_SEED
 
@@ -56,3 +58,8 @@ def fit(stages: Pipeline, train: DataFrame) -> PipelineModel:
     if train.isEmpty():
         raise NoTrainingRowsError
     return stages.fit(train)
+
+
+def fit_forest(train: DataFrame) -> PipelineModel:
+    """Fit `fare_forest`. Its work per row is so heavy that even a small input needs every core."""
+    return fit(fare_forest(), spread_over_cores(train.select("row_id", *FARE_COLUMNS), "row_id"))

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.frames import small_frame
 from farebox.functions.estimates import rule_fare
 from farebox.ml.features import FARE_COLUMNS, FARE_TARGET
 from farebox.ml.linear import LinearModel, Penalty, fit_huber, fit_linear
 from farebox.ml.metrics import error_scores
 from farebox.ml.moments import moments
 from farebox.operators.splits import train_test
-from farebox.session import small_frame
 
 BASELINE_PENALTY = Penalty(reg_param=0.1, elastic_net=0.0)
 

@@ -8,12 +8,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.frames import small_frame
 from farebox.functions.clock import month_start
 from farebox.ml.moments import Moments, moments, moments_by
 from farebox.operators.routes import with_known_route
 from farebox.operators.splits import is_test, split_name, train_test
 from farebox.schemas import PICKUP_TIME
-from farebox.session import small_frame
 
 # The inputs of the fare models and of the distance classifier, in vector order. The classifier
 # must not see trip_distance, because its target is made from it.
@@ -36,13 +36,6 @@ DRIFT_COLUMNS = ("passenger_count", "trip_distance", "trip_duration_minutes", "f
 MIN_DEVIATION = 1e-6
 
 
-class NoTrainingRowsError(ValueError):
-    """A model was given nothing to learn from."""
-
-    def __init__(self):
-        super().__init__("There are no training rows; check the input and the sample fraction")
-
-
 @dataclass(frozen=True)
 class Standardizer:
     """Maps columns to mean 0 and population deviation 1, and back."""
@@ -93,9 +86,10 @@ def feature_vectors(rows: DataFrame) -> DataFrame:
 def feature_statistics(rows: DataFrame) -> DataFrame:
     """The means and deviations with which the fare features and the fare are standardised."""
     scaler = Standardizer.of(moments(rows, FARE_COLUMNS))
+    count = scaler.row_count
     return small_frame(
         rows.sparkSession,
-        [(name, scaler.row_count, scaler.mean[name], scaler.deviation[name]) for name in FARE_COLUMNS],
+        [(name, count, scaler.mean[name], scaler.deviation[name]) for name in FARE_COLUMNS],
         "column_name string, row_count bigint, mean_value double, std_value double",
     )
 

@@ -1,9 +1,9 @@
 """Linear models solved from moments, and applied as plain column arithmetic.
 
+Spark does all the work that grows with the rows; what is left is a system of about ten equations.
 In every fit the last column of the moments is the target and the others are the features.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.ml.features import NoTrainingRowsError
+from farebox.errors import NoTrainingRowsError
 from farebox.ml.moments import Moments, moments_by
 
 _TOLERANCE = 1e-12
@@ -40,15 +40,23 @@ class LinearModel:
     coefficients: dict[str, float]
 
     def prediction(self) -> Column:
-        terms = (F.col(name) * weight for name, weight in self.coefficients.items())
-        return sum(terms, F.lit(self.intercept))
+        """The predicted target of a row; null if one of its features is."""
+        terms = [f"`{name}` * {weight!r}D" for name, weight in self.coefficients.items()]
+        return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
+
+    def mean_error(self, rows: Moments) -> float:
+        """The mean of prediction minus target on the rows behind these moments."""
+        return float(self.intercept + self._error_weights() @ rows.mean)
 
     def rmse(self, rows: Moments) -> float | None:
         """The root mean squared error on the rows behind these moments, without reading them."""
         if not rows.count:
             return None
-        error = np.array([self.intercept, *self.coefficients.values(), -1.0])
-        return float(np.sqrt(max(error @ rows.products @ error, 0.0) / rows.count))
+        variance = self._error_weights() @ rows.covariance @ self._error_weights()
+        return float(np.sqrt(max(variance, 0.0) + self.mean_error(rows) ** 2))
+
+    def _error_weights(self) -> np.ndarray:
+        return np.array([*self.coefficients.values(), -1.0])
 
 
 def fit_linear(train: Moments, penalty: Penalty = NO_PENALTY) -> LinearModel:
@@ -59,7 +67,7 @@ def fit_linear(train: Moments, penalty: Penalty = NO_PENALTY) -> LinearModel:
     """
     if not train.count:
         raise NoTrainingRowsError
-    covariance, deviation, mean = train.covariance, train.deviation, train.mean
+    covariance, deviation = train.covariance, train.deviation
     weights = np.zeros(len(train.columns) - 1)
     used = np.flatnonzero(deviation[:-1])
     if used.size and deviation[-1]:
@@ -69,7 +77,7 @@ def fit_linear(train: Moments, penalty: Penalty = NO_PENALTY) -> LinearModel:
         curvature += ridge * np.eye(used.size)
         lasso = penalty.reg_param * penalty.elastic_net
         weights[used] = _minimise(curvature, covariance[used, -1] / scale, lasso) / scale
-    return _model(train.columns, [mean[-1] - weights @ mean[:-1], *weights])
+    return _model(train, weights)
 
 
 def fit_huber(rows: DataFrame, summary: Moments, threshold: float) -> LinearModel:
@@ -83,9 +91,10 @@ def fit_huber(rows: DataFrame, summary: Moments, threshold: float) -> LinearMode
     start = fit_linear(summary)
     if not threshold:
         return start
-    free = np.flatnonzero([1.0, *summary.deviation[:-1]])
-    scale = np.sqrt(np.diag(summary.products)[free] / summary.count)
-    trial = np.array([start.intercept, *start.coefficients.values(), -1.0])
+    deviation = np.array([1.0, *summary.deviation[:-1]])
+    free = np.flatnonzero(deviation)
+    scale = deviation[free]
+    trial = np.array([0.0, *start.coefficients.values(), -1.0])
     best, damping = None, _MIN_DAMPING
     for _ in range(_MAX_HUBER_PASSES):
         reached = _huber_point(rows, summary, trial, threshold)
@@ -93,33 +102,41 @@ def fit_huber(rows: DataFrame, summary: Moments, threshold: float) -> LinearMode
             best, damping = reached, max(damping / 10, _MIN_DAMPING)
         else:
             damping = min(damping * 100, 1)
-        curvature = (summary.products - (1 - damping) * best.outliers)[np.ix_(free, free)]
+        curvature = (best.inliers + damping * best.outliers)[np.ix_(free, free)]
         step = _solve(curvature / np.outer(scale, scale), best.gradient[free] / scale)
         trial = best.terms.copy()
         trial[free] -= step / scale
         if np.abs(step).max() <= _HUBER_TOLERANCE * threshold:
-            return _model(summary.columns, trial[:-1])
+            return _model(summary, trial[1:-1], offset=trial[0])
     raise RuntimeError(f"The Huber fit did not converge in {_MAX_HUBER_PASSES} passes")
 
 
 class _HuberPoint(NamedTuple):
+    """The loss at some terms, and the summed products of the rows on each side of the threshold."""
+
     terms: np.ndarray
     loss: float
     gradient: np.ndarray
+    inliers: np.ndarray
     outliers: np.ndarray
 
 
 def _huber_point(
     rows: DataFrame, summary: Moments, terms: np.ndarray, threshold: float
 ) -> _HuberPoint:
-    """Loss and gradient where a row's error is `terms` times (1, *features, target)."""
-    error = _model(summary.columns, terms[:-1]).prediction() - F.col(summary.columns[-1])
-    sides = moments_by(rows.where(F.abs(error) > threshold), summary.columns, F.signum(error))
-    outliers = Moments.total(summary.columns, sides.values())
-    pull = threshold * sum((sign * side.products[0] for sign, side in sides.items()), 0 * terms)
-    inlier_slope = (summary.products - outliers.products) @ terms
-    loss = terms @ (inlier_slope / 2 + pull) - outliers.count * threshold**2 / 2
-    return _HuberPoint(terms, loss, inlier_slope + pull, outliers.products)
+    """One scan, where a row's error is `terms` times (1, *centred features, centred target)."""
+    predicted = _model(summary, terms[1:-1], offset=terms[0]).prediction()
+    error = predicted - F.col(summary.columns[-1])
+    sides = moments_by(rows.where(F.abs(error) > threshold), summary.columns, error > 0)
+    too_high, too_low = (
+        sides.get(side, Moments.total(summary.columns)).products_about(summary.mean)
+        for side in (True, False)
+    )
+    outliers = too_high + too_low
+    inliers = summary.products_about(summary.mean) - outliers
+    pull = threshold * (too_high - too_low)[0]
+    loss = terms @ (inliers @ terms / 2 + pull) - outliers[0, 0] * threshold**2 / 2
+    return _HuberPoint(terms, loss, inliers @ terms + pull, inliers, outliers)
 
 
 def _minimise(curvature: np.ndarray, pull: np.ndarray, lasso: float) -> np.ndarray:
@@ -139,6 +156,7 @@ def _solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(matrix, vector, rcond=_TOLERANCE)[0]
 
 
-def _model(columns: Sequence[str], terms: Sequence[float]) -> LinearModel:
-    intercept, *weights = map(float, terms)
-    return LinearModel(intercept, dict(zip(columns[:-1], weights, strict=True)))
+def _model(summary: Moments, weights: np.ndarray, offset: float = 0.0) -> LinearModel:
+    """The model with these weights that is off by `offset` for the average row."""
+    intercept = summary.mean[-1] + offset - weights @ summary.mean[:-1]
+    return LinearModel(float(intercept), dict(zip(summary.columns[:-1], weights.tolist())))

@@ -6,13 +6,13 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.session import small_frame
+from farebox.frames import small_frame
 
 WEIGHTED = "weighted"
 
 
 def error_scores(actual: Column, predicted: Column, *names: str) -> list[Column]:
-    """Aggregates by name: any of `rmse`, `mae`, `mean_error` and `r2` (null if `actual` is flat)."""
+    """Aggregates by name: `rmse`, `mae`, `mean_error` or `r2` (null if `actual` is flat)."""
     error = predicted - actual
     mean_square = F.avg(error * error)
     explained = 1 - F.try_divide(mean_square, F.var_pop(actual))

@@ -1,4 +1,4 @@
-"""Counts, sums and sums of products: all that linear models and feature statistics need.
+"""Counts, means and covariances: all that linear models and feature statistics need.
 
 One aggregation reduces any number of rows to under a hundred numbers per group. Groups can be
 added up afterwards, so every fold, month and penalty is fitted from the same single scan.
@@ -9,85 +9,94 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+# Sums of squares lose a deviation that is smaller than this share of its column's mean.
+_MIN_RELATIVE_DEVIATION = 1e-3
+
 
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """The moments of some rows. `products` sums the outer product of (1, *columns) with itself."""
+    """The number, means and population covariance of some rows, exact for a constant column."""
 
     columns: tuple[str, ...]
-    products: np.ndarray
-    least: np.ndarray
-    greatest: np.ndarray
+    count: int
+    mean: np.ndarray
+    covariance: np.ndarray
 
     @classmethod
-    def total(cls, columns: Sequence[str], groups: Iterable["Moments"]) -> "Moments":
-        """The moments of the groups' rows together."""
+    def total(cls, columns: Sequence[str], groups: Iterable["Moments"] = ()) -> "Moments":
+        """The moments of the groups' rows together; without groups, those of no rows."""
         size = len(columns)
-        products = np.zeros((size + 1, size + 1))
-        least, greatest = np.full(size, np.inf), np.full(size, -np.inf)
-        for group in groups:
-            products += group.products
-            least, greatest = np.minimum(least, group.least), np.maximum(greatest, group.greatest)
-        return cls(tuple(columns), products, least, greatest)
-
-    @property
-    def count(self) -> int:
-        return int(self.products[0, 0])
+        return sum(groups, cls(tuple(columns), 0, np.zeros(size), np.zeros((size, size))))
 
-    @property
-    def mean(self) -> np.ndarray:
-        """The means, exact for a constant column."""
-        return np.clip(self.products[0, 1:] / self.count, self.least, self.greatest)
-
-    @property
-    def covariance(self) -> np.ndarray:
-        """The population covariance, exactly zero for a column that is constant or empty."""
-        if not self.count:
-            return self.products[1:, 1:]
-        spread = self.products[1:, 1:] / self.count - np.outer(self.mean, self.mean)
-        varies = (self.least < self.greatest) & (np.diag(spread) > 0)
-        return np.where(np.outer(varies, varies), spread, 0.0)
+    def __add__(self, other: "Moments") -> "Moments":
+        count = self.count + other.count
+        share, gap = other.count / max(count, 1), other.mean - self.mean
+        within = (1 - share) * self.covariance + share * other.covariance
+        between = (1 - share) * share * np.outer(gap, gap)
+        return Moments(self.columns, count, self.mean + share * gap, within + between)
 
     @property
     def deviation(self) -> np.ndarray:
         """The population standard deviations."""
         return np.sqrt(np.diag(self.covariance))
 
+    def products_about(self, centre: np.ndarray) -> np.ndarray:
+        """The outer product of (1, *(values - centre)) with itself, summed over the rows."""
+        offset = np.array([1.0, *(self.mean - centre)])
+        return self.count * (np.outer(offset, offset) + np.pad(self.covariance, (1, 0)))
+
 
 def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of numeric columns that hold no nulls."""
-    totals = rows.selectExpr(*_as_doubles(columns)).agg(*_aggregates(columns)).first()
-    return Moments.total(columns, [_unpack(columns, *totals)] if totals[0][0] else [])
+    return Moments.total(columns, _precise_moments(rows, columns, keys=[]).values())
 
 
 def moments_by(rows: DataFrame, columns: Sequence[str], group: Column) -> dict[Hashable, Moments]:
     """The moments for each value of `group`, which must have few values: folds, months, hours."""
-    grouped = rows.withColumn("_group", group).selectExpr("_group", *_as_doubles(columns))
-    totals = grouped.groupBy("_group").agg(*_aggregates(columns)).collect()
-    return {key: _unpack(columns, *figures) for key, *figures in totals}
+    groups = _precise_moments(rows.withColumn("_group", group), columns, keys=["_group"])
+    return {value: summary for (value,), summary in groups.items()}
 
 
-def _as_doubles(columns: Sequence[str]) -> list[str]:
-    return [f"CAST(`{name}` AS double) AS `{name}`" for name in columns]
+def _precise_moments(
+    rows: DataFrame, columns: Sequence[str], keys: list[str]
+) -> dict[tuple, Moments]:
+    """Sum around zero, and again around the means in the rare case that this lost precision."""
+    groups = _summed_around(np.zeros(len(columns)), rows, columns, keys)
+    overall = Moments.total(columns, groups.values())
+    is_lost = overall.deviation < _MIN_RELATIVE_DEVIATION * np.abs(overall.mean)
+    if np.any(is_lost & (overall.deviation > 0)):
+        return _summed_around(overall.mean, rows, columns, keys)
+    return groups
 
 
-def _aggregates(columns: Sequence[str]) -> list[Column]:
+def _summed_around(
+    origin: np.ndarray, rows: DataFrame, columns: Sequence[str], keys: list[str]
+) -> dict[tuple, Moments]:
     names = [f"`{name}`" for name in columns]
-    upper_triangle = [
-        "CAST(count(*) AS double)",
-        *[f"sum({name})" for name in names],
-        *[f"sum({a} * {b})" for a, b in combinations_with_replacement(names, 2)],
-    ]
-    lists = (upper_triangle, [f"min({name})" for name in names], [f"max({name})" for name in names])
-    return [F.expr(f"array({', '.join(aggregates)})") for aggregates in lists]
-
-
-def _unpack(columns: Sequence[str], upper_triangle: list, least: list, greatest: list) -> Moments:
-    size = len(columns) + 1
-    products = np.zeros((size, size))
-    products[np.triu_indices(size)] = upper_triangle
-    products += np.triu(products, 1).T
-    return Moments(tuple(columns), products, np.array(least), np.array(greatest))
+    shifted = [f"double({name}) - ({at!r}D) AS {name}" for name, at in zip(names, origin.tolist())]
+    lists = {
+        "sums": [f"sum({name})" for name in names],
+        "products": [f"sum({a} * {b})" for a, b in combinations_with_replacement(names, 2)],
+        "least": [f"min({name})" for name in names],
+        "greatest": [f"max({name})" for name in names],
+    }
+    aggregates = [F.expr(f"array({', '.join(parts)}) AS {name}") for name, parts in lists.items()]
+    groups = rows.selectExpr(*keys, *shifted).groupBy(*keys)
+    totals = groups.agg(F.count("*").alias("rows"), *aggregates).collect()
+    return {line[: len(keys)]: _unpack(line, columns, origin) for line in totals if line.rows}
+
+
+def _unpack(totals: Row, columns: Sequence[str], origin: np.ndarray) -> Moments:
+    mean = np.clip(np.array(totals.sums) / totals.rows, totals.least, totals.greatest)
+    products = np.zeros((len(columns), len(columns)))
+    products[np.triu_indices(len(columns))] = totals.products
+    covariance = (products + np.triu(products, 1).T) / totals.rows - np.outer(mean, mean)
+
+    # The extremes tell for certain whether a column varies, and give a floor to its variance.
+    width = np.subtract(totals.greatest, totals.least)
+    covariance = np.where(np.outer(width > 0, width > 0), covariance, 0.0)
+    np.fill_diagonal(covariance, np.maximum(np.diag(covariance), width**2 / (2 * totals.rows)))
+    return Moments(tuple(columns), totals.rows, origin + mean, covariance)

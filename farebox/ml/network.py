@@ -1,9 +1,10 @@
 """The fare network, trained across the cluster by model averaging (McMahan et al., 2017).
 
-The training rows are dealt once into shards of bounded size. In every epoch each task starts from
-the shared weights and makes one pass of mini-batch steps over its shard, and Spark averages the
-results. Shards and their order come from hashes of `row_id`, so neither a lost executor nor the
-size of the cluster changes the model.
+Training goes through a few phases. In each, Spark deals rows into shards, every task starts from
+the shared weights and takes mini-batch steps through its shard, and Spark averages the results. A
+large table is divided among the phases, so that one epoch is enough; a small one is gone through
+several times. Phases, shards and their order come from hashes of `row_id`, so neither a lost
+executor nor the size of the cluster changes the model.
 """
 
 import math
@@ -12,47 +13,61 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.errors import NoTrainingRowsError
 from farebox.ml import perceptron
-from farebox.ml.features import (
-    FARE_COLUMNS,
-    FARE_FEATURES,
-    FARE_TARGET,
-    NoTrainingRowsError,
-    Standardizer,
-)
+from farebox.ml.features import FARE_COLUMNS, FARE_FEATURES, FARE_TARGET, Standardizer
 from farebox.ml.moments import Moments, moments_by
 from farebox.operators.splits import DEFAULT_SEED, is_test, train_test
-from farebox.session import persisted
 
 # The tasks receive this module's code with their work, so executors need not install the package.
 cloudpickle.register_pickle_by_value(perceptron)
 
 LAYER_SIZES = (len(FARE_FEATURES), 64, 32, 1)
 
-ROWS_PER_SHARD = 500_000
-MIN_SHARDS = 8
+_PHASES = 5
+_MIN_SHARDS, _MAX_SHARDS = 8, 20_000
+_MIN_ROWS_PER_SHARD, _USUAL_ROWS_PER_SHARD = 50_000, 500_000
 
 # Without a chosen batch size, a shard is cut into this many batches, within these limits of size.
-_STEPS_PER_EPOCH = 200
-_BATCH_LIMITS = (8, 512)
+_STEPS_PER_SHARD = 200
+_MIN_BATCH_SIZE, _MAX_BATCH_SIZE = 8, 512
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long and how fast to learn. The rate falls in a straight line to zero."""
+    """How the rows are divided and how fast they are learned."""
 
-    epochs: int = 5
-    batch_size: int | None = None
+    epochs: int
+    phases_per_epoch: int
+    shards: int
+    batch_size: int
+    steps_per_shard: int
     learning_rate: float = 0.005
     seed: int = DEFAULT_SEED
 
-    def __post_init__(self):
-        if self.epochs < 1 or (self.batch_size is not None and self.batch_size < 1):
+    @classmethod
+    def for_rows(
+        cls, train_rows: int, epochs: int | None = None, batch_size: int | None = None
+    ) -> "Schedule":
+        """The schedule that suits this many rows, but for the settings that are given."""
+        if any(setting is not None and setting < 1 for setting in (epochs, batch_size)):
             raise ValueError("The number of epochs and the batch size must be at least 1")
+        phases = int(np.clip(train_rows // (_MIN_SHARDS * _MIN_ROWS_PER_SHARD), 1, _PHASES))
+        phase_rows = math.ceil(train_rows / phases)
+        shards = int(np.clip(phase_rows // _USUAL_ROWS_PER_SHARD, _MIN_SHARDS, _MAX_SHARDS))
+        shard_rows = math.ceil(phase_rows / shards)
+        fitting_size = np.clip(shard_rows // _STEPS_PER_SHARD, _MIN_BATCH_SIZE, _MAX_BATCH_SIZE)
+        batch_size = batch_size or int(fitting_size)
+        epochs = epochs or math.ceil(_PHASES / phases)
+        return cls(epochs, phases, shards, batch_size, math.ceil(shard_rows / batch_size))
+
+    def rate_at(self, phase: int) -> float:
+        """The learning rate at the start of a phase; it falls in a straight line to zero."""
+        return self.learning_rate * (1 - phase / (self.epochs * self.phases_per_epoch))
 
 
 @dataclass(frozen=True)
@@ -77,69 +92,82 @@ class FareNetwork:
 
 @dataclass(frozen=True)
 class Training:
-    """A trained network and how it got there; the history is in standardised units."""
+    """A trained network and how it got there; the history is by epoch, in standardised units."""
 
     network: FareNetwork
     train_rows: int
-    batch_size: int
+    schedule: Schedule
     history: dict[str, list[float]]
 
 
-def train_network(rows: DataFrame, schedule: Schedule = Schedule()) -> Training:
+def train_network(
+    rows: DataFrame, epochs: int | None = None, batch_size: int | None = None
+) -> Training:
     """Standardise by all model rows, then learn the fare from those that are not held out."""
     parts = moments_by(rows, FARE_COLUMNS, is_test())
     if False not in parts:
         raise NoTrainingRowsError
     train_rows = parts[False].count
+    schedule = Schedule.for_rows(train_rows, epochs, batch_size)
     scaler = Standardizer.of(Moments.total(FARE_COLUMNS, parts.values()))
-
-    shard_count = max(MIN_SHARDS, math.ceil(train_rows / ROWS_PER_SHARD))
-    fitting_size = int(np.clip(train_rows // shard_count // _STEPS_PER_EPOCH, *_BATCH_LIMITS))
-    batch_size = schedule.batch_size or fitting_size
     scaled = [scaler.scale(name).cast("float").alias(name) for name in FARE_COLUMNS]
-    dealt = train_test(rows)[0].select("row_id", *scaled).repartition(shard_count, "row_id")
+    examples = train_test(rows)[0].select("row_id", *scaled)
 
     weights = perceptron.initial_weights(LAYER_SIZES, schedule.seed)
-    history = {"loss": [], "scaled_mae": [], "scaled_rmse": []}
-    with persisted(dealt, StorageLevel.DISK_ONLY) as shards:
-        for epoch in range(schedule.epochs):
-            task = _epoch_task(weights, schedule, batch_size, epoch)
-            loss, absolute_error, squared_error, *averaged = _average_over_shards(shards, task)
-            weights = np.array(averaged)
-            history["loss"].append(loss)
-            history["scaled_mae"].append(absolute_error)
-            history["scaled_rmse"].append(math.sqrt(squared_error))
-    return Training(FareNetwork(scaler, weights.tolist()), train_rows, batch_size, history)
-
-
-def _epoch_task(weights: np.ndarray, schedule: Schedule, batch_size: int, epoch: int) -> Callable:
-    """One shard's pass. It yields the shard's size, and its mean errors followed by its weights."""
-    seed = schedule.seed
-    first_rate = schedule.learning_rate * (1 - epoch / schedule.epochs)
-    last_rate = schedule.learning_rate * (1 - (epoch + 1) / schedule.epochs)
+    error_sums = np.zeros((schedule.epochs, len(perceptron.ERROR_SUMS)))
+    for phase in range(schedule.epochs * schedule.phases_per_epoch):
+        task = _shard_task(weights, schedule, phase)
+        sums, weights = _combine_shards(_shards(examples, schedule, phase), task)
+        error_sums[phase // schedule.phases_per_epoch] += sums
+
+    seen, loss, absolute, squared = error_sums.T
+    history = {
+        "rows": seen.astype(int).tolist(),
+        "loss": (loss / seen).tolist(),
+        "scaled_mae": (absolute / seen).tolist(),
+        "scaled_rmse": np.sqrt(squared / seen).tolist(),
+    }
+    return Training(FareNetwork(scaler, weights.tolist()), train_rows, schedule, history)
+
+
+def _shards(examples: DataFrame, schedule: Schedule, phase: int) -> DataFrame:
+    """The phase's rows in shuffled shards. Every row is in exactly one phase of each epoch."""
+    epoch, share = divmod(phase, schedule.phases_per_epoch)
+    return (
+        examples.withColumn("draw", F.xxhash64(F.lit(f"{schedule.seed}:{epoch}"), "row_id"))
+        .where(F.pmod("draw", F.lit(schedule.phases_per_epoch)) == share)
+        .repartition(schedule.shards, "draw")
+        .sortWithinPartitions("draw")
+        .select(*FARE_COLUMNS)
+    )
+
+
+def _shard_task(weights: np.ndarray, schedule: Schedule, phase: int) -> Callable:
+    """One pass over a shard. It yields the error sums, then the weights times the shard's rows.
+
+    The shard streams through, so a task holds only one Arrow batch at a time.
+    """
+    batch_size, steps = schedule.batch_size, schedule.steps_per_shard
+    first_rate, last_rate = schedule.rate_at(phase), schedule.rate_at(phase + 1)
 
     def run(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (pieces := list(shard)):
-            return
-        row_ids, *columns = (column.to_numpy() for column in pa.Table.from_batches(pieces))
-        order = np.random.default_rng([seed, epoch]).permutation(np.argsort(row_ids))
-        shuffled = np.column_stack(columns)[order]
-        batches = np.array_split(shuffled, math.ceil(len(order) / batch_size))
-        rates = np.linspace(first_rate, last_rate, len(batches), endpoint=False)
-        learned, errors = perceptron.learn(weights, LAYER_SIZES, batches, rates)
-        means = [perceptron.huber_loss(errors).mean(), np.abs(errors).mean(), (errors**2).mean()]
-        figures = np.concatenate([means, learned], dtype=np.float64)
-        yield pa.record_batch({"rows": [len(order)], "figures": [figures]})
+        blocks = (np.column_stack([column.to_numpy() for column in part.columns]) for part in shard)
+        batches = perceptron.mini_batches(blocks, batch_size)
+        rates = np.linspace(first_rate, last_rate, steps, endpoint=False)
+        learned, sums = perceptron.learn(weights, LAYER_SIZES, batches, rates)
+        yield pa.record_batch({"figures": [np.concatenate([sums, sums[0] * learned])]})
 
     return run
 
 
-def _average_over_shards(shards: DataFrame, task: Callable) -> list[float]:
-    """Run the task on every shard and average its figures, weighted by the shards' sizes."""
-    averages = (
-        shards.mapInArrow(task, "rows bigint, figures array<double>")
-        .select("rows", F.posexplode("figures").alias("place", "figure"))
+def _combine_shards(shards: DataFrame, task: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """Run the task on every shard; returns the summed errors and the averaged weights."""
+    totals = (
+        shards.mapInArrow(task, "figures array<double>")
+        .select(F.posexplode("figures").alias("place", "figure"))
         .groupBy("place")
-        .agg(F.sum(F.col("figure") * F.col("rows")) / F.sum("rows"))
+        .sum("figure")
     )
-    return [average for _, average in sorted(averages.collect())]
+    figures = np.array([total for _, total in sorted(totals.collect())])
+    sums, weighted = np.split(figures, [len(perceptron.ERROR_SUMS)])
+    return sums, weighted / sums[0]

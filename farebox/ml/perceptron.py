@@ -3,12 +3,13 @@
 All weights are kept in one flat vector, which makes them easy to send, update and average.
 """
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 
 HUBER_THRESHOLD = 1.0
+ERROR_SUMS = ("rows", "loss", "absolute_error", "squared_error")
 
 # Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
 _MOMENTUM, _SQUARE_MOMENTUM, _EPSILON = 0.9, 0.999, 1e-8
@@ -42,21 +43,35 @@ def gradient(
     return np.concatenate(slopes[::-1]), errors[:, 0]
 
 
+def mini_batches(blocks: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """Recut blocks of rows into batches of `size` rows; only the last one can be smaller."""
+    rest = None
+    for block in blocks:
+        rows = block if rest is None else np.concatenate([rest, block])
+        *whole, rest = np.split(rows, range(size, len(rows), size))
+        yield from whole
+    if rest is not None:
+        yield rest
+
+
 def learn(
-    weights: np.ndarray, sizes: Sequence[int], batches: Sequence[np.ndarray], rates: Sequence[float]
+    weights: np.ndarray, sizes: Sequence[int], batches: Iterable[np.ndarray], rates: Sequence[float]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Take one Adam step per batch; returns the new weights and the errors met on the way."""
+    """Take one Adam step per batch; returns the new weights and the `ERROR_SUMS` met on the way.
+
+    Batches beyond the end of `rates` are learned at the last rate.
+    """
     weights = weights.astype(np.float32)
     direction, magnitude = np.zeros_like(weights), np.zeros_like(weights)
-    errors = []
-    for step, (batch, rate) in enumerate(zip(batches, rates, strict=True), start=1):
-        slope, batch_errors = gradient(weights, sizes, batch)
-        errors.append(batch_errors)
+    sums = np.zeros(len(ERROR_SUMS))
+    for step, (batch, rate) in enumerate(zip(batches, chain(rates, repeat(rates[-1]))), start=1):
+        slope, errors = gradient(weights, sizes, batch)
+        sums += len(errors), huber_loss(errors).sum(), np.abs(errors).sum(), errors @ errors
         direction += (1 - _MOMENTUM) * (slope - direction)
         magnitude += (1 - _SQUARE_MOMENTUM) * (slope * slope - magnitude)
         unbiased_rate = float(rate) * (1 - _SQUARE_MOMENTUM**step) ** 0.5 / (1 - _MOMENTUM**step)
         weights -= unbiased_rate * direction / (np.sqrt(magnitude) + _EPSILON)
-    return weights, np.concatenate(errors)
+    return weights.astype(np.float64), sums
 
 
 def huber_loss(errors: np.ndarray) -> np.ndarray:

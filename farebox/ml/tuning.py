@@ -12,16 +12,15 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.frames import join_lookup, small_frame
 from farebox.functions.clock import month_start
 from farebox.ml.fares import BASELINE_PENALTY
 from farebox.ml.features import FARE_COLUMNS, FARE_FEATURES, FARE_TARGET
 from farebox.ml.linear import LinearModel, Penalty, fit_linear
 from farebox.ml.metrics import error_scores
 from farebox.ml.moments import Moments, moments, moments_by
-from farebox.operators.lookups import join_lookup
 from farebox.operators.splits import fold, is_validation, train_test
 from farebox.schemas import PICKUP_TIME
-from farebox.session import small_frame
 
 PENALTY_GRID = (Penalty(0.01, 0.0), Penalty(0.01, 0.5), Penalty(0.1, 0.0), Penalty(0.1, 0.5))
 
@@ -38,11 +37,11 @@ class Tuning:
 def tune(train: DataFrame, grid: Sequence[Penalty] = PENALTY_GRID) -> Tuning:
     """Choose a penalty on a fifth of the training rows; ties go to the weaker penalty."""
     parts = moments_by(train, FARE_COLUMNS, is_validation())
-    nothing = Moments.total(FARE_COLUMNS, [])
+    nothing = Moments.total(FARE_COLUMNS)
     fitting, validation = parts.get(False, nothing), parts.get(True, nothing)
     errors = {penalty: fit_linear(fitting, penalty).rmse(validation) for penalty in grid}
     best = min(sorted(grid), key=lambda penalty: errors[penalty] if validation.count else math.inf)
-    return Tuning(errors, best, fit_linear(Moments.total(FARE_COLUMNS, parts.values()), best))
+    return Tuning(errors, best, fit_linear(fitting + validation, best))
 
 
 def grid_coefficients(rows: DataFrame, grid: Sequence[Penalty] = PENALTY_GRID) -> DataFrame:
@@ -89,12 +88,12 @@ def monthly_backtest(
 ) -> DataFrame:
     """Each month's errors under a model fitted on all earlier months: two scans in all."""
     dated = rows.withColumn("month_start", month_start(F.col(PICKUP_TIME)))
-    past, fitted = Moments.total(FARE_COLUMNS, []), []
+    past, fitted = Moments.total(FARE_COLUMNS), []
     for start, month in sorted(moments_by(dated, FARE_COLUMNS, F.col("month_start")).items()):
         if past.count >= min_train_rows:
             model = fit_linear(past, penalty)
             fitted.append((start, past.count, model.intercept, list(model.coefficients.values())))
-        past = Moments.total(FARE_COLUMNS, [past, month])
+        past += month
     models = small_frame(
         rows.sparkSession,
         fitted,

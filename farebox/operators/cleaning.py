@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.clock import minutes_between
 from farebox.functions.features import calendar_fields, distance_class, ratio
-from farebox.functions.rules import CLEANING_RULES, Rule
-from farebox.functions.values import all_of, evaluated_once
+from farebox.functions.rules import CLEANING_RULES, Rule, all_hold, any_fails
+from farebox.functions.values import evaluated_once
 from farebox.schemas import DROPOFF_TIME, PICKUP_TIME
 
 
@@ -27,39 +27,31 @@ def with_features(raw: DataFrame) -> DataFrame:
     )
 
 
-def is_clean(rules: Sequence[Rule] = CLEANING_RULES) -> Column:
-    """True for rows of `with_features` that pass every rule."""
-    return all_of(rule.holds() for rule in rules)
-
-
 def clean_trips(raw: DataFrame, rules: Sequence[Rule] = CLEANING_RULES) -> DataFrame:
     """The trips that pass every rule, with their features. Works on streams too."""
-    return with_features(raw).where(is_clean(rules))
+    return with_features(raw).where(all_hold(rules))
 
 
 def rejected_trips(raw: DataFrame, rules: Sequence[Rule] = CLEANING_RULES) -> DataFrame:
     """The raw rows that fail a rule, with the names of all such rules in `failed_rules`."""
-    reasons = F.concat_ws(",", *[F.when(rule.fails(), rule.name) for rule in rules])
-    return (
-        with_features(raw)
-        .where(~all_of(~rule.fails() for rule in rules))
-        .select(*raw.columns, reasons.alias("failed_rules"))
-    )
+    reasons = F.concat_ws(",", *[F.when(F.expr(rule.fails), rule.name) for rule in rules])
+    rejected = with_features(raw).where(any_fails(rules))
+    return rejected.select(*raw.columns, reasons.alias("failed_rules"))
 
 
 def rule_audit(raw: DataFrame, rules: Sequence[Rule] = CLEANING_RULES) -> DataFrame:
     """For each rule, the rows that fail it and the rows that fail nothing else, in one pass."""
-    verdicts = with_features(raw).select([rule.fails().alias(rule.name) for rule in rules])
-    failures = sum(F.col(rule.name).cast("int") for rule in rules)
+    verdicts = with_features(raw).selectExpr([f"{rule.fails} AS `{rule.name}`" for rule in rules])
+    failures = F.expr(" + ".join(f"int(`{rule.name}`)" for rule in rules))
     lines = [
         F.struct(
             F.lit(rule.name).alias("rule_name"),
-            F.count_if(rule.name).alias("failed_rows"),
-            F.count_if(F.col(rule.name) & F.col("fails_once")).alias("sole_failures"),
+            F.expr(f"count_if(`{rule.name}`) AS failed_rows"),
+            F.expr(f"count_if(`{rule.name}` AND failures = 1) AS sole_failures"),
         )
         for rule in rules
     ]
-    return verdicts.withColumn("fails_once", failures == 1).agg(F.inline(F.array(*lines)))
+    return verdicts.withColumn("failures", failures).agg(F.inline(F.array(*lines)))
 
 
 def retention_by_file(raw: DataFrame, rules: Sequence[Rule] = CLEANING_RULES) -> DataFrame:
@@ -68,7 +60,7 @@ def retention_by_file(raw: DataFrame, rules: Sequence[Rule] = CLEANING_RULES) ->
     return (
         with_features(raw)
         .groupBy("source_file")
-        .agg(F.count("*").alias("raw_rows"), F.count_if(is_clean(rules)).alias("clean_rows"))
+        .agg(F.count("*").alias("raw_rows"), F.count_if(all_hold(rules)).alias("clean_rows"))
         .rollup("source_file")
         .agg(
             raw_rows.alias("raw_rows"),

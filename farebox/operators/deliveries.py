@@ -8,11 +8,11 @@ many copies inside the scan tasks.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.frames import join_lookup
 from farebox.functions.clock import month_start
-from farebox.functions.rules import COMPLETENESS_RULES
-from farebox.operators.cleaning import is_clean
-from farebox.operators.lookups import join_lookup
+from farebox.functions.rules import COMPLETENESS_RULES, any_fails
 from farebox.schemas import CORE_COLUMNS, PICKUP_TIME, ROUTE
+from farebox.sources.trip_files import file_key
 from farebox.sources.workspace import materialize
 
 ISSUE = ("source_file", "issued_at")
@@ -36,8 +36,17 @@ def repeated_trips(raw: DataFrame) -> DataFrame:
 
 def file_quality(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Each source file's incomplete, misdated, unlocatable and repeated rows."""
-    report = _flawed_rows(raw, zones).join(_repeats_by_file(raw), "source_file", "left")
-    return report.fillna(0, ["repeated_rows"])
+    first_copies = (
+        raw.groupBy(*CORE_COLUMNS)
+        .agg(F.min_by(file_key(), "row_id").alias("file_key"))
+        .groupBy("file_key")
+        .agg(F.count("*").alias("first_copies"))
+    )
+    flaws = _flawed_rows(raw, zones)
+    repeated = F.col("raw_rows") - F.coalesce("first_copies", F.lit(0))
+    return flaws.join(first_copies, file_key() == F.col("file_key"), "left").select(
+        *flaws.columns, repeated.alias("repeated_rows")
+    )
 
 
 def issue_changes(raw: DataFrame, reissued: DataFrame) -> DataFrame:
@@ -78,7 +87,8 @@ def issue_changes(raw: DataFrame, reissued: DataFrame) -> DataFrame:
 def _possible_repeats(raw: DataFrame) -> DataFrame:
     """The rows that share their hash with another row: all repeats, and rarely a few more.
 
-    Nearly all trips are unique, and this spares them a shuffle of anything but eight bytes.
+    Nearly all trips are unique, and this keeps them out of the two shuffles of all core columns
+    that a distinct count takes.
     """
     hashed = raw.select("row_id", "source_file", *CORE_COLUMNS).withColumn(
         "hash", F.xxhash64(*CORE_COLUMNS)
@@ -87,22 +97,6 @@ def _possible_repeats(raw: DataFrame) -> DataFrame:
     return join_lookup(hashed, materialize(shared, "shared_hashes"), ["hash"]).drop("hash")
 
 
-def _repeats_by_file(raw: DataFrame) -> DataFrame:
-    # After this grouping a trip has one row per file, so the window below stays small.
-    copies = (
-        _possible_repeats(raw)
-        .groupBy("source_file", *CORE_COLUMNS)
-        .agg(F.count("*").alias("copies"), F.min("row_id").alias("first_row_id"))
-    )
-    original = F.min("first_row_id").over(Window.partitionBy(*CORE_COLUMNS))
-    repeats = F.col("copies") - (F.col("first_row_id") == original).cast("int")
-    return (
-        copies.withColumn("repeats", repeats)
-        .groupBy("source_file")
-        .agg(F.sum("repeats").alias("repeated_rows"))
-    )
-
-
 def _flawed_rows(raw: DataFrame, zones: DataFrame) -> DataFrame:
     located, unlisted = raw.select("row_id", "source_file", *CORE_COLUMNS), F.lit(False)
     for end in ROUTE:
@@ -112,7 +106,7 @@ def _flawed_rows(raw: DataFrame, zones: DataFrame) -> DataFrame:
 
     by_month = located.groupBy("source_file", month_start(F.col(PICKUP_TIME)).alias("month")).agg(
         F.count("*").alias("rows"),
-        F.count_if(~is_clean(COMPLETENESS_RULES)).alias("incomplete"),
+        F.count_if(any_fails(COMPLETENESS_RULES)).alias("incomplete"),
         F.count_if(unlisted).alias("unlisted"),
     )
     other_month = ~F.col("source_file").contains(F.date_format("month", "yyyy-MM"))

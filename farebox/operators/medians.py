@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.lookups import join_lookup
+from farebox.frames import join_lookup
 from farebox.sources.workspace import materialize
 
 BINS = 2**16

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.frames import small_frame
 from farebox.functions.rules import REQUIRED_COLUMNS
 from farebox.functions.values import finite, nan_to_null
 from farebox.operators.cleaning import with_features
@@ -14,6 +15,8 @@ RANGE_COLUMNS = ("passenger_count", "trip_distance", "fare_amount", "total_amoun
 QUANTILE_COLUMNS = ("trip_distance", "fare_amount", "total_amount", "trip_duration_minutes")
 PROBABILITIES = (0.01, 0.25, 0.5, 0.75, 0.99, 0.999)
 
+_MERGE_GROUPS = 1024
+
 
 def null_counts(raw: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """One row with each column's number of nulls; NaN is not null."""
@@ -56,28 +59,43 @@ def approximate_quantiles(
     raw: DataFrame,
     columns: Sequence[str] = QUANTILE_COLUMNS,
     probabilities: Sequence[float] = PROBABILITIES,
-    accuracy: int = 5000,
+    sketch_size: int = 20_000,
 ) -> DataFrame:
-    """Quantiles of each column's finite values, off by at most 1/accuracy in rank.
+    """Quantiles of each column's finite values, from KLL sketches; no trip is sorted or shuffled.
 
-    They come from mergeable sketches, so nothing is sorted or shuffled but the sketches.
+    The default size puts a quantile within 0.00015 of its rank, 99 times in 100. The tasks'
+    sketches are merged in two steps, because on a large table they are too many for one task.
     """
     values = with_features(raw).select([finite(F.col(name)).alias(name) for name in columns])
     sketches = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(name, list(probabilities), accuracy).alias("quantiles"),
+            F.count(name).alias("values"),
+            F.kll_sketch_agg_double(name, sketch_size).alias("sketch"),
         )
         for name in columns
     ]
+    merged = (
+        values.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.inline(F.array(*sketches)))
+        .where(F.col("values") > 0)
+        .groupBy("column_name")
+        .agg(
+            F.sum("values").alias("value_count"),
+            F.kll_sketch_get_quantile_double(
+                F.kll_merge_agg_double("sketch", sketch_size), F.lit(list(probabilities))
+            ).alias("quantiles"),
+        )
+    )
     return (
-        values.agg(F.inline(F.array(*sketches)))
+        small_frame(raw.sparkSession, zip(columns), "column_name string")
+        .join(merged, "column_name", "left")
         .select("*", F.posexplode(F.lit(list(probabilities))).alias("place", "probability"))
         .select(
             "column_name",
             "probability",
-            "value_count",
+            F.coalesce("value_count", F.lit(0)).alias("value_count"),
             F.get("quantiles", "place").alias("quantile_value"),
         )
     )

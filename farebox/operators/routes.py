@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.frames import join_lookup
 from farebox.functions import rules
 from farebox.functions.features import pickup_period
-from farebox.operators.lookups import join_lookup
 from farebox.operators.medians import lower_medians
 from farebox.schemas import PICKUP_TIME, ROUTE
 
@@ -57,14 +57,18 @@ def fare_outliers(trips: DataFrame, min_trips: int = 5, factor: float = 2.0) ->
 def travel_times(trips: DataFrame, accuracy: int = 400) -> DataFrame:
     """Median and 90th-percentile minutes per route and period, within 1/accuracy in rank."""
     minutes = F.percentile_approx("trip_duration_minutes", [0.5, 0.9], accuracy)
+    group = (*ROUTE, "pickup_period")
     return (
         with_known_route(trips)
-        .groupBy(*ROUTE, pickup_period().alias("pickup_period"))
+        .withColumn("pickup_period", pickup_period())
+        # With this many sketches a task sorts its rows, fastest if the first key tells them apart.
+        .groupBy(F.xxhash64(*group).alias("hash"), *group)
         .agg(
             F.count("*").alias("trip_count"),
             minutes[0].alias("median_minutes"),
             minutes[1].alias("p90_minutes"),
         )
+        .drop("hash")
     )
 
 

@@ -11,10 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.frames import join_lookup, small_frame
 from farebox.functions.json_values import number, parse_document, whole_number, whole_object
 from farebox.functions.values import evaluated_once
-from farebox.operators.lookups import join_lookup
-from farebox.session import small_frame
 from farebox.sources.workspace import materialize
 
 log = logging.getLogger(__name__)

@@ -11,8 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.lookups import join_lookup
-from farebox.session import small_frame
+from farebox.frames import join_lookup, small_frame
 from farebox.sources.workspace import materialize
 
 log = logging.getLogger(__name__)

@@ -1,87 +1,120 @@
 """Grouped summaries of clean trips.
 
-Every group key has few values and every measure is summed inside the scan tasks, so only a
-handful of rows per task is shuffled, however skewed the trips are.
+All of them rest on `trip_totals`. Its sums are taken inside the scan tasks, so only a handful of
+rows per task is shuffled, however skewed the trips are. They can also be added up further, so one
+scan by the keys of several summaries serves them all.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.frames import small_frame
 from farebox.functions.features import PERIODS, pickup_period, register_pickup_period
-from farebox.functions.values import finite
 from farebox.operators.splits import DEFAULT_SAMPLE_FRACTION, DEFAULT_SEED, sample_rows
-from farebox.session import small_frame
 
 TRIPS_VIEW = "taxi_trips"
 CUBE_DIMENSIONS = ("pickup_month", "is_weekend", "trip_distance_bucket", "payment_type")
 
-# The column behind each mean that the summaries show.
-_MEAN_OF = {
-    "avg_fare": "fare_amount",
-    "avg_total_amount": "total_amount",
-    "avg_tip_amount": "tip_amount",
-    "avg_distance": "trip_distance",
-    "avg_duration_minutes": "trip_duration_minutes",
+# Cleaning does not look at tips, so a broken one is left out of its own mean only.
+_WITH_FINITE_TIP = "FILTER (WHERE abs(tip_amount) < double('infinity'))"
+
+_TOTALS = (
+    "count(*) AS trips",
+    "sum(fare_amount) AS fares",
+    "sum(total_amount) AS revenue",
+    "sum(trip_distance) AS miles",
+    "sum(trip_duration_minutes) AS minutes",
+    f"sum(tip_amount) {_WITH_FINITE_TIP} AS tips",
+    f"count(*) {_WITH_FINITE_TIP} AS known_tips",
+)
+
+# Each measure as an aggregate over rows of totals.
+_MEASURES = {
+    "trip_count": "coalesce(sum(trips), 0)",
+    "total_revenue": "coalesce(sum(revenue), 0)",
+    "avg_fare": "sum(fares) / sum(trips)",
+    "avg_total_amount": "sum(revenue) / sum(trips)",
+    "avg_tip_amount": "try_divide(sum(tips), sum(known_tips))",
+    "avg_distance": "sum(miles) / sum(trips)",
+    "avg_duration_minutes": "sum(minutes) / sum(trips)",
+    "speed_mph": "sum(miles) / (sum(minutes) / 60)",
 }
 
 
-def offer_to_sql(trips: DataFrame) -> DataFrame:
-    """Register clean trips as the view `taxi_trips`, and the `pickup_period` function with it."""
-    trips.createOrReplaceTempView(TRIPS_VIEW)
-    register_pickup_period(trips.sparkSession)
-    return trips.sparkSession.table(TRIPS_VIEW)
-
+def trip_totals(trips: DataFrame, *keys: str | Column) -> DataFrame:
+    """Each group's `trips`, and its sums of `fares`, `revenue`, `miles`, `minutes` and `tips`.
 
-def trips_by_hour(trips: DataFrame) -> DataFrame:
-    """Demand, fare, duration and distance by hour of the day."""
-    measures = _count_and_means("avg_fare", "avg_duration_minutes", "avg_distance")
-    return trips.groupBy("pickup_hour").agg(*measures).orderBy("pickup_hour")
+    Spark neither computes nor reads the columns for totals that go unused.
+    """
+    return trips.groupBy(*keys).agg(*map(F.expr, _TOTALS))
 
 
-def payment_type_summary(trips: DataFrame) -> DataFrame:
-    """Trips, totals, tips and distance by way of paying, busiest first."""
-    # Cleaning does not look at tips, so a broken one is left out of its own mean only.
-    tipped = trips.withColumn("tip_amount", finite(F.col("tip_amount")))
-    measures = _count_and_means("avg_total_amount", "avg_tip_amount", "avg_distance")
-    summary = tipped.groupBy("payment_type").agg(*measures)
-    return summary.orderBy(F.desc("trip_count"), "payment_type")
+def measures(*names: str) -> list[Column]:
+    """Aggregates over rows of `trip_totals`, such as `trip_count` and `avg_fare`, unrounded."""
+    return [F.expr(f"{_MEASURES[name]} AS {name}") for name in names]
 
 
-def distance_bucket_summary(trips: DataFrame) -> DataFrame:
-    """Number, fare and duration of short, medium and long trips."""
-    measures = _count_and_means("avg_fare", "avg_duration_minutes")
-    return trips.groupBy("trip_distance_bucket").agg(*measures).orderBy("trip_distance_bucket")
+@dataclass(frozen=True)
+class Summary:
+    """A small report: the trip count and further measures, to two decimals, by a few keys.
 
+    It is sorted in a single partition, which spares a sampling job and a shuffle.
+    """
 
-def monthly_revenue(trips: DataFrame) -> DataFrame:
-    """Trips and revenue by month of the year; the same month of different years is one group."""
-    offer_to_sql(trips)
-    return trips.sparkSession.sql(
-        f"""
-        SELECT pickup_month, count(*) AS trip_count, round(sum(total_amount), 2) AS total_revenue,
-               {_mean("avg_total_amount")}, {_mean("avg_distance")}
-        FROM {TRIPS_VIEW} GROUP BY ALL ORDER BY pickup_month
+    keys: tuple[str, ...]
+    measures: tuple[str, ...]
+    busiest_first: bool = False
+
+    def of(self, trips: DataFrame) -> DataFrame:
+        """The summary of these clean trips."""
+        return self.of_totals(trip_totals(trips, *self.keys))
+
+    def of_totals(self, totals: DataFrame) -> DataFrame:
+        """The summary from `trip_totals` by at least its own keys."""
+        lines = totals.coalesce(1).groupBy(*self.keys).agg(*map(F.expr, self._rounded_measures()))
+        by_count = [F.desc("trip_count")] if self.busiest_first else []
+        return lines.coalesce(1).orderBy(*by_count, *self.keys)
+
+    def as_sql(self) -> str:
+        """The summary as a Spark SQL statement over the view `taxi_trips`."""
+        keys = ", ".join(self.keys)
+        return f"""
+            WITH totals AS (SELECT {keys}, {", ".join(_TOTALS)} FROM {TRIPS_VIEW} GROUP BY {keys})
+            SELECT /*+ COALESCE(1) */ {keys}, {", ".join(self._rounded_measures())}
+            FROM totals GROUP BY {keys}
+            ORDER BY {"trip_count DESC, " if self.busiest_first else ""}{keys}
         """
-    )
 
+    def _rounded_measures(self) -> list[str]:
+        return [f"round({_MEASURES[name]}, 2) AS {name}" for name in ("trip_count", *self.measures)]
 
-def weekend_bucket_summary(trips: DataFrame) -> DataFrame:
-    """Weekday against weekend trips within each distance class."""
-    offer_to_sql(trips)
-    return trips.sparkSession.sql(
-        f"""
-        SELECT is_weekend, trip_distance_bucket, count(*) AS trip_count,
-               {_mean("avg_fare")}, {_mean("avg_duration_minutes")}
-        FROM {TRIPS_VIEW} GROUP BY ALL ORDER BY is_weekend, trip_distance_bucket
-        """
-    )
+
+BY_HOUR = Summary(("pickup_hour",), ("avg_fare", "avg_duration_minutes", "avg_distance"))
+BY_PAYMENT_TYPE = Summary(
+    ("payment_type",), ("avg_total_amount", "avg_tip_amount", "avg_distance"), busiest_first=True
+)
+BY_DISTANCE_CLASS = Summary(("trip_distance_bucket",), ("avg_fare", "avg_duration_minutes"))
+BY_MONTH = Summary(("pickup_month",), ("total_revenue", "avg_total_amount", "avg_distance"))
+BY_WEEKEND_AND_CLASS = Summary(
+    ("is_weekend", "trip_distance_bucket"), ("avg_fare", "avg_duration_minutes")
+)
+_BY_PERIOD = Summary(
+    ("pickup_period",), ("avg_fare", "avg_distance", "avg_duration_minutes"), busiest_first=True
+)
+
+
+def offer_to_sql(trips: DataFrame) -> None:
+    """Register clean trips as the view `taxi_trips`, and the `pickup_period` function with it."""
+    trips.createOrReplaceTempView(TRIPS_VIEW)
+    register_pickup_period(trips.sparkSession)
 
 
 def period_summary(trips: DataFrame) -> DataFrame:
     """Trips, fare, distance and duration by time of day, busiest first."""
-    measures = _count_and_means("avg_fare", "avg_distance", "avg_duration_minutes")
-    summary = trips.groupBy(pickup_period().alias("pickup_period")).agg(*measures)
-    return summary.orderBy(F.desc("trip_count"), "pickup_period")
+    by_hour = trip_totals(trips, "pickup_hour")
+    return _BY_PERIOD.of_totals(by_hour.withColumn("pickup_period", pickup_period()))
 
 
 def sampled_period_summary(
@@ -114,23 +147,5 @@ def summary_cube(trips: DataFrame) -> DataFrame:
     Trips are summed to the finest cells first, so the cube's sixteen-fold expansion is paid per
     cell and not per trip.
     """
-    cells = trips.groupBy(*CUBE_DIMENSIONS).agg(
-        F.count("*").alias("trips"),
-        F.sum("total_amount").alias("revenue"),
-        F.sum("fare_amount").alias("fares"),
-        F.sum("trip_duration_minutes").alias("minutes"),
-    )
-    return cells.cube(*CUBE_DIMENSIONS).agg(
-        F.sum("trips").alias("trip_count"),
-        F.sum("revenue").alias("total_revenue"),
-        (F.sum("fares") / F.sum("trips")).alias("avg_fare"),
-        (F.sum("minutes") / F.sum("trips")).alias("avg_duration_minutes"),
-    )
-
-
-def _mean(name: str) -> str:
-    return f"round(avg({_MEAN_OF[name]}), 2) AS {name}"
-
-
-def _count_and_means(*names: str) -> list[Column]:
-    return [F.count("*").alias("trip_count"), *[F.expr(_mean(name)) for name in names]]
+    figures = measures("trip_count", "total_revenue", "avg_fare", "avg_duration_minutes")
+    return trip_totals(trips, *CUBE_DIMENSIONS).cube(*CUBE_DIMENSIONS).agg(*figures)

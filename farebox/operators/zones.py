@@ -8,47 +8,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.features import UNKNOWN
+from farebox.operators.summaries import measures, trip_totals
 from farebox.schemas import ROUTE
 
 
 def zone_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, revenue and speed of every zone; one nameless row gathers unlocatable pickups."""
-    pickups = trips.groupBy("pulocationid").agg(
-        F.count("*").alias("trips"),
-        F.sum("total_amount").alias("revenue"),
-        F.sum("fare_amount").alias("fares"),
-        F.sum("trip_distance").alias("miles"),
-        F.sum("trip_duration_minutes").alias("minutes"),
-    )
+    pickups = trip_totals(trips, "pulocationid")
     return (
         zones.join(pickups, F.col("locationid") == F.col("pulocationid"), "full")
         .groupBy("locationid", "zone_name", "district")
-        .agg(
-            F.coalesce(F.sum("trips"), F.lit(0)).alias("trip_count"),
-            F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"),
-            (F.sum("fares") / F.sum("trips")).alias("avg_fare"),
-            (F.sum("miles") / (F.sum("minutes") / 60)).alias("speed_mph"),
-        )
+        .agg(*measures("trip_count", "total_revenue", "avg_fare", "speed_mph"))
     )
 
 
 def district_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The origin-destination matrix between districts, for weekdays and weekends."""
-    routes = trips.groupBy("is_weekend", *ROUTE).agg(
-        F.count("*").alias("trips"), F.sum("trip_duration_minutes").alias("minutes")
-    )
     districts = zones.select("locationid", "district")
-    flows = (
-        routes.join(districts.toDF("pulocationid", "pickup_district"), "pulocationid", "left")
+    flow = ("is_weekend", "pickup_district", "dropoff_district")
+    from_origin = F.sum("trip_count").over(Window.partitionBy("is_weekend", "pickup_district"))
+    origin_share = (F.col("trip_count") / from_origin).alias("origin_share")
+    return (
+        trip_totals(trips, "is_weekend", *ROUTE)
+        .join(districts.toDF("pulocationid", "pickup_district"), "pulocationid", "left")
         .join(districts.toDF("dolocationid", "dropoff_district"), "dolocationid", "left")
         .fillna(UNKNOWN)
-        .groupBy("is_weekend", "pickup_district", "dropoff_district")
-        .agg(F.sum("trips").alias("trip_count"), F.sum("minutes").alias("minutes"))
+        .groupBy(*flow)
+        .agg(*measures("trip_count", "avg_duration_minutes"))
+        .select(*flow, "trip_count", origin_share, "avg_duration_minutes")
     )
-    from_origin = F.sum("trip_count").over(Window.partitionBy("is_weekend", "pickup_district"))
-    return flows.withColumns(
-        {
-            "origin_share": F.col("trip_count") / from_origin,
-            "avg_duration_minutes": F.col("minutes") / F.col("trip_count"),
-        }
-    ).drop("minutes")

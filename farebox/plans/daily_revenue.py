@@ -2,22 +2,21 @@
 
 A date draws on several files, so what each version of each file contributes to each date is kept
 beside the table. Merging an issue adds up those contributions again for the months that the file
-touches. No other file's trips are read, and as nothing is subtracted, repeating a merge is harmless.
+touches. No other file's trips are read, and as nothing is subtracted, a merge can be repeated.
 """
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farebox.functions.clock import month_start
 from farebox.operators.cleaning import clean_trips
 from farebox.schemas import PICKUP_TIME
-from farebox.session import small_frame
 from farebox.sources import parquet
-from farebox.sources.issues import Issue, IssueLog, file_key, read_issues, rows_of
-from farebox.sources.trip_files import read_trip_files
+from farebox.sources.issues import Issue, IssueLog, read_issues, rows_of
+from farebox.sources.trip_files import file_key, read_trip_files
 
 log = logging.getLogger(__name__)
 
@@ -25,9 +24,7 @@ log = logging.getLogger(__name__)
 _ORIGINAL = -(2**63)
 
 _FILE_VERSION = ("file_key", "version")
-_DAY_COLUMNS = "pickup_date date, trip_count bigint, total_revenue double"
-_DAILY_COLUMNS = f"{_DAY_COLUMNS}, avg_distance double"
-_CONTRIBUTION_COLUMNS = f"{_DAY_COLUMNS}, total_distance double, file_key bigint, version bigint"
+_DAILY_COLUMNS = "pickup_date date, trip_count bigint, total_revenue double, avg_distance double"
 
 
 def build_daily_revenue(spark: SparkSession, source: str, output: str) -> None:
@@ -48,15 +45,19 @@ def merge_issues(spark: SparkSession, source: str, output: str) -> list[Issue]:
     pending = issue_log.pending(reissued)
     if not pending:
         return []
-    parquet.overwrite_partitions(_contributions(rows_of(pending, reissued)), by_file, *_FILE_VERSION)
-    contributions = parquet.read(spark, by_file, StructType.fromDDL(_CONTRIBUTION_COLUMNS))
-    contributions = contributions.withColumn("month", month_start(F.col("pickup_date")))
+    added = _contributions(rows_of(pending, reissued))
+    parquet.overwrite_partitions(added, by_file, *_FILE_VERSION)
+    contributions = parquet.read(spark, by_file, added.schema).withColumn("month", _month())
+    coverage = contributions.select(*_FILE_VERSION, "month").distinct().collect()
 
     for issue in pending:
         versions = issue_log.versions() | {issue.file_key: issue.version}
-        touched = contributions.where(F.col("file_key") == issue.file_key).select("month")
-        current = _current(contributions, versions).join(touched, "month", "left_semi")
-        parquet.replace_slice(touched, _add_up(current), daily, "month")
+        touched = {month for key, _, month in coverage if key == issue.file_key}
+        filled = {month for key, of, month in coverage if of == versions.get(key, _ORIGINAL)}
+        days = _add_up(contributions.where(_is_current(versions) & F.col("month").isin(touched)))
+        parquet.overwrite_partitions(days, daily, "month")
+        emptied = [f"month={month}" for month in touched - filled]
+        parquet.empty_partitions(days.drop("month"), daily, emptied)
         issue_log.note(issue)
         log.info("Merged an issue of %s into %s", issue.source_file, daily)
     return pending
@@ -84,10 +85,14 @@ def _contributions(raw: DataFrame) -> DataFrame:
     )
 
 
-def _current(contributions: DataFrame, versions: dict[int, int]) -> DataFrame:
-    issued = small_frame(contributions.sparkSession, versions.items(), "file_key bigint, issued bigint")
-    is_current = F.col("version") == F.coalesce("issued", F.lit(_ORIGINAL))
-    return contributions.join(issued, "file_key", "left").where(is_current)
+def _is_current(versions: dict[int, int]) -> Column:
+    issued = F.map_from_arrays(F.lit(list(versions)), F.lit(list(versions.values())))
+    current = F.try_element_at(issued.cast("map<bigint, bigint>"), F.col("file_key"))
+    return F.col("version") == F.coalesce(current, F.lit(_ORIGINAL))
+
+
+def _month() -> Column:
+    return month_start(F.col("pickup_date"))
 
 
 def _add_up(contributions: DataFrame) -> DataFrame:
@@ -96,4 +101,4 @@ def _add_up(contributions: DataFrame) -> DataFrame:
         F.sum("total_revenue").alias("total_revenue"),
         (F.sum("total_distance") / F.sum("trip_count")).alias("avg_distance"),
     )
-    return days.withColumn("month", month_start(F.col("pickup_date")))
+    return days.withColumn("month", _month())

@@ -7,14 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.errors import NoInputError
+from farebox.frames import small_frame
 from farebox.operators.summaries import offer_to_sql
-from farebox.schemas import PICKUP_TIME, NoInputError
-from farebox.session import small_frame
+from farebox.schemas import PICKUP_TIME
 from farebox.sources import csv, files
 from farebox.sources.trip_files import (
-    open_trip_files,
+    find_trip_files,
+    part_listing,
     read_trip_files,
-    union_all,
+    rows_by_part,
     write_named_outputs,
 )
 
@@ -45,24 +47,28 @@ def split_into_files(raw: DataFrame, folder: str) -> None:
 
 def list_trip_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Each matching file's rows, first and last pickup time and stored size, in name order."""
-    listed, pickups = [], []
-    for entry, rows in open_trip_files(spark, pattern).items():
-        listed.append((entry.path, entry.name, files.size_bytes(spark, entry.path)))
-        pickups.append(rows.select(F.lit(entry.path).alias("path"), PICKUP_TIME))
+    found = find_trip_files(spark, pattern)
+    sizes = [(file.path, files.size_bytes(spark, file.path)) for file in found]
     contents = (
-        union_all(pickups)
-        .groupBy("path")
+        rows_by_part(found)
+        .groupBy("part")
         .agg(
-            F.count("*").alias("row_count"),
-            F.min(PICKUP_TIME).alias("first_pickup"),
-            F.max(PICKUP_TIME).alias("last_pickup"),
+            F.count("*").alias("rows"),
+            F.min(PICKUP_TIME).alias("earliest"),
+            F.max(PICKUP_TIME).alias("latest"),
         )
     )
     return (
-        small_frame(spark, listed, "path string, file_name string, size_bytes bigint")
-        .join(contents, "path", "left")
-        .fillna(0, ["row_count"])
-        .select("file_name", "row_count", "first_pickup", "last_pickup", "size_bytes")
+        part_listing(found)
+        .join(contents, "part", "left")
+        .groupBy("path", "file_name")
+        .agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+            F.min("earliest").alias("first_pickup"),
+            F.max("latest").alias("last_pickup"),
+        )
+        .join(small_frame(spark, sizes, "path string, size_bytes bigint"), "path")
+        .drop("path")
         .orderBy("file_name")
     )
 

@@ -5,11 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.errors import NoInputError, RowCountError
+from farebox.frames import persisted
+from farebox.functions.rules import CLEANING_RULES, PickedUpIn
 from farebox.operators import summaries
 from farebox.operators.cleaning import clean_trips, rejected_trips, retention_by_file
 from farebox.operators.profiling import raw_profile
-from farebox.schemas import NoInputError
-from farebox.session import concurrently
+from farebox.session import concurrently, side_by_side
 from farebox.sources import csv, parquet
 from farebox.sources.processed import write_processed
 from farebox.sources.records import mark_unfinished, save_record
@@ -21,29 +23,26 @@ log = logging.getLogger(__name__)
 RECORD_KIND = "processing"
 
 PUBLISHED_SUMMARIES = {
-    "trips_by_hour": summaries.trips_by_hour,
-    "payment_type_summary": summaries.payment_type_summary,
-    "distance_bucket_summary": summaries.distance_bucket_summary,
-    "monthly_revenue": summaries.monthly_revenue,
-    "weekend_bucket_summary": summaries.weekend_bucket_summary,
+    "trips_by_hour": summaries.BY_HOUR,
+    "payment_type_summary": summaries.BY_PAYMENT_TYPE,
+    "distance_bucket_summary": summaries.BY_DISTANCE_CLASS,
+    "monthly_revenue": summaries.BY_MONTH,
+    "weekend_bucket_summary": summaries.BY_WEEKEND_AND_CLASS,
 }
 
 
-class RowCountError(RuntimeError):
-    """What a job wrote does not add up to what it read."""
-
-
 def processed_path(output: str) -> str:
     """Where `process_trips` puts the processed table within its output folder."""
     return f"{output}/clean_trips"
 
 
-def process_trips(spark: SparkSession, source: str, output: str) -> DataFrame:
+def process_trips(
+    spark: SparkSession, source: str, output: str, year: int | None = None
+) -> DataFrame:
     """Profile and clean the trip files, and publish the processed table with five summaries.
 
-    Nothing is written unless there is input with all core columns. The summaries read the few
-    columns they need from the published table, which is cheaper than caching the trips. Returns
-    that table.
+    Nothing is written unless there is input with all core columns. With a `year`, pickups of
+    other years are removed as well. Returns the table as published.
     """
     raw = read_trip_files(spark, source)
     profile = raw_profile(raw)
@@ -53,14 +52,13 @@ def process_trips(spark: SparkSession, source: str, output: str) -> DataFrame:
     log.info("Ranges before cleaning: %s", profile["numeric_ranges"])
 
     mark_unfinished(spark, output, RECORD_KIND)
-    trips = write_processed(clean_trips(raw), processed_path(output))
-
-    def publish(name: str) -> None:
-        csv.overwrite_single_file(PUBLISHED_SUMMARIES[name](trips), f"{output}/summaries/{name}")
-
-    concurrently(spark, publish, PUBLISHED_SUMMARIES)
+    rules = CLEANING_RULES if year is None else (*CLEANING_RULES, PickedUpIn(year))
+    trips = write_processed(clean_trips(raw, rules), processed_path(output))
+    clean_rows, _ = side_by_side(
+        spark, trips.count, lambda: publish_summaries(trips, f"{output}/summaries")
+    )
 
-    raw_rows, clean_rows = profile["raw_rows"], trips.count()
+    raw_rows = profile["raw_rows"]
     retention = {
         "raw_rows": raw_rows,
         "clean_rows": clean_rows,
@@ -72,14 +70,31 @@ def process_trips(spark: SparkSession, source: str, output: str) -> DataFrame:
     return trips
 
 
+def publish_summaries(trips: DataFrame, folder: str) -> None:
+    """Overwrite the five summaries, each as one CSV file, from a single scan of the trips."""
+    keys = sorted({key for summary in PUBLISHED_SUMMARIES.values() for key in summary.keys})
+    with persisted(summaries.trip_totals(trips, *keys)) as totals:
+        # Fill the cache with all cores before each summary reads it in a single task.
+        totals.count()
+
+        def publish(name: str) -> None:
+            summary = PUBLISHED_SUMMARIES[name].of_totals(totals)
+            csv.overwrite_single_file(summary, f"{folder}/{name}")
+
+        concurrently(trips.sparkSession, publish, PUBLISHED_SUMMARIES)
+
+
 def rebuild_processed(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Replace the processed table, and return the rows kept and removed per file and in total."""
     raw = read_trip_files(spark, source)
-    account = materialize(retention_by_file(raw), "retention")
-    total = account.where(F.col("source_file").isNull()).first()
-    if total is None:
+    if raw.isEmpty():
         raise NoInputError(f"{source} holds no trips")
-    written = write_processed(clean_trips(raw), table).count()
+    written, account = side_by_side(
+        spark,
+        lambda: write_processed(clean_trips(raw), table).count(),
+        lambda: materialize(retention_by_file(raw), "retention"),
+    )
+    total = account.where(F.col("source_file").isNull()).first()
     if written != total.clean_rows:
         raise RowCountError(f"Counted {total.clean_rows} clean trips but wrote {written}")
     log.info("Kept %d of %d trips in %s", written, total.raw_rows, table)
@@ -89,10 +104,13 @@ def rebuild_processed(spark: SparkSession, source: str, table: str) -> DataFrame
 def quarantine_trips(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Replace the table of rejected raw rows with their `failed_rules`, and return it."""
     raw = read_trip_files(spark, source)
-    quarantine = parquet.overwrite(rejected_trips(raw), table)
-    raw_rows, clean_rows, rejected_rows = concurrently(
-        spark, lambda rows: rows.count(), [raw, clean_trips(raw), quarantine]
+    quarantine, raw_rows, clean_rows = side_by_side(
+        spark,
+        lambda: parquet.overwrite(rejected_trips(raw), table),
+        raw.count,
+        clean_trips(raw).count,
     )
+    rejected_rows = quarantine.count()
     if clean_rows + rejected_rows != raw_rows:
         raise RowCountError(f"{clean_rows} clean and {rejected_rows} rejected of {raw_rows} rows")
     log.info("Quarantined %d of %d rows in %s", rejected_rows, raw_rows, table)

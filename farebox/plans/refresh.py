@@ -8,20 +8,19 @@ stop can never lose them.
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from farebox.operators.cleaning import clean_trips
 from farebox.schemas import PROCESSED_SCHEMA
+from farebox.session import concurrently
 from farebox.sources import parquet
-from farebox.sources.issues import Issue, IssueLog, file_key, read_issues, rows_of
-from farebox.sources.trip_files import read_trip_files
+from farebox.sources.issues import Issue, IssueLog, read_issues, rows_of
+from farebox.sources.trip_files import file_key, read_trip_files
 
 log = logging.getLogger(__name__)
 
 _PARTITION_BY = ("pickup_month", "file_key")
-_SCHEMA = StructType(
-    [StructField("source_file", StringType()), *PROCESSED_SCHEMA, StructField("file_key", LongType())]
-)
+_SCHEMA = StructType([*PROCESSED_SCHEMA]).add("source_file", "string").add("file_key", "long")
 
 
 def build_refreshable(spark: SparkSession, source: str, table: str) -> None:
@@ -40,10 +39,7 @@ def apply_issues(spark: SparkSession, source: str, table: str) -> list[Issue]:
     issue_log = IssueLog(spark, table)
     newest = list({issue.file_key: issue for issue in issue_log.pending(reissued)}.values())
     if newest:
-        stored = parquet.read(spark, table, _SCHEMA)
-        replaced = stored.where(stored.file_key.isin([issue.file_key for issue in newest]))
-        current = clean_trips(rows_of(newest, reissued)).select(*_SCHEMA.names)
-        parquet.replace_slice(replaced, current, table, *_PARTITION_BY)
+        _replace_files(table, newest, clean_trips(rows_of(newest, reissued)))
     for issue in newest:
         issue_log.note(issue)
         log.info("Refreshed %s in %s", issue.source_file, table)
@@ -53,3 +49,15 @@ def apply_issues(spark: SparkSession, source: str, table: str) -> list[Issue]:
 def read_refreshable(spark: SparkSession, table: str) -> DataFrame:
     """The current clean trips, each with its `source_file`."""
     return parquet.read(spark, table, _SCHEMA).drop("file_key")
+
+
+def _replace_files(table: str, issues: list[Issue], trips: DataFrame) -> None:
+    """Write the issues' trips over their files' partitions, and empty those left without any."""
+    spark, current = trips.sparkSession, trips.select(*_SCHEMA.names)
+    stored = parquet.read(spark, table, _SCHEMA)
+    replaced = stored.where(stored.file_key.isin([issue.file_key for issue in issues]))
+    before, after = concurrently(
+        spark, lambda rows: parquet.partitions_of(rows, *_PARTITION_BY), [replaced, current]
+    )
+    parquet.overwrite_partitions(current, table, *_PARTITION_BY)
+    parquet.empty_partitions(current.drop(*_PARTITION_BY), table, before - after)

@@ -1,8 +1,7 @@
 """The four model jobs. Each reads the processed table and saves a JSON record of its scores."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict
 
 from pyspark import StorageLevel
@@ -10,6 +9,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.errors import NoInputError
+from farebox.frames import persisted, small_frame
 from farebox.ml import estimators
 from farebox.ml.distance_classes import class_index, classifier_confusion, fit_classifier
 from farebox.ml.fares import fare_predictions, fit_baseline
@@ -23,15 +24,14 @@ from farebox.ml.features import (
 )
 from farebox.ml.linear import Penalty
 from farebox.ml.metrics import classifier_scores, fare_scores
-from farebox.ml.network import LAYER_SIZES, FareNetwork, Schedule, train_network
-from farebox.ml.tuning import tune
+from farebox.ml.network import LAYER_SIZES, FareNetwork, train_network
+from farebox.ml.tuning import Tuning, tune
 from farebox.operators.splits import FOLDS, sample_rows, train_test
 from farebox.operators.summaries import period_summary
-from farebox.schemas import NoInputError
-from farebox.session import concurrently, persisted, small_frame
+from farebox.session import side_by_side
 from farebox.sources import parquet
 from farebox.sources.processed import read_processed
-from farebox.sources.records import as_dicts, load_record, save_record
+from farebox.sources.records import as_dicts, load_record, mark_unfinished, save_record
 
 log = logging.getLogger(__name__)
 
@@ -43,9 +43,12 @@ def train_baselines(
 ) -> DataFrame:
     """Train the fare regression and the distance classifier; returns their record as one row."""
     trips = read_processed(spark, processed)
-    with _sampled_model_rows(trips, sample_fraction) as (rows, counts):
-        regression, classifier = concurrently(
-            spark, lambda train_and_score: train_and_score(rows), [_regression, _classifier]
+    with _sampled_model_rows(trips, sample_fraction) as rows:
+        classifier, regression, counts = side_by_side(
+            spark,
+            lambda: _classifier(rows),
+            lambda: _regression(rows),
+            lambda: _row_counts(trips, rows, sample_fraction),
         )
     record = {
         **counts,
@@ -66,15 +69,21 @@ def train_baselines(
 def train_scaled_model(
     spark: SparkSession, processed: str, output: str, sample_fraction: float = 1.0
 ) -> DataFrame:
-    """Fit and keep scaling and regression as one model; returns its held-out predictions."""
+    """Fit and keep scaling and regression as one model; returns its saved held-out predictions."""
     trips = read_processed(spark, processed)
     stages = estimators.scaled_regression()
-    with _sampled_model_rows(trips, sample_fraction) as (rows, counts):
+    with _sampled_model_rows(trips, sample_fraction) as rows:
         train, test = train_test(rows)
         model = estimators.fit(stages, train)
-        model.write().overwrite().save(f"{output}/model")
-        predictions = fare_predictions(model.transform(test), F.col("predicted_fare"))
-        scores = report_fare_scores("scaled regression", predictions)
+        held_out = fare_predictions(model.transform(test), F.col("predicted_fare"))
+        mark_unfinished(spark, output, "scaled")
+        predictions, counts, _ = side_by_side(
+            spark,
+            lambda: parquet.overwrite(held_out, f"{output}/predictions"),
+            lambda: _row_counts(trips, rows, sample_fraction),
+            lambda: model.write().overwrite().save(f"{output}/model"),
+        )
+    scores = report_fare_scores("scaled regression", predictions)
     stage_names = [type(stage).__name__ for stage in stages.getStages()]
     record = {**counts, "test_rows": scores.pop("row_count"), **_FARE_TASK, "stages": stage_names}
     save_record(spark, output, "scaled", record | scores)
@@ -91,16 +100,18 @@ def tune_penalties(
 ) -> DataFrame:
     """Choose the fare model's penalty and test the winner; returns one row per grid point."""
     trips = read_processed(spark, processed)
-    with _sampled_model_rows(trips, sample_fraction) as (rows, counts):
-        train, test = train_test(rows)
-        tuning = tune(train)
-        predictions = fare_predictions(test, tuning.model.prediction())
-        scores = report_fare_scores(f"regression with {tuning.best}", predictions)
+    with _sampled_model_rows(trips, sample_fraction) as rows:
+        (tuning, scores), summary, counts = side_by_side(
+            spark,
+            lambda: _tuned_regression(rows),
+            lambda: as_dicts(period_summary(trips)),
+            lambda: _row_counts(trips, rows, sample_fraction),
+        )
     periods = {
         "name": "pickup_period",
         "input_column": "pickup_hour",
         "output_column": "pickup_period",
-        "summary": as_dicts(period_summary(trips)),
+        "summary": summary,
     }
     search = {
         "train_ratio": 1 - 1 / FOLDS,
@@ -131,22 +142,24 @@ def train_fare_network(
     spark: SparkSession,
     processed: str,
     output: str,
-    epochs: int = Schedule.epochs,
+    epochs: int | None = None,
     batch_size: int | None = None,
     max_rows: int | None = None,
 ) -> DataFrame:
     """Train and keep the fare network; returns its saved predictions of the held-out trips.
 
-    `max_rows` keeps only the first model rows, for a quick trial. Without a `batch_size`, one is
-    chosen to suit the number of rows.
+    `max_rows` keeps only the first model rows, for a quick trial. Unless they are given, `epochs`
+    and `batch_size` are chosen to suit the number of rows.
     """
     trips = read_processed(spark, processed)
     rows = model_rows(trips)
     if max_rows is not None:
         rows = rows.orderBy("row_id").limit(max_rows)
-    schedule = Schedule(epochs, batch_size)
-    training = train_network(rows, schedule)
+    training, input_rows = side_by_side(
+        spark, lambda: train_network(rows, epochs, batch_size), trips.count
+    )
     network, scaler = training.network, training.network.scaler
+    mark_unfinished(spark, output, "neural")
     save_record(spark, output, "network", asdict(network))
 
     held_out = fare_predictions(train_test(rows)[1], network.prediction())
@@ -154,12 +167,11 @@ def train_fare_network(
     scores = report_fare_scores("network", predictions)
     *hidden_layers, outputs = LAYER_SIZES[1:]
     record = {
-        "input_rows": trips.count(),
+        "input_rows": input_rows,
         "rows_used": scaler.row_count,
         "train_rows": training.train_rows,
         "test_rows": scores["row_count"],
-        **asdict(schedule),
-        "batch_size": training.batch_size,
+        **asdict(training.schedule),
         "max_rows": max_rows,
         **_FARE_TASK,
         "feature_mean": [scaler.mean[name] for name in FARE_FEATURES],
@@ -189,13 +201,21 @@ def report_fare_scores(model_name: str, predictions: DataFrame) -> dict:
     return scores
 
 
-@contextmanager
-def _sampled_model_rows(trips: DataFrame, fraction: float) -> Iterator[tuple[DataFrame, dict]]:
-    """The model rows and their counts. A sample is cached, so the table is scanned only once."""
+def _sampled_model_rows(trips: DataFrame, fraction: float) -> AbstractContextManager[DataFrame]:
+    """The model rows for a `with` block. A sample is cached, so the table is scanned only once."""
     sample = sample_rows(model_rows(trips), fraction)
-    with persisted(sample, StorageLevel.DISK_ONLY) if fraction < 1 else nullcontext(sample) as rows:
-        counts = {"input_rows": trips.count(), "rows_used": rows.count()}
-        yield rows, counts | {"sample_fraction": fraction}
+    return persisted(sample, StorageLevel.DISK_ONLY) if fraction < 1 else nullcontext(sample)
+
+
+def _row_counts(trips: DataFrame, rows: DataFrame, fraction: float) -> dict:
+    return {"input_rows": trips.count(), "rows_used": rows.count(), "sample_fraction": fraction}
+
+
+def _tuned_regression(rows: DataFrame) -> tuple[Tuning, dict]:
+    train, test = train_test(rows)
+    tuning = tune(train)
+    predictions = fare_predictions(test, tuning.model.prediction())
+    return tuning, report_fare_scores(f"regression with {tuning.best}", predictions)
 
 
 def _regression(rows: DataFrame) -> dict:

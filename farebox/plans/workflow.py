@@ -8,15 +8,13 @@ from operator import getitem
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.frames import small_frame
 from farebox.plans import processing, training
 from farebox.schemas import EVENT_SCHEMA
-from farebox.session import small_frame
 from farebox.sources import files, parquet
 from farebox.sources.processed import read_processed
 from farebox.sources.records import load_record, mark_unfinished
-from farebox.sources.tables import read_columns
-from farebox.streaming import periods
-from farebox.streaming.feed import Replay
+from farebox.streaming import periods, replay
 
 log = logging.getLogger(__name__)
 
@@ -64,8 +62,8 @@ def run_workflow(spark: SparkSession, trips: str, events: str, output: str) -> D
 
     live_folder = f"{output}/{LIVE_JOB}"
     if not _is_finished(spark, live_folder, periods.RECORD_KIND):
-        archive = read_columns(spark, events, EVENT_SCHEMA.names)
-        periods.run_period_summary(Replay.as_stored(archive, f"{live_folder}/feed"), live_folder)
+        feed = replay.as_stored(spark, events, EVENT_SCHEMA.names, f"{live_folder}/feed")
+        periods.run_period_summary(feed, live_folder)
     return workflow_report(spark, output)
 
 
@@ -87,12 +85,13 @@ def workflow_report(spark: SparkSession, output: str) -> DataFrame:
 def _ensure_processed(spark: SparkSession, trips: str, output: str) -> str:
     folder = f"{output}/{PROCESSING_JOB}"
     table = processing.processed_path(folder)
-    if not (parquet.is_finished(spark, table) and _is_finished(spark, folder, processing.RECORD_KIND)):
-        # Models trained on an earlier table must not be reported beside the new one.
-        for job in MODEL_JOBS:
-            if load_record(spark, f"{output}/{job.name}", job.kind) is not None:
-                mark_unfinished(spark, f"{output}/{job.name}", job.kind)
-        processing.process_trips(spark, trips, folder)
+    if parquet.is_finished(spark, table) and _is_finished(spark, folder, processing.RECORD_KIND):
+        return table
+    # Models trained on an earlier table must not be reported beside the new one.
+    for job in MODEL_JOBS:
+        if load_record(spark, f"{output}/{job.name}", job.kind) is not None:
+            mark_unfinished(spark, f"{output}/{job.name}", job.kind)
+    processing.process_trips(spark, trips, folder)
     return table
 
 

@@ -10,7 +10,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.queries import history, live, model_table, models, places, publishing, quality, summaries
+from farebox.queries import (
+    history,
+    live,
+    model_table,
+    models,
+    places,
+    publishing,
+    quality,
+    summaries,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

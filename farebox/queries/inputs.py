@@ -1,12 +1,15 @@
 """The inputs that most queries start from, in Spark and in DuckDB."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.ml.features import model_rows
 from farebox.operators.cleaning import clean_trips
 from farebox.sources import tables
 from farebox.sources.processed import write_processed
-from farebox.sources.workspace import run_folder
+from farebox.sources.workspace import scratch_folder
 
 
 def trips_in(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,11 +22,12 @@ def model_rows_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_rows(trips_in(spark, data_dir))
 
 
-def processed_table_of(spark: SparkSession, data_dir: str) -> str:
-    """Write a data folder's processed table, and return its path."""
-    path = run_folder(spark, "processed")
-    write_processed(trips_in(spark, data_dir), path)
-    return path
+@contextmanager
+def processed_table_of(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """The path of a data folder's processed table, which is kept for one `with` block."""
+    with scratch_folder(spark) as folder:
+        write_processed(trips_in(spark, data_dir), f"{folder}/clean_trips")
+        yield f"{folder}/clean_trips"
 
 
 CORE_COLUMNS_SQL = """tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.queries.inputs import PERIOD_SQL, WITH_TRIPS_SQL, trips_in
+from farebox.schemas import EVENT_SCHEMA
 from farebox.sources import tables
 from farebox.sources.workspace import run_folder, scratch_folder
-from farebox.streaming import demand, ingest, periods, quotes
-from farebox.streaming.feed import Replay
+from farebox.streaming import demand, ingest, periods, quotes, replay
+from farebox.streaming.feed import Feed
 
 # A double goes through text, so that it is its shortest decimal form that is rounded half up.
 _TO_CENTS = "round(({})::VARCHAR::DECIMAL(38, 20), 2)::DECIMAL(18, 2)::DOUBLE"
@@ -20,7 +21,8 @@ WITH dated AS (
     SELECT *, if(trip_distance > 0 AND trip_distance <= 100, trip_distance, NULL) AS miles,
         hour(event_timestamp)::INT AS pickup_hour,
         (dayofweek(event_timestamp) + 1)::INT AS pickup_day_of_week,
-        month(event_timestamp)::INT AS pickup_month, (isodow(event_timestamp) > 5)::INT AS is_weekend
+        month(event_timestamp)::INT AS pickup_month,
+        (isodow(event_timestamp) > 5)::INT AS is_weekend
     FROM trip_events
 ), timed AS (
     SELECT *, {PERIOD_SQL} AS pickup_period,
@@ -41,7 +43,7 @@ WITH on_time AS (
 
 def stream_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of the live events and their estimates by time of day."""
-    with _in_any_order(tables.trip_events(spark, data_dir)) as feed:
+    with _events_as_stored(spark, data_dir) as feed:
         return periods.run_period_summary(feed, run_folder(spark, "live_periods"))
 
 
@@ -62,7 +64,7 @@ def stream_progress_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fare_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its calendar fields, time of day, estimated duration and estimated fare."""
-    with _in_any_order(tables.trip_events(spark, data_dir)) as feed:
+    with _events_as_stored(spark, data_dir) as feed:
         return quotes.run_fare_estimates(feed, run_folder(spark, "live_estimates"))
 
 
@@ -76,7 +78,7 @@ FROM estimated
 
 def stream_micro_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, estimated fare and distance of the feed in slices of 1,000 event ids."""
-    with _in_any_order(tables.trip_events(spark, data_dir)) as feed:
+    with _events_as_stored(spark, data_dir) as feed:
         return quotes.run_slice_summary(feed, run_folder(spark, "live_slices"))
 
 
@@ -90,13 +92,13 @@ FROM estimated GROUP BY micro_batch_id ORDER BY micro_batch_id
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fare for each live event from the regression trained on past trips."""
     trips = trips_in(spark, data_dir)
-    with _events_as_received(spark, data_dir) as feed:
+    with _events_as_stored(spark, data_dir) as feed:
         return quotes.run_model_quotes(feed, trips, run_folder(spark, "live_quotes"))
 
 
 def stream_unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as a stored table that holds each event exactly once."""
-    with _events_as_received(spark, data_dir) as feed:
+    with _events_as_stored(spark, data_dir) as feed:
         return ingest.run_unique_events(feed, run_folder(spark, "live_events"))
 
 
@@ -105,7 +107,9 @@ UNIQUE_EVENTS_SQL = "SELECT DISTINCT * FROM trip_events"
 
 def stream_clean_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and store the trips as they land; returns the stored trips by file and month."""
-    with _in_any_order(tables.raw_trips(spark, data_dir).select(*ingest.TRIP_COLUMNS)) as feed:
+    archive = tables.table_path(data_dir, "raw_trips")
+    with scratch_folder(spark) as staging:
+        feed = replay.as_stored(spark, archive, ingest.TRIP_COLUMNS, staging)
         stored = ingest.run_trip_ingest(feed, run_folder(spark, "live_trips"))
     return stored.groupBy("source_file", "pickup_month").agg(
         F.count("*").alias("trip_count"), F.sum("total_amount").alias("total_revenue")
@@ -167,12 +171,13 @@ WHERE judged.trips >= 5 AND judged.trips >= 3 * coalesce(earlier.trips, 0)
 
 
 @contextmanager
-def _in_any_order(table: DataFrame) -> Iterator[Replay]:
-    with scratch_folder(table.sparkSession) as folder:
-        yield Replay.as_stored(table, folder)
+def _events_as_stored(spark: SparkSession, data_dir: str) -> Iterator[Feed]:
+    archive = tables.table_path(data_dir, "trip_events")
+    with scratch_folder(spark) as staging:
+        yield replay.as_stored(spark, archive, EVENT_SCHEMA.names, staging)
 
 
 @contextmanager
-def _events_as_received(spark: SparkSession, data_dir: str) -> Iterator[Replay]:
-    with scratch_folder(spark) as folder:
-        yield Replay.in_order(tables.trip_events(spark, data_dir), "received_at", folder)
+def _events_as_received(spark: SparkSession, data_dir: str) -> Iterator[Feed]:
+    with scratch_folder(spark) as staging:
+        yield replay.in_order(tables.trip_events(spark, data_dir), "received_at", staging)

@@ -1,37 +1,37 @@
 """Training, tuning and judging the fare, duration and distance-class models."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.ml import comparison, distance_classes, durations, estimators, fares, tuning
 from farebox.operators.splits import train_test
 from farebox.plans import training
 from farebox.queries.inputs import WITH_TRIPS_SQL, model_rows_in, processed_table_of, trips_in
-from farebox.sources.workspace import run_folder
+from farebox.sources.workspace import materialize, run_folder
 
 
 def train_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out scores of the baseline fare regression and distance classifier."""
-    processed = processed_table_of(spark, data_dir)
-    return training.train_baselines(spark, processed, run_folder(spark, "baselines"))
+    with processed_table_of(spark, data_dir) as processed:
+        return training.train_baselines(spark, processed, run_folder(spark, "baselines"))
 
 
 def train_scaled_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out predictions of scaling and regression, fitted and saved as one model."""
-    processed = processed_table_of(spark, data_dir)
-    return training.train_scaled_model(spark, processed, run_folder(spark, "scaled_model"))
+    with processed_table_of(spark, data_dir) as processed:
+        return training.train_scaled_model(spark, processed, run_folder(spark, "scaled_model"))
 
 
 def tune_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each penalty's validation error, and the test scores of the refitted winner."""
-    processed = processed_table_of(spark, data_dir)
-    return training.tune_penalties(spark, processed, run_folder(spark, "tuning"))
+    with processed_table_of(spark, data_dir) as processed:
+        return training.tune_penalties(spark, processed, run_folder(spark, "tuning"))
 
 
 def train_neural_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out predictions of the fare network."""
-    processed = processed_table_of(spark, data_dir)
-    return training.train_fare_network(spark, processed, run_folder(spark, "network"))
+    with processed_table_of(spark, data_dir) as processed:
+        return training.train_fare_network(spark, processed, run_folder(spark, "network"))
 
 
 def ridge_fare_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,18 +57,14 @@ def monthly_fare_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def huber_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out predictions of a linear fare model that outliers pull less."""
     train, test = train_test(model_rows_in(spark, data_dir))
-    predictions = fares.fare_predictions(test, fares.fit_robust(train).prediction())
-    training.report_fare_scores("Huber regression", predictions)
-    return predictions
+    return _scored_predictions("Huber regression", test, fares.fit_robust(train).prediction())
 
 
 def tree_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out predictions of a random forest."""
     train, test = train_test(model_rows_in(spark, data_dir))
-    forest = estimators.fit(estimators.fare_forest(), train)
-    predictions = fares.fare_predictions(forest.transform(test), F.col("predicted_fare"))
-    training.report_fare_scores("random forest", predictions)
-    return predictions
+    forest = estimators.fit_forest(train)
+    return _scored_predictions("random forest", forest.transform(test), F.col("predicted_fare"))
 
 
 def fare_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,3 +145,10 @@ SELECT 'weighted', sum(true_rows)::BIGINT, sum(guessed_rows)::BIGINT, sum(correc
     sum(f1_score * true_rows) / greatest(sum(true_rows), 1)
 FROM scores
 """
+
+
+def _scored_predictions(model_name: str, test: DataFrame, predicted: Column) -> DataFrame:
+    """Predict the rows once, both for the scores that are logged and for the caller."""
+    predictions = materialize(fares.fare_predictions(test, predicted), "predictions")
+    training.report_fare_scores(model_name, predictions)
+    return predictions

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.functions.features import register_pickup_period
 from farebox.operators import summaries, timeseries
 from farebox.plans.exports import answer_questions
-from farebox.plans.processing import PUBLISHED_SUMMARIES
 from farebox.queries.inputs import WITH_TRIPS_SQL, trips_in
 from farebox.sources import csv
 from farebox.sources.workspace import run_folder
@@ -13,7 +12,7 @@ from farebox.sources.workspace import run_folder
 
 def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand, fare, duration and distance by hour of the day; also saved as CSV."""
-    return _saved_summary(spark, data_dir, "trips_by_hour")
+    return _saved(summaries.BY_HOUR.of(trips_in(spark, data_dir)), "trips_by_hour")
 
 
 TRIPS_BY_HOUR_SQL = f"""{WITH_TRIPS_SQL}
@@ -25,7 +24,7 @@ FROM clean GROUP BY pickup_hour ORDER BY pickup_hour
 
 def payment_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, totals, tips and distance by way of paying; also saved as CSV."""
-    return _saved_summary(spark, data_dir, "payment_type_summary")
+    return _saved(summaries.BY_PAYMENT_TYPE.of(trips_in(spark, data_dir)), "payment_types")
 
 
 PAYMENT_TYPE_SUMMARY_SQL = f"""{WITH_TRIPS_SQL}
@@ -38,7 +37,7 @@ FROM clean GROUP BY payment_type ORDER BY trip_count DESC, payment_type
 
 def distance_bucket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number, fare and duration of short, medium and long trips; also saved as CSV."""
-    return _saved_summary(spark, data_dir, "distance_bucket_summary")
+    return _saved(summaries.BY_DISTANCE_CLASS.of(trips_in(spark, data_dir)), "distance_classes")
 
 
 DISTANCE_BUCKET_SUMMARY_SQL = f"""{WITH_TRIPS_SQL}
@@ -50,7 +49,8 @@ FROM clean GROUP BY trip_distance_bucket ORDER BY trip_distance_bucket
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue by month of the year, by SQL over `taxi_trips`; also saved as CSV."""
-    return _saved_summary(spark, data_dir, "monthly_revenue")
+    summaries.offer_to_sql(trips_in(spark, data_dir))
+    return _saved(spark.sql(summaries.BY_MONTH.as_sql()), "monthly_revenue")
 
 
 MONTHLY_REVENUE_SQL = f"""{WITH_TRIPS_SQL}
@@ -62,7 +62,8 @@ FROM clean GROUP BY pickup_month ORDER BY pickup_month
 
 def weekend_bucket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday against weekend trips by distance class, by SQL over `taxi_trips`; saved as CSV."""
-    return _saved_summary(spark, data_dir, "weekend_bucket_summary")
+    summaries.offer_to_sql(trips_in(spark, data_dir))
+    return _saved(spark.sql(summaries.BY_WEEKEND_AND_CLASS.as_sql()), "weekend_classes")
 
 
 WEEKEND_BUCKET_SUMMARY_SQL = f"""{WITH_TRIPS_SQL}
@@ -157,6 +158,5 @@ GROUP BY pickup_period, trip_distance_bucket
 """
 
 
-def _saved_summary(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    summary = PUBLISHED_SUMMARIES[name](trips_in(spark, data_dir))
-    return csv.overwrite_single_file(summary, run_folder(spark, name))
+def _saved(summary: DataFrame, name: str) -> DataFrame:
+    return csv.overwrite_single_file(summary, run_folder(summary.sparkSession, name))

@@ -12,6 +12,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from farebox.errors import MissingColumnsError
+
 PICKUP_TIME = "tpep_pickup_datetime"
 DROPOFF_TIME = "tpep_dropoff_datetime"
 ROUTE = ("pulocationid", "dolocationid")
@@ -68,14 +70,6 @@ EVENT_SCHEMA = StructType(
 ZONE_COLUMNS = ("locationid", "district", "zone_name", "service_area")
 
 
-class NoInputError(FileNotFoundError):
-    """A job found nothing to work on."""
-
-
-class MissingColumnsError(ValueError):
-    """An input lacks columns that a job needs."""
-
-
 def require_columns(present: Iterable[str], required: Iterable[str], source: str) -> None:
     """Fail, naming every required column that `source` lacks. As in Spark, case is ignored."""
     found = {name.lower() for name in present}

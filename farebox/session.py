@@ -1,25 +1,26 @@
-"""Session defaults, and small helpers for running several actions on one session."""
+"""Session defaults, and running several actions on one session."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
-import pyarrow as pa
-from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Recording a Python call site for every column expression slows down building wide plans.
+STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
+# These apply unless the cluster or the caller has chosen otherwise. No result depends on them.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every column expression slows down building wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A task can write all twelve months at once, and so need not sort its trips by month.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Lets a few megabytes of input still use several cores.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -29,8 +30,12 @@ def build_session(
     app_name: str = "farebox", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Create a session, or return the running one. Master and sizing are left to spark-submit."""
-    merged = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    options = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager
@@ -46,18 +51,6 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.set(key, value)
 
 
-@contextmanager
-def persisted(
-    rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK
-) -> Iterator[DataFrame]:
-    """Cache `rows` inside a block. Lineage is kept, so a lost executor only costs time."""
-    rows.persist(level)
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -67,8 +60,6 @@ def concurrently(
         return [future.result() for future in running]
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn a few local rows into a DataFrame that Spark can read without Python workers."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run different, independent Spark actions at the same time and return their results."""
+    return concurrently(spark, lambda action: action(), actions)

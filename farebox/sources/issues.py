@@ -5,15 +5,14 @@ An issue is a whole file, published at `issued_at`, that replaces all earlier fi
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.errors import NoInputError
 from farebox.functions.clock import epoch_micros
-from farebox.operators.lookups import join_lookup
-from farebox.schemas import NoInputError, require_columns
-from farebox.session import small_frame
+from farebox.schemas import CORE_COLUMNS
 from farebox.sources import files
-from farebox.sources.trip_files import open_trip_files, union_all
+from farebox.sources.trip_files import file_key, read_trip_files
 
 
 class Issue(NamedTuple):
@@ -24,26 +23,18 @@ class Issue(NamedTuple):
     source_file: str
 
 
-def file_key() -> Column:
-    """A number for the row's file that, unlike its name, is safe in any path."""
-    return F.xxhash64("source_file")
-
-
 def read_issues(spark: SparkSession, pattern: str) -> DataFrame:
     """The rows of the matching issues; fails if any of them lacks a column that is needed."""
-    opened = open_trip_files(spark, pattern)
-    for entry, rows in opened.items():
-        require_columns(rows.columns, ["issued_at"], entry.path)
     keys = {"version": epoch_micros(F.col("issued_at")), "file_key": file_key()}
-    return union_all(list(opened.values())).withColumns(keys)
+    return read_trip_files(spark, pattern, (*CORE_COLUMNS, "issued_at")).withColumns(keys)
 
 
 def rows_of(issues: list[Issue], rows: DataFrame) -> DataFrame:
     """The rows of `read_issues` that belong to these issues."""
-    wanted = [(issue.source_file, issue.version) for issue in issues]
-    lookup = small_frame(rows.sparkSession, wanted, "source_file string, version bigint")
+    # The test of the name alone reaches the scan, which then skips other files.
     named = rows.where(F.col("source_file").isin([issue.source_file for issue in issues]))
-    return join_lookup(named, lookup, lookup.columns)
+    wanted = ", ".join(f"({issue.file_key}L, {issue.version}L)" for issue in issues)
+    return named.where(f"(file_key, version) IN ({wanted})")
 
 
 class IssueLog:

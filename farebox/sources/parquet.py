@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from farebox.frames import small_frame
 from farebox.session import concurrently
 from farebox.sources import files
 
@@ -17,9 +18,13 @@ REPLACE_ALL = {
 COMPRESSION = "snappy"
 
 
-def overwrite(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def overwrite(
+    rows: DataFrame, path: str, *partition_by: str, rows_per_file: int | None = None
+) -> DataFrame:
     """Replace the table at `path`, finished or not, and return it as stored."""
     writer = rows.write.mode("overwrite").options(**REPLACE_ALL).partitionBy(*partition_by)
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.parquet(path, compression=COMPRESSION)
     return read(rows.sparkSession, path, rows.schema)
 
@@ -30,18 +35,19 @@ def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None
     writer.partitionBy(*partition_by).parquet(path, compression=COMPRESSION)
 
 
-def replace_slice(old_rows: DataFrame, new_rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Replace the whole partitions that hold `old_rows` with `new_rows`.
+def partitions_of(rows: DataFrame, *partition_by: str) -> set[str]:
+    """The folders, such as `month=3`, that `rows` fall into. Values must be numbers or dates."""
+    found = rows.select(*partition_by).distinct().collect()
+    return {"/".join(f"{name}={row[name]}" for name in partition_by) for row in found}
+
+
+def empty_partitions(like: DataFrame, path: str, folders: Iterable[str]) -> None:
+    """Overwrite partitions with no rows, which `overwrite_partitions` never does.
 
-    Unlike `overwrite_partitions`, this also overwrites, with no rows, each of those partitions for
-    which there is nothing new. Partition values must be numbers or dates.
+    `like` has the table's columns other than those that it is partitioned by.
     """
-    spark = new_rows.sparkSession
-    emptied = old_rows.select(*partition_by).subtract(new_rows.select(*partition_by)).collect()
-    overwrite_partitions(new_rows, path, *partition_by)
-    nothing = new_rows.drop(*partition_by).limit(0)
-    folders = ["/".join(f"{name}={row[name]}" for name in partition_by) for row in emptied]
-    concurrently(spark, lambda folder: overwrite(nothing, f"{path}/{folder}"), folders)
+    nothing = like.limit(0)
+    concurrently(like.sparkSession, lambda folder: overwrite(nothing, f"{path}/{folder}"), folders)
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
@@ -55,10 +61,10 @@ def read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_partitions(
-    spark: SparkSession, path: str, schema: StructType, column: str, values: Iterable
+    spark: SparkSession, path: str, schema: StructType, folders: Iterable[str]
 ) -> DataFrame:
-    """Some top-level partitions of a table, found without listing the others."""
-    return _read_folders(spark, path, [f"{path}/{column}={value}" for value in values], schema)
+    """Some partitions of a table, found without listing the others."""
+    return _read_folders(spark, path, [f"{path}/{folder}" for folder in sorted(folders)], schema)
 
 
 def _read_folders(
@@ -66,6 +72,6 @@ def _read_folders(
 ) -> DataFrame:
     present = [folder for folder in folders if files.exists(spark, folder)]
     if not present:
-        return spark.createDataFrame([], schema).limit(0)
+        return small_frame(spark, [], schema.toDDL())
     stored = spark.read.schema(schema).option("basePath", table).parquet(*present)
     return stored.select(*schema.names)

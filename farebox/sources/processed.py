@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.schemas import PROCESSED_COLUMNS, PROCESSED_SCHEMA, NoInputError
+from farebox.errors import NoInputError
+from farebox.schemas import PROCESSED_COLUMNS, PROCESSED_SCHEMA
 from farebox.sources import parquet
 
 

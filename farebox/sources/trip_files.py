@@ -1,51 +1,85 @@
 """Monthly trip files: finding them, checking them and reading them as one table.
 
 A monthly file is a Parquet file or a folder of Parquet parts. Publishers change column types and
-capitals from month to month, so each file is read with its own schema and then aligned.
+capitals from month to month, so the files of each schema are read by a scan of their own and then
+aligned. The plan grows with the number of schemas, not with the number of files.
 """
 
-from collections.abc import Callable
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.lookups import join_lookup
-from farebox.schemas import CORE_COLUMNS, CORE_SCHEMA, NoInputError, require_columns
-from farebox.session import concurrently, small_frame
+from farebox.errors import NoInputError
+from farebox.frames import join_lookup, small_frame, union_all
+from farebox.schemas import CORE_COLUMNS, CORE_SCHEMA, require_columns
+from farebox.session import concurrently
 from farebox.sources import files, parquet
 
 # A row_id given on loading is the number of the Parquet part, then this many bits for the row.
 _ROW_BITS = 36
 
 
-def read_trip_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read the files that a path or glob pattern names as one table of raw trips."""
-    return union_all(list(open_trip_files(spark, pattern).values()))
+@dataclass(frozen=True)
+class TripFile:
+    """A monthly file that has passed the column check, with its rows as stored."""
 
+    name: str
+    path: str
+    rows: DataFrame
 
-def open_trip_files(spark: SparkSession, pattern: str) -> dict[files.Entry, DataFrame]:
-    """Each matching file's rows, in name order; fails if there is none or one lacks core columns.
+
+def read_trip_files(
+    spark: SparkSession, pattern: str, required: Sequence[str] = CORE_COLUMNS
+) -> DataFrame:
+    """Read the files that a path or glob pattern names as one table of raw trips.
 
     Rows keep the `row_id` and `source_file` that an earlier load gave them. Otherwise they are
     numbered in file order and named after their file.
     """
+    found = find_trip_files(spark, pattern, required)
+    return union_all(align_core_columns(_identified(scan, found)) for scan in _scans(found))
+
+
+def find_trip_files(
+    spark: SparkSession, pattern: str, required: Sequence[str] = CORE_COLUMNS
+) -> list[TripFile]:
+    """The matching files in name order; fails if there is none or one lacks required columns."""
     entries = files.matching(spark, pattern)
     if not entries:
         raise NoInputError(f"No trip files match {pattern}")
-    opened = concurrently(spark, lambda entry: _open(spark, entry), entries)
+    return concurrently(spark, lambda entry: _checked(spark, entry, required), entries)
+
+
+def rows_by_part(found: Sequence[TripFile]) -> DataFrame:
+    """The core columns of the files as one table, each row with the path of its `part`."""
+    return union_all(
+        align_core_columns(scan.select(*CORE_COLUMNS, _part())) for scan in _scans(found)
+    )
+
+
+def part_listing(found: Sequence[TripFile]) -> DataFrame:
+    """Every `part` of the files in file order, with its `part_number`, `file_name` and `path`."""
+    # A scan writes `file:/a` where the list of its input has `file:///a`.
+    parts = [
+        (part.replace(":///", ":/", 1), file.name, file.path)
+        for file in found
+        for part in sorted(file.rows.inputFiles())
+    ]
+    return small_frame(
+        found[0].rows.sparkSession,
+        [(number, *part) for number, part in enumerate(parts)],
+        "part_number bigint, part string, file_name string, path string",
+    )
+
 
-    trips, parts_before = {}, 0
-    for entry, rows in zip(entries, opened):
-        if "row_id" not in rows.columns:
-            parts = sorted(path.rpartition("/")[2] for path in rows.inputFiles())
-            rows = _number_rows(rows, parts, parts_before)
-            parts_before += len(parts)
-        if "source_file" not in rows.columns:
-            rows = rows.withColumn("source_file", F.lit(entry.name))
-        trips[entry] = align_core_columns(rows)
-    return trips
+def file_key() -> Column:
+    """A number for the row's file that, unlike its name, is short and safe in any path."""
+    return F.xxhash64("source_file")
 
 
 def align_core_columns(rows: DataFrame) -> DataFrame:
@@ -59,11 +93,6 @@ def align_core_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns(casts) if casts else rows
 
 
-def union_all(tables: list[DataFrame]) -> DataFrame:
-    """Stack tables by column name; a column that some of them lack is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-
-
 def write_named_outputs(
     rows: DataFrame, name: Column, folder: str, writer: Callable[[DataFrame], DataFrameWriter]
 ) -> dict[str, str]:
@@ -85,20 +114,45 @@ def write_named_outputs(
     return outputs
 
 
-def _open(spark: SparkSession, entry: files.Entry) -> DataFrame:
-    if not files.children(spark, entry.path):
-        raise NoInputError(f"{entry.path} holds no trip files")
-    rows = spark.read.parquet(files.literal(entry.path))
-    require_columns(rows.columns, CORE_COLUMNS, entry.path)
-    return rows
+def _checked(spark: SparkSession, entry: files.Entry, required: Sequence[str]) -> TripFile:
+    try:
+        rows = spark.read.parquet(files.literal(entry.path))
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise NoInputError(f"{entry.path} holds no trip files") from None
+        raise
+    require_columns(rows.columns, required, entry.path)
+    return TripFile(entry.name, entry.path, rows)
 
 
-def _number_rows(rows: DataFrame, parts: list[str], parts_before: int) -> DataFrame:
-    first_ids = small_frame(
-        rows.sparkSession,
-        [(part, number << _ROW_BITS) for number, part in enumerate(parts, parts_before)],
-        "part string, first_id bigint",
-    )
-    placed = rows.select("*", F.col("_metadata.file_name").alias("part"), "_metadata.row_index")
-    row_id = F.col("first_id") + F.col("row_index")
-    return join_lookup(placed, first_ids, ["part"]).select(row_id.alias("row_id"), *rows.columns)
+def _scans(found: Sequence[TripFile]) -> list[DataFrame]:
+    """One scan for each schema among the files."""
+    by_schema = defaultdict(list)
+    for file in found:
+        by_schema[file.rows.schema].append(file)
+
+    def scan(alike: list[TripFile]) -> DataFrame:
+        first = alike[0].rows
+        if len(alike) == 1:
+            return first
+        paths = [files.literal(file.path) for file in alike]
+        return first.sparkSession.read.schema(first.schema).parquet(*paths)
+
+    return [scan(alike) for alike in by_schema.values()]
+
+
+def _identified(scan: DataFrame, found: Sequence[TripFile]) -> DataFrame:
+    """The scan with `row_id` and `source_file`, made up from its parts if it lacks them."""
+    made_up = {
+        "row_id": f"shiftleft(part_number, {_ROW_BITS}) + row_index AS row_id",
+        "source_file": "file_name AS source_file",
+    }
+    lacking = [F.expr(value) for name, value in made_up.items() if name not in scan.columns]
+    if not lacking:
+        return scan
+    placed = scan.select(F.struct("*").alias("stored"), _part(), "_metadata.row_index")
+    return join_lookup(placed, part_listing(found), ["part"]).select(*lacking, "stored.*")
+
+
+def _part() -> Column:
+    return F.col("_metadata.file_path").alias("part")

@@ -5,13 +5,17 @@ watermark sees them, so a cab clock that runs ahead cannot move it, and the wate
 drops an event that is on time. It bounds the state to about an hour of events.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from farebox.frames import join_lookup
 from farebox.functions.clock import to_instant, to_wall_clock
 from farebox.functions.features import UNKNOWN
-from farebox.operators.lookups import join_lookup
 from farebox.sources import files, parquet
 from farebox.streaming.events import ALLOWED_DELAY_SECONDS, is_on_time, plausible_miles
 from farebox.streaming.feed import Feed
@@ -83,19 +87,31 @@ def run_surge_alerts(feed: Feed, output: str, min_trips: int = 5, factor: float
 
 def _distinct_on_time(events: DataFrame) -> DataFrame:
     """The events that are on time, each once, with a watermark on `event_time`."""
+    event_time = to_instant(F.col("event_timestamp")).alias("event_time")
     return (
         events.where(is_on_time())
-        .select(
-            "event_id",
-            to_instant(F.col("event_timestamp")).alias("event_time"),
-            "pulocationid",
-            "trip_distance",
-        )
+        .select("event_id", event_time, "pulocationid", "trip_distance")
+        .transform(_thin_out_copies)
         .withWatermark("event_time", WATERMARK_DELAY)
         .dropDuplicates(["event_id", "event_time"])
     )
 
 
+def _thin_out_copies(events: DataFrame) -> DataFrame:
+    """Drop the copies that a scan task meets close together.
+
+    On a stream, `dropDuplicates` does nothing before its shuffle, so all copies of a message that
+    a gateway keeps repeating would go to one task.
+    """
+
+    def first_copies(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            ids = block["event_id"]
+            yield block.take(pc.index_in(pc.unique(ids), ids))
+
+    return events.mapInArrow(first_copies, events.schema)
+
+
 def _hour_pairs(events: DataFrame) -> DataFrame:
     """Each zone's pickups in the second and in the first hour of every two-hour window."""
     in_second_hour = F.unix_seconds("event_time") - F.unix_seconds("window.start") >= 3600
@@ -113,7 +129,8 @@ def _hour_pairs(events: DataFrame) -> DataFrame:
 
 def _open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The keys and counts that a query's final aggregation has not emitted yet."""
-    return spark.read.format("statestore").load(checkpoint).select("key.*", F.inline(F.array("value")))
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.*", F.inline(F.array("value")))
 
 
 def _with_window_start(counts: DataFrame) -> DataFrame:
@@ -124,10 +141,5 @@ def _with_window_start(counts: DataFrame) -> DataFrame:
 def _window_sink(counts: DataFrame, place: str, table: str) -> DataStreamWriter:
     """Keep the latest counts of each window and place, in one shard per day."""
     keys = ["window_start", place]
-    figures = F.struct(*counts.drop(*keys).columns)
-
-    def latest(changes: DataFrame) -> DataFrame:
-        newest = changes.groupBy(*keys).agg(F.max_by(figures, "batch_id").alias("figures"))
-        return newest.select(*keys, "figures.*")
-
-    return upsert_sink(counts, table, F.col("window_start").cast("date"), latest)
+    latest = [F.max_by(name, "is_change").alias(name) for name in counts.drop(*keys).columns]
+    return upsert_sink(counts, table, keys, F.col("window_start").cast("date"), latest)

@@ -12,7 +12,7 @@ ALLOWED_DELAY_SECONDS = 3600
 
 def plausible_miles() -> Column:
     """The planned distance if a clean trip could have it, else null."""
-    return F.when(rules.DISTANCE.holds(), F.col("trip_distance"))
+    return F.when(rules.all_hold([rules.DISTANCE]), F.col("trip_distance"))
 
 
 def is_on_time() -> Column:
@@ -54,3 +54,9 @@ def estimate_means(*measures: str) -> list[Column]:
         for name in measures
     ]
     return [F.sum("trip_count").alias("trip_count"), *means]
+
+
+def added_totals(*measures: str) -> list[Column]:
+    """Aggregates over rows of `estimate_totals` that carry the measures' totals forward."""
+    totals = [f"{name}_{part}" for name in measures for part in ("sum", "count")]
+    return [F.sum(total).alias(total) for total in totals]

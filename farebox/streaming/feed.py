@@ -1,22 +1,13 @@
-"""Where a live job's rows come from: a landing folder, or the replay of an archived table."""
+"""Where a live job's rows come from, and how its streaming queries are run."""
 
-import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from farebox.schemas import EVENT_SCHEMA
 from farebox.session import temporary_settings
-from farebox.sources import files, parquet
-
-MIN_REPLAY_BATCHES = 3
-
-# Rows per task in a batch of an ordered replay. The upper limit bounds the state that a task holds.
-_MIN_ROWS_PER_TASK = 50_000
-_MAX_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -36,6 +27,7 @@ class Feed:
     state_partitions: int | None = None
 
     def read(self) -> DataFrame:
+        """The rows as a stream."""
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
@@ -65,53 +57,3 @@ class Feed:
         finally:
             for query in running:
                 query.stop()
-
-
-@dataclass(frozen=True, kw_only=True)
-class Replay(Feed):
-    """An archived table, delivered to a live job part by part to backfill its outputs.
-
-    The parts wait in a folder and are moved to the landing folder between runs of the job, so a
-    part is always one batch, on any file system. A replay that was stopped goes on where it was.
-    """
-
-    waiting_folder: str
-
-    @classmethod
-    def as_stored(cls, table: DataFrame, folder: str, batches: int = MIN_REPLAY_BATCHES) -> "Replay":
-        """Deal the rows into parts without a shuffle, for jobs that don't mind the order."""
-        dealt = table.withColumn("part", F.monotonically_increasing_id() % batches)
-        return cls._stage(dealt, folder, state_partitions=None)
-
-    @classmethod
-    def in_order(
-        cls, table: DataFrame, column: str, folder: str, min_batches: int = MIN_REPLAY_BATCHES
-    ) -> "Replay":
-        """Cut the rows into parts by rising `column`, each sized to the cluster's cores."""
-        rows, cores = table.count(), table.sparkSession.sparkContext.defaultParallelism
-        batches = max(min_batches, math.ceil(rows / (cores * _MAX_ROWS_PER_TASK)))
-        tasks = max(2, min(cores, math.ceil(rows / (batches * _MIN_ROWS_PER_TASK))))
-        # The second key lets a range end among rows with the same value.
-        ranges = table.withColumn("_tick", F.monotonically_increasing_id()).repartitionByRange(
-            batches * tasks, column, "_tick"
-        )
-        parts = ranges.drop("_tick").withColumn("part", F.floor(F.spark_partition_id() / tasks))
-        return cls._stage(parts, folder, state_partitions=tasks)
-
-    def run(self, *sinks: DataStreamWriter, close_windows: bool = False) -> None:
-        waiting = files.children(self.spark, self.waiting_folder)
-        waiting.sort(key=lambda part: int(part.name.removeprefix("part=")))
-        for part in waiting:
-            files.move(self.spark, part.path, f"{self.folder}/{part.name.replace('=', '-')}")
-            if part is not waiting[-1]:
-                super().run(*sinks)
-        super().run(*sinks, close_windows=close_windows)
-
-    @classmethod
-    def _stage(cls, parts: DataFrame, folder: str, state_partitions: int | None) -> "Replay":
-        spark, waiting, landed = parts.sparkSession, f"{folder}/waiting", f"{folder}/landed"
-        if not parquet.is_finished(spark, waiting):
-            parquet.overwrite(parts, waiting, "part")
-        files.make_folder(spark, landed)
-        schema = parts.drop("part").schema
-        return cls(spark, landed, schema, state_partitions=state_partitions, waiting_folder=waiting)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.errors import NoInputError
 from farebox.operators.cleaning import clean_trips
-from farebox.schemas import CORE_COLUMNS, PROCESSED_COLUMNS, NoInputError, require_columns
+from farebox.schemas import CORE_COLUMNS, PROCESSED_COLUMNS, require_columns
 from farebox.session import concurrently
 from farebox.sources import files, parquet
 from farebox.sources.tables import read_columns

@@ -7,12 +7,12 @@ its number, and what a batch brought is the difference between two snapshots.
 import time
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.clock import MICROS_PER_SECOND, micros_between
+from farebox.frames import small_frame
+from farebox.functions.clock import seconds_between
 from farebox.schemas import EVENT_SCHEMA
-from farebox.session import small_frame
 from farebox.sources import csv, parquet
 from farebox.sources.records import as_dicts, save_record
 from farebox.streaming.events import estimate_means, estimate_totals, is_on_time, with_estimates
@@ -42,14 +42,16 @@ def run_period_summary(feed: Feed, output: str) -> DataFrame:
     sink = batch_sink(_running_totals(feed.read()), f"{output}/totals", publish, "complete")
     replace(feed, state_partitions=_STATE_PARTITIONS).run(sink)
 
-    snapshots = _snapshots(spark, output)
+    # Five rows per batch, all bound for one record, need no shuffle.
+    snapshots = _snapshots(spark, output).coalesce(1)
     batches = as_dicts(
         _batch_totals(snapshots)
         .groupBy(F.col("batch_id").alias("micro_batch_id"))
         .agg(*estimate_means("estimated_fare", "distance"))
         .orderBy("micro_batch_id")
     )
-    summary = _summary(snapshots.where(F.col("batch_id") == len(batches) - 1))
+    last_batch = max((batch["micro_batch_id"] for batch in batches), default=0)
+    summary = _summary(snapshots.where(F.col("batch_id") == last_batch))
     periods = as_dicts(summary)
     record = {
         "source": feed.folder,
@@ -70,8 +72,8 @@ def batch_progress(spark: SparkSession, output: str) -> DataFrame:
     `lag_seconds` is the age of the newest event when the batch was done, by the session's clock.
     """
 
-    def seconds(start: str, end: str):
-        return micros_between(F.col(start), F.col(end)) / MICROS_PER_SECOND
+    def seconds(start: str, end: str) -> Column:
+        return seconds_between(F.col(start), F.col(end))
 
     rows, arrival_seconds = F.col("trip_count"), seconds("received_from", "received_until")
     return _batch_totals(_snapshots(spark, output)).select(
@@ -90,7 +92,7 @@ def batch_progress(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _running_totals(events: DataFrame) -> DataFrame:
-    delay = micros_between(F.col("event_timestamp"), F.col("received_at")) / MICROS_PER_SECOND
+    delay = seconds_between(F.col("event_timestamp"), F.col("received_at"))
     return (
         with_estimates(events)
         .groupBy("pickup_period")

@@ -4,6 +4,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farebox.functions import rules
 from farebox.functions.estimates import rule_minutes
@@ -14,16 +15,20 @@ from farebox.ml.linear import LinearModel
 from farebox.operators.splits import train_test
 from farebox.sources import parquet
 from farebox.sources.records import load_record, save_record
-from farebox.streaming.events import estimate_means, estimate_totals, with_estimates
+from farebox.streaming.events import added_totals, estimate_means, estimate_totals, with_estimates
 from farebox.streaming.feed import Feed
 from farebox.streaming.sinks import append_sink, unique_event_sink, upsert_sink
 
 IDS_PER_SLICE = 1000
 _SLICES_PER_SHARD = 100_000
+_SLICE_MEASURES = ("estimated_fare", "distance")
+_SLICE_COLUMNS = (
+    "micro_batch_id bigint, trip_count bigint, avg_estimated_fare double, avg_distance double"
+)
 
 
 def run_fare_estimates(feed: Feed, output: str) -> DataFrame:
-    """Append every event, with its calendar fields and estimates, to a table; returns the table."""
+    """Append every event, with its calendar fields and estimates, to a table, and return it."""
     estimates = with_estimates(feed.read()).drop("received_at")
     feed.run(append_sink(estimates, f"{output}/estimates"))
     return parquet.read(feed.spark, f"{output}/estimates", estimates.schema)
@@ -40,14 +45,11 @@ def run_slice_summary(feed: Feed, output: str, ids_per_slice: int = IDS_PER_SLIC
         number = F.expr(f"event_id div {ids_per_slice:d}").alias("micro_batch_id")
         return with_estimates(events).groupBy(number).agg(*estimate_totals())
 
-    def slice_means(totals: DataFrame) -> DataFrame:
-        return totals.groupBy("micro_batch_id").agg(*estimate_means("estimated_fare", "distance"))
-
-    events, table = feed.read(), f"{output}/slices"
-    shard = F.expr(f"micro_batch_id div {_SLICES_PER_SHARD}")
-    feed.run(upsert_sink(events, table, shard, merge=slice_means, prepare=slice_totals))
-    schema = slice_means(slice_totals(events)).schema
-    return parquet.read(feed.spark, table, schema).orderBy("micro_batch_id")
+    table, shard = f"{output}/slices", F.expr(f"micro_batch_id div {_SLICES_PER_SHARD}")
+    merge = [*estimate_means(*_SLICE_MEASURES), *added_totals(*_SLICE_MEASURES)]
+    feed.run(upsert_sink(feed.read(), table, ["micro_batch_id"], shard, merge, slice_totals))
+    slices = parquet.read(feed.spark, table, StructType.fromDDL(_SLICE_COLUMNS))
+    return slices.orderBy("micro_batch_id")
 
 
 def run_model_quotes(feed: Feed, trips: DataFrame, output: str) -> DataFrame:
@@ -65,7 +67,7 @@ def run_model_quotes(feed: Feed, trips: DataFrame, output: str) -> DataFrame:
 def with_model_fare(events: DataFrame, model: LinearModel) -> DataFrame:
     """Add `predicted_fare`: null unless all inputs are known and within the cleaning limits."""
     minutes = rule_minutes(F.col("trip_distance"), F.col("pickup_hour"))
-    plausible = rules.PASSENGERS.holds() & rules.DISTANCE.holds()
+    plausible = rules.all_hold([rules.PASSENGERS, rules.DISTANCE])
     return (
         events.withColumns(calendar_fields(F.col("event_timestamp")))
         .withColumn("trip_duration_minutes", minutes)

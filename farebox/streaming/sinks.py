@@ -3,14 +3,14 @@
 A sink for the table `path` keeps its checkpoint in `<path>_checkpoint`.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from farebox.session import persisted
-from farebox.sources import parquet
+from farebox.frames import persisted
+from farebox.sources import files, parquet
 
 
 def checkpoint_path(path: str) -> str:
@@ -36,30 +36,39 @@ def batch_sink(
 def upsert_sink(
     changes: DataFrame,
     path: str,
+    keys: Sequence[str],
     shard: Column,
-    merge: Callable[[DataFrame], DataFrame],
+    merge: Sequence[Column],
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataStreamWriter:
     """Keep a table with one row per key, rewriting only the shards that a batch touches.
 
-    `shard` maps a key to a number or date that holds a bounded range of keys. Each batch, after
-    `prepare`, is first stored under its `batch_id` in `<path>_changes`; `merge` then turns all the
-    changes of the touched shards into their rows. The table itself is never read, so a stop in
-    the middle of a rewrite is repaired when the batch is repeated.
+    `prepare` reduces a batch to one row per key, and `shard` maps a key to a number or date that
+    holds a bounded range of keys. `merge` aggregates a key's stored row and its change, which
+    the column `is_change` tells apart.
+
+    The merged shards go to `<path>_pending` first and are copied from there. A batch that is
+    repeated finds them and only copies them again, so it never merges twice and never reads a
+    shard that a stop left half-written.
     """
-    changes_path = f"{path}_changes"
+    pending = f"{path}_pending"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        labelled = prepare(batch).withColumns({"shard": shard, "batch_id": F.lit(batch_id)})
-        with persisted(labelled) as entries:
-            touched = [row.shard for row in entries.select("shard").distinct().collect()]
-            by_shard = entries.repartition("shard")
-            parquet.overwrite_partitions(by_shard, changes_path, "shard", "batch_id")
-        history = parquet.read_partitions(
-            batch.sparkSession, changes_path, labelled.schema, "shard", touched
-        )
-        merged = merge(history).withColumn("shard", shard)
-        parquet.overwrite_partitions(merged.repartition("shard"), path, "shard")
+        spark, staged = batch.sparkSession, f"{pending}/batch_id={batch_id}"
+        with persisted(prepare(batch).withColumn("shard", shard)) as changed:
+            touched = parquet.partitions_of(changed, "shard")
+            stored = parquet.read_partitions(spark, path, changed.schema, touched)
+            merged = (
+                stored.withColumn("is_change", F.lit(False))
+                .unionByName(changed.withColumn("is_change", F.lit(True)))
+                .repartition("shard")
+                .groupBy("shard", *keys)
+                .agg(*merge)
+            )
+            if not (parquet.is_finished(spark, pending) and files.exists(spark, staged)):
+                numbered = merged.withColumn("batch_id", F.lit(batch_id))
+                parquet.overwrite(numbered, pending, "batch_id")
+        parquet.overwrite_partitions(parquet.read(spark, staged, merged.schema), path, "shard")
 
     return batch_sink(changes, path, write)
 
@@ -76,10 +85,8 @@ def unique_event_sink(rows: DataFrame, path: str) -> DataStreamWriter:
         labelled = batch.withColumns(
             {"received_date": F.col("received_at").cast("date"), "batch_id": F.lit(batch_id)}
         )
-        dates = [row[0] for row in labelled.select("received_date").distinct().collect()]
-        stored = parquet.read_partitions(
-            batch.sparkSession, path, labelled.schema, "received_date", dates
-        )
+        dates = parquet.partitions_of(labelled, "received_date")
+        stored = parquet.read_partitions(batch.sparkSession, path, labelled.schema, dates)
         seen = stored.where(F.col("batch_id") < batch_id)
         unseen = labelled.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti")
         parquet.overwrite_partitions(unseen, path, "received_date", "batch_id")

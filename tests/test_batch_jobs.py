@@ -11,11 +11,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from farebox.errors import MissingColumnsError, NoInputError
 from farebox.operators.cleaning import clean_trips
 from farebox.operators.profiling import schema_report
 from farebox.plans import exports, processing
 from farebox.queries.publishing import load_files_by_pattern
-from farebox.schemas import CORE_SCHEMA, MissingColumnsError, NoInputError
+from farebox.schemas import CORE_SCHEMA
 from farebox.sources.processed import read_processed
 from farebox.sources.trip_files import read_trip_files
 from tests.awkward_tables import NOTES

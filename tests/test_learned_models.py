@@ -12,13 +12,21 @@ from farebox.ml import perceptron
 from farebox.ml.clusters import zone_clusters
 from farebox.ml.durations import held_out_durations
 from farebox.ml.forecast import zone_forecast
-from farebox.ml.network import Schedule, train_network
+from farebox.ml.network import train_network
 from farebox.operators.cleaning import clean_trips
 from farebox.operators.splits import is_test
 from farebox.queries import models, places
 from farebox.queries.inputs import model_rows_in, trips_in
 from farebox.sources.tables import taxi_zones
-from tests.brute_force import design, elastic_net, huber, least_squares, linear_scores, scores, split
+from tests.brute_force import (
+    design,
+    elastic_net,
+    huber,
+    least_squares,
+    linear_scores,
+    scores,
+    split,
+)
 from tests.building import MONDAY, frame, trip
 from tests.comparing import as_pandas, assert_same_rows
 
@@ -73,16 +81,16 @@ def test_the_network_gradient_matches_finite_differences():
 
 
 def test_the_network_does_not_depend_on_how_rows_are_stored(spark, small_dir):
-    rows, schedule = model_rows_in(spark, small_dir), Schedule(epochs=2, batch_size=32)
-    first, second = train_network(rows, schedule), train_network(rows.repartition(5), schedule)
+    rows = model_rows_in(spark, small_dir)
+    first, second = (train_network(r, epochs=2, batch_size=32) for r in (rows, rows.repartition(5)))
     assert first.network.weights == approx(second.network.weights, abs=1e-4)
-    assert first.batch_size == 32
+    assert first.schedule.batch_size == 32
     assert first.history["loss"][1] < first.history["loss"][0]
 
 
 def test_the_network_trains_on_fewer_rows_than_shards(spark):
     rows = clean_trips(frame(spark, [trip(minutes=minutes) for minutes in (10, 20, 30)]))
-    training = train_network(rows, Schedule(epochs=1))
+    training = train_network(rows, epochs=1)
     assert training.train_rows == 2
     assert rows.select(training.network.prediction()).first()[0] == approx(15, abs=1e-3)
 

@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from farebox.errors import NoTrainingRowsError
 from farebox.ml import estimators
 from farebox.ml.fares import fit_baseline, fit_robust, zone_tariffs
-from farebox.ml.features import FARE_COLUMNS, FARE_FEATURES, NoTrainingRowsError
+from farebox.ml.features import FARE_COLUMNS, FARE_FEATURES
 from farebox.ml.linear import fit_huber, fit_linear
 from farebox.ml.moments import moments
 from farebox.ml.tuning import PENALTY_GRID

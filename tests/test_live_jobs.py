@@ -9,12 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from farebox.errors import MissingColumnsError
 from farebox.operators.cleaning import clean_trips
 from farebox.queries import live
-from farebox.schemas import MissingColumnsError
 from farebox.sources import parquet, tables
-from farebox.streaming import demand, ingest, periods, quotes
-from farebox.streaming.feed import Feed, Replay
+from farebox.streaming import demand, ingest, periods, quotes, replay
+from farebox.streaming.feed import Feed
 from tests.building import EVENTS, MONDAY, TRIPS, event, frame, store, trip, without
 from tests.comparing import assert_matches_sql, connect, data_files, single_csv
 from tests.stopping import stopped_after
@@ -81,15 +81,16 @@ def test_an_empty_feed_gives_an_empty_table(feed, output, awkward_dir, job):
     assert run(job, feed, output, awkward_dir).collect() == []
 
 
-def test_a_stop_between_the_changes_and_the_table_is_repaired(feed, output):
+@pytest.mark.parametrize("last_step", ["overwrite", "overwrite_partitions"])
+def test_a_stop_in_the_middle_of_an_upsert_is_repaired(feed, output, last_step):
     land(feed.folder, [event(1), event(10**9)], [event(2)])
-    with pytest.raises(StreamingQueryException), stopped_after(parquet, "overwrite_partitions", 3):
+    with pytest.raises(StreamingQueryException), stopped_after(parquet, last_step, calls=2):
         quotes.run_slice_summary(feed, output)
+    for half_written in data_files(Path(output, "slices/shard=0")):
+        half_written.unlink()
     distant_shard = data_files(Path(output, "slices/shard=10"))
-    assert [line[:2] for line in quotes.run_slice_summary(feed, output).collect()] == [
-        (0, 2),
-        (10**6, 1),
-    ]
+    slices = quotes.run_slice_summary(feed, output).collect()
+    assert [line[:2] for line in slices] == [(0, 2), (10**6, 1)]
     assert distant_shard and data_files(Path(output, "slices/shard=10")) == distant_shard
 
 
@@ -182,8 +183,8 @@ def test_trip_files_are_ingested_once_and_checked_for_columns(spark, tmp_path, o
 
 def test_an_ordered_replay_has_even_parts_even_if_many_rows_tie(spark, awkward_dir, tmp_path):
     events = tables.trip_events(spark, awkward_dir)
-    replay = Replay.in_order(events, "received_at", str(tmp_path), min_batches=12)
-    staged = spark.read.parquet(replay.waiting_folder).groupBy("part")
+    feed = replay.in_order(events, "received_at", str(tmp_path), min_batches=12)
+    staged = spark.read.parquet(feed.waiting).groupBy("part")
     parts = sorted(staged.agg(F.min("received_at"), F.max("received_at"), F.count("*")).collect())
     assert len(parts) == 12 and sum(part[3] for part in parts) == events.count()
     assert all(earlier[2] <= later[1] for earlier, later in zip(parts, parts[1:]))

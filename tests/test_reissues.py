@@ -4,8 +4,8 @@ from datetime import date, datetime
 
 import pytest
 
+from farebox.errors import MissingColumnsError, NoInputError
 from farebox.plans import daily_revenue, refresh
-from farebox.schemas import MissingColumnsError, NoInputError
 from farebox.sources import parquet
 from farebox.sources.issues import IssueLog
 from farebox.sources.processed import read_processed

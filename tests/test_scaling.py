@@ -7,8 +7,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from farebox.frames import join_lookup
 from farebox.operators import routes, run_history, summaries, timeseries, zones
-from farebox.operators.lookups import join_lookup
 from farebox.operators.medians import lower_medians
 from farebox.operators.splits import with_row_position
 from farebox.queries.inputs import trips_in
@@ -28,8 +28,8 @@ def plan_of(capsys):
 
 
 def test_cleaning_is_pushed_to_the_scan_and_computes_the_duration_once(spark, small_dir, plan_of):
-    plan = plan_of(summaries.trips_by_hour(trips_in(spark, small_dir)))
-    pushed, read = (plan.split(heading)[1].splitlines()[0] for heading in ("PushedFilters", "ReadSchema"))
+    plan = plan_of(summaries.BY_HOUR.of(trips_in(spark, small_dir)))
+    pushed, read = (plan.split(name)[1].splitlines()[0] for name in ("PushedFilters", "ReadSchema"))
     assert "LessThanOrEqual(fare_amount,500.0)" in pushed and "IsNotNull(payment_type)" in pushed
     assert not any(name in read for name in ("meter_note", "tip_amount", "pulocationid"))
     assert plan.count("decimal(19,6)") == 1

@@ -4,8 +4,10 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pytest import approx
 
+from farebox.errors import NoInputError
 from farebox.ml.fares import fare_predictions
 from farebox.ml.features import FARE_FEATURES, model_rows
 from farebox.ml.metrics import fare_scores
@@ -13,8 +15,7 @@ from farebox.operators.run_history import learning_curves, model_scores, stream_
 from farebox.operators.splits import train_test
 from farebox.plans import training, workflow
 from farebox.queries.inputs import WITH_TRIPS_SQL
-from farebox.schemas import NoInputError
-from farebox.sources import files
+from farebox.sources import csv, files
 from farebox.sources.processed import read_processed
 from farebox.sources.records import gather_records, load_record
 from farebox.sources.tables import table_path
@@ -35,7 +36,7 @@ def output(spark, sources, tmp_path_factory) -> Path:
         workflow.run_workflow(spark, *sources, str(folder))
     finished = records_written(folder)
     assert len(finished) == 3
-    with pytest.raises(Stop), stopped_after(files, "move", calls=2):
+    with pytest.raises(StreamingQueryException), stopped_after(csv, "overwrite_single_file", 2):
         workflow.run_workflow(spark, *sources, str(folder))
     workflow.run_workflow(spark, *sources, str(folder))
     assert finished.items() < records_written(folder).items()
@@ -88,7 +89,8 @@ def test_the_history_reports_read_the_jobs_own_records(spark, output):
     names = ("linear_regression", "scaled", "tuning", "neural")
     assert [(saved[n].rows_used, saved[n].rmse) for n in names] == [line[2:] for line in reported]
     assert 0.5 < saved["logistic_regression"].accuracy <= 1
-    assert learning_curves(records).count() == training.Schedule.epochs
+    epochs = load_record(spark, f"{output}/train_neural_fare_model", "neural")["epochs"]
+    assert learning_curves(records).count() == epochs == 5
     assert stream_record_check(records).first().is_consistent
 
 
