@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.errors import JobError
 from farebox.operators.run_history import model_scores
-from farebox.plans import daily_revenue, exports, processing, refresh, training, workflow
+from farebox.plans import daily_revenue, exports, processing, refresh, scoring, training, workflow
 from farebox.queries import catalogue
 from farebox.schemas import ZONE_COLUMNS
 from farebox.session import build_session
@@ -27,7 +27,9 @@ log = logging.getLogger("farebox")
 SHOWN_ROWS = 30
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run a ready-made query over a data folder, and save its whole result as Parquet if asked."""
     result = catalogue()[name](spark, data_dir)
     return result if output is None else parquet.overwrite(result, output)
@@ -35,9 +37,9 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
 
 def run_sql(spark: SparkSession, processed: str, sql_file: str, output: str) -> DataFrame:
     """Run a file of SQL over the view `taxi_trips`, and save the answer as CSV under its name."""
-    question = Path(sql_file)
+    question, trips = Path(sql_file), read_processed(spark, processed)
     questions = {question.stem: question.read_text(encoding="utf-8")}
-    return exports.answer_questions(read_processed(spark, processed), questions, output)[question.stem]
+    return exports.answer_questions(trips, questions, output)[question.stem]
 
 
 def saved_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,6 +60,7 @@ BATCH_COMMANDS = {
     "train-scaled": training.train_scaled_model,
     "tune": training.tune_penalties,
     "train-network": training.train_fare_network,
+    "score": scoring.score_trip_files,
     "results": saved_results,
     "build-refreshable": refresh.build_refreshable,
     "refresh": refresh.apply_issues,
@@ -77,8 +80,11 @@ LIVE_COMMANDS = {
     "live-zones": demand.run_hourly_zone_demand,
     "live-districts": demand.run_sliding_district_demand,
     "live-surges": demand.run_surge_alerts,
+    "live-dropoffs": demand.run_expected_dropoffs,
 }
 
+_FEED_OPTIONS = ("files_per_batch", "trigger_interval", "run_seconds")
+
 # How a live job's table arguments are read from the locations given for them.
 _TABLE_READERS = {
     "trips": read_processed,
@@ -116,6 +122,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("source", help="the folder in which Parquet files land")
             command.add_argument("--files-per-batch", type=int, help="limits the intake rate")
             command.add_argument("--trigger-interval", help="keep running, e.g. '30 seconds'")
+            command.add_argument("--run-seconds", type=float, help="stop after this long")
         _add_parameters(command, job)
     return parser
 
@@ -130,20 +137,17 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(name)
         else:
             value_type, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-            option, default = f"--{name.replace('_', '-')}", parameter.default
-            command.add_argument(option, type=value_type, default=default, help=f"default: {default}")
+            command.add_argument(
+                f"--{name.replace('_', '-')}",
+                type=value_type,
+                default=parameter.default,
+                help="default: %(default)s",
+            )
 
 
-def _run_live(
-    spark: SparkSession,
-    job: Callable,
-    source: str,
-    files_per_batch: int | None,
-    trigger_interval: str | None,
-    **arguments,
-) -> DataFrame:
+def _run_live(spark: SparkSession, job: Callable, source: str, **arguments) -> DataFrame:
     open_feed = ingest.trip_feed if job is ingest.run_trip_ingest else Feed
-    feed = open_feed(spark, source, files_per_batch=files_per_batch, trigger_interval=trigger_interval)
+    feed = open_feed(spark, source, **{name: arguments.pop(name) for name in _FEED_OPTIONS})
     for name in arguments.keys() & _TABLE_READERS.keys():
         arguments[name] = _TABLE_READERS[name](spark, arguments[name])
     return job(feed, **arguments)

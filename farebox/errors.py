@@ -13,6 +13,10 @@ class MissingColumnsError(JobError):
     """An input lacks columns that a job needs."""
 
 
+class UnsafeOutputError(JobError):
+    """Writing to the chosen location would destroy or pollute the job's own input."""
+
+
 class RowCountError(JobError):
     """What a job wrote does not add up to what it read."""
 

@@ -9,11 +9,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MIN_SALTS = 16
 
+_WORD_BYTES = 8
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few local rows into a DataFrame that Spark can read without Python workers."""
@@ -59,7 +61,7 @@ def join_lookup(
     salts by a hash of their values, which a retried task repeats exactly. There are as many
     salts as give each core one broadcast's worth of the lookup, and at least `MIN_SALTS`.
     """
-    size = _text_bytes(lookup)
+    size = _size_bytes(lookup)
     if size <= max_broadcast_bytes:
         return facts.join(F.broadcast(lookup), list(keys), how)
     cores = facts.sparkSession.sparkContext.defaultParallelism
@@ -69,5 +71,12 @@ def join_lookup(
     return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _text_bytes(table: DataFrame) -> int:
-    return table.agg(F.expr("sum(octet_length(to_json(struct(*))))")).first()[0] or 0
+def _size_bytes(table: DataFrame) -> int:
+    """A word for each row and field, plus the text of every value that is not a number."""
+    words = F.lit(_WORD_BYTES * (1 + len(table.columns)))
+    texts = [
+        F.coalesce(F.octet_length(table[field.name].cast("string")), F.lit(0))
+        for field in table.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    return table.agg(F.sum(sum(texts, words))).first()[0] or 0

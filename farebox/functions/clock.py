@@ -11,18 +11,22 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_EXACT_SECONDS = "decimal(19,6)"
+_MICROSECOND = "INTERVAL 1 MICROSECOND"
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """The exact number of microseconds from `start` to `end`, with its sign."""
+    return F.call_function("div", end - start, F.expr(_MICROSECOND))
 
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from `start` to `end`, with fractions and sign."""
-    return (end - start).cast(_EXACT_SECONDS).cast("double")
+    return micros_between(start, end) / MICROS_PER_SECOND
 
 
 def minutes_between(start: Column, end: Column) -> Column:
     """Minutes from `start` to `end`, with fractions and sign."""
-    # Going back to whole microseconds leaves the division as the only step that rounds.
-    return F.rint(seconds_between(start, end) * MICROS_PER_SECOND) / MICROS_PER_MINUTE
+    return micros_between(start, end) / MICROS_PER_MINUTE
 
 
 def month_start(time: Column) -> Column:
@@ -32,7 +36,12 @@ def month_start(time: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds on the wall clock since the start of 1970."""
-    return ((time - F.expr(_EPOCH)).cast(_EXACT_SECONDS) * MICROS_PER_SECOND).cast("bigint")
+    return micros_between(F.expr(_EPOCH), time)
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """Undo `epoch_micros`."""
+    return F.expr(_EPOCH) + micros * F.expr(_MICROSECOND)
 
 
 def to_instant(time: Column) -> Column:
@@ -42,4 +51,4 @@ def to_instant(time: Column) -> Column:
 
 def to_wall_clock(instant: Column) -> Column:
     """Undo `to_instant`."""
-    return F.expr(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    return from_epoch_micros(F.unix_micros(instant))

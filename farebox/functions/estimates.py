@@ -1,6 +1,7 @@
 """The rules of thumb that price a trip at pickup, before its duration and fare are known."""
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Duration: minutes per mile, a traffic allowance of (hour mod cycle) minutes, and boarding.
 MINUTES_PER_MILE = 4
@@ -28,3 +29,8 @@ def rule_fare(miles: Column, minutes: Column, is_weekend: Column) -> Column:
     """The fare by the fixed tariff, unrounded."""
     metered = BASE_FARE + FARE_PER_MILE * miles + FARE_PER_MINUTE * minutes
     return metered + WEEKEND_SURCHARGE * is_weekend
+
+
+def formula_fare() -> Column:
+    """What the fixed tariff would charge for a finished trip."""
+    return rule_fare(F.col("trip_distance"), F.col("trip_duration_minutes"), F.col("is_weekend"))

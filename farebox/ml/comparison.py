@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.frames import persisted, small_frame
+from farebox.functions.estimates import formula_fare
 from farebox.ml import estimators
-from farebox.ml.fares import fit_baseline, fit_robust, formula_fare
+from farebox.ml.fares import fit_baseline, fit_robust
 from farebox.ml.features import FARE_COLUMNS, FARE_TARGET
 from farebox.ml.metrics import error_scores
 from farebox.ml.network import train_network

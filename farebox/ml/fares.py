@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.frames import small_frame
-from farebox.functions.estimates import rule_fare
+from farebox.functions.estimates import formula_fare
 from farebox.ml.features import FARE_COLUMNS, FARE_TARGET
 from farebox.ml.linear import LinearModel, Penalty, fit_huber, fit_linear
 from farebox.ml.metrics import error_scores
@@ -18,11 +18,6 @@ BASELINE_PENALTY = Penalty(reg_param=0.1, elastic_net=0.0)
 _MIN_INDEPENDENT_SHARE = 1e-12
 
 
-def formula_fare() -> Column:
-    """What the live job's tariff would charge for a finished trip."""
-    return rule_fare(F.col("trip_distance"), F.col("trip_duration_minutes"), F.col("is_weekend"))
-
-
 def fit_baseline(train: DataFrame) -> LinearModel:
     """The baseline ridge regression of the fare, from one scan."""
     return fit_linear(moments(train, FARE_COLUMNS), BASELINE_PENALTY)

@@ -44,6 +44,11 @@ class LinearModel:
         terms = [f"`{name}` * {weight!r}D" for name, weight in self.coefficients.items()]
         return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
 
+    def with_feature_renamed(self, old: str, new: str) -> "LinearModel":
+        """The same model, reading one of its features from another column."""
+        weights = {new if name == old else name: value for name, value in self.coefficients.items()}
+        return LinearModel(self.intercept, weights)
+
     def mean_error(self, rows: Moments) -> float:
         """The mean of prediction minus target on the rows behind these moments."""
         return float(self.intercept + self._error_weights() @ rows.mean)

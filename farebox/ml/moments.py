@@ -43,6 +43,12 @@ class Moments:
         """The population standard deviations."""
         return np.sqrt(np.diag(self.covariance))
 
+    def without(self, column: str) -> "Moments":
+        """The moments of the other columns."""
+        kept = [place for place, name in enumerate(self.columns) if name != column]
+        names = tuple(self.columns[place] for place in kept)
+        return Moments(names, self.count, self.mean[kept], self.covariance[np.ix_(kept, kept)])
+
     def products_about(self, centre: np.ndarray) -> np.ndarray:
         """The outer product of (1, *(values - centre)) with itself, summed over the rows."""
         offset = np.array([1.0, *(self.mean - centre)])

@@ -1,4 +1,4 @@
-"""Fitting the fare regression many times over: penalty grids, folds and monthly retraining.
+"""Fitting the fare regression many times over: penalties, folds, fewer features, past months.
 
 Spark ML's tuners scan the data for every candidate and again for every score. Here one scan
 collects the moments of each part, and all candidates are fitted and scored from those.
@@ -19,7 +19,7 @@ from farebox.ml.features import FARE_COLUMNS, FARE_FEATURES, FARE_TARGET
 from farebox.ml.linear import LinearModel, Penalty, fit_linear
 from farebox.ml.metrics import error_scores
 from farebox.ml.moments import Moments, moments, moments_by
-from farebox.operators.splits import fold, is_validation, train_test
+from farebox.operators.splits import fold, is_test, is_validation, train_test
 from farebox.schemas import PICKUP_TIME
 
 PENALTY_GRID = (Penalty(0.01, 0.0), Penalty(0.01, 0.5), Penalty(0.1, 0.0), Penalty(0.1, 0.5))
@@ -83,6 +83,25 @@ def cross_validate(rows: DataFrame, grid: Sequence[Penalty] = PENALTY_GRID) -> D
     )
 
 
+def feature_importance(rows: DataFrame, penalty: Penalty = BASELINE_PENALTY) -> DataFrame:
+    """How much the held-out error rises when the model is refitted without each feature.
+
+    Unlike a coefficient, this is small for a feature that the others can stand in for.
+    """
+    parts, nothing = moments_by(rows, FARE_COLUMNS, is_test()), Moments.total(FARE_COLUMNS)
+    train, test = parts.get(False, nothing), parts.get(True, nothing)
+    errors = small_frame(
+        rows.sparkSession,
+        [
+            (name, fit_linear(train.without(name), penalty).rmse(test.without(name)))
+            for name in FARE_FEATURES
+        ],
+        "feature_name string, rmse_without double",
+    )
+    increase = F.col("rmse_without") - fit_linear(train, penalty).rmse(test)
+    return errors.withColumn("rmse_increase", increase).orderBy(F.desc("rmse_increase"))
+
+
 def monthly_backtest(
     rows: DataFrame, penalty: Penalty = BASELINE_PENALTY, min_train_rows: int = 100
 ) -> DataFrame:

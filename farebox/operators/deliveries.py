@@ -1,4 +1,4 @@
-"""The quality of delivered trip files: repeats, misdated rows, and changes between issues.
+"""The quality of delivered trip files: repeats, late and misdated rows, changes between issues.
 
 Trips have no id of their own, so two rows are the same trip when all core columns agree, null
 being equal to null and NaN to NaN. Grouping does exactly that, and collapses a trip with very
@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 
 from farebox.frames import join_lookup
 from farebox.functions.clock import month_start
-from farebox.functions.rules import COMPLETENESS_RULES, any_fails
-from farebox.schemas import CORE_COLUMNS, PICKUP_TIME, ROUTE
+from farebox.functions.rules import CLEANING_RULES, COMPLETENESS_RULES, all_hold, any_fails
+from farebox.functions.values import finite
+from farebox.operators.cleaning import with_features
+from farebox.schemas import CORE_COLUMNS, PICKUP_TIME, ROUTE, require_columns
 from farebox.sources.trip_files import file_key
 from farebox.sources.workspace import materialize
 
 ISSUE = ("source_file", "issued_at")
 
+# The charges that make up a trip's total, and the gap up to which that is put down to rounding.
+CHARGES = ("fare_amount", "surcharge_amount", "tip_amount", "tolls_amount")
+ROUNDING_GAP = 0.005
+
+_MONTH_IN_NAME = "[0-9]{4}-(0[1-9]|1[0-2])"
+
 
 def repeated_trips(raw: DataFrame) -> DataFrame:
     """Each trip that occurs at least twice, with its first and last row, copies and files."""
@@ -49,6 +57,52 @@ def file_quality(raw: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def vendor_quality(raw: DataFrame) -> DataFrame:
+    """Each meter supplier's rejected rows, and its clean trips whose charges don't add up.
+
+    A total can be checked only if all its charges are known.
+    """
+    require_columns(raw.columns, ["vendor_code", *CHARGES], "The raw table")
+    is_clean, gap = F.col("is_clean"), F.col("gap")
+    unexplained = finite(F.col("total_amount") - sum(map(F.col, CHARGES)))
+    rejected = F.count("*") - F.count_if(is_clean)
+    return (
+        with_features(raw)
+        .withColumn("is_clean", all_hold(CLEANING_RULES))
+        .withColumn("gap", F.when(is_clean, unexplained))
+        .groupBy("vendor_code")
+        .agg(
+            F.count("*").alias("raw_rows"),
+            rejected.alias("rejected_rows"),
+            (rejected / F.count("*")).alias("rejected_share"),
+            F.count(gap).alias("checked_totals"),
+            F.count_if(gap > ROUNDING_GAP).alias("totals_too_high"),
+            F.count_if(gap < -ROUNDING_GAP).alias("totals_too_low"),
+        )
+    )
+
+
+def late_arrivals(trips: DataFrame) -> DataFrame:
+    """How a pickup month's trips are spread over the files, to tell when it can be closed.
+
+    `months_late` counts from the pickup month to the month in the file's name, and is null if the
+    name has none. `delivered_share` is the share of the month's trips that had come by then.
+    """
+    named_month = F.regexp_extract("source_file", _MONTH_IN_NAME, 0).try_cast("date")
+    years_late = F.year(named_month) - F.year("month_start")
+    months_late = 12 * years_late + F.month(named_month) - F.month("month_start")
+    month = Window.partitionBy("month_start")
+    so_far = month.orderBy(F.asc_nulls_last("months_late"))
+    delivered = F.sum("trip_count")
+    return (
+        trips.groupBy("source_file", month_start(F.col(PICKUP_TIME)).alias("month_start"))
+        .count()
+        .groupBy("month_start", months_late.alias("months_late"))
+        .agg(F.sum("count").alias("trip_count"))
+        .withColumn("delivered_share", delivered.over(so_far) / delivered.over(month))
+    )
+
+
 def issue_changes(raw: DataFrame, reissued: DataFrame) -> DataFrame:
     """How many rows each issue keeps, removes and adds compared with the version it replaces."""
     issues = materialize(_numbered_issues(reissued), "issues")

@@ -62,7 +62,9 @@ class SavedModel:
 
 SAVED_MODELS = (
     SavedModel("linear_regression", "models", "sample_rows", "linear_regression."),
-    SavedModel("logistic_regression", "models", "sample_rows", "logistic_regression.", CLASS_SCORES),
+    SavedModel(
+        "logistic_regression", "models", "sample_rows", "logistic_regression.", CLASS_SCORES
+    ),
     SavedModel("scaled", "scaled", "rows_used", ""),
     SavedModel("tuning", "tuning", "rows_used", "tuning.test_metrics."),
     SavedModel("neural", "neural", "rows_used", "test_metrics."),

@@ -7,15 +7,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.errors import NoInputError
 from farebox.frames import small_frame
 from farebox.operators.summaries import offer_to_sql
 from farebox.schemas import PICKUP_TIME
+from farebox.session import side_by_side
 from farebox.sources import csv, files
 from farebox.sources.trip_files import (
+    file_sizes,
     find_trip_files,
     part_listing,
     read_trip_files,
+    require_apart,
+    require_rows,
     rows_by_part,
     write_named_outputs,
 )
@@ -28,12 +31,15 @@ PREVIEW_ROWS = 1000
 def export_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Replace `output` with one CSV dataset per source file, and return all of them read back."""
     raw = read_trip_files(spark, source)
+    require_rows(raw, source)
+    require_apart(spark, source, output)
     name = F.regexp_replace("source_file", r"(?<=.)\.parquet\z", "")
-    by_file = raw.groupBy("source_file").count()
-    row_counts = dict(by_file.groupBy(name).sum("count").collect())
-    if not row_counts:
-        raise NoInputError(f"{source} holds no trips")
-    outputs = write_named_outputs(raw, name, output, csv.writer)
+    rows_by_name = raw.groupBy("source_file").count().groupBy(name).sum("count")
+    outputs, row_counts = side_by_side(
+        spark,
+        lambda: write_named_outputs(raw, name, output, csv.writer),
+        lambda: dict(rows_by_name.collect()),
+    )
     for label, path in outputs.items():
         size = files.size_bytes(spark, path)
         log.info("Exported %s rows, %d bytes, to %s", row_counts.get(label), size, path)
@@ -42,13 +48,14 @@ def export_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 def split_into_files(raw: DataFrame, folder: str) -> None:
     """Replace `folder` with one Parquet dataset per source file, under that file's name."""
-    write_named_outputs(raw, F.col("source_file"), folder, lambda rows: rows.write.format("parquet"))
+    name = F.col("source_file")
+    write_named_outputs(raw, name, folder, lambda rows: rows.write.format("parquet"))
 
 
 def list_trip_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Each matching file's rows, first and last pickup time and stored size, in name order."""
     found = find_trip_files(spark, pattern)
-    sizes = [(file.path, files.size_bytes(spark, file.path)) for file in found]
+    sizes = file_sizes(spark, pattern).items()
     contents = (
         rows_by_part(found)
         .groupBy("part")
@@ -78,10 +85,14 @@ def preview_file(
 ) -> DataFrame:
     """Save one source file's first rows and its column list as CSV, and return those rows."""
     trips = read_trip_files(spark, source).where(F.col("source_file") == file_name)
-    preview = csv.overwrite_single_file(trips.orderBy("row_id").limit(rows), f"{output}/preview")
     columns = small_frame(spark, trips.dtypes, "column string, dtype string")
-    csv.overwrite_single_file(columns, f"{output}/columns")
-    log.info("%s has %d rows and %d columns", file_name, trips.count(), len(trips.columns))
+    preview, _, row_count = side_by_side(
+        spark,
+        lambda: csv.overwrite_single_file(trips.orderBy("row_id").limit(rows), f"{output}/preview"),
+        lambda: csv.overwrite_single_file(columns, f"{output}/columns"),
+        trips.count,
+    )
+    log.info("%s has %d rows and %d columns", file_name, row_count, len(trips.columns))
     return preview
 
 

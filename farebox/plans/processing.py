@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.errors import NoInputError, RowCountError
+from farebox.errors import RowCountError
 from farebox.frames import persisted
 from farebox.functions.rules import CLEANING_RULES, PickedUpIn
 from farebox.operators import summaries
@@ -15,7 +15,7 @@ from farebox.session import concurrently, side_by_side
 from farebox.sources import csv, parquet
 from farebox.sources.processed import write_processed
 from farebox.sources.records import mark_unfinished, save_record
-from farebox.sources.trip_files import read_trip_files
+from farebox.sources.trip_files import file_sizes, read_trip_files, require_apart, require_rows
 from farebox.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -44,19 +44,20 @@ def process_trips(
     Nothing is written unless there is input with all core columns. With a `year`, pickups of
     other years are removed as well. Returns the table as published.
     """
-    raw = read_trip_files(spark, source)
-    profile = raw_profile(raw)
-    if not profile["raw_rows"]:
-        raise NoInputError(f"{source} holds no trips")
-    log.info("Nulls before cleaning: %s", profile["null_counts"])
-    log.info("Ranges before cleaning: %s", profile["numeric_ranges"])
+    raw, table = read_trip_files(spark, source), processed_path(output)
+    require_rows(raw, source)
+    require_apart(spark, source, table)
+    input_files = file_sizes(spark, source)
+    log.info("Input files and their bytes: %s", input_files)
 
     mark_unfinished(spark, output, RECORD_KIND)
     rules = CLEANING_RULES if year is None else (*CLEANING_RULES, PickedUpIn(year))
-    trips = write_processed(clean_trips(raw, rules), processed_path(output))
-    clean_rows, _ = side_by_side(
-        spark, trips.count, lambda: publish_summaries(trips, f"{output}/summaries")
+    trips, profile = side_by_side(
+        spark, lambda: write_processed(clean_trips(raw, rules), table), lambda: raw_profile(raw)
     )
+    log.info("Nulls before cleaning: %s", profile["null_counts"])
+    log.info("Ranges before cleaning: %s", profile["numeric_ranges"])
+    clean_rows = publish_summaries(trips, f"{output}/summaries")
 
     raw_rows = profile["raw_rows"]
     retention = {
@@ -66,29 +67,30 @@ def process_trips(
         "retention_rate": clean_rows / raw_rows,
     }
     log.info("Retention: %s", retention)
-    save_record(spark, output, RECORD_KIND, retention | profile)
+    save_record(spark, output, RECORD_KIND, retention | profile | {"input_files": input_files})
     return trips
 
 
-def publish_summaries(trips: DataFrame, folder: str) -> None:
-    """Overwrite the five summaries, each as one CSV file, from a single scan of the trips."""
+def publish_summaries(trips: DataFrame, folder: str) -> int:
+    """Overwrite the five CSV summaries from a single scan, and return the number of trips."""
     keys = sorted({key for summary in PUBLISHED_SUMMARIES.values() for key in summary.keys})
     with persisted(summaries.trip_totals(trips, *keys)) as totals:
-        # Fill the cache with all cores before each summary reads it in a single task.
-        totals.count()
+        # This also fills the cache with all cores, before each summary reads it in a single task.
+        trip_count = totals.agg(*summaries.measures("trip_count")).first().trip_count
 
         def publish(name: str) -> None:
             summary = PUBLISHED_SUMMARIES[name].of_totals(totals)
             csv.overwrite_single_file(summary, f"{folder}/{name}")
 
         concurrently(trips.sparkSession, publish, PUBLISHED_SUMMARIES)
+    return trip_count
 
 
 def rebuild_processed(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Replace the processed table, and return the rows kept and removed per file and in total."""
     raw = read_trip_files(spark, source)
-    if raw.isEmpty():
-        raise NoInputError(f"{source} holds no trips")
+    require_rows(raw, source)
+    require_apart(spark, source, table)
     written, account = side_by_side(
         spark,
         lambda: write_processed(clean_trips(raw), table).count(),
@@ -104,6 +106,7 @@ def rebuild_processed(spark: SparkSession, source: str, table: str) -> DataFrame
 def quarantine_trips(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Replace the table of rejected raw rows with their `failed_rules`, and return it."""
     raw = read_trip_files(spark, source)
+    require_apart(spark, source, table)
     quarantine, raw_rows, clean_rows = side_by_side(
         spark,
         lambda: parquet.overwrite(rejected_trips(raw), table),

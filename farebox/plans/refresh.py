@@ -15,7 +15,7 @@ from farebox.schemas import PROCESSED_SCHEMA
 from farebox.session import concurrently
 from farebox.sources import parquet
 from farebox.sources.issues import Issue, IssueLog, read_issues, rows_of
-from farebox.sources.trip_files import file_key, read_trip_files
+from farebox.sources.trip_files import file_key, read_trip_files, require_apart
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +26,7 @@ _SCHEMA = StructType([*PROCESSED_SCHEMA]).add("source_file", "string").add("file
 def build_refreshable(spark: SparkSession, source: str, table: str) -> None:
     """Replace the table with the clean trips of the original files. The model jobs can read it."""
     trips = clean_trips(read_trip_files(spark, source)).withColumn("file_key", file_key())
+    require_apart(spark, source, table)
     parquet.overwrite(trips.select(*_SCHEMA.names), table, *_PARTITION_BY)
     IssueLog(spark, table).start()
 

@@ -14,6 +14,7 @@ from farebox.schemas import EVENT_SCHEMA
 from farebox.sources import files, parquet
 from farebox.sources.processed import read_processed
 from farebox.sources.records import load_record, mark_unfinished
+from farebox.sources.trip_files import file_sizes, find_trip_files
 from farebox.streaming import periods, replay
 
 log = logging.getLogger(__name__)
@@ -50,7 +51,8 @@ def run_workflow(spark: SparkSession, trips: str, events: str, output: str) -> D
     """Run every job that has not finished in its folder under `output`, and report on all of them.
 
     `trips` names the monthly trip files and `events` the archive of the live feed. After a stop,
-    run it again with the same `output`; for new input, choose a new one.
+    run it again with the same `output`. If trip files were added or changed since, they are
+    processed and the models trained anew. Another archive of events needs a new `output`.
     """
     processed = _ensure_processed(spark, trips, output)
     rows, size = read_processed(spark, processed).count(), files.size_bytes(spark, processed)
@@ -85,8 +87,12 @@ def workflow_report(spark: SparkSession, output: str) -> DataFrame:
 def _ensure_processed(spark: SparkSession, trips: str, output: str) -> str:
     folder = f"{output}/{PROCESSING_JOB}"
     table = processing.processed_path(folder)
-    if parquet.is_finished(spark, table) and _is_finished(spark, folder, processing.RECORD_KIND):
+    record = load_record(spark, folder, processing.RECORD_KIND) or {}
+    if parquet.is_finished(spark, table) and record.get("input_files") == file_sizes(spark, trips):
+        log.info("Reusing the outputs in %s", folder)
         return table
+    # A mistyped pattern must fail here, before it outdates anything.
+    find_trip_files(spark, trips)
     # Models trained on an earlier table must not be reported beside the new one.
     for job in MODEL_JOBS:
         if load_record(spark, f"{output}/{job.name}", job.kind) is not None:

@@ -170,6 +170,22 @@ WHERE judged.trips >= 5 AND judged.trips >= 3 * coalesce(earlier.trips, 0)
 """
 
 
+def stream_expected_dropoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cabs that are expected to come free in each zone, by quarter of an hour."""
+    with _events_as_received(spark, data_dir) as feed:
+        return demand.run_expected_dropoffs(feed, run_folder(spark, "live_dropoffs"))
+
+
+EXPECTED_DROPOFFS_SQL = f"""{WITH_ON_TIME_SQL}
+SELECT time_bucket(INTERVAL 15 MINUTES, event_timestamp + to_microseconds(
+        ((4 * trip_distance + hour(event_timestamp) % 5 + 3) * 6e7)::BIGINT
+    )) AS window_start,
+    dolocationid, count(*) AS expected_cabs
+FROM on_time WHERE trip_distance > 0 AND trip_distance <= 100 AND dolocationid IS NOT NULL
+GROUP BY window_start, dolocationid
+"""
+
+
 @contextmanager
 def _events_as_stored(spark: SparkSession, data_dir: str) -> Iterator[Feed]:
     archive = tables.table_path(data_dir, "trip_events")

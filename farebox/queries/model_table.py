@@ -119,7 +119,9 @@ def every_fifth_row_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EVERY_FIFTH_ROW_SPLIT_SQL = f"""{WITH_TRIPS_SQL}
 SELECT *, if(row_position % 5 = 0, 'test', 'train') AS split_name
-FROM (SELECT row_id, row_number() OVER (ORDER BY source_file, row_id) - 1 AS row_position FROM clean)
+FROM (
+    SELECT row_id, row_number() OVER (ORDER BY source_file, row_id) - 1 AS row_position FROM clean
+)
 """
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.ml import comparison, distance_classes, durations, estimators, fares, tuning
+from farebox.ml import comparison, distance_classes, durations, estimators, fares, ranges, tuning
 from farebox.operators.splits import train_test
-from farebox.plans import training
+from farebox.plans import scoring, training
 from farebox.queries.inputs import WITH_TRIPS_SQL, model_rows_in, processed_table_of, trips_in
+from farebox.sources.tables import table_path
 from farebox.sources.workspace import materialize, run_folder
 
 
@@ -34,6 +35,15 @@ def train_neural_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
         return training.train_fare_network(spark, processed, run_folder(spark, "network"))
 
 
+def new_file_fare_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the kept regression, trained on the original files, fares on each later issue."""
+    output = run_folder(spark, "scoring")
+    with processed_table_of(spark, data_dir) as processed:
+        training.train_scaled_model(spark, processed, f"{output}/kept")
+    issues = table_path(data_dir, "reissued_trips")
+    return scoring.score_trip_files(spark, f"{output}/kept", issues, f"{output}/predictions")
+
+
 def ridge_fare_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each mile, minute and other feature adds to the fare in the baseline regression."""
     return fares.baseline_coefficients(model_rows_in(spark, data_dir))
@@ -44,6 +54,11 @@ def elastic_net_fare_coefficients(spark: SparkSession, data_dir: str) -> DataFra
     return tuning.grid_coefficients(model_rows_in(spark, data_dir))
 
 
+def fare_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse the baseline regression predicts without each of its features."""
+    return tuning.feature_importance(model_rows_in(spark, data_dir))
+
+
 def cross_validated_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuning grid scored by five-fold cross-validation."""
     return tuning.cross_validate(model_rows_in(spark, data_dir))
@@ -77,6 +92,11 @@ def fare_error_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.baseline_errors_by_zone(model_rows_in(spark, data_dir))
 
 
+def fare_quote_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out trips quoted at pickup, with a range that holds nine fares in ten."""
+    return ranges.held_out_ranges(model_rows_in(spark, data_dir))
+
+
 def fare_estimate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the live job's fixed formula matches the fares really charged."""
     return fares.formula_errors(trips_in(spark, data_dir))
@@ -116,6 +136,11 @@ def distance_class_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tune_distance_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each penalty's validation score for the classifier, and the refitted winner's test scores."""
+    return distance_classes.tune_classifier(model_rows_in(spark, data_dir))
+
+
 def distance_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores that the classifier must beat: the class guessed from the duration alone."""
     return distance_classes.duration_rule_scores(trips_in(spark, data_dir))

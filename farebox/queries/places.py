@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.ml.clusters import zone_clusters
 from farebox.ml.fares import zone_tariffs
 from farebox.ml.forecast import zone_forecast
-from farebox.operators import routes, zones
-from farebox.queries.inputs import WITH_TRIPS_SQL, trips_in
+from farebox.operators import fleet, routes, zones
+from farebox.queries.inputs import PERIOD_SQL, WITH_TRIPS_SQL, trips_in
 from farebox.sources.tables import taxi_zones
 
 
@@ -45,6 +45,25 @@ FROM placed GROUP BY is_weekend, pickup_district, dropoff_district
 """
 
 
+def zone_cab_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones that trips drain of cabs, or fill with them, at each time of day."""
+    return fleet.zone_balance(trips_in(spark, data_dir), taxi_zones(spark, data_dir))
+
+
+ZONE_CAB_BALANCE_SQL = f"""{WITH_TRIPS_SQL}, leaving AS (
+    SELECT pulocationid AS locationid, pickup_period AS period, count(*) AS trips
+    FROM clean WHERE pulocationid IS NOT NULL GROUP BY ALL
+), arriving AS (
+    SELECT dolocationid AS locationid, {PERIOD_SQL} AS period, count(*) AS trips
+    FROM (SELECT dolocationid, hour(tpep_dropoff_datetime) AS pickup_hour FROM clean)
+    WHERE dolocationid IS NOT NULL GROUP BY ALL
+)
+SELECT locationid, zone_name, period, coalesce(leaving.trips, 0) AS pickups,
+    coalesce(arriving.trips, 0) AS dropoffs, dropoffs - pickups AS cab_surplus
+FROM leaving FULL JOIN arriving USING (locationid, period) LEFT JOIN taxi_zones USING (locationid)
+"""
+
+
 def top_routes_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest routes at each time of day, with their mean fare and duration."""
     return routes.top_routes(trips_in(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.functions.features import pickup_period
 from farebox.operators import cleaning, deliveries, profiling
 from farebox.plans.processing import quarantine_trips
-from farebox.queries.inputs import CORE_COLUMNS_SQL, WITH_TRIPS_SQL
+from farebox.queries.inputs import CORE_COLUMNS_SQL, WITH_TRIPS_SQL, trips_in
 from farebox.schemas import DERIVED_COLUMNS
 from farebox.sources import csv, tables
 from farebox.sources.workspace import run_folder
@@ -158,6 +158,45 @@ GROUP BY source_file
 """
 
 
+def meter_vendor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter supplier's rejected rows, and its totals that differ from their charges."""
+    return deliveries.vendor_quality(tables.raw_trips(spark, data_dir))
+
+
+METER_VENDOR_REPORT_SQL = f"""{WITH_TRIPS_SQL}, gaps AS (
+    SELECT row_id AS clean_id,
+        total_amount - (fare_amount + surcharge_amount + tip_amount + tolls_amount) AS gap
+    FROM clean
+)
+SELECT vendor_code, count(*) AS raw_rows, count(*) - count(clean_id) AS rejected_rows,
+    rejected_rows / raw_rows AS rejected_share, count(*) FILTER (isfinite(gap)) AS checked_totals,
+    count(*) FILTER (isfinite(gap) AND gap > 0.005) AS totals_too_high,
+    count(*) FILTER (isfinite(gap) AND gap < -0.005) AS totals_too_low
+FROM raw_trips LEFT JOIN gaps ON clean_id = row_id GROUP BY vendor_code
+"""
+
+
+def late_trip_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each pickup month was after its own file, and after each later one."""
+    return deliveries.late_arrivals(trips_in(spark, data_dir))
+
+
+LATE_TRIP_ARRIVALS_SQL = f"""{WITH_TRIPS_SQL}, lags AS (
+    SELECT date_trunc('month', pickup_date)::DATE AS month_start,
+        date_diff('month', month_start, try_strptime(
+            regexp_extract(source_file, '[0-9]{{4}}-(0[1-9]|1[0-2])'), '%Y-%m'
+        ))::INT AS months_late
+    FROM clean
+)
+SELECT month_start, months_late, count(*) AS trip_count, max(standing) AS delivered_share
+FROM (
+    SELECT *, cume_dist() OVER (PARTITION BY month_start ORDER BY months_late NULLS LAST) standing
+    FROM lags
+)
+GROUP BY month_start, months_late
+"""
+
+
 def repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips delivered more than once, within or across files, which cleaning would count twice."""
     return deliveries.repeated_trips(tables.raw_trips(spark, data_dir))

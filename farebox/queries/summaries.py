@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.functions.features import register_pickup_period
-from farebox.operators import summaries, timeseries
+from farebox.operators import fleet, revenue, summaries, timeseries
 from farebox.plans.exports import answer_questions
 from farebox.queries.inputs import WITH_TRIPS_SQL, trips_in
-from farebox.sources import csv
+from farebox.sources import csv, tables
 from farebox.sources.workspace import run_folder
 
 
@@ -135,6 +135,89 @@ SELECT today.*,
 FROM daily AS today LEFT JOIN daily AS earlier ON earlier.pickup_date = today.pickup_date - 7
 """
 
+
+def net_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue once refunded trips and repeated deliveries are taken out."""
+    return revenue.net_monthly_revenue(tables.raw_trips(spark, data_dir))
+
+
+NET_MONTHLY_REVENUE_SQL = f"""{WITH_TRIPS_SQL}, marked AS (
+    SELECT pickup_date, total_amount,
+        row_number() OVER (
+            PARTITION BY tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, miles,
+                pulocationid, dolocationid, fare_amount, total_amount
+        ) > 1 AS is_repeat,
+        EXISTS (
+            FROM raw_trips AS refund
+            WHERE refund.tpep_pickup_datetime = clean.tpep_pickup_datetime
+                AND refund.tpep_dropoff_datetime = clean.tpep_dropoff_datetime
+                AND refund.passenger_count = clean.passenger_count
+                AND refund.trip_distance = clean.trip_distance
+                AND refund.pulocationid IS NOT DISTINCT FROM clean.pulocationid
+                AND refund.dolocationid IS NOT DISTINCT FROM clean.dolocationid
+                AND refund.fare_amount = -clean.fare_amount
+                AND refund.total_amount = -clean.total_amount
+        ) AS is_refunded
+    FROM clean
+)
+SELECT date_trunc('month', pickup_date)::DATE AS month_start, count(*) AS clean_trips,
+    count(*) FILTER (is_repeat) AS repeated_trips,
+    count(*) FILTER (is_refunded AND NOT is_repeat) AS refunded_trips,
+    sum(total_amount) AS gross_revenue, sum(if(is_repeat, total_amount, 0)) AS repeated_revenue,
+    sum(if(is_refunded AND NOT is_repeat, total_amount, 0)) AS refunded_revenue,
+    sum(if(is_refunded OR is_repeat, 0, total_amount)) AS net_revenue
+FROM marked GROUP BY month_start
+"""
+
+
+def tariff_change_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date on which each rate code's prices most likely changed, and by how much."""
+    return revenue.tariff_changes(trips_in(spark, data_dir))
+
+
+TARIFF_CHANGE_DATES_SQL = f"""{WITH_TRIPS_SQL}, levels AS (
+    SELECT rate_code, pickup_date,
+        fare_amount / (3 + 2.65 * miles + 0.35 * minutes + 1.25 * is_weekend) AS level
+    FROM clean
+), splits AS (
+    SELECT rate_code, pickup_date AS change_date,
+        count(*) OVER earlier AS trips_before, count(*) OVER later AS trips_after,
+        avg(level) OVER earlier AS level_before, avg(level) OVER later AS level_after,
+        var_pop(level) OVER (PARTITION BY rate_code) AS variance
+    FROM levels
+    WINDOW earlier AS (
+        PARTITION BY rate_code ORDER BY pickup_date
+        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING
+    ), later AS (PARTITION BY rate_code ORDER BY pickup_date DESC)
+)
+SELECT * EXCLUDE (variance),
+    abs(level_after - level_before) / sqrt(variance / trips_before + variance / trips_after)
+        AS standard_errors,
+    standard_errors >= 5 AND abs(level_after - level_before) >= 0.03 * level_before AS is_change
+FROM splits WHERE trips_before > 0
+QUALIFY row_number() OVER (PARTITION BY rate_code ORDER BY standard_errors DESC, change_date) = 1
+"""
+
+
+def daily_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips under way at once on each date, which is the fleet that the date needed."""
+    return fleet.daily_peak_load(trips_in(spark, data_dir))
+
+
+DAILY_PEAK_LOAD_SQL = f"""{WITH_TRIPS_SQL}, readings AS (
+    SELECT tpep_pickup_datetime, unnest(range(
+        date_trunc('minute', tpep_pickup_datetime), tpep_dropoff_datetime, INTERVAL 1 MINUTE
+    )) AS read_at
+    FROM clean
+), loads AS (
+    SELECT read_at, count(*) AS trips FROM readings
+    WHERE read_at >= tpep_pickup_datetime GROUP BY read_at
+)
+SELECT read_at::DATE AS service_date, max(trips) AS peak_trips,
+    first(read_at ORDER BY trips DESC, read_at) AS peak_at, sum(trips) / 60 AS cab_hours
+FROM loads GROUP BY service_date
+"""
+
 CARD_TIPS_QUESTION = """
 SELECT pickup_period(pickup_hour) AS pickup_period, trip_distance_bucket, count(*) AS card_trips,
        sum(tip_amount) / sum(fare_amount) AS tip_rate

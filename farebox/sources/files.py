@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in the full form that listings have, such as `file:/data/a` or `s3a://bucket/a`."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toString().rstrip("/")
+
+
 def matching(spark: SparkSession, pattern: str) -> list[Entry]:
     """What a path or glob pattern names, in name order."""
     system, target = _resolve(spark, pattern)

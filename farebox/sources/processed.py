@@ -17,7 +17,7 @@ def write_processed(trips: DataFrame, path: str) -> DataFrame:
 
 
 def read_processed(spark: SparkSession, path: str) -> DataFrame:
-    """The processed table; fails if it is missing or half-written."""
-    if not parquet.is_finished(spark, path):
+    """The processed table of a batch or live job; fails if it is missing or half-written."""
+    if not (parquet.is_finished(spark, path) or parquet.is_streamed(spark, path)):
         raise NoInputError(f"No finished processed table at {path}; process the trips first")
     return parquet.read(spark, path, PROCESSED_SCHEMA)

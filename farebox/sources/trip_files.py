@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.errors import NoInputError
+from farebox.errors import NoInputError, UnsafeOutputError
 from farebox.frames import join_lookup, small_frame, union_all
 from farebox.schemas import CORE_COLUMNS, CORE_SCHEMA, require_columns
 from farebox.session import concurrently
@@ -52,9 +52,36 @@ def find_trip_files(
     entries = files.matching(spark, pattern)
     if not entries:
         raise NoInputError(f"No trip files match {pattern}")
+    return check_trip_files(spark, entries, required)
+
+
+def check_trip_files(
+    spark: SparkSession, entries: Sequence[files.Entry], required: Sequence[str] = CORE_COLUMNS
+) -> list[TripFile]:
+    """Open these files, reading only their schemas; fails if one lacks required columns."""
     return concurrently(spark, lambda entry: _checked(spark, entry, required), entries)
 
 
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The stored bytes of each matching file, by path."""
+    paths = [entry.path for entry in files.matching(spark, pattern)]
+    return dict(zip(paths, concurrently(spark, lambda path: files.size_bytes(spark, path), paths)))
+
+
+def require_rows(raw: DataFrame, pattern: str) -> None:
+    """Fail if the files hold no trips, so that a job never replaces its output with nothing."""
+    if raw.isEmpty():
+        raise NoInputError(f"{pattern} holds no trips")
+
+
+def require_apart(spark: SparkSession, pattern: str, output: str) -> None:
+    """Fail if a folder that is about to be replaced holds a matching file or lies inside one."""
+    folder = f"{files.qualified(spark, output)}/"
+    for entry in files.matching(spark, pattern):
+        if f"{entry.path}/".startswith(folder) or folder.startswith(f"{entry.path}/"):
+            raise UnsafeOutputError(f"The output {output} overlaps the input {entry.path}")
+
+
 def rows_by_part(found: Sequence[TripFile]) -> DataFrame:
     """The core columns of the files as one table, each row with the path of its `part`."""
     return union_all(

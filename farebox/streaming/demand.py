@@ -1,4 +1,4 @@
-"""Live jobs that count pickups in windows of event time.
+"""Live jobs that count pickups and expected dropoffs in windows of event time.
 
 They expect the feed in order of arrival. Events that are not on time are taken out before the
 watermark sees them, so a cab clock that runs ahead cannot move it, and the watermark in turn never
@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farebox.frames import join_lookup
-from farebox.functions.clock import to_instant, to_wall_clock
+from farebox.functions.clock import (
+    MICROS_PER_MINUTE,
+    epoch_micros,
+    from_epoch_micros,
+    to_instant,
+    to_wall_clock,
+)
+from farebox.functions.estimates import rule_minutes
 from farebox.functions.features import UNKNOWN
 from farebox.sources import files, parquet
 from farebox.streaming.events import ALLOWED_DELAY_SECONDS, is_on_time, plausible_miles
@@ -29,7 +36,7 @@ def run_hourly_zone_demand(feed: Feed, output: str) -> DataFrame:
     """Keep pickups and miles by zone and hour, and set aside the events that are not on time."""
     events, table = feed.read(), f"{output}/hourly_demand"
     counts = (
-        _distinct_on_time(events)
+        _distinct_on_time(events, "pulocationid", "trip_distance")
         .groupBy(F.window("event_time", "1 hour"), "pulocationid")
         .agg(
             F.count("*").alias("trip_count"),
@@ -47,9 +54,9 @@ def run_hourly_zone_demand(feed: Feed, output: str) -> DataFrame:
 def run_sliding_district_demand(feed: Feed, zones: DataFrame, output: str) -> DataFrame:
     """Keep each district's pickups in one-hour windows that start every quarter of an hour."""
     districts = zones.select(F.col("locationid").alias("pulocationid"), "district")
-    table = f"{output}/district_demand"
+    pickups, table = _distinct_on_time(feed.read(), "pulocationid"), f"{output}/district_demand"
     counts = (
-        join_lookup(_distinct_on_time(feed.read()), districts, ["pulocationid"], "left")
+        join_lookup(pickups, districts, ["pulocationid"], "left")
         .fillna(UNKNOWN, ["district"])
         .groupBy(F.window("event_time", "1 hour", "15 minutes"), "district")
         .agg(F.count("*").alias("trip_count"))
@@ -85,12 +92,35 @@ def run_surge_alerts(feed: Feed, output: str, min_trips: int = 5, factor: float
     return closed.unionByName(parquet.overwrite(surges(still_open), f"{output}/open_alerts"))
 
 
-def _distinct_on_time(events: DataFrame) -> DataFrame:
-    """The events that are on time, each once, with a watermark on `event_time`."""
+def run_expected_dropoffs(feed: Feed, output: str, window_minutes: int = 15) -> DataFrame:
+    """Keep the number of cabs that are expected to come free in each zone and window.
+
+    A trip is expected to end after its estimated duration, so it needs a plausible distance and a
+    dropoff zone. That can be hours past the watermark, so the counts are added up on storage
+    instead of in streaming state.
+    """
+    sent = F.col("event_timestamp")
+    duration = F.rint(rule_minutes(plausible_miles(), F.hour(sent)) * MICROS_PER_MINUTE)
+    due = epoch_micros(sent) + duration.cast("bigint")
+    window_start = from_epoch_micros(due - F.pmod(due, F.lit(window_minutes * MICROS_PER_MINUTE)))
+    keys, table = ["window_start", "dolocationid"], f"{output}/expected_dropoffs"
+    headed = feed.read().withColumn("window_start", window_start).dropna(subset=keys)
+
+    def count_dropoffs(events: DataFrame) -> DataFrame:
+        return events.groupBy(*keys).agg(F.count("*").alias("expected_cabs"))
+
+    day, add_up = F.col("window_start").cast("date"), F.sum("expected_cabs").alias("expected_cabs")
+    dropoffs = _distinct_on_time(headed, *keys)
+    feed.run(upsert_sink(dropoffs, table, keys, day, [add_up], count_dropoffs))
+    return parquet.read(feed.spark, table, count_dropoffs(dropoffs).schema)
+
+
+def _distinct_on_time(events: DataFrame, *columns: str) -> DataFrame:
+    """These columns of the events that are on time, each once, with a watermarked `event_time`."""
     event_time = to_instant(F.col("event_timestamp")).alias("event_time")
     return (
         events.where(is_on_time())
-        .select("event_id", event_time, "pulocationid", "trip_distance")
+        .select("event_id", event_time, *columns)
         .transform(_thin_out_copies)
         .withWatermark("event_time", WATERMARK_DELAY)
         .dropDuplicates(["event_id", "event_time"])
@@ -116,7 +146,7 @@ def _hour_pairs(events: DataFrame) -> DataFrame:
     """Each zone's pickups in the second and in the first hour of every two-hour window."""
     in_second_hour = F.unix_seconds("event_time") - F.unix_seconds("window.start") >= 3600
     return (
-        _distinct_on_time(events.where(F.col("pulocationid").isNotNull()))
+        _distinct_on_time(events.where(F.col("pulocationid").isNotNull()), "pulocationid")
         .withColumn("window", F.window("event_time", "2 hours", "1 hour"))
         .select("window", "pulocationid", in_second_hour.alias("in_second_hour"))
         .groupBy("window", "pulocationid")

@@ -1,5 +1,7 @@
 """Where a live job's rows come from, and how its streaming queries are run."""
 
+import math
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,8 @@ class Feed:
     """Parquet files that land in a folder, read oldest first.
 
     `files_per_batch` limits the intake rate. With a `trigger_interval`, such as "30 seconds", a job
-    runs until it is stopped; without one it works off what has landed and ends. `state_partitions`
+    keeps waiting for files; without one it works off what has landed and ends. Either way it is
+    stopped after `run_seconds`, if given, and its next run goes on from there. `state_partitions`
     replaces the session's number of shuffle partitions.
     """
 
@@ -24,6 +27,7 @@ class Feed:
     schema: StructType = field(default_factory=lambda: EVENT_SCHEMA)
     files_per_batch: int | None = None
     trigger_interval: str | None = None
+    run_seconds: float | None = None
     state_partitions: int | None = None
 
     def read(self) -> DataFrame:
@@ -52,7 +56,8 @@ class Feed:
             with temporary_settings(self.spark, settings):
                 for sink in sinks:
                     running.append(sink.trigger(**trigger).start())
-            while running:
+            deadline = math.inf if self.run_seconds is None else time.monotonic() + self.run_seconds
+            while running and time.monotonic() < deadline:
                 running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in running:

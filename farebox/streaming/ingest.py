@@ -1,14 +1,14 @@
 """Live jobs that turn a feed into a stored table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.errors import NoInputError
+from farebox.frames import union_all
 from farebox.operators.cleaning import clean_trips
 from farebox.schemas import CORE_COLUMNS, PROCESSED_COLUMNS, require_columns
-from farebox.session import concurrently
 from farebox.sources import files, parquet
-from farebox.sources.tables import read_columns
-from farebox.sources.trip_files import align_core_columns
+from farebox.sources.trip_files import align_core_columns, check_trip_files
 from farebox.streaming.feed import Feed
 from farebox.streaming.sinks import append_sink, unique_event_sink
 
@@ -22,20 +22,43 @@ def run_unique_events(feed: Feed, output: str) -> DataFrame:
 
 
 def trip_feed(spark: SparkSession, folder: str, **options) -> Feed:
-    """A `Feed` of the monthly trip files in a landing folder, each checked for its columns.
+    """A `Feed` of the monthly trip files in a landing folder, with the widest of their types.
 
-    A stream would read a missing column as nulls, and cleaning would then drop the whole file.
+    Every file that has landed is checked for the core columns. A stream would read a missing one
+    as nulls, and cleaning would then drop the whole file.
     """
-    landed = [files.literal(entry.path) for entry in files.children(spark, folder)]
+    landed = check_trip_files(spark, files.children(spark, folder))
     if not landed:
         raise NoInputError(f"{folder} holds no trip files")
-    checked = concurrently(spark, lambda path: read_columns(spark, path, TRIP_COLUMNS), landed)
-    return Feed(spark, folder, checked[-1].schema, **options)
+    one_per_schema = {file.rows.schema: file.rows.select(*CORE_COLUMNS) for file in landed}
+    schema = union_all(one_per_schema.values()).schema
+    return Feed(spark, folder, schema.add("row_id", "long").add("source_file", "string"), **options)
 
 
 def run_trip_ingest(feed: Feed, output: str) -> DataFrame:
-    """Clean newly landed trips and append them, by pickup month, to a table; returns the table."""
+    """Clean newly landed trips and append them to a processed table; returns the table.
+
+    The table is `clean_trips` under `output`. The model jobs can read it while this job runs.
+    """
     require_columns(feed.schema.names, TRIP_COLUMNS, feed.folder)
-    trips = clean_trips(align_core_columns(feed.read())).select(*PROCESSED_COLUMNS, "source_file")
+    raw = align_core_columns(_identified_trips(feed))
+    trips = clean_trips(raw).select(*PROCESSED_COLUMNS, "source_file")
     feed.run(append_sink(trips, f"{output}/clean_trips", "pickup_month"))
     return parquet.read(feed.spark, f"{output}/clean_trips", trips.schema)
+
+
+def _identified_trips(feed: Feed) -> DataFrame:
+    """The stream, with a `row_id` and `source_file` for the rows of files that bring none.
+
+    Files that are still to come cannot be numbered, so each counts its rows up from a hash of its
+    path. Its name is that of the entry of the landing folder that it is, or is a part of.
+    """
+    path = F.col("_metadata.file_path")
+    number = F.shiftrightunsigned(F.xxhash64(path), 2) + F.col("_metadata.row_index")
+    folders = [name for name in files.qualified(feed.spark, feed.folder).split("/") if name]
+    encoded_name = F.split(path, "/+")[len(folders)]
+    # In a path, unlike in a form, a plus sign stands for itself.
+    name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
+    return feed.read().withColumns(
+        {"row_id": F.coalesce("row_id", number), "source_file": F.coalesce("source_file", name)}
+    )

@@ -7,7 +7,7 @@ its number, and what a batch brought is the difference between two snapshots.
 import time
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.frames import small_frame
@@ -112,7 +112,8 @@ def _timed(totals: DataFrame, seconds: float) -> DataFrame:
 
 def _summary(totals: DataFrame) -> DataFrame:
     means = estimate_means("estimated_fare", "distance", "duration_minutes")
-    return totals.groupBy("pickup_period").agg(*means).orderBy(F.desc("trip_count"), "pickup_period")
+    periods = totals.groupBy("pickup_period").agg(*means)
+    return periods.orderBy(F.desc("trip_count"), "pickup_period")
 
 
 def _snapshots(spark: SparkSession, output: str) -> DataFrame:
@@ -122,20 +123,16 @@ def _snapshots(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _batch_totals(snapshots: DataFrame) -> DataFrame:
-    """What each batch added: every snapshot counts for its own batch and against the next."""
-    is_own = F.col("sign") == 1
+    """What each batch added to the snapshot before it, over all periods."""
+    in_order = Window.partitionBy("pickup_period").orderBy("batch_id")
     additive = [name for name in snapshots.columns if name.endswith(("_sum", "_count"))]
-    received_before = F.max(F.when(~is_own, F.col("last_received")))
+    growth = {name: F.col(name) - F.zeroifnull(F.lag(name).over(in_order)) for name in additive}
     return (
-        snapshots.withColumn("sign", F.explode(F.lit([1, -1])))
-        .withColumn("batch_id", F.col("batch_id") + (~is_own).cast("int"))
-        .groupBy("batch_id")
+        snapshots.withColumns(growth | {"received_before": F.lag("last_received").over(in_order)})
+        .groupBy("batch_id", "finished_at", "batch_seconds")
         .agg(
-            *[F.sum(F.col(name) * F.col("sign")).alias(name) for name in additive],
-            F.coalesce(received_before, F.min("first_received")).alias("received_from"),
+            *[F.sum(name).alias(name) for name in additive],
+            F.coalesce(F.max("received_before"), F.min("first_received")).alias("received_from"),
             F.max("last_received").alias("received_until"),
-            F.max(F.when(is_own, F.col("finished_at"))).alias("finished_at"),
-            F.max(F.when(is_own, F.col("batch_seconds"))).alias("batch_seconds"),
         )
-        .where(F.col("finished_at").isNotNull())
     )

@@ -4,6 +4,7 @@ A sink for the table `path` keeps its checkpoint in `<path>_checkpoint`.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from farebox.frames import persisted
 from farebox.sources import files, parquet
 
+MAX_BROADCAST_IDS = 500_000
+
+_NO_ARRIVAL_DATE = date(1970, 1, 1)
+
 
 def checkpoint_path(path: str) -> str:
     return f"{path}_checkpoint"
@@ -78,16 +83,20 @@ def unique_event_sink(rows: DataFrame, path: str) -> DataStreamWriter:
 
     Spark's own deduplication would have to keep every id in its state for ever. Here the table is
     the memory. Copies share their `received_at`, so a batch is compared only with the ids stored
-    under its own dates.
+    under its own dates. Those far outnumber the ids of a batch of live size, which are therefore
+    broadcast to pick out the few that matter; only a large batch has both sides shuffled.
     """
+    received_date = F.coalesce(F.col("received_at").cast("date"), F.lit(_NO_ARRIVAL_DATE))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        labelled = batch.withColumns(
-            {"received_date": F.col("received_at").cast("date"), "batch_id": F.lit(batch_id)}
-        )
-        dates = parquet.partitions_of(labelled, "received_date")
-        stored = parquet.read_partitions(batch.sparkSession, path, labelled.schema, dates)
-        seen = stored.where(F.col("batch_id") < batch_id)
+        labelled = batch.withColumns({"received_date": received_date, "batch_id": F.lit(batch_id)})
+        rows_by_date = dict(batch.groupBy(received_date).count().collect())
+        folders = [f"received_date={day}" for day in rows_by_date]
+        stored = parquet.read_partitions(batch.sparkSession, path, labelled.schema, folders)
+        seen = stored.where(F.col("batch_id") < batch_id).select("event_id")
+        if sum(rows_by_date.values()) <= MAX_BROADCAST_IDS:
+            arrived = F.broadcast(batch.select("event_id"))
+            seen = F.broadcast(seen.join(arrived, "event_id", "left_semi"))
         unseen = labelled.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti")
         parquet.overwrite_partitions(unseen, path, "received_date", "batch_id")
 

@@ -7,7 +7,18 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 from farebox.schemas import CORE_COLUMNS
-from tests.building import EVENTS, ISSUES, JANUARY_FILE, MONDAY, RECORDS, ZONES, event, store, trip
+from tests.building import (
+    EVENTS,
+    ISSUES,
+    JANUARY_FILE,
+    MONDAY,
+    RECORDS,
+    ZONES,
+    event,
+    refund,
+    store,
+    trip,
+)
 
 # In the tests' session time zone, the first of these times does not exist and the second repeats.
 CLOCKS_FORWARD = datetime(2025, 3, 9, 2, 30)
@@ -45,8 +56,9 @@ def write_awkward_tables(folder: Path) -> None:
     store(folder / "reissued_trips.parquet", _issues(chance, trips), ISSUES)
     store(folder / "trip_events.parquet", _events(chance), EVENTS)
     store(folder / "run_records.parquet", _records(), RECORDS)
-    zones = [(1, "North", "Mill"), (2, "north ", "Mill"), (3, None, None), (4, "unknown", "Quay, É")]
-    zones += [(5, "North", "Park"), (6, "South", "Docks"), (40, "South", "Unused")]
+    zones = [(1, "North", "Mill"), (2, "north ", "Mill"), (3, None, None)]
+    zones += [(4, "unknown", "Quay, É"), (5, "North", "Park")]
+    zones += [(6, "South", "Docks"), (40, "South", "Unused")]
     store(folder / "taxi_zones.parquet", [dict(zip(ZONES.names, zone)) for zone in zones], ZONES)
 
 
@@ -82,7 +94,7 @@ def _edge_trips() -> list[dict]:
         *[{"source_file": name} for name in ODD_FILES],
         {"source_file": "only_blank_rows.parquet"},
         *[trip(meter_note=note, vendor_code=note) for note in NOTES],
-        *[trip(minutes=minutes, trip_distance=4.0) for minutes in (0, -5, 180, 180.0001, 2.4, 2.39)],
+        *[trip(minutes=span, trip_distance=4.0) for span in (0, -5, 180, 180.0001, 2.4, 2.39)],
         *[trip(trip_distance=miles, fare_amount=30.0) for miles in (1.99, 2.0, 7.99, 8.0)],
         *[trip(start - timedelta(minutes=40), 95) for start in (CLOCKS_FORWARD, CLOCKS_BACK)],
         *[trip(start) for start in (CLOCKS_FORWARD, CLOCKS_BACK, datetime(2011, 1, 1))],
@@ -90,6 +102,7 @@ def _edge_trips() -> list[dict]:
         trip(datetime(2026, 1, 1)),
         trip(datetime(2025, 7, 4), source_file=MARCH_FILE),
         trip(payment_type=9, tip_amount=math.nan),
+        *[refund(trip(**changes)) for changes in ({}, {}, {"pulocationid": None}, {"minutes": 21})],
     ]
 
 
@@ -99,11 +112,11 @@ def _issues(chance: random.Random, trips: list[dict]) -> list[dict]:
     first = [row for row in march if row["tpep_pickup_datetime"].month != 7][5:]
     first.append(trip(datetime(2025, 8, 8), source_file=MARCH_FILE))
     second = [row | {"total_amount": 50.0} if chance.random() < 0.1 else row for row in first[9:-1]]
-    new_file = "tripdata_2026-01.parquet"
+    new = [trip(datetime(2026, 1, day), source_file="tripdata_2026-01.parquet") for day in (1, 9)]
     issues = [
         (datetime(2026, 2, 2), second),
         (datetime(2026, 2, 1), first),
-        (datetime(2026, 2, 1), [trip(datetime(2026, 1, day), source_file=new_file) for day in (1, 9)]),
+        (datetime(2026, 2, 1), new),
         (datetime(2026, 3, 8, 2, 30), [{"source_file": ODD_FILES[1]}]),
     ]
     rows = [row | {"issued_at": issued_at} for issued_at, issue in issues for row in issue]
@@ -126,8 +139,8 @@ def _events(chance: random.Random) -> list[dict]:
         for start, first_id in ((CLOCKS_FORWARD, -1500), (CLOCKS_BACK, 2**40))
         for event_id in range(first_id, first_id + 2800, 7)
     ]
-    ahead, behind = MONDAY + timedelta(days=400), datetime(2011, 1, 1)
-    events += [event(5000 + n, event_timestamp=time) for n, time in enumerate([ahead, behind, None])]
+    wrong_clocks = [MONDAY + timedelta(days=400), datetime(2011, 1, 1), None]
+    events += [event(5000 + n, event_timestamp=time) for n, time in enumerate(wrong_clocks)]
     last_hour = CLOCKS_BACK + timedelta(days=1)
     events += [event(6000 + n, last_hour, pulocationid=6) for n in range(5)]
     events += chance.sample(events, 40) + [event(7000, CLOCKS_FORWARD)] * 420
@@ -150,8 +163,9 @@ def _records() -> list[dict]:
             "summary": [{"trip_count": size} for size in summary],
         }
 
+    both_models = {"linear_regression": scores, "logistic_regression": {"f1": 1}}
     objects = [
-        ("models", {"sample_rows": 9, "linear_regression": scores, "logistic_regression": {"f1": 1}}),
+        ("models", {"sample_rows": 9, **both_models}),
         ("models", {"rows_used": 3, "linear_regression": "n/a", "logistic_regression": scores}),
         ("Models", {"sample_rows": 9}),
         ("scaled", {"rows_used": "12", "rmse": "5.5", "mae": True, "r2": [1], "accuracy": 1}),
@@ -168,7 +182,8 @@ def _records() -> list[dict]:
         ("stream", {"total_events": 0, "micro_batch_count": 0}),
     ]
     # Deliberately corrupted texts, made up for the test.
-    broken = [None, "", "null", "7", "disk full", '{"rmse": 1', '{"rmse": 1} x', "[{}]", "{'r2': 1}"]
+    broken = [None, "", "null", "7", "disk full", '{"rmse": 1', '{"rmse": 1} x']
+    broken += ["[{}]", "{'r2': 1}"]
     kinds = ("models", "scaled", "tuning", "neural", "stream")
     texts = [(kind, json.dumps(body, indent=1) + "\n") for kind, body in objects]
     texts += [(kind, text) for text in ["{}", *broken, "{},{}"] for kind in kinds]

@@ -44,12 +44,15 @@ def huber(inputs: np.ndarray, targets: np.ndarray, threshold: float) -> np.ndarr
     """The minimiser of the Huber loss, by iteratively reweighted least squares."""
     root_weights = np.ones(len(targets))
     for _ in range(500):
-        terms = np.linalg.lstsq(inputs * root_weights[:, None], targets * root_weights, rcond=None)[0]
+        weighted = inputs * root_weights[:, None]
+        terms = np.linalg.lstsq(weighted, targets * root_weights, rcond=None)[0]
         root_weights = np.sqrt(threshold / np.maximum(np.abs(inputs @ terms - targets), threshold))
     return terms
 
 
-def class_probabilities(train: pd.DataFrame, test: pd.DataFrame) -> np.ndarray:
+def class_probabilities(
+    train: pd.DataFrame, test: pd.DataFrame, reg_param: float = 0.05
+) -> np.ndarray:
     """The test rows' probabilities of `CLASSES`, by plain gradient descent."""
     features = train[list(CLASS_FEATURES)].astype(float)
 
@@ -64,7 +67,7 @@ def class_probabilities(train: pd.DataFrame, test: pd.DataFrame) -> np.ndarray:
     weights = np.zeros((inputs.shape[1], len(CLASSES)))
     for _ in range(1500):
         slope = inputs.T @ (probabilities(inputs) - truth) / len(train)
-        slope[1:] += 0.05 * weights[1:]
+        slope[1:] += reg_param * weights[1:]
         weights -= 0.6 * slope
     return probabilities(scaled(test))
 

@@ -80,6 +80,12 @@ def trip(pickup: datetime = MONDAY, minutes: float = 20, **changes) -> dict:
     }
 
 
+def refund(paid: dict) -> dict:
+    """The record that cancels a trip: the same, but disputed and with negative amounts."""
+    negated = {name: -value for name, value in paid.items() if name.endswith("_amount")}
+    return paid | negated | {"payment_type": 4}
+
+
 def event(event_id: int, sent: datetime = MONDAY, delay: float = 5, **changes) -> dict:
     """An event that arrives `delay` seconds after it was sent."""
     return {
@@ -96,7 +102,8 @@ def event(event_id: int, sent: datetime = MONDAY, delay: float = 5, **changes) -
 
 def table(rows: list[dict], schema: pa.Schema = TRIPS) -> pa.Table:
     """The rows as a table; a row without a `row_id` gets its position."""
-    return pa.Table.from_pylist([{"row_id": place, **row} for place, row in enumerate(rows)], schema)
+    numbered = [{"row_id": place, **row} for place, row in enumerate(rows)]
+    return pa.Table.from_pylist(numbered, schema)
 
 
 def frame(spark, rows: list[dict], schema: pa.Schema = TRIPS):

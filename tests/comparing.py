@@ -37,7 +37,7 @@ def assert_same_rows(actual: list, expected: list, ordered: bool = False) -> Non
     assert len(actual) == len(expected)
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
-    differing = [(ours, theirs) for ours, theirs in zip(actual, expected) if not _same(ours, theirs)]
+    differing = [pair for pair in zip(actual, expected) if not _same(*pair)]
     assert not differing, f"{len(differing)} rows differ, such as {differing[0]}"
 
 

@@ -11,10 +11,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from farebox.errors import MissingColumnsError, NoInputError
+from farebox.errors import MissingColumnsError, NoInputError, UnsafeOutputError
 from farebox.operators.cleaning import clean_trips
 from farebox.operators.profiling import schema_report
-from farebox.plans import exports, processing
+from farebox.plans import exports, processing, refresh
 from farebox.queries.publishing import load_files_by_pattern
 from farebox.schemas import CORE_SCHEMA
 from farebox.sources.processed import read_processed
@@ -27,7 +27,8 @@ PUBLISHING_JOBS = [processing.process_trips, processing.rebuild_processed, expor
 
 
 def test_processing_publishes_the_table_five_summaries_and_a_record(spark, tmp_path):
-    rows = [trip(), trip(datetime(2025, 2, 1, 23)), trip(fare_amount=None), trip(total_amount=math.inf)]
+    rows = [trip(), trip(datetime(2025, 2, 1, 23))]
+    rows += [trip(fare_amount=None), trip(total_amount=math.inf)]
     processing.process_trips(spark, store(tmp_path / "in.parquet", rows), f"{tmp_path}/out")
 
     stored = data_files(tmp_path / "out/clean_trips")
@@ -44,13 +45,22 @@ def test_processing_publishes_the_table_five_summaries_and_a_record(spark, tmp_p
     assert (record["raw_rows"], record["clean_rows"], record["retention_rate"]) == (4, 2, 0.5)
     assert record["null_counts"]["fare_amount"] == 1
     assert record["numeric_ranges"]["min_total_amount"] == 18
+    assert list(record["input_files"].values()) == [(tmp_path / "in.parquet").stat().st_size]
+
+
+def test_processing_can_keep_to_one_year(spark, tmp_path):
+    times = [datetime(2024, 12, 31, 23, 59), datetime(2025, 1, 1), datetime(2026, 1, 1)]
+    source = store(tmp_path / "in.parquet", [trip(time) for time in times])
+    trips = processing.process_trips(spark, source, f"{tmp_path}/out [2025]", year=2025)
+    assert [row.tpep_pickup_datetime for row in trips.collect()] == [datetime(2025, 1, 1)]
 
 
 def test_a_rebuild_replaces_an_earlier_or_half_written_table(spark, tmp_path):
     store(tmp_path / "table/pickup_month=9/part-0.parquet", [trip()])
     with pytest.raises(NoInputError, match="No finished processed table"):
         read_processed(spark, f"{tmp_path}/table")
-    processing.rebuild_processed(spark, store(tmp_path / "in.parquet", [trip()]), f"{tmp_path}/table")
+    source = store(tmp_path / "in.parquet", [trip()])
+    processing.rebuild_processed(spark, source, f"{tmp_path}/table")
     assert read_processed(spark, f"{tmp_path}/table").select("pickup_month").collect() == [(1,)]
 
 
@@ -79,6 +89,18 @@ def test_a_job_without_input_fails_before_it_writes(spark, tmp_path, job):
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    "job", [*PUBLISHING_JOBS, processing.quarantine_trips, refresh.build_refreshable]
+)
+@pytest.mark.parametrize("output", ["data", "data/clean_trips/month.parquet/inside"])
+def test_a_job_refuses_to_write_over_or_into_its_input(spark, tmp_path, job, output):
+    store(tmp_path / "data/clean_trips/month.parquet/part-0.parquet", [trip()])
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(UnsafeOutputError, match="overlaps the input"):
+        job(spark, f"{tmp_path}/data/clean_trips/*.parquet", f"{tmp_path}/{output}")
+    assert sorted(tmp_path.rglob("*")) == before
+
+
 def test_the_quarantine_keeps_the_raw_columns(spark, tmp_path):
     source = store(tmp_path / "in.parquet", [trip(), trip(minutes=0, meter_note="stuck")])
     (row,) = processing.quarantine_trips(spark, source, f"{tmp_path}/out").collect()
@@ -100,7 +122,8 @@ def test_files_as_published_are_aligned_numbered_and_named(spark, tmp_path):
             ("passenger_count", pa.int64()),
         ]
     )
-    store(tmp_path / "b.parquet", [trip(PULocationID=n, passenger_count=2) for n in (4, 5)], drifted)
+    later_rows = [trip(PULocationID=n, passenger_count=2) for n in (4, 5)]
+    store(tmp_path / "b.parquet", later_rows, drifted)
     store(tmp_path / "a.parquet/part-1.parquet", [trip(pulocationid=3)], published)
     store(tmp_path / "a.parquet/part-0.parquet", [trip(pulocationid=n) for n in (1, 2)], published)
 

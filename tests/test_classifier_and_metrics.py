@@ -49,6 +49,15 @@ def test_the_baseline_job_scores_both_models(spark, data_dir, clean, model, exac
     assert line.accuracy == line.weighted_recall == approx(accuracy, abs=0.005)
 
 
+def test_the_tuned_classifier_is_the_winner_refitted_on_all_training_rows(spark, data_dir, model):
+    train, test = split(model)
+    lines = models.tune_distance_classifier(spark, data_dir).collect()
+    best = max(lines, key=lambda line: line.validation_f1)
+    assert [line for line in lines if line.is_best or line.test_f1 is not None] == [best]
+    exact = CLASSES[class_probabilities(train, test, best.reg_param).argmax(axis=1)]
+    assert best.test_accuracy == approx(np.mean(test.trip_distance_bucket == exact), abs=0.005)
+
+
 def test_features_that_give_the_distance_away_are_refused(spark):
     with pytest.raises(ValueError, match="fare_per_mile, trip_distance"):
         fit_classifier(frame(spark, []), ["fare_amount", "trip_distance", "fare_per_mile"])
@@ -72,7 +81,8 @@ def test_fare_scores_equal_the_regression_evaluator(spark):
     pairs = [(10.0, 12.5), (20.0, 18.0), (7.0, 7.0), (90.0, -3.0)]
     rows = spark.createDataFrame(pairs, ["fare_amount", "predicted_fare"])
     evaluator = RegressionEvaluator(labelCol="fare_amount", predictionCol="predicted_fare")
-    expected = {name: evaluator.setMetricName(name).evaluate(rows) for name in ("rmse", "mae", "r2")}
+    names = ("rmse", "mae", "r2")
+    expected = {name: evaluator.setMetricName(name).evaluate(rows) for name in names}
     assert metrics.fare_scores(rows) == approx({"row_count": 4, **expected})
     assert metrics.fare_scores(rows.withColumn("fare_amount", F.lit(0.1)))["r2"] is None
 
@@ -94,7 +104,9 @@ def test_statistics_of_constant_columns_and_of_no_rows(spark):
     assert {line.correlation for line in features.correlations(rows).collect()} == {None}
 
     nothing = rows.limit(0)
-    assert {line[1:] for line in features.feature_statistics(nothing).collect()} == {(0, None, None)}
+    of_nothing = features.feature_statistics(nothing).collect()
+    assert {line[1:] for line in of_nothing} == {(0, None, None)}
     assert [line.correlation for line in features.correlations(nothing).collect()] == [None] * 45
-    for operator in (features.standardized_features, features.scaled_features, features.monthly_drift):
-        assert operator(nothing).isEmpty()
+    assert features.standardized_features(nothing).isEmpty()
+    assert features.scaled_features(nothing).isEmpty()
+    assert features.monthly_drift(nothing).isEmpty()

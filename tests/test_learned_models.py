@@ -54,7 +54,8 @@ def test_nonlinear_models_stay_finite_on_awkward_rows(spark, awkward_dir, query)
 def test_the_comparison_scores_every_model_on_the_same_rows(spark, data_dir, model):
     train, test = split(model)
     lines = models.fare_model_comparison(spark, data_dir).collect()
-    assert [line.rmse_rank for line in sorted(lines, key=lambda n: (n.rmse, n[0]))] == [*range(1, 7)]
+    by_error = sorted(lines, key=lambda line: (line.rmse, line.model_name))
+    assert [line.rmse_rank for line in by_error] == [*range(1, 7)]
     assert {line.test_rows for line in lines} == {len(test)}
 
     found = {line.model_name: (line.rmse, line.mae, line.r2) for line in lines}

@@ -11,10 +11,11 @@ from farebox.ml.fares import fit_baseline, fit_robust, zone_tariffs
 from farebox.ml.features import FARE_COLUMNS, FARE_FEATURES
 from farebox.ml.linear import fit_huber, fit_linear
 from farebox.ml.moments import moments
+from farebox.ml.ranges import held_out_ranges
 from farebox.ml.tuning import PENALTY_GRID
 from farebox.operators.cleaning import clean_trips
 from farebox.queries import live, models, places
-from farebox.queries.inputs import model_rows_in
+from farebox.queries.inputs import CLEANING_SQL, model_rows_in
 from tests.brute_force import design, elastic_net, huber, linear_scores, split
 from tests.building import frame, trip
 from tests.comparing import as_pandas, connect
@@ -53,6 +54,15 @@ def test_the_scaled_pipeline_predicts_as_the_baseline_does(spark, data_dir, mode
     assert found.predicted_fare.to_numpy() == approx(design(test) @ elastic_net(train), abs=1e-7)
 
 
+def test_each_issue_is_scored_with_the_model_of_the_original_files(spark, data_dir, model):
+    sql = f"WITH delivered AS (FROM reissued_trips), {CLEANING_SQL} FROM model"
+    issues = connect(data_dir).execute(sql).df().groupby(["source_file", "issued_at"])
+    terms = elastic_net(split(model)[0])
+    expected = {key: approx((len(rows), *linear_scores(terms, rows)[:2])) for key, rows in issues}
+    found = models.new_file_fare_errors(spark, data_dir).collect()
+    assert {line[:2]: line[2:5] for line in found} == expected
+
+
 def test_tuning_picks_the_best_validated_penalty_and_refits_it(spark, data_dir, model):
     train, test = split(model)
     validates = train.row_id // 5 % 5 == 0
@@ -78,6 +88,41 @@ def test_cross_validation_scores_each_fold_on_the_others(spark, data_dir, model)
         assert line.mean_rmse == approx(np.mean([o.rmse for o in lines if o[:2] == line[:2]]))
 
 
+def test_a_features_importance_is_the_error_added_by_leaving_it_out(spark, data_dir, model):
+    train, test = split(model)
+    with_all = linear_scores(elastic_net(train), test)[0]
+    lines = models.fare_feature_importance(spark, data_dir).collect()
+    assert sorted(line.feature_name for line in lines) == sorted(FARE_FEATURES)
+    for name, *found in lines:
+        without = linear_scores(elastic_net(train.assign(**{name: 0})), test)[0]
+        assert found == approx([without, without - with_all], abs=1e-8)
+
+
+def test_quote_ranges_are_the_error_quantiles_of_unseen_rows(spark, data_dir, model):
+    train, test = split(model)
+    validates = train.row_id // 5 % 5 == 0
+    terms = elastic_net(train[~validates])
+
+    def quotes(rows):
+        by_rule = 4 * rows.trip_distance + rows.pickup_hour % 5 + 3
+        return design(rows.assign(trip_duration_minutes=by_rule)) @ terms
+
+    unseen = train[validates]
+    errors = (unseen.fare_amount - quotes(unseen)).groupby(unseen.trip_distance_bucket)
+    found = as_pandas(models.fare_quote_ranges(spark, data_dir), "row_id")
+    assert found.quoted_fare.to_numpy() == approx(quotes(test))
+    for end, probability in (("low_fare", 0.05), ("high_fare", 0.95)):
+        expected = quotes(test) + test.trip_distance_bucket.map(errors.quantile(probability))
+        assert found[end].to_numpy() == approx(expected.clip(lower=0).to_numpy(), abs=0.0051)
+
+
+@pytest.mark.parametrize("coverage", [0.5, 0.9])
+def test_quote_ranges_hold_their_share_of_held_out_fares(spark, sample_dir, coverage):
+    found = as_pandas(held_out_ranges(model_rows_in(spark, sample_dir), coverage), "row_id")
+    is_inside = found.fare_amount.between(found.low_fare, found.high_fare)
+    assert is_inside.mean() == approx(coverage, abs=0.03)
+
+
 def test_the_backtest_fits_on_the_past_only(spark, data_dir, model):
     months = model.tpep_pickup_datetime.dt.to_period("M")
     expected = {}
@@ -149,7 +194,8 @@ def test_a_zone_tariff_is_null_unless_it_is_unique(spark):
     rows += [trip(minutes=7 * step + 1, trip_distance=step, pulocationid=2) for step in steps]
     rows += [trip(minutes=5 * step**2, trip_distance=step, pulocationid=3) for step in steps]
     rows += [trip(pulocationid=4)] * 29
-    tariffs = {line[0]: line[2:] for line in zone_tariffs(clean_trips(frame(spark, rows))).collect()}
+    trips = clean_trips(frame(spark, rows))
+    tariffs = {line[0]: line[2:] for line in zone_tariffs(trips).collect()}
     assert tariffs == {1: (None,) * 4, 2: (None,) * 4, 3: approx((15, 0, 0, 0))}
 
 

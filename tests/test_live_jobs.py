@@ -2,9 +2,12 @@
 
 import json
 import os
+import threading
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,7 +16,8 @@ from farebox.errors import MissingColumnsError
 from farebox.operators.cleaning import clean_trips
 from farebox.queries import live
 from farebox.sources import parquet, tables
-from farebox.streaming import demand, ingest, periods, quotes, replay
+from farebox.sources.processed import read_processed
+from farebox.streaming import demand, ingest, periods, quotes, replay, sinks
 from farebox.streaming.feed import Feed
 from tests.building import EVENTS, MONDAY, TRIPS, event, frame, store, trip, without
 from tests.comparing import assert_matches_sql, connect, data_files, single_csv
@@ -29,6 +33,7 @@ JOBS = {
     demand.run_hourly_zone_demand: live.HOURLY_ZONE_DEMAND_SQL,
     demand.run_sliding_district_demand: live.SLIDING_DISTRICT_DEMAND_SQL,
     demand.run_surge_alerts: live.DEMAND_SURGES_SQL,
+    demand.run_expected_dropoffs: live.EXPECTED_DROPOFFS_SQL,
 }
 
 
@@ -121,6 +126,22 @@ def test_the_live_summary_records_every_batch(feed, output):
     assert all(line.processed_rows_per_second > 0 and line.lag_seconds > 0 for line in progress)
 
 
+def test_the_progress_record_accounts_for_every_event_in_order(spark, awkward_dir):
+    batches = live.stream_progress_record(spark, awkward_dir).collect()
+    assert [batch.batch_id for batch in batches] == list(range(replay.MIN_BATCHES))
+    total = tables.trip_events(spark, awkward_dir).count()
+    assert sum(batch.input_rows for batch in batches) == total
+    assert batches == sorted(batches, key=lambda batch: batch.received_until)
+
+
+def test_a_waiting_job_takes_files_as_they_land_until_its_time_is_up(feed, output, tmp_path):
+    land(feed.folder, [event(1)])
+    later = Path(store(tmp_path / "later.parquet", [event(2), event(3)], EVENTS))
+    threading.Timer(3, later.rename, [Path(feed.folder, later.name)]).start()
+    periods.run_period_summary(replace(feed, trigger_interval="1 second", run_seconds=15), output)
+    assert json.loads(Path(output, "stream_record.json").read_text())["total_events"] == 3
+
+
 def test_a_clock_far_ahead_is_set_aside_and_costs_no_punctual_event(feed, output):
     ahead = event(2, event_timestamp=MONDAY + 9000 * HOUR)
     just_in_time = event(4, MONDAY, delay=3600)
@@ -140,6 +161,15 @@ def test_a_copy_is_dropped_however_late_it_comes(feed, output, job):
     assert sorted(job(feed, output).collect()) == before and len(before) == 3
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, sinks.MAX_BROADCAST_IDS])
+def test_copies_are_found_in_batches_of_any_size(feed, output, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(sinks, "MAX_BROADCAST_IDS", broadcast_limit)
+    undated = event(2, received_at=None)
+    land(feed.folder, [event(1), undated], [event(1), undated, event(3), event(3)])
+    stored = ingest.run_unique_events(feed, output)
+    assert sorted(row.event_id for row in stored.collect()) == [1, 2, 3]
+
+
 def test_an_alert_is_provisional_until_its_hour_closes_and_is_then_written_once(feed, output):
     def alerts_in(table: str) -> list:
         return feed.spark.read.parquet(f"{output}/{table}").collect()
@@ -181,6 +211,20 @@ def test_trip_files_are_ingested_once_and_checked_for_columns(spark, tmp_path, o
         ingest.trip_feed(spark, landing)
 
 
+def test_files_as_published_are_ingested_into_a_table_for_the_model_jobs(spark, tmp_path, output):
+    published = without(TRIPS, "row_id", "source_file")
+    narrow = pa.schema([*without(published, "pulocationid"), ("PULocationID", pa.int32())])
+    landing = tmp_path / "new trips"
+    for part in (0, 1):
+        store(landing / f"a+b 100%.parquet/part-{part}.parquet", [trip(), trip()], published)
+    store(landing / "c.parquet", [trip(PULocationID=7)], narrow)
+
+    stored = ingest.run_trip_ingest(ingest.trip_feed(spark, str(landing)), output)
+    found = sorted(stored.select("source_file", "pulocationid").collect())
+    assert found == [*[("a+b 100%.parquet", 1)] * 4, ("c.parquet", 7)]
+    assert read_processed(spark, f"{output}/clean_trips").select("row_id").distinct().count() == 5
+
+
 def test_an_ordered_replay_has_even_parts_even_if_many_rows_tie(spark, awkward_dir, tmp_path):
     events = tables.trip_events(spark, awkward_dir)
     feed = replay.in_order(events, "received_at", str(tmp_path), min_batches=12)

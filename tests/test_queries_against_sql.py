@@ -39,14 +39,20 @@ IN_ANY_ORDER = {
     quality.cleaning_rule_audit: quality.CLEANING_RULE_AUDIT_SQL,
     quality.quarantine_rejected_trips: quality.QUARANTINE_REJECTED_TRIPS_SQL,
     quality.file_quality_report: quality.FILE_QUALITY_REPORT_SQL,
+    quality.meter_vendor_report: quality.METER_VENDOR_REPORT_SQL,
+    quality.late_trip_arrivals: quality.LATE_TRIP_ARRIVALS_SQL,
     quality.repeated_trips: quality.REPEATED_TRIPS_SQL,
     quality.reissue_change_report: quality.REISSUE_CHANGE_REPORT_SQL,
     summaries.trip_summary_cube: summaries.TRIP_SUMMARY_CUBE_SQL,
     summaries.hourly_demand_series: summaries.HOURLY_DEMAND_SERIES_SQL,
     summaries.daily_revenue_trend: summaries.DAILY_REVENUE_TREND_SQL,
+    summaries.net_monthly_revenue: summaries.NET_MONTHLY_REVENUE_SQL,
+    summaries.tariff_change_dates: summaries.TARIFF_CHANGE_DATES_SQL,
+    summaries.daily_peak_load: summaries.DAILY_PEAK_LOAD_SQL,
     summaries.adhoc_trip_sql: summaries.CARD_TIPS_SQL,
     places.zone_demand_summary: places.ZONE_DEMAND_SUMMARY_SQL,
     places.district_flow_matrix: places.DISTRICT_FLOW_MATRIX_SQL,
+    places.zone_cab_balance: places.ZONE_CAB_BALANCE_SQL,
     places.top_routes_by_period: places.TOP_ROUTES_BY_PERIOD_SQL,
     places.route_fare_outliers: places.ROUTE_FARE_OUTLIERS_SQL,
     model_table.model_feature_vectors: model_table.MODEL_FEATURE_VECTORS_SQL,
@@ -69,6 +75,7 @@ IN_ANY_ORDER = {
     live.stream_hourly_zone_demand: live.HOURLY_ZONE_DEMAND_SQL,
     live.stream_sliding_district_demand: live.SLIDING_DISTRICT_DEMAND_SQL,
     live.stream_demand_surges: live.DEMAND_SURGES_SQL,
+    live.stream_expected_dropoffs: live.EXPECTED_DROPOFFS_SQL,
 }
 
 

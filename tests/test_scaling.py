@@ -1,6 +1,7 @@
 """The properties that let the jobs run on a cluster: plan shapes, hot keys and shared storage."""
 
 import random
+from inspect import signature
 from statistics import median_low
 from types import SimpleNamespace
 
@@ -8,7 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.frames import join_lookup
-from farebox.operators import routes, run_history, summaries, timeseries, zones
+from farebox.operators import (
+    deliveries,
+    fleet,
+    revenue,
+    routes,
+    run_history,
+    summaries,
+    timeseries,
+    zones,
+)
 from farebox.operators.medians import lower_medians
 from farebox.operators.splits import with_row_position
 from farebox.queries.inputs import trips_in
@@ -32,7 +42,7 @@ def test_cleaning_is_pushed_to_the_scan_and_computes_the_duration_once(spark, sm
     pushed, read = (plan.split(name)[1].splitlines()[0] for name in ("PushedFilters", "ReadSchema"))
     assert "LessThanOrEqual(fare_amount,500.0)" in pushed and "IsNotNull(payment_type)" in pushed
     assert not any(name in read for name in ("meter_note", "tip_amount", "pulocationid"))
-    assert plan.count("decimal(19,6)") == 1
+    assert plan.count(" div ") == 1
 
 
 @pytest.mark.parametrize(
@@ -46,15 +56,21 @@ def test_cleaning_is_pushed_to_the_scan_and_computes_the_duration_once(spark, sm
         routes.distinct_routes,
         zones.zone_demand,
         zones.district_flows,
+        fleet.daily_peak_load,
+        fleet.zone_balance,
+        revenue.tariff_changes,
+        deliveries.late_arrivals,
     ],
 )
 def test_trips_are_scanned_once_and_reduced_before_any_shuffle(spark, small_dir, plan_of, operator):
-    lookups = [tables.taxi_zones(spark, small_dir)] if operator.__module__ == zones.__name__ else []
+    takes_zones = "zones" in signature(operator).parameters
+    lookups = [tables.taxi_zones(spark, small_dir)] if takes_zones else []
     plan = plan_of(operator(trips_in(spark, small_dir), *lookups))
     assert plan.count("raw_trips.parquet") == 1
     after_the_scan = plan.split("raw_trips.parquet")[1]
     assert after_the_scan.index("partial_") < after_the_scan.index("Exchange")
-    assert not any(node in plan for node in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
+    for node in ("Python", "Cartesian", "NestedLoop", "SinglePartition"):
+        assert node not in plan
 
 
 def test_a_payload_is_parsed_once_and_never_shuffled(spark, small_dir, plan_of):
@@ -94,7 +110,7 @@ def test_medians_are_exact_however_close_the_values(spark, bins):
 
 
 def test_row_positions_run_on_across_ranges(spark, plan_of):
-    rows = spark.range(5000).select((F.col("id") % 3 > 0).alias("hot"), F.xxhash64("id").alias("key"))
+    rows = spark.range(5000).selectExpr("id % 3 > 0 AS hot", "xxhash64(id) AS key")
     with temporary_settings(spark, NO_COALESCING):
         numbered = with_row_position(rows, ["hot", "key"])
     assert len(numbered.inputFiles()) == 8 and "Window" not in plan_of(numbered)

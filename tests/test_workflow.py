@@ -13,12 +13,13 @@ from farebox.ml.features import FARE_FEATURES, model_rows
 from farebox.ml.metrics import fare_scores
 from farebox.operators.run_history import learning_curves, model_scores, stream_record_check
 from farebox.operators.splits import train_test
-from farebox.plans import training, workflow
+from farebox.plans import scoring, training, workflow
 from farebox.queries.inputs import WITH_TRIPS_SQL
 from farebox.sources import csv, files
 from farebox.sources.processed import read_processed
 from farebox.sources.records import gather_records, load_record
 from farebox.sources.tables import table_path
+from tests.building import store, trip
 from tests.comparing import connect
 from tests.stopping import Stop, stopped_after
 
@@ -58,7 +59,8 @@ def test_a_stopped_workflow_ends_with_the_counts_of_an_unbroken_one(spark, small
     ((raw, clean, model, events),) = connect(small_dir).sql(sql).fetchall()
     first, *trained, last = workflow.workflow_report(spark, str(output)).collect()
     assert first == ("process_monthly_trips", raw, clean, None)
-    assert [line[:3] for line in trained] == [(job.name, clean, model) for job in workflow.MODEL_JOBS]
+    assert [line.job_name for line in trained] == [job.name for job in workflow.MODEL_JOBS]
+    assert {line[1:3] for line in trained} == {(clean, model)}
     assert all(0 < line.fare_rmse < 20 for line in trained)
     assert last == ("stream_period_summary", events, events, None)
 
@@ -76,6 +78,27 @@ def test_redoing_the_processing_outdates_the_models(spark, sources, tmp_path):
     assert load_record(spark, f"{tmp_path}/tune_fare_model", "tuning") is None
 
 
+def test_trip_files_are_processed_anew_only_if_they_changed(spark, sources, tmp_path):
+    def run_up_to_the_models() -> int:
+        with pytest.raises(Stop), stopped_after(workflow, "read_processed", calls=0):
+            workflow.run_workflow(spark, f"{tmp_path}/in/*.parquet", sources[1], f"{tmp_path}/out")
+        return load_record(spark, f"{tmp_path}/out/process_monthly_trips", "processing")["raw_rows"]
+
+    store(tmp_path / "in/a.parquet", [trip()])
+    assert run_up_to_the_models() == 1
+    before = records_written(tmp_path)
+    assert run_up_to_the_models() == 1 and records_written(tmp_path) == before
+    store(tmp_path / "in/b.parquet", [trip(row_id=1)])
+    assert run_up_to_the_models() == 2
+
+
+def test_a_mistyped_pattern_outdates_nothing(spark, sources, output):
+    before = records_written(output)
+    with pytest.raises(NoInputError):
+        workflow.run_workflow(spark, f"{output}/absent-*.parquet", sources[1], str(output))
+    assert records_written(output) == before
+
+
 def test_a_record_cut_off_by_a_stop_counts_as_unfinished(spark, tmp_path):
     # Deliberately corrupted text, made up for the test.
     (tmp_path / "scaled_record.json").write_text('{"rows_used": 1')
@@ -99,7 +122,8 @@ def test_the_baseline_record_lists_features_classes_and_confusion(output):
     classifier = record["logistic_regression"]
     assert record["linear_regression"]["features"] == list(FARE_FEATURES)
     assert "trip_distance" not in classifier["features"]
-    assert sum(line["trip_count"] for line in classifier["class_distribution"]) == record["rows_used"]
+    classes = classifier["class_distribution"]
+    assert sum(line["trip_count"] for line in classes) == record["rows_used"]
     assert sum(cell["trip_count"] for cell in classifier["confusion"]) == record["test_rows"]
 
 
@@ -112,6 +136,22 @@ def test_kept_models_give_their_saved_scores_when_loaded_again(spark, output, pr
     assert fare_scores(by_network) == approx(load_record(spark, neural, "neural")["test_metrics"])
 
 
+@pytest.mark.parametrize("job", ["train_scaled_fare_model", "train_neural_fare_model"])
+def test_a_kept_model_scores_new_files_and_marks_one_with_other_prices(
+    spark, output, tmp_path, job
+):
+    rows = [trip(source_file="usual", fare_amount=18.5), trip(source_file="dear", fare_amount=60.0)]
+    source = store(tmp_path / "in.parquet", [*rows, trip(minutes=0), trip(pulocationid=None)])
+    lines = scoring.score_trip_files(spark, f"{output}/{job}", source, f"{tmp_path}/out").collect()
+    assert {line.source_file: line.is_degraded for line in lines} == {"usual": False, "dear": True}
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 2
+
+
+def test_scoring_needs_a_finished_model(spark, sources, tmp_path):
+    with pytest.raises(NoInputError, match="train one first"):
+        scoring.score_trip_files(spark, str(tmp_path), sources[0], f"{tmp_path}/out")
+
+
 def test_quick_runs_use_a_sample_or_the_first_rows(spark, processed, tmp_path):
     training.tune_penalties(spark, processed, str(tmp_path), sample_fraction=0.25)
     record = load_record(spark, str(tmp_path), "tuning")
