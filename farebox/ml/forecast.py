@@ -7,7 +7,7 @@ shares are steadier, but noisy in quiet zones, and have a long one.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.schemas import PICKUP_TIME
@@ -19,6 +19,10 @@ SHARE_HALF_LIFE_WEEKS = 26
 # A zone's weekday pattern starts from the city's, which counts as this many of its own trips.
 PRIOR_TRIPS = 100
 
+# Up to this share of the days may be spikes; they are cut to this multiple of the busiest other.
+SPIKE_SHARE = 0.05
+SPIKE_FACTOR = 3
+
 _WEEKDAYS = range(7)
 
 
@@ -32,7 +36,7 @@ def zone_forecast(trips: DataFrame, zones: DataFrame, cutoff: date, days: int =
         F.col("pulocationid").alias("locationid"), F.col(PICKUP_TIME).cast("date").alias("day")
     )
     demand = materialize(by_day.agg(F.count("*").alias("trips")), "daily_zone_demand")
-    past = demand.where(F.col("day") < cutoff).withColumn(
+    past = _without_spikes(demand.where(F.col("day") < cutoff)).withColumn(
         "weeks_ago", F.floor((F.datediff(F.lit(cutoff), "day") - 1) / 7)
     )
     horizon = F.explode(F.sequence(F.lit(cutoff), F.date_add(F.lit(cutoff), days - 1)))
@@ -50,6 +54,15 @@ def zone_forecast(trips: DataFrame, zones: DataFrame, cutoff: date, days: int =
     )
 
 
+def _without_spikes(past: DataFrame) -> DataFrame:
+    """The history without its one-off peaks, such as a record that a meter sent over and over."""
+    spike_days = int(SPIKE_SHARE * past.select("day").distinct().count())
+    busiest_first = Window.partitionBy("locationid").orderBy(F.desc("trips"))
+    all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    busy_day = F.coalesce(F.nth_value("trips", spike_days + 1).over(all_days), F.lit(1))
+    return past.withColumn("trips", F.least("trips", SPIKE_FACTOR * busy_day))
+
+
 def _expected_weeks(past: DataFrame) -> DataFrame:
     """Each zone's expected trips from Monday to Sunday, as an array."""
     remembered = F.col("trips") * _memory(SHARE_HALF_LIFE_WEEKS)

@@ -74,8 +74,8 @@ def process_trips(
 def publish_summaries(trips: DataFrame, folder: str) -> int:
     """Overwrite the five CSV summaries from a single scan, and return the number of trips."""
     keys = sorted({key for summary in PUBLISHED_SUMMARIES.values() for key in summary.keys})
-    with persisted(summaries.trip_totals(trips, *keys)) as totals:
-        # This also fills the cache with all cores, before each summary reads it in a single task.
+    # All cores do the summing; the few thousand totals that remain are cached as one partition.
+    with persisted(summaries.trip_totals(trips, *keys).repartition(1)) as totals:
         trip_count = totals.agg(*summaries.measures("trip_count")).first().trip_count
 
         def publish(name: str) -> None:

@@ -227,10 +227,14 @@ def _regression(rows: DataFrame) -> dict:
 
 def _classifier(rows: DataFrame) -> dict:
     train, test = train_test(rows)
-    confusion = classifier_confusion(fit_classifier(train), test)
+    confusion, distribution = side_by_side(
+        rows.sparkSession,
+        lambda: classifier_confusion(fit_classifier(train), test),
+        lambda: as_dicts(class_index(rows)),
+    )
     report = {
         **classifier_scores(confusion),
-        "class_distribution": as_dicts(class_index(rows)),
+        "class_distribution": distribution,
         "confusion": as_dicts(confusion),
     }
     log.info("Distance classifier: %s", report)

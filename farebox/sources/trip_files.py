@@ -5,6 +5,7 @@ capitals from month to month, so the files of each schema are read by a scan of
 aligned. The plan grows with the number of schemas, not with the number of files.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -23,6 +24,9 @@ from farebox.sources import files, parquet
 # A row_id given on loading is the number of the Parquet part, then this many bits for the row.
 _ROW_BITS = 36
 
+# What a folder name cannot hold, or would be hidden by; and the sign that escapes those.
+_UNSAFE_IN_NAME = re.compile(r"^[_.]|[/:\\\x00-\x1f%]")
+
 
 @dataclass(frozen=True)
 class TripFile:
@@ -133,11 +137,10 @@ def write_named_outputs(
     named.mode("overwrite").partitionBy("output").save(folder)
     outputs = {}
     for written in files.children(spark, folder):
-        encoded = written.name.removeprefix("output=")
-        if encoded.startswith(("_", ".")):
-            encoded = f"%{ord(encoded[0]):02X}{encoded[1:]}"
-        files.move(spark, written.path, f"{folder}/{encoded}")
-        outputs[unquote(encoded)] = f"{folder}/{encoded}"
+        label = unquote(written.name.removeprefix("output="))
+        safe_name = _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", label)
+        outputs[label] = f"{folder}/{safe_name}"
+        files.move(spark, written.path, outputs[label])
     return outputs
 
 

@@ -46,7 +46,11 @@ class Feed:
         trigger = {"processingTime": self.trigger_interval}
         if self.trigger_interval is None:
             trigger = {"availableNow": True}
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(close_windows).lower()}
+        settings = {
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(close_windows).lower(),
+            # A sink's cache of a small batch then has few partitions, not the session's number.
+            "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        }
         if self.state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
 

@@ -9,10 +9,11 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farebox.frames import small_frame
 from farebox.functions.clock import seconds_between
-from farebox.schemas import EVENT_SCHEMA
+from farebox.session import side_by_side
 from farebox.sources import csv, parquet
 from farebox.sources.records import as_dicts, save_record
 from farebox.streaming.events import estimate_means, estimate_totals, is_on_time, with_estimates
@@ -24,6 +25,16 @@ RECORD_KIND = "stream"
 # The scan tasks do the summing, so the five rows of state need no more partitions than this.
 _STATE_PARTITIONS = 2
 
+_SNAPSHOT_COLUMNS = """
+    batch_id bigint, finished_at timestamp_ntz, batch_seconds double,
+    pickup_period string, trip_count bigint,
+    estimated_fare_sum double, estimated_fare_count bigint,
+    distance_sum double, distance_count bigint,
+    duration_minutes_sum double, duration_minutes_count bigint,
+    delay_sum double, delay_count bigint,
+    first_received timestamp_ntz, last_received timestamp_ntz
+"""
+
 
 def run_period_summary(feed: Feed, output: str) -> DataFrame:
     """Update the summary by time of day after every batch, and return it when the feed is drained.
@@ -35,34 +46,18 @@ def run_period_summary(feed: Feed, output: str) -> DataFrame:
     def publish(totals: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
         computed = small_frame(spark, totals.collect(), totals.schema.toDDL()).coalesce(1)
-        snapshot = _timed(computed, time.monotonic() - started)
-        parquet.overwrite(snapshot, f"{output}/totals/batch_id={batch_id}")
-        csv.overwrite_single_file(_summary(computed), f"{output}/summary")
+        snapshot = computed.withColumns(
+            {"finished_at": F.localtimestamp(), "batch_seconds": F.lit(time.monotonic() - started)}
+        )
+        side_by_side(
+            spark,
+            lambda: parquet.overwrite(snapshot, f"{output}/totals/batch_id={batch_id}"),
+            lambda: csv.overwrite_single_file(_summary(computed), f"{output}/summary"),
+        )
 
     sink = batch_sink(_running_totals(feed.read()), f"{output}/totals", publish, "complete")
     replace(feed, state_partitions=_STATE_PARTITIONS).run(sink)
-
-    # Five rows per batch, all bound for one record, need no shuffle.
-    snapshots = _snapshots(spark, output).coalesce(1)
-    batches = as_dicts(
-        _batch_totals(snapshots)
-        .groupBy(F.col("batch_id").alias("micro_batch_id"))
-        .agg(*estimate_means("estimated_fare", "distance"))
-        .orderBy("micro_batch_id")
-    )
-    last_batch = max((batch["micro_batch_id"] for batch in batches), default=0)
-    summary = _summary(snapshots.where(F.col("batch_id") == last_batch))
-    periods = as_dicts(summary)
-    record = {
-        "source": feed.folder,
-        "files_per_batch": feed.files_per_batch,
-        "total_events": sum(period["trip_count"] for period in periods),
-        "micro_batch_count": len(batches),
-        "micro_batches": batches,
-        "summary": periods,
-    }
-    save_record(spark, output, RECORD_KIND, record)
-    return summary
+    return _record_run(feed, output)
 
 
 def batch_progress(spark: SparkSession, output: str) -> DataFrame:
@@ -91,6 +86,31 @@ def batch_progress(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+def _record_run(feed: Feed, output: str) -> DataFrame:
+    """Save the JSON record of all batches so far, and return the summary after the last."""
+    # Five rows per batch, all bound for one record, need no shuffle.
+    snapshots = _snapshots(feed.spark, output).coalesce(1)
+    batches = as_dicts(
+        _batch_totals(snapshots)
+        .groupBy(F.col("batch_id").alias("micro_batch_id"))
+        .agg(*estimate_means("estimated_fare", "distance"))
+        .orderBy("micro_batch_id")
+    )
+    last_batch = max((batch["micro_batch_id"] for batch in batches), default=0)
+    summary = _summary(snapshots.where(F.col("batch_id") == last_batch))
+    periods = as_dicts(summary)
+    record = {
+        "source": feed.folder,
+        "files_per_batch": feed.files_per_batch,
+        "total_events": sum(period["trip_count"] for period in periods),
+        "micro_batch_count": len(batches),
+        "micro_batches": batches,
+        "summary": periods,
+    }
+    save_record(feed.spark, output, RECORD_KIND, record)
+    return summary
+
+
 def _running_totals(events: DataFrame) -> DataFrame:
     delay = seconds_between(F.col("event_timestamp"), F.col("received_at"))
     return (
@@ -106,10 +126,6 @@ def _running_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def _timed(totals: DataFrame, seconds: float) -> DataFrame:
-    return totals.withColumns({"finished_at": F.localtimestamp(), "batch_seconds": F.lit(seconds)})
-
-
 def _summary(totals: DataFrame) -> DataFrame:
     means = estimate_means("estimated_fare", "distance", "duration_minutes")
     periods = totals.groupBy("pickup_period").agg(*means)
@@ -117,9 +133,7 @@ def _summary(totals: DataFrame) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, output: str) -> DataFrame:
-    no_events = small_frame(spark, [], EVENT_SCHEMA.toDDL())
-    schema = _timed(_running_totals(no_events), 0.0).schema.add("batch_id", "long")
-    return parquet.read(spark, f"{output}/totals", schema)
+    return parquet.read(spark, f"{output}/totals", StructType.fromDDL(_SNAPSHOT_COLUMNS))
 
 
 def _batch_totals(snapshots: DataFrame) -> DataFrame:

@@ -20,7 +20,12 @@ from farebox.streaming.feed import Feed
 from farebox.streaming.sinks import append_sink, unique_event_sink, upsert_sink
 
 IDS_PER_SLICE = 1000
-_SLICES_PER_SHARD = 100_000
+
+# Neighbouring slices share a shard, so a batch of a live feed rewrites few shards. Runs of them are
+# dealt over a fixed number of shards, however far apart the ids lie; a prime deals them evenly.
+_SLICES_PER_RUN = 100_000
+_SHARDS = 127
+
 _SLICE_MEASURES = ("estimated_fare", "distance")
 _SLICE_COLUMNS = (
     "micro_batch_id bigint, trip_count bigint, avg_estimated_fare double, avg_distance double"
@@ -45,7 +50,8 @@ def run_slice_summary(feed: Feed, output: str, ids_per_slice: int = IDS_PER_SLIC
         number = F.expr(f"event_id div {ids_per_slice:d}").alias("micro_batch_id")
         return with_estimates(events).groupBy(number).agg(*estimate_totals())
 
-    table, shard = f"{output}/slices", F.expr(f"micro_batch_id div {_SLICES_PER_SHARD}")
+    table = f"{output}/slices"
+    shard = F.expr(f"pmod(micro_batch_id div {_SLICES_PER_RUN}, {_SHARDS})")
     merge = [*estimate_means(*_SLICE_MEASURES), *added_totals(*_SLICE_MEASURES)]
     feed.run(upsert_sink(feed.read(), table, ["micro_batch_id"], shard, merge, slice_totals))
     slices = parquet.read(feed.spark, table, StructType.fromDDL(_SLICE_COLUMNS))

@@ -48,9 +48,9 @@ def upsert_sink(
 ) -> DataStreamWriter:
     """Keep a table with one row per key, rewriting only the shards that a batch touches.
 
-    `prepare` reduces a batch to one row per key, and `shard` maps a key to a number or date that
-    holds a bounded range of keys. `merge` aggregates a key's stored row and its change, which
-    the column `is_change` tells apart.
+    `prepare` reduces a batch to one row per key, and `shard` maps a key to a number or date; one
+    task writes each shard. `merge` aggregates a key's stored row and its change, which the column
+    `is_change` tells apart.
 
     The merged shards go to `<path>_pending` first and are copied from there. A batch that is
     repeated finds them and only copies them again, so it never merges twice and never reads a

@@ -155,6 +155,17 @@ def test_an_export_is_named_after_its_files_and_leaves_nothing_stale(spark, tmp_
     assert "Exported 2 rows" in caplog.text and "Exported 1 rows" in caplog.text
 
 
+def test_awkward_file_names_are_kept_wherever_a_path_can_hold_them(spark, tmp_path):
+    names = sorted(f"tripdata_2025-{odd}" for odd in ("[1]*?", "{a,b}=c", "März 忘", "it's #1+2"))
+    store(tmp_path / "raw_trips.parquet", [trip(source_file=f"{name}.parquet") for name in names])
+    listed = load_files_by_pattern(spark, str(tmp_path)).collect()
+    assert [line[:2] for line in listed] == [(f"{name}.parquet", 1) for name in names]
+
+    exported = exports.export_csv(spark, f"{tmp_path}/raw_trips.parquet", f"{tmp_path}/csv")
+    assert (exported.columns, exported.count()) == (TRIPS.names, len(names))
+    assert sorted(path.name for path in (tmp_path / "csv").iterdir() if path.is_dir()) == names
+
+
 def test_other_tools_can_read_an_export(spark, tmp_path):
     source = store(tmp_path / "in.parquet", [trip(meter_note=note) for note in NOTES])
     exports.export_csv(spark, source, f"{tmp_path}/csv")

@@ -1,6 +1,6 @@
 """The models without a closed form, judged on held-out rows."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -134,6 +134,17 @@ def test_the_forecast_beats_repeating_the_last_week(spark, data_dir, clean):
     assert scores(actual, forecast)[0] < 0.85 * scores(actual, last_week)[0]
 
 
+@pytest.mark.parametrize("zone", [88, 999])
+def test_a_record_repeated_very_often_barely_moves_the_forecast(spark, sample_dir, zone):
+    trips, zones = trips_in(spark, sample_dir), taxi_zones(spark, sample_dir)
+    copies = clean_trips(frame(spark, [trip(datetime(2025, 11, 20), pulocationid=zone)] * 12_000))
+    usual, disturbed = (
+        as_pandas(zone_forecast(seen, zones, CUTOFF), "locationid", "forecast_date").forecast_trips
+        for seen in (trips, trips.unionByName(copies))
+    )
+    assert disturbed.to_numpy() == approx(usual.to_numpy(), rel=0.25)
+
+
 def test_the_forecast_sees_nothing_from_the_cut_off_on(spark, awkward_dir):
     trips, zones = trips_in(spark, awkward_dir), taxi_zones(spark, awkward_dir)
     cutoff = date(2025, 3, 1)

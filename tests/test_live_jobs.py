@@ -99,6 +99,12 @@ def test_a_stop_in_the_middle_of_an_upsert_is_repaired(feed, output, last_step):
     assert distant_shard and data_files(Path(output, "slices/shard=10")) == distant_shard
 
 
+def test_ids_that_lie_far_apart_do_not_each_get_a_folder(feed, output):
+    land(feed.folder, [event(gateway * 10**12) for gateway in range(-150, 150)])
+    assert quotes.run_slice_summary(feed, output).count() == 300
+    assert len(list(Path(output, "slices").glob("shard=*"))) == 127
+
+
 def test_the_live_summary_records_every_batch(feed, output):
     later = MONDAY + 4 * HOUR
     land(
