@@ -5,6 +5,10 @@ class JobError(Exception):
     """A job cannot go on with the input that it was given."""
 
 
+class SettingError(JobError, ValueError):
+    """An option has a value that makes no sense."""
+
+
 class NoInputError(JobError):
     """A job found nothing to work on."""
 

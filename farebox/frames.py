@@ -61,7 +61,7 @@ def join_lookup(
     salts by a hash of their values, which a retried task repeats exactly. There are as many
     salts as give each core one broadcast's worth of the lookup, and at least `MIN_SALTS`.
     """
-    size = _size_bytes(lookup)
+    size = size_bytes(lookup)
     if size <= max_broadcast_bytes:
         return facts.join(F.broadcast(lookup), list(keys), how)
     cores = facts.sparkSession.sparkContext.defaultParallelism
@@ -71,8 +71,8 @@ def join_lookup(
     return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _size_bytes(table: DataFrame) -> int:
-    """A word for each row and field, plus the text of every value that is not a number."""
+def size_bytes(table: DataFrame) -> int:
+    """Measure a table: a word per row and field, plus the text of all values but numbers."""
     words = F.lit(_WORD_BYTES * (1 + len(table.columns)))
     texts = [
         F.coalesce(F.octet_length(table[field.name].cast("string")), F.lit(0))

@@ -11,6 +11,7 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.errors import SettingError
 from farebox.frames import small_frame
 from farebox.functions.estimates import rule_miles
 from farebox.functions.features import DISTANCE_CLASSES, distance_class
@@ -111,7 +112,7 @@ def duration_rule_scores(trips: DataFrame) -> DataFrame:
 def _fit_prepared(learner: Estimator, train: DataFrame, features: Sequence[str]) -> PipelineModel:
     """Fit a pipeline that numbers the classes and assembles the features for the learner."""
     if leaks := LEAKING_COLUMNS.intersection(features):
-        raise ValueError(f"These features give the distance away: {', '.join(sorted(leaks))}")
+        raise SettingError(f"These features give the distance away: {', '.join(sorted(leaks))}")
     stages = [
         StringIndexer(inputCol=CLASS_TARGET, outputCol="label", handleInvalid="skip"),
         VectorAssembler(inputCols=list(features), outputCol="features"),

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from farebox.frames import small_frame
 from farebox.functions.estimates import formula_fare
 from farebox.ml.features import FARE_COLUMNS, FARE_TARGET
-from farebox.ml.linear import LinearModel, Penalty, fit_huber, fit_linear
+from farebox.ml.huber import fit_huber
+from farebox.ml.linear import LinearModel, Penalty, fit_linear
 from farebox.ml.metrics import error_scores
 from farebox.ml.moments import moments
 from farebox.operators.splits import train_test

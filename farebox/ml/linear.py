@@ -8,19 +8,15 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from farebox.errors import NoTrainingRowsError
-from farebox.ml.moments import Moments, moments_by
+from farebox.ml.moments import Moments
 
 _TOLERANCE = 1e-12
 _MAX_SWEEPS = 100_000
 
-_HUBER_TOLERANCE = 1e-9
-_MAX_HUBER_PASSES = 100
-_MIN_DAMPING = 1e-6
-
 
 class Penalty(NamedTuple):
     """`regParam` and `elasticNetParam`, with the meaning they have in Spark ML."""
@@ -39,6 +35,12 @@ class LinearModel:
     intercept: float
     coefficients: dict[str, float]
 
+    @classmethod
+    def through_means(cls, rows: Moments, weights: np.ndarray, offset: float = 0) -> "LinearModel":
+        """The model with these weights that is off by `offset` for the average row."""
+        intercept = rows.mean[-1] + offset - weights @ rows.mean[:-1]
+        return cls(float(intercept), dict(zip(rows.columns[:-1], weights.tolist())))
+
     def prediction(self) -> Column:
         """The predicted target of a row; null if one of its features is."""
         terms = [f"`{name}` * {weight!r}D" for name, weight in self.coefficients.items()]
@@ -82,71 +84,17 @@ def fit_linear(train: Moments, penalty: Penalty = NO_PENALTY) -> LinearModel:
         curvature += ridge * np.eye(used.size)
         lasso = penalty.reg_param * penalty.elastic_net
         weights[used] = _minimise(curvature, covariance[used, -1] / scale, lasso) / scale
-    return _model(train, weights)
-
+    return LinearModel.through_means(train, weights)
 
-def fit_huber(rows: DataFrame, summary: Moments, threshold: float) -> LinearModel:
-    """Minimise the Huber loss with a fixed threshold; `summary` holds the moments of `rows`.
 
-    Spark ML's Huber regression estimates its own threshold, so it solves another problem. Here
-    the loss is quadratic while no row crosses the threshold, so Newton's method ends after a few
-    scans, each of which sums only the rows beyond it. A step that overshoots is retried with
-    more of those rows' curvature; with all of it the loss cannot rise.
-    """
-    start = fit_linear(summary)
-    if not threshold:
-        return start
-    deviation = np.array([1.0, *summary.deviation[:-1]])
-    free = np.flatnonzero(deviation)
-    scale = deviation[free]
-    trial = np.array([0.0, *start.coefficients.values(), -1.0])
-    best, damping = None, _MIN_DAMPING
-    for _ in range(_MAX_HUBER_PASSES):
-        reached = _huber_point(rows, summary, trial, threshold)
-        if best is None or reached.loss <= best.loss or damping == 1:
-            best, damping = reached, max(damping / 10, _MIN_DAMPING)
-        else:
-            damping = min(damping * 100, 1)
-        curvature = (best.inliers + damping * best.outliers)[np.ix_(free, free)]
-        step = _solve(curvature / np.outer(scale, scale), best.gradient[free] / scale)
-        trial = best.terms.copy()
-        trial[free] -= step / scale
-        if np.abs(step).max() <= _HUBER_TOLERANCE * threshold:
-            return _model(summary, trial[1:-1], offset=trial[0])
-    raise RuntimeError(f"The Huber fit did not converge in {_MAX_HUBER_PASSES} passes")
-
-
-class _HuberPoint(NamedTuple):
-    """The loss at some terms, and the summed products of the rows on each side of the threshold."""
-
-    terms: np.ndarray
-    loss: float
-    gradient: np.ndarray
-    inliers: np.ndarray
-    outliers: np.ndarray
-
-
-def _huber_point(
-    rows: DataFrame, summary: Moments, terms: np.ndarray, threshold: float
-) -> _HuberPoint:
-    """One scan, where a row's error is `terms` times (1, *centred features, centred target)."""
-    predicted = _model(summary, terms[1:-1], offset=terms[0]).prediction()
-    error = predicted - F.col(summary.columns[-1])
-    sides = moments_by(rows.where(F.abs(error) > threshold), summary.columns, error > 0)
-    too_high, too_low = (
-        sides.get(side, Moments.total(summary.columns)).products_about(summary.mean)
-        for side in (True, False)
-    )
-    outliers = too_high + too_low
-    inliers = summary.products_about(summary.mean) - outliers
-    pull = threshold * (too_high - too_low)[0]
-    loss = terms @ (inliers @ terms / 2 + pull) - outliers[0, 0] * threshold**2 / 2
-    return _HuberPoint(terms, loss, inliers @ terms + pull, inliers, outliers)
+def solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """The shortest x with matrix @ x = vector, so that features which repeat others do no harm."""
+    return np.linalg.lstsq(matrix, vector, rcond=_TOLERANCE)[0]
 
 
 def _minimise(curvature: np.ndarray, pull: np.ndarray, lasso: float) -> np.ndarray:
     """The b with the least b'Cb/2 - pull'b + lasso * sum|b|, by coordinate descent if lasso > 0."""
-    weights = _solve(curvature, pull)
+    weights = solve(curvature, pull)
     for _ in range(_MAX_SWEEPS if lasso else 0):
         before = weights.copy()
         for index, row in enumerate(curvature):
@@ -155,13 +103,3 @@ def _minimise(curvature: np.ndarray, pull: np.ndarray, lasso: float) -> np.ndarr
         if np.abs(weights - before).max() <= _TOLERANCE:
             break
     return weights
-
-
-def _solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    return np.linalg.lstsq(matrix, vector, rcond=_TOLERANCE)[0]
-
-
-def _model(summary: Moments, weights: np.ndarray, offset: float = 0.0) -> LinearModel:
-    """The model with these weights that is off by `offset` for the average row."""
-    intercept = summary.mean[-1] + offset - weights @ summary.mean[:-1]
-    return LinearModel(float(intercept), dict(zip(summary.columns[:-1], weights.tolist())))

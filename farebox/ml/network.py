@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.errors import NoTrainingRowsError
+from farebox.errors import NoTrainingRowsError, SettingError
 from farebox.ml import perceptron
 from farebox.ml.features import FARE_COLUMNS, FARE_FEATURES, FARE_TARGET, Standardizer
 from farebox.ml.moments import Moments, moments_by
@@ -55,7 +55,7 @@ class Schedule:
     ) -> "Schedule":
         """The schedule that suits this many rows, but for the settings that are given."""
         if any(setting is not None and setting < 1 for setting in (epochs, batch_size)):
-            raise ValueError("The number of epochs and the batch size must be at least 1")
+            raise SettingError("The number of epochs and the batch size must be at least 1")
         phases = int(np.clip(train_rows // (_MIN_SHARDS * _MIN_ROWS_PER_SHARD), 1, _PHASES))
         phase_rows = math.ceil(train_rows / phases)
         shards = int(np.clip(phase_rows // _USUAL_ROWS_PER_SHARD, _MIN_SHARDS, _MAX_SHARDS))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.errors import NoTrainingRowsError
+from farebox.errors import NoTrainingRowsError, SettingError
 from farebox.functions.estimates import rule_minutes
 from farebox.ml.fares import fit_baseline
 from farebox.ml.features import CLASS_TARGET, FARE_TARGET
@@ -43,7 +43,7 @@ def fit_quote_ranges(train: DataFrame, coverage: float = DEFAULT_COVERAGE) -> Qu
     the number of different cents, so no task holds more values as the trips grow.
     """
     if not 0 < coverage < 1:
-        raise ValueError(f"The coverage must lie between 0 and 1, unlike {coverage}")
+        raise SettingError(f"The coverage must lie between 0 and 1, unlike {coverage}")
     model = fit_baseline(train.where(~is_validation()))
     error = F.rint((F.col(FARE_TARGET) - F.col("quoted_fare")) * 100) / 100
     tail = (1 - coverage) / 2

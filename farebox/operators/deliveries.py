@@ -8,7 +8,7 @@ many copies inside the scan tasks.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.frames import join_lookup
+from farebox.frames import MAX_BROADCAST_BYTES, join_lookup, size_bytes
 from farebox.functions.clock import month_start
 from farebox.functions.rules import CLEANING_RULES, COMPLETENESS_RULES, all_hold, any_fails
 from farebox.functions.values import finite
@@ -139,16 +139,18 @@ def issue_changes(raw: DataFrame, reissued: DataFrame) -> DataFrame:
 
 
 def _possible_repeats(raw: DataFrame) -> DataFrame:
-    """The rows that share their hash with another row: all repeats, and rarely a few more.
+    """All repeated rows, with as few others as can be had cheaply.
 
-    Nearly all trips are unique, and this keeps them out of the two shuffles of all core columns
-    that a distinct count takes.
+    Nearly all trips are unique, which their hashes show. That keeps them out of the two shuffles of
+    all core columns that a distinct count takes. If the shared hashes are too many to broadcast,
+    joining them would cost as much as it saves, and all rows are kept.
     """
-    hashed = raw.select("row_id", "source_file", *CORE_COLUMNS).withColumn(
-        "hash", F.xxhash64(*CORE_COLUMNS)
-    )
-    shared = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    return join_lookup(hashed, materialize(shared, "shared_hashes"), ["hash"]).drop("hash")
+    hashed = raw.withColumn("hash", F.xxhash64(*CORE_COLUMNS))
+    counts = hashed.groupBy("hash").count()
+    shared = materialize(counts.where(F.col("count") > 1).select("hash"), "shared_hashes")
+    if size_bytes(shared) > MAX_BROADCAST_BYTES:
+        return raw
+    return hashed.join(F.broadcast(shared), "hash", "left_semi").drop("hash")
 
 
 def _flawed_rows(raw: DataFrame, zones: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.clock import month_start
 from farebox.functions.estimates import formula_fare
+from farebox.functions.rules import COMPLETENESS_RULES, RANGE_RULES, all_hold
 from farebox.operators.cleaning import clean_trips
 from farebox.schemas import DROPOFF_TIME, PICKUP_TIME, ROUTE, require_columns
 
@@ -22,13 +23,12 @@ def net_monthly_revenue(raw: DataFrame) -> DataFrame:
     """
     total, charges = F.col("total_amount"), F.col("charges")
     as_charged = {name: F.col(name) * F.signum(total) for name in _AMOUNTS}
+    # A refund counts even without a payment type, so only charges must be complete.
+    is_charge = ~F.col("is_refund") & all_hold(COMPLETENESS_RULES)
     rides = (
-        clean_trips(raw.withColumns({"is_refund": total < 0, **as_charged}))
+        clean_trips(raw.withColumns({"is_refund": total < 0, **as_charged}), RANGE_RULES)
         .groupBy(*_RIDE)
-        .agg(
-            F.count_if(~F.col("is_refund")).alias("charges"),
-            F.bool_or("is_refund").alias("is_refunded"),
-        )
+        .agg(F.count_if(is_charge).alias("charges"), F.bool_or("is_refund").alias("is_refunded"))
         .where(charges > 0)
     )
     refunded = F.when(F.col("is_refunded"), total).otherwise(0.0)

@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.errors import SettingError
 from farebox.frames import join_lookup, small_frame
 from farebox.sources.workspace import materialize
 
@@ -52,7 +53,7 @@ def sample_rows(
 ) -> DataFrame:
     """Keep each row independently with the given probability; at 1, all of them."""
     if not 0 < fraction <= 1:
-        raise ValueError(f"The sample fraction must be above 0 and at most 1, not {fraction}")
+        raise SettingError(f"The sample fraction must be above 0 and at most 1, not {fraction}")
     return rows if fraction == 1 else rows.where(_draw("sample", seed) < fraction)
 
 

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.rules import PickedUpIn
 from farebox.schemas import PICKUP_TIME
 
 WEEK_DAYS = 7
@@ -17,7 +18,7 @@ def hourly_demand(trips: DataFrame, year: int) -> DataFrame:
     days = 366 if calendar.isleap(year) else 365
     day_number = F.datediff(F.col(PICKUP_TIME).cast("date"), new_year)
     demand = (
-        trips.where(day_number.between(0, days - 1))
+        trips.where(PickedUpIn(year).holds)
         .groupBy((day_number * 24 + F.col("pickup_hour")).cast("bigint").alias("hour_number"))
         .agg(F.count("*").alias("trip_count"), F.sum("total_amount").alias("total_revenue"))
     )

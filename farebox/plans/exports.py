@@ -7,11 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.errors import SettingError
 from farebox.frames import small_frame
 from farebox.operators.summaries import offer_to_sql
 from farebox.schemas import PICKUP_TIME
 from farebox.session import side_by_side
-from farebox.sources import csv, files
+from farebox.sources import csv, files, parquet
+from farebox.sources.named_outputs import write_named_outputs
 from farebox.sources.trip_files import (
     file_sizes,
     find_trip_files,
@@ -20,7 +22,6 @@ from farebox.sources.trip_files import (
     require_apart,
     require_rows,
     rows_by_part,
-    write_named_outputs,
 )
 
 log = logging.getLogger(__name__)
@@ -48,8 +49,7 @@ def export_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 def split_into_files(raw: DataFrame, folder: str) -> None:
     """Replace `folder` with one Parquet dataset per source file, under that file's name."""
-    name = F.col("source_file")
-    write_named_outputs(raw, name, folder, lambda rows: rows.write.format("parquet"))
+    write_named_outputs(raw, F.col("source_file"), folder, parquet.writer)
 
 
 def list_trip_files(spark: SparkSession, pattern: str) -> DataFrame:
@@ -106,7 +106,7 @@ def answer_questions(
     """
     for name in questions:
         if not re.fullmatch(r"[A-Za-z0-9][\w-]*", name):
-            raise ValueError(f"A question's name must be usable as a folder name, unlike {name!r}")
+            raise SettingError(f"A question's name must suit as a folder name, unlike {name!r}")
     offer_to_sql(trips)
     answers = {name: trips.sparkSession.sql(text) for name, text in questions.items()}
     return {name: csv.overwrite(answer, f"{output}/{name}") for name, answer in answers.items()}

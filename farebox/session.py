@@ -17,8 +17,6 @@ STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 # These apply unless the cluster or the caller has chosen otherwise. No result depends on them.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # A task can write all twelve months at once, and so need not sort its trips by month.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Lets a few megabytes of input still use several cores.
     "spark.sql.files.openCostInBytes": "1m",
 }
@@ -32,10 +30,15 @@ def build_session(
     """Create a session, or return the running one. Master and sizing are left to spark-submit."""
     options = {**STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
-    for key, value in DEFAULT_SETTINGS.items():
+    set_defaults(spark, DEFAULT_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply the SQL settings for which neither the cluster nor the caller has chosen a value."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 @contextmanager

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+_SCHEMES_WITH_ATOMIC_MOVES = ("file", "hdfs", "viewfs", "webhdfs")
+
 
 @dataclass(frozen=True, order=True)
 class Entry:
@@ -57,6 +59,11 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Cannot move {source} to {destination}")
 
 
+def moves_atomically(spark: SparkSession, path: str) -> bool:
+    """Whether a folder moved here surely appears all at once; an object store copies its files."""
+    return qualified(spark, path).partition(":")[0] in _SCHEMES_WITH_ATOMIC_MOVES
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, target = _resolve(spark, path)
     stream = system.open(target)

@@ -2,11 +2,11 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from farebox.frames import small_frame
-from farebox.session import concurrently
+from farebox.session import concurrently, set_defaults
 from farebox.sources import files
 
 # Stated on every write, so that a cluster's own defaults cannot leave stale partitions behind or
@@ -17,22 +17,29 @@ REPLACE_ALL = {
 }
 COMPRESSION = "snappy"
 
+# With a file open for each of twelve months, a task need not sort and spill its trips. Spark offers
+# this only per session, and taking it back would break writes that other threads have planned.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
+
+def writer(rows: DataFrame) -> DataFrameWriter:
+    set_defaults(rows.sparkSession, UNSORTED_WRITES)
+    return rows.write.format("parquet").option("compression", COMPRESSION)
+
 
 def overwrite(
     rows: DataFrame, path: str, *partition_by: str, rows_per_file: int | None = None
 ) -> DataFrame:
     """Replace the table at `path`, finished or not, and return it as stored."""
-    writer = rows.write.mode("overwrite").options(**REPLACE_ALL).partitionBy(*partition_by)
-    if rows_per_file:
-        writer = writer.option("maxRecordsPerFile", rows_per_file)
-    writer.parquet(path, compression=COMPRESSION)
+    options = REPLACE_ALL | ({"maxRecordsPerFile": rows_per_file} if rows_per_file else {})
+    writer(rows).mode("overwrite").partitionBy(*partition_by).save(path, **options)
     return read(rows.sparkSession, path, rows.schema)
 
 
 def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions that `rows` fall into and leave the others unwritten."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path, compression=COMPRESSION)
+    partitioned = writer(rows).mode("overwrite").partitionBy(*partition_by)
+    partitioned.save(path, partitionOverwriteMode="dynamic")
 
 
 def partitions_of(rows: DataFrame, *partition_by: str) -> set[str]:

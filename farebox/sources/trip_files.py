@@ -5,28 +5,23 @@ capitals from month to month, so the files of each schema are read by a scan of
 aligned. The plan grows with the number of schemas, not with the number of files.
 """
 
-import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.errors import NoInputError, UnsafeOutputError
 from farebox.frames import join_lookup, small_frame, union_all
 from farebox.schemas import CORE_COLUMNS, CORE_SCHEMA, require_columns
 from farebox.session import concurrently
-from farebox.sources import files, parquet
+from farebox.sources import files
 
 # A row_id given on loading is the number of the Parquet part, then this many bits for the row.
 _ROW_BITS = 36
 
-# What a folder name cannot hold, or would be hidden by; and the sign that escapes those.
-_UNSAFE_IN_NAME = re.compile(r"^[_.]|[/:\\\x00-\x1f%]")
-
 
 @dataclass(frozen=True)
 class TripFile:
@@ -124,26 +119,6 @@ def align_core_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns(casts) if casts else rows
 
 
-def write_named_outputs(
-    rows: DataFrame, name: Column, folder: str, writer: Callable[[DataFrame], DataFrameWriter]
-) -> dict[str, str]:
-    """Replace `folder` with one dataset for each value of `name`; returns their paths by name.
-
-    One job writes them all without a shuffle, so a large dataset is written by many tasks.
-    Characters that a path cannot hold, or that would hide it from Spark, are percent-encoded.
-    """
-    spark = rows.sparkSession
-    named = writer(rows.withColumn("output", name)).options(**parquet.REPLACE_ALL)
-    named.mode("overwrite").partitionBy("output").save(folder)
-    outputs = {}
-    for written in files.children(spark, folder):
-        label = unquote(written.name.removeprefix("output="))
-        safe_name = _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", label)
-        outputs[label] = f"{folder}/{safe_name}"
-        files.move(spark, written.path, outputs[label])
-    return outputs
-
-
 def _checked(spark: SparkSession, entry: files.Entry, required: Sequence[str]) -> TripFile:
     try:
         rows = spark.read.parquet(files.literal(entry.path))
@@ -174,14 +149,18 @@ def _scans(found: Sequence[TripFile]) -> list[DataFrame]:
 def _identified(scan: DataFrame, found: Sequence[TripFile]) -> DataFrame:
     """The scan with `row_id` and `source_file`, made up from its parts if it lacks them."""
     made_up = {
-        "row_id": f"shiftleft(part_number, {_ROW_BITS}) + row_index AS row_id",
-        "source_file": "file_name AS source_file",
+        "row_id": F.shiftleft("part_number", _ROW_BITS) + F.col("row_index"),
+        "source_file": F.col("file_name"),
     }
-    lacking = [F.expr(value) for name, value in made_up.items() if name not in scan.columns]
+    lacking = [name for name in made_up if name not in scan.columns]
     if not lacking:
         return scan
+    # Should a file system spell a path in two ways, its rows must not be lost without a word.
+    unlisted = F.raise_error(F.concat(F.lit("No listed trip file has the part "), "part"))
     placed = scan.select(F.struct("*").alias("stored"), _part(), "_metadata.row_index")
-    return join_lookup(placed, part_listing(found), ["part"]).select(*lacking, "stored.*")
+    return join_lookup(placed, part_listing(found), ["part"], "left").select(
+        *[F.coalesce(made_up[name], unlisted).alias(name) for name in lacking], "stored.*"
+    )
 
 
 def _part() -> Column:

@@ -2,14 +2,21 @@
 
 import math
 import time
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from farebox.errors import NoInputError
 from farebox.schemas import EVENT_SCHEMA
 from farebox.session import temporary_settings
+from farebox.sources import files
+
+# By default Spark skips a file that is a week older than the newest, such as one moved in late.
+_READ_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
 @dataclass(frozen=True)
@@ -32,7 +39,9 @@ class Feed:
 
     def read(self) -> DataFrame:
         """The rows as a stream."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        if not files.exists(self.spark, self.folder):
+            raise NoInputError(f"The landing folder {self.folder} does not exist")
+        reader = self.spark.readStream.schema(self.schema).options(**_READ_OPTIONS)
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)
@@ -46,6 +55,16 @@ class Feed:
         trigger = {"processingTime": self.trigger_interval}
         if self.trigger_interval is None:
             trigger = {"availableNow": True}
+        with self._started(sinks, close_windows, **trigger) as running:
+            deadline = math.inf if self.run_seconds is None else time.monotonic() + self.run_seconds
+            while running and time.monotonic() < deadline:
+                running = [query for query in running if not query.awaitTermination(1)]
+
+    @contextmanager
+    def _started(
+        self, sinks: Sequence[DataStreamWriter], close_windows: bool, **trigger
+    ) -> Iterator[list[StreamingQuery]]:
+        """The sinks' queries, running for one `with` block."""
         settings = {
             "spark.sql.streaming.noDataMicroBatches.enabled": str(close_windows).lower(),
             # A sink's cache of a small batch then has few partitions, not the session's number.
@@ -54,15 +73,13 @@ class Feed:
         if self.state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
 
-        running = []
+        queries = []
         try:
             # A query copies the session's settings when it starts.
             with temporary_settings(self.spark, settings):
                 for sink in sinks:
-                    running.append(sink.trigger(**trigger).start())
-            deadline = math.inf if self.run_seconds is None else time.monotonic() + self.run_seconds
-            while running and time.monotonic() < deadline:
-                running = [query for query in running if not query.awaitTermination(1)]
+                    queries.append(sink.trigger(**trigger).start())
+            yield queries
         finally:
-            for query in running:
+            for query in queries:
                 query.stop()

@@ -7,8 +7,9 @@ from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from farebox.session import temporary_settings
 from farebox.sources import files, parquet
 from farebox.sources.tables import read_columns
 from farebox.streaming.feed import Feed
@@ -19,6 +20,11 @@ MIN_BATCHES = 3
 _MIN_ROWS_PER_TASK = 50_000
 _MAX_ROWS_PER_TASK = 250_000
 
+_RESTART_SETTINGS = {
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    "spark.sql.streaming.stateStore.minDeltasForSnapshot": "1",
+}
+
 
 def as_stored(spark: SparkSession, archive: str, columns: Sequence[str], staging: str) -> Feed:
     """A feed of the archive in any order, for the jobs whose result doesn't depend on it.
@@ -62,7 +68,7 @@ def in_order(
 
 @dataclass(frozen=True, kw_only=True)
 class OrderedReplay(Feed):
-    """A feed whose parts are moved from the folder `waiting` between runs of the job.
+    """A feed whose parts are moved in from the folder `waiting`, each when the last is worked off.
 
     Spark orders files by their modification time, which an object store does not let one set.
     Landing one part at a time keeps the order anywhere, and a stopped replay goes on where it was.
@@ -73,11 +79,34 @@ class OrderedReplay(Feed):
     def run(self, *sinks: DataStreamWriter, close_windows: bool = False) -> None:
         parts = files.children(self.spark, self.waiting)
         parts.sort(key=lambda part: int(part.name.removeprefix("part=")))
-        for part in parts:
-            files.move(self.spark, part.path, f"{self.folder}/{part.name.replace('=', '-')}")
-            if part is not parts[-1]:
-                super().run(*sinks)
-        super().run(*sinks, close_windows=close_windows)
+        if files.moves_atomically(self.spark, self.folder):
+            self._deliver(parts, sinks, close_windows)
+            return
+        # A running query could see half a part here. It is restarted for each instead, and has to
+        # load its state anew every time, so it must not leave the earlier copies in memory.
+        with temporary_settings(self.spark, _RESTART_SETTINGS):
+            for delivery in [[part] for part in parts] or [[]]:
+                self._deliver(delivery, sinks, close_windows)
+
+    def _deliver(
+        self, parts: list[files.Entry], sinks: Sequence[DataStreamWriter], close_windows: bool
+    ) -> None:
+        """One run of the queries: the first part lands before it, and the others during it."""
+        if parts:
+            self._land(parts[0])
+        with self._started(sinks, close_windows, processingTime="0 seconds") as queries:
+            for part in parts[1:]:
+                _catch_up(queries)
+                self._land(part)
+            _catch_up(queries)
+
+    def _land(self, part: files.Entry) -> None:
+        files.move(self.spark, part.path, f"{self.folder}/{part.name.replace('=', '-')}")
+
+
+def _catch_up(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        query.processAllAvailable()
 
 
 def _tasks_per_batch(spark: SparkSession, rows: int, batches: int) -> int:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farebox.frames import persisted
+from farebox.session import set_defaults
 from farebox.sources import files, parquet
 
 MAX_BROADCAST_IDS = 500_000
@@ -24,6 +25,7 @@ def checkpoint_path(path: str) -> str:
 
 def append_sink(rows: DataFrame, path: str, *partition_by: str) -> DataStreamWriter:
     """Append the rows; Spark's own log of written files hides those of a failed batch."""
+    set_defaults(rows.sparkSession, parquet.UNSORTED_WRITES)
     writer = rows.writeStream.format("parquet").option("compression", parquet.COMPRESSION)
     return writer.partitionBy(*partition_by).options(
         path=path, checkpointLocation=checkpoint_path(path)

@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen point, as a crash would."""
+"""Made-up failures: a job that stops at a chosen point, and executors that lose their data."""
 
 from itertools import count
 from unittest import mock
@@ -20,3 +20,11 @@ def stopped_after(owner, name: str, calls: int):
         return result
 
     return mock.patch.object(owner, name, stopping)
+
+
+def lose_executor_data(spark) -> None:
+    """Drop all shuffle output and cached blocks, as the loss of every executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)

@@ -1,8 +1,11 @@
 """The command line, run on the tests' session."""
 
+from pathlib import Path
+
 import pytest
 
 from farebox import cli
+from farebox.queries import catalogue
 from tests.building import EVENTS, ZONES, event, store, trip
 from tests.comparing import single_csv
 
@@ -19,6 +22,12 @@ def test_every_command_explains_itself(command, capsys):
     assert ended.value.code == 0 and f"farebox {command}" in capsys.readouterr().out
 
 
+def test_the_readme_names_every_command_and_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    names = [*cli.BATCH_COMMANDS, *cli.LIVE_COMMANDS, *catalogue()]
+    assert [name for name in names if f"`{name}`" not in readme] == []
+
+
 def test_from_trip_files_to_an_answer_and_a_model(tmp_path, capsys):
     rows = [trip(minutes=10 + n, fare_amount=9.0 + n) for n in range(40)]
     assert cli.main(["rebuild", store(tmp_path / "in.parquet", rows), f"{tmp_path}/trips"]) == 0
@@ -51,3 +60,11 @@ def test_a_query_can_be_saved_whole(spark, small_dir, tmp_path):
 def test_missing_input_is_reported_without_a_traceback(tmp_path, caplog):
     assert cli.main(["process", f"{tmp_path}/*.parquet", f"{tmp_path}/out"]) == 1
     assert "No trip files match" in caplog.text
+    assert cli.main(["live-summary", f"{tmp_path}/absent", f"{tmp_path}/out"]) == 1
+    assert "landing folder" in caplog.text
+
+
+def test_a_senseless_option_is_reported_without_a_traceback(tmp_path, caplog):
+    cli.main(["rebuild", store(tmp_path / "in.parquet", [trip()]), f"{tmp_path}/trips"])
+    assert cli.main(["tune", f"{tmp_path}/trips", f"{tmp_path}/out", "--sample-fraction", "3"]) == 1
+    assert "sample fraction" in caplog.text

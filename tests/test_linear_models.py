@@ -9,7 +9,8 @@ from farebox.errors import NoTrainingRowsError
 from farebox.ml import estimators
 from farebox.ml.fares import fit_baseline, fit_robust, zone_tariffs
 from farebox.ml.features import FARE_COLUMNS, FARE_FEATURES
-from farebox.ml.linear import fit_huber, fit_linear
+from farebox.ml.huber import fit_huber
+from farebox.ml.linear import fit_linear
 from farebox.ml.moments import moments
 from farebox.ml.ranges import held_out_ranges
 from farebox.ml.tuning import PENALTY_GRID

@@ -6,22 +6,24 @@ import threading
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from farebox.errors import MissingColumnsError
 from farebox.operators.cleaning import clean_trips
 from farebox.queries import live
-from farebox.sources import parquet, tables
+from farebox.sources import files, parquet, tables
 from farebox.sources.processed import read_processed
 from farebox.streaming import demand, ingest, periods, quotes, replay, sinks
 from farebox.streaming.feed import Feed
 from tests.building import EVENTS, MONDAY, TRIPS, event, frame, store, trip, without
 from tests.comparing import assert_matches_sql, connect, data_files, single_csv
-from tests.stopping import stopped_after
+from tests.stopping import Stop, stopped_after
 
 HOUR = timedelta(hours=1)
 
@@ -148,6 +150,13 @@ def test_a_waiting_job_takes_files_as_they_land_until_its_time_is_up(feed, outpu
     assert json.loads(Path(output, "stream_record.json").read_text())["total_events"] == 3
 
 
+def test_a_file_that_lands_late_with_its_old_timestamp_is_still_read(feed, output):
+    land(feed.folder, [event(1)])
+    quotes.run_fare_estimates(feed, output)
+    os.utime(store(Path(feed.folder, "restored.parquet"), [event(2)], EVENTS), (1.6e9, 1.6e9))
+    assert quotes.run_fare_estimates(feed, output).count() == 2
+
+
 def test_a_clock_far_ahead_is_set_aside_and_costs_no_punctual_event(feed, output):
     ahead = event(2, event_timestamp=MONDAY + 9000 * HOUR)
     just_in_time = event(4, MONDAY, delay=3600)
@@ -239,3 +248,21 @@ def test_an_ordered_replay_has_even_parts_even_if_many_rows_tie(spark, awkward_d
     assert len(parts) == 12 and sum(part[3] for part in parts) == events.count()
     assert all(earlier[2] <= later[1] for earlier, later in zip(parts, parts[1:]))
     assert max(part[3] for part in parts) < events.count() / 8
+
+
+@pytest.mark.parametrize(("atomic_moves", "starts"), [(True, 1), (False, 2)])
+def test_a_stopped_replay_goes_on_and_restarts_its_query_only_where_it_must(
+    spark, awkward_dir, tmp_path, output, monkeypatch, atomic_moves, starts
+):
+    def alerts():
+        events = tables.trip_events(spark, awkward_dir)
+        feed = replay.in_order(events, "received_at", f"{tmp_path}/replay", min_batches=4)
+        return demand.run_surge_alerts(feed, output)
+
+    monkeypatch.setattr(files, "moves_atomically", lambda spark, path: atomic_moves)
+    with pytest.raises(Stop), stopped_after(files, "move", calls=2):
+        alerts()
+    start = DataStreamWriter.start
+    with mock.patch.object(DataStreamWriter, "start", autospec=True, side_effect=start) as started:
+        assert_matches_sql(alerts(), live.DEMAND_SURGES_SQL, awkward_dir)
+    assert started.call_count == starts and not spark.streams.active

@@ -1,6 +1,7 @@
 """Every query that SQL can state, compared with DuckDB on the sample and the awkward tables."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from farebox.queries import (
     history,
@@ -13,6 +14,7 @@ from farebox.queries import (
     summaries,
 )
 from tests.comparing import assert_matches_sql
+from tests.stopping import lose_executor_data
 
 IN_STATED_ORDER = {
     publishing.preview_monthly_file: publishing.PREVIEW_MONTHLY_FILE_SQL,
@@ -87,3 +89,27 @@ def test_rows_and_their_order_match(spark, data_dir, query):
 @pytest.mark.parametrize("query", IN_ANY_ORDER)
 def test_rows_match(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), IN_ANY_ORDER[query], data_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        publishing.upsert_daily_revenue,
+        model_table.every_fifth_row_split,
+        places.route_fare_outliers,
+        live.stream_hourly_zone_demand,
+        live.stream_expected_dropoffs,
+    ],
+)
+def test_rows_match_although_executors_keep_being_lost(spark, awkward_dir, monkeypatch, query):
+    save = DataFrameWriter.save
+
+    def save_after_a_loss(*args, **options):
+        lose_executor_data(spark)
+        save(*args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_after_a_loss)
+    result = query(spark, awkward_dir)
+    for _ in range(2):
+        lose_executor_data(spark)
+        assert_matches_sql(result, IN_ANY_ORDER[query], awkward_dir)

@@ -32,6 +32,12 @@ def test_a_refund_cancels_its_trip_once_and_copies_count_as_repeats(spark):
     }
 
 
+def test_a_refund_needs_no_payment_type_but_a_charge_does(spark):
+    rows = [trip(), trip(payment_type=None), refund(trip()) | {"payment_type": None}]
+    (line,) = revenue.net_monthly_revenue(frame(spark, rows)).collect()
+    assert (line.clean_trips, line.refunded_trips, line.net_revenue) == (1, 1, 0)
+
+
 def test_only_a_large_and_certain_step_is_a_tariff_change(spark):
     fares = {
         1: [10.0] * 25 + [11.0] * 15,

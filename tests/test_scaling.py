@@ -21,9 +21,11 @@ from farebox.operators import (
 )
 from farebox.operators.medians import lower_medians
 from farebox.operators.splits import with_row_position
+from farebox.queries import quality
 from farebox.queries.inputs import trips_in
 from farebox.session import temporary_settings
 from farebox.sources import files, tables, workspace
+from tests.comparing import assert_matches_sql
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -93,6 +95,15 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, plan_of, how
     assert len({row.task for row in placed if row.key == 7}) > 4
 
 
+def test_repeats_too_many_to_broadcast_are_found_without_a_join(
+    spark, awkward_dir, plan_of, monkeypatch
+):
+    monkeypatch.setattr(deliveries, "MAX_BROADCAST_BYTES", 0)
+    repeats = quality.repeated_trips(spark, awkward_dir)
+    assert "Join" not in plan_of(repeats)
+    assert_matches_sql(repeats, quality.REPEATED_TRIPS_SQL, awkward_dir)
+
+
 @pytest.mark.parametrize("bins", [8, 2**16])
 def test_medians_are_exact_however_close_the_values(spark, bins):
     chance = random.Random(3)
