@@ -1,6 +1,6 @@
 """General DataFrame helpers: local rows, caching, spreading and joins that tolerate a hot key."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -17,10 +17,13 @@ MIN_SALTS = 16
 _WORD_BYTES = 8
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str) -> DataFrame:
     """Turn a few local rows into a DataFrame that Spark can read without Python workers."""
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    records = [
+        row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True))
+        for row in rows
+    ]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 

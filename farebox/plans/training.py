@@ -24,7 +24,7 @@ from farebox.ml.features import (
 )
 from farebox.ml.linear import Penalty
 from farebox.ml.metrics import classifier_scores, fare_scores
-from farebox.ml.network import LAYER_SIZES, FareNetwork, train_network
+from farebox.ml.network import LAYER_SIZES, FareNetwork, Training, train_network
 from farebox.ml.tuning import Tuning, tune
 from farebox.operators.splits import FOLDS, sample_rows, train_test
 from farebox.operators.summaries import period_summary
@@ -41,7 +41,11 @@ _FARE_TASK = {"target": FARE_TARGET, "features": FARE_FEATURES}
 def train_baselines(
     spark: SparkSession, processed: str, output: str, sample_fraction: float = 1.0
 ) -> DataFrame:
-    """Train the fare regression and the distance classifier; returns their record as one row."""
+    """Train the fare regression and the distance classifier; returns their record as one row.
+
+    These two simple models set the scores that any other has to beat. A `sample_fraction` such as
+    0.03 gives a quick trial on a repeatable sample.
+    """
     trips = read_processed(spark, processed)
     with _sampled_model_rows(trips, sample_fraction) as rows:
         classifier, regression, counts = side_by_side(
@@ -58,18 +62,22 @@ def train_baselines(
         "logistic_regression": classifier,
     }
     saved = save_record(spark, output, "models", record)
-    figures = saved | saved["linear_regression"] | saved["logistic_regression"]
-    columns = dict.fromkeys(["input_rows", "rows_used", "test_rows"], "bigint") | dict.fromkeys(
-        ["rmse", "mae", "r2", "accuracy", "f1", "weighted_precision", "weighted_recall"], "double"
+    return small_frame(
+        spark,
+        [saved | saved["linear_regression"] | saved["logistic_regression"]],
+        "input_rows bigint, rows_used bigint, test_rows bigint, rmse double, mae double, "
+        "r2 double, accuracy double, f1 double, weighted_precision double, weighted_recall double",
     )
-    schema = ", ".join(f"{name} {dtype}" for name, dtype in columns.items())
-    return small_frame(spark, [[figures[name] for name in columns]], schema)
 
 
 def train_scaled_model(
     spark: SparkSession, processed: str, output: str, sample_fraction: float = 1.0
 ) -> DataFrame:
-    """Fit and keep scaling and regression as one model; returns its saved held-out predictions."""
+    """Fit and keep scaling and regression as one model; returns its saved held-out predictions.
+
+    The model is a Spark ML pipeline in `<output>/model`. It prepares its own features, so whoever
+    loads it can apply it to processed trips as they are.
+    """
     trips = read_processed(spark, processed)
     stages = estimators.scaled_regression()
     with _sampled_model_rows(trips, sample_fraction) as rows:
@@ -98,7 +106,11 @@ def load_scaled_model(output: str) -> PipelineModel:
 def tune_penalties(
     spark: SparkSession, processed: str, output: str, sample_fraction: float = 1.0
 ) -> DataFrame:
-    """Choose the fare model's penalty and test the winner; returns one row per grid point."""
+    """Choose the fare model's penalty and test the winner; returns one row per grid point.
+
+    The choice is made within the training rows, so the winner's test scores are not flattered by
+    it. The record also holds the summary of all processed trips by time of day.
+    """
     trips = read_processed(spark, processed)
     with _sampled_model_rows(trips, sample_fraction) as rows:
         (tuning, scores), summary, counts = side_by_side(
@@ -158,28 +170,18 @@ def train_fare_network(
     training, input_rows = side_by_side(
         spark, lambda: train_network(rows, epochs, batch_size), trips.count
     )
-    network, scaler = training.network, training.network.scaler
     mark_unfinished(spark, output, "neural")
-    save_record(spark, output, "network", asdict(network))
+    save_record(spark, output, "network", asdict(training.network))
 
-    held_out = fare_predictions(train_test(rows)[1], network.prediction())
+    _, test = train_test(rows)
+    held_out = fare_predictions(test, training.network.prediction())
     predictions = parquet.overwrite(held_out, f"{output}/predictions")
     scores = report_fare_scores("network", predictions)
-    *hidden_layers, outputs = LAYER_SIZES[1:]
     record = {
         "input_rows": input_rows,
-        "rows_used": scaler.row_count,
-        "train_rows": training.train_rows,
-        "test_rows": scores["row_count"],
-        **asdict(training.schedule),
         "max_rows": max_rows,
-        **_FARE_TASK,
-        "feature_mean": [scaler.mean[name] for name in FARE_FEATURES],
-        "feature_std": [scaler.deviation[name] for name in FARE_FEATURES],
-        "target_mean": scaler.mean[FARE_TARGET],
-        "target_std": scaler.deviation[FARE_TARGET],
-        "architecture": [*[f"{units} rectified" for units in hidden_layers], f"{outputs} linear"],
-        "training_history": training.history,
+        **_training_figures(training),
+        "test_rows": scores["row_count"],
         "test_metrics": scores,
     }
     save_record(spark, output, "neural", record)
@@ -241,5 +243,22 @@ def _classifier(rows: DataFrame) -> dict:
     return {"target": CLASS_TARGET, "features": CLASS_FEATURES, **report}
 
 
+def _training_figures(training: Training) -> dict:
+    scaler = training.network.scaler
+    *hidden_layers, outputs = LAYER_SIZES[1:]
+    return {
+        "rows_used": scaler.row_count,
+        "train_rows": training.train_rows,
+        **asdict(training.schedule),
+        **_FARE_TASK,
+        "feature_mean": [scaler.mean[name] for name in FARE_FEATURES],
+        "feature_std": [scaler.deviation[name] for name in FARE_FEATURES],
+        "target_mean": scaler.mean[FARE_TARGET],
+        "target_std": scaler.deviation[FARE_TARGET],
+        "architecture": [*[f"{units} rectified" for units in hidden_layers], f"{outputs} linear"],
+        "training_history": training.history,
+    }
+
+
 def _parameters(penalty: Penalty) -> dict:
     return {"regParam": penalty.reg_param, "elasticNetParam": penalty.elastic_net}

@@ -8,12 +8,14 @@ from operator import getitem
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.errors import NoInputError
 from farebox.frames import small_frame
 from farebox.plans import processing, training
 from farebox.schemas import EVENT_SCHEMA
 from farebox.sources import files, parquet
 from farebox.sources.processed import read_processed
 from farebox.sources.records import load_record, mark_unfinished
+from farebox.sources.tables import read_columns
 from farebox.sources.trip_files import file_sizes, find_trip_files
 from farebox.streaming import periods, replay
 
@@ -54,6 +56,10 @@ def run_workflow(spark: SparkSession, trips: str, events: str, output: str) -> D
     run it again with the same `output`. If trip files were added or changed since, they are
     processed and the models trained anew. Another archive of events needs a new `output`.
     """
+    # A mistyped location must fail here, not after hours of work or after outdating earlier work.
+    find_trip_files(spark, trips)
+    read_columns(spark, events, EVENT_SCHEMA.names)
+
     processed = _ensure_processed(spark, trips, output)
     rows, size = read_processed(spark, processed).count(), files.size_bytes(spark, processed)
     log.info("The processed table holds %d trips in %d bytes", rows, size)
@@ -71,13 +77,20 @@ def run_workflow(spark: SparkSession, trips: str, events: str, output: str) -> D
 
 def workflow_report(spark: SparkSession, output: str) -> DataFrame:
     """Each job's rows and fare error, taken from the records of a finished workflow."""
-    cleaning = load_record(spark, f"{output}/{PROCESSING_JOB}", processing.RECORD_KIND)
+
+    def record_of(name: str, kind: str) -> dict:
+        record = load_record(spark, f"{output}/{name}", kind)
+        if record is None:
+            raise NoInputError(f"{name} has not finished in {output}; run the workflow again")
+        return record
+
+    cleaning = record_of(PROCESSING_JOB, processing.RECORD_KIND)
     lines = [(PROCESSING_JOB, cleaning["raw_rows"], cleaning["clean_rows"], None)]
     for job in MODEL_JOBS:
-        record = load_record(spark, f"{output}/{job.name}", job.kind)
+        record = record_of(job.name, job.kind)
         rmse = reduce(getitem, job.rmse_path, record)
         lines.append((job.name, record["input_rows"], record["rows_used"], rmse))
-    live = load_record(spark, f"{output}/{LIVE_JOB}", periods.RECORD_KIND)
+    live = record_of(LIVE_JOB, periods.RECORD_KIND)
     lines.append((LIVE_JOB, live["total_events"], live["total_events"], None))
     return small_frame(
         spark, lines, "job_name string, rows_read bigint, rows_used bigint, fare_rmse double"
@@ -91,8 +104,6 @@ def _ensure_processed(spark: SparkSession, trips: str, output: str) -> str:
     if parquet.is_finished(spark, table) and record.get("input_files") == file_sizes(spark, trips):
         log.info("Reusing the outputs in %s", folder)
         return table
-    # A mistyped pattern must fail here, before it outdates anything.
-    find_trip_files(spark, trips)
     # Models trained on an earlier table must not be reported beside the new one.
     for job in MODEL_JOBS:
         if load_record(spark, f"{output}/{job.name}", job.kind) is not None:

@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.errors import NoInputError
 from farebox.sources import files
 
 log = logging.getLogger(__name__)
@@ -44,6 +45,8 @@ def load_record(spark: SparkSession, folder: str, kind: str) -> dict | None:
 
 def gather_records(spark: SparkSession, folder: str) -> DataFrame:
     """All records saved anywhere below a folder, as a table for `operators.run_history`."""
+    if not files.exists(spark, folder):
+        raise NoInputError(f"There is no folder {folder} to look for records in")
     texts = spark.read.text(
         folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{_SUFFIX}"
     )

@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.errors import NoInputError
 from farebox.schemas import EVENT_SCHEMA, ZONE_COLUMNS, require_columns
+from farebox.sources import files
 from farebox.sources.trip_files import read_trip_files
 
 TABLE_NAMES = ("raw_trips", "reissued_trips", "trip_events", "run_records", "taxi_zones")
@@ -42,6 +44,8 @@ def taxi_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_columns(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """These columns of a Parquet table; fails, naming them, if any are missing."""
+    if not files.matching(spark, path):
+        raise NoInputError(f"There is no table at {path}")
     table = spark.read.parquet(path)
     require_columns(table.columns, columns, path)
     return table.select(*columns)

@@ -22,6 +22,10 @@ from farebox.sources import files
 # A row_id given on loading is the number of the Parquet part, then this many bits for the row.
 _ROW_BITS = 36
 
+# Not broadcasting the list of parts would mean shuffling every trip, so it may be large: this is
+# room for over a million parts.
+_MAX_LISTING_BYTES = 256 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class TripFile:
@@ -158,7 +162,8 @@ def _identified(scan: DataFrame, found: Sequence[TripFile]) -> DataFrame:
     # Should a file system spell a path in two ways, its rows must not be lost without a word.
     unlisted = F.raise_error(F.concat(F.lit("No listed trip file has the part "), "part"))
     placed = scan.select(F.struct("*").alias("stored"), _part(), "_metadata.row_index")
-    return join_lookup(placed, part_listing(found), ["part"], "left").select(
+    listing = part_listing(found).drop("path")
+    return join_lookup(placed, listing, ["part"], "left", _MAX_LISTING_BYTES).select(
         *[F.coalesce(made_up[name], unlisted).alias(name) for name in lacking], "stored.*"
     )
 

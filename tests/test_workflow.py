@@ -99,6 +99,14 @@ def test_a_mistyped_pattern_outdates_nothing(spark, sources, output):
     assert records_written(output) == before
 
 
+def test_missing_events_are_noticed_before_any_job_runs(spark, sources, tmp_path):
+    with pytest.raises(NoInputError, match="no table"):
+        workflow.run_workflow(spark, sources[0], f"{tmp_path}/absent", f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+    with pytest.raises(NoInputError, match="process_monthly_trips has not finished"):
+        workflow.workflow_report(spark, f"{tmp_path}/out")
+
+
 def test_a_record_cut_off_by_a_stop_counts_as_unfinished(spark, tmp_path):
     # Deliberately corrupted text, made up for the test.
     (tmp_path / "scaled_record.json").write_text('{"rows_used": 1')
