@@ -4,7 +4,7 @@ import logging
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.errors import SettingError
@@ -34,7 +34,7 @@ def export_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
     raw = read_trip_files(spark, source)
     require_rows(raw, source)
     require_apart(spark, source, output)
-    name = F.regexp_replace("source_file", r"(?<=.)\.parquet\z", "")
+    name = _without_ending(F.col("source_file"), ".parquet")
     rows_by_name = raw.groupBy("source_file").count().groupBy(name).sum("count")
     outputs, row_counts = side_by_side(
         spark,
@@ -110,3 +110,10 @@ def answer_questions(
     offer_to_sql(trips)
     answers = {name: trips.sparkSession.sql(text) for name, text in questions.items()}
     return {name: csv.overwrite(answer, f"{output}/{name}") for name, answer in answers.items()}
+
+
+def _without_ending(name: Column, ending: str) -> Column:
+    """The name without the ending, unless that is all of it; per row, far cheaper than a regex."""
+    stem_length = F.length(name) - len(ending)
+    has_ending = name.endswith(ending) & (stem_length > 0)
+    return F.when(has_ending, F.left(name, stem_length)).otherwise(name)

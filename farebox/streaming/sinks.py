@@ -16,6 +16,7 @@ from farebox.sources import files, parquet
 
 MAX_BROADCAST_IDS = 500_000
 
+_MIN_ROWS_PER_WRITER = 100_000
 _NO_ARRIVAL_DATE = date(1970, 1, 1)
 
 
@@ -100,6 +101,15 @@ def unique_event_sink(rows: DataFrame, path: str) -> DataStreamWriter:
             arrived = F.broadcast(batch.select("event_id"))
             seen = F.broadcast(seen.join(arrived, "event_id", "left_semi"))
         unseen = labelled.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti")
-        parquet.overwrite_partitions(unseen, path, "received_date", "batch_id")
+        gathered = _gathered_by_date(unseen, max(rows_by_date.values(), default=0))
+        parquet.overwrite_partitions(gathered, path, "received_date", "batch_id")
 
     return batch_sink(rows, path, write)
+
+
+def _gathered_by_date(events: DataFrame, busiest_date_rows: int) -> DataFrame:
+    """Give each date only as many writers as the busiest one needs, to avoid many tiny files."""
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    writers = max(1, min(cores, busiest_date_rows // _MIN_ROWS_PER_WRITER))
+    salted = events.withColumn("writer", F.pmod(F.hash("event_id"), F.lit(writers)))
+    return salted.hint("rebalance", "received_date", "writer").drop("writer")
