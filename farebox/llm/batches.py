@@ -67,6 +67,21 @@ def extend(
     return extended.toDF(*(rows.columns[place] for place in kept), *added.names)
 
 
+def keep_where(
+    rows: DataFrame,
+    column: str,
+    test: Callable[[pa.Array], np.ndarray],
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """The rows whose value in `column` passes `test`, with all their columns."""
+    numbered = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
+    place = rows.columns.index(column)
+    kept = map_batches(
+        numbered, lambda batch: batch.filter(test(batch[place])), numbered.schema, batch_bytes
+    )
+    return kept.toDF(*rows.columns)
+
+
 def resized(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that end with the row that fills `max_bytes`. None is empty."""
     held, room = [], max_bytes

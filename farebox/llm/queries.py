@@ -4,14 +4,26 @@ Texts and id lists are reported as SHA-256 digests, so that two runs are cheap t
 operators themselves for the texts.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import tables
+from farebox.llm import bpe, tables
 from farebox.llm.decontamination import find_contamination
 from farebox.llm.jaccard_join import JaccardJoin, similarity_groups
+from farebox.llm.language import identify_language, train_language_model
 from farebox.llm.line_frequency import apply_line_rules
+from farebox.llm.main_text import extract_main_text, train_block_classifier
+from farebox.llm.pii import bootstrap_detector, find_personal_data
+from farebox.llm.pii_patterns import BASE_KINDS
+from farebox.llm.quality import score_quality, train_quality_model
 from farebox.llm.substring_dedup import remove_repeated_passages
+from farebox.llm.training import is_held_out
+from farebox.llm.vocabulary import Vocabulary
+
+GOOD_QUALITY_SCORE = 0.7
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +54,30 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_groups(tables.documents(spark, data_dir), join)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality. The held-out quarter shows how far to trust the scores."""
+    docs = _texts(spark, data_dir)
+    labels = tables.quality_labels(spark, data_dir).where(~is_held_out())
+    return score_quality(docs, train_quality_model(docs, labels)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_QUALITY_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token ids, and the text that they decode to."""
+    vocabulary = default_vocabulary()
+    encoded = bpe.encode(_texts(spark, data_dir), vocabulary).drop("text")
+    return bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        _count("token_ids").alias("n_tokens"),
+        _digest(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        _digest(F.col("decoded")).alias("decoded_sha256"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 100-byte passages that came earlier."""
     return remove_repeated_passages(tables.documents(spark, data_dir), window=100).select(
@@ -53,6 +89,50 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, as learned from the documents that are not held out."""
+    model = train_language_model(tables.documents(spark, data_dir).where(~is_held_out()))
+    identified = identify_language(_texts(spark, data_dir), model)
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has personal data; the counts are those of the strict patterns."""
+    docs = _texts(spark, data_dir)
+    found = find_personal_data(docs, bootstrap_detector(docs))
+
+    def counted(kind: str) -> Column:
+        return _count(F.filter("base", lambda span: span.kind == kind)).alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        places = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(places, ",")
+
+    return found.withColumn("base", F.filter("spans", lambda span: span.base)).select(
+        "doc_id",
+        *map(counted, BASE_KINDS),
+        _digest(listed("base")).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page."""
+    pages = tables.pages(spark, data_dir)
+    extracted = extract_main_text(pages, train_block_classifier(pages))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
+def default_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The tokenizer that the reports use, from `folder` or else from `$TOKENIZER_DIR`."""
+    return Vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.documents(spark, data_dir).select("doc_id", "text")
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
 
