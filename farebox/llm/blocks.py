@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from farebox.llm import arrays, batches
 from farebox.llm.batches import Columns
-from farebox.llm.tables import store
+from farebox.llm.tables import shuffle_partitions, store
 from farebox.llm.words import Texts
 
 Totals = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -82,7 +82,7 @@ class Blocks:
         it is never too small, and it is the same for every block.
         """
         buckets = self.total_bytes // (_BLOCKS_PER_BUCKET * self.block_bytes) + 1
-        buckets = max(buckets, int(self.table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        buckets = max(buckets, shuffle_partitions(self.table))
 
         def send(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for part in parts:

@@ -27,7 +27,7 @@ from farebox.llm.batches import Columns
 from farebox.llm.blocks import Blocks, Totals
 from farebox.llm.components import connected_components
 from farebox.llm.pivots import Sets
-from farebox.llm.tables import store
+from farebox.llm.tables import shuffle_partitions, store
 from farebox.llm.words import NOT_SPACE, Texts, gram_hashes, sequence_hashes
 from farebox.sources.workspace import scratch_folder
 
@@ -39,6 +39,7 @@ _MEMBERS = (
 )
 # What a set adds to a region's load besides its shingles.
 _SET_LOAD = 64
+_SMALLEST_SHARE = 400
 
 
 @dataclass(frozen=True)
@@ -113,8 +114,11 @@ def _group(blocks: Blocks, join: JaccardJoin, folder: str) -> DataFrame:
         F.count("*").alias("weight"),
         F.first("shingles").alias("shingles"),
     )
-    sets = store(sets, folder)
-    found = store(_join_regions(_regions(sets, join, folder), join), folder)
+    whole = {"region": F.lit(0).cast("long"), "at_home": F.lit(True), "parent_load": F.lit(2**62)}
+    sets = store(sets.withColumns(whole), folder)
+    fair_share = max(_SMALLEST_SHARE, sets.count() // shuffle_partitions(sets))
+    regions = _regions(sets.drop("set_key"), join, folder)
+    found = store(_join_tiles(_tiles(regions, fair_share, join), join), folder)
     leaders = connected_components(found.select("node", "root"), folder)
     facts = [
         sets.select("node", "set_key", (F.col("weight") - 1).alias("links")),
@@ -186,11 +190,8 @@ def _shingled(blocks: Blocks, join: JaccardJoin) -> DataFrame:
     return described.select(node, "size", "set_key", "shingles")
 
 
-def _regions(sets: DataFrame, join: JaccardJoin, folder: str) -> DataFrame:
+def _regions(members: DataFrame, join: JaccardJoin, folder: str) -> DataFrame:
     """The members of regions whose homes fit a task, each with its region's loads."""
-    members = sets.drop("set_key").withColumns(
-        {"region": F.lit(0).cast("long"), "at_home": F.lit(True), "parent_load": F.lit(2**62)}
-    )
     load = F.length("shingles") / 8 + _SET_LOAD
     fits = (F.col("home_load") <= join.region_load) | (F.col("homes") == 1)
     finished = []
@@ -247,22 +248,39 @@ def _split(blocks: Blocks, depth: int, join: JaccardJoin) -> DataFrame:
     return blocks.map_with_totals(poured, np.bitwise_or, deal, _MEMBERS)
 
 
-def _join_regions(members: DataFrame, join: JaccardJoin) -> DataFrame:
-    """For each linked set of each region: its links there, and a `root` that it is connected to.
+def _tiles(members: DataFrame, fair_share: int, join: JaccardJoin) -> DataFrame:
+    """Share out the regions that have more homes than `fair_share`, or too full a window.
 
-    A window too full for one task is shared among several, each of which gets all the homes.
+    Homes and visitors are dealt into parts. The tile (first, second) pairs the homes of part
+    `first` with part `second`; where the two are one, it also gets the visitors' first part.
+    Most regions are a single tile.
     """
+    home_parts = F.ceil(F.col("homes") / fair_share)
+    visitor_parts = F.coalesce(F.ceil(F.col("visitor_load") / join.region_load), F.lit(1))
+    at_home, other = F.col("at_home"), F.col("other")
+    own = F.pmod(F.xxhash64("node"), F.when(at_home, home_parts).otherwise(visitor_parts))
+    partners = F.when(at_home, home_parts + visitor_parts - 1).otherwise(home_parts)
+    first = F.when(at_home, F.least(own, other)).otherwise(other)
+    second = F.when(at_home, F.greatest(own, other)).when(own == 0, other)
+    return members.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1))).select(
+        *("region", "node", "weight", "size", "shingles"),
+        first.alias("first"),
+        second.otherwise(home_parts - 1 + own).alias("second"),
+        (at_home & (own <= other)).alias("at_home"),
+    )
+
+
+def _join_tiles(tiles: DataFrame, join: JaccardJoin) -> DataFrame:
+    """For each linked set of each tile: its links there, and a `root` that it is connected to."""
     schema = f"node {_NODE}, root {_NODE}, links long"
     layout = batches.arrow_schema(schema)
 
-    def join_share(group):
-        rows = pa.concat_batches(group.to_batches())
+    def join_tile(tile):
+        rows = pa.concat_batches(tile.to_batches())
         at_home = rows["at_home"].to_numpy(zero_copy_only=False)
-        # Links among the homes show in every share, and are counted in the first.
-        counted_elsewhere = at_home & (rows["share"].to_numpy() > 0)
-        region = pivots.RegionJoin(
-            _sets_in(rows), rows["weight"].to_numpy(), counted_elsewhere, join.threshold
-        )
+        settled = at_home & (rows["first"].to_numpy() != rows["second"].to_numpy())
+        weights = rows["weight"].to_numpy()
+        region = pivots.RegionJoin(_sets_in(rows), weights, settled, join.threshold)
         region.join(np.arange(rows.num_rows), at_home, seed=rows["region"][0].as_py() % 2**32)
         linked = np.flatnonzero(region.links)
         found = {
@@ -272,10 +290,4 @@ def _join_regions(members: DataFrame, join: JaccardJoin) -> DataFrame:
         }
         return pa.Table.from_batches([batches.to_batch(found, layout)])
 
-    shares = F.coalesce(F.ceil(F.col("visitor_load") / join.region_load), F.lit(1))
-    own_share = F.array(F.pmod(F.xxhash64("node"), shares))
-    share = F.when(F.col("at_home"), F.sequence(F.lit(0), shares - 1)).otherwise(own_share)
-    shared = members.select(
-        "region", F.explode(share).alias("share"), "node", "weight", "size", "shingles", "at_home"
-    )
-    return shared.groupBy("region", "share").applyInArrow(join_share, schema)
+    return tiles.groupBy("region", "first", "second").applyInArrow(join_tile, schema)

@@ -23,6 +23,7 @@ from farebox.errors import SettingError
 from farebox.llm import arrays, batches, radix
 from farebox.llm.batches import Columns
 from farebox.llm.blocks import Blocks, Totals
+from farebox.llm.tables import shuffle_partitions
 from farebox.llm.words import Texts
 
 _STRETCHES = (
@@ -77,8 +78,8 @@ def remove_repeated_passages(
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     identified = docs.select(doc_id, F.hash("text").alias("text_hash"), "text")
     blocks = Blocks.pack(identified, block_bytes=block_bytes)
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    crowd = min(max_group, max(_SMALLEST_CROWD, blocks.total_bytes // (window * tasks)))
+    fair_share = blocks.total_bytes // (window * shuffle_partitions(docs))
+    crowd = min(max_group, max(_SMALLEST_CROWD, fair_share))
 
     def anchors(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         found = _stretches(Texts(rows["text"]), window).anchors

@@ -38,6 +38,11 @@ def document_key(docs: DataFrame) -> Column:
     return F.unhex(F.md5(F.concat_ws(":", *parts)))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def store(rows: DataFrame, folder: str | None = None, **options: str) -> DataFrame:
     """Compute `rows` once into a new table that outlives any executor, and read that.
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.frames import small_frame
-from farebox.llm import arrays, pivots
+from farebox.llm import arrays, jaccard_join, pivots
 from farebox.llm.components import connected_components
 from farebox.llm.jaccard_join import JaccardJoin, drop_near_duplicates, similarity_groups
 from tests.llm import brute_force
@@ -28,7 +28,8 @@ def corpus_with_copies():
 
 
 @pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(4, 0.85, region_load=5000)])
-def test_groups_and_link_counts_equal_a_comparison_of_all_pairs(spark, join):
+def test_groups_and_link_counts_equal_a_comparison_of_all_pairs(spark, monkeypatch, join):
+    monkeypatch.setattr(jaccard_join, "_SMALLEST_SHARE", 100)
     rows = corpus_with_copies()
     expected = brute_force.similarity_groups(rows, join.shingle_words, join.similarity)
     assert in_order(similarity_groups(frame(spark, rows), join).collect()) == in_order(expected)
