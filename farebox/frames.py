@@ -1,4 +1,4 @@
-"""General DataFrame helpers: local rows, caching, spreading and joins that tolerate a hot key."""
+"""General DataFrame helpers: local rows, caching and joins that tolerate a hot key."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -44,12 +44,6 @@ def persisted(
         rows.unpersist()
 
 
-def spread_over_cores(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Shuffle the rows only if their scan would leave most cores idle, as one small file does."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_key) if 2 * rows.rdd.getNumPartitions() < cores else rows
-
-
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,

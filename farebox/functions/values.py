@@ -16,6 +16,11 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def fingerprint(*columns: str) -> Column:
+    """A 64-bit hash of the columns that, unlike Spark's own, minds which of them are null."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def evaluated_once(value: Column) -> Column:
     """The value, computed once per row however many later filters use it.
 

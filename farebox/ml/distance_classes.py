@@ -2,12 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,8 @@ from farebox.functions.features import DISTANCE_CLASSES, distance_class
 from farebox.ml import estimators
 from farebox.ml.features import CLASS_FEATURES, CLASS_TARGET
 from farebox.ml.metrics import class_scores, classifier_scores, confusion_counts
-from farebox.operators.splits import DEFAULT_SEED, train_test
+from farebox.operators.splits import is_validation, train_test
+from farebox.session import concurrently
 
 # Columns from which the distance, and with it the class, can be read off.
 LEAKING_COLUMNS = frozenset({"trip_distance", "fare_per_mile", "average_speed_mph"})
@@ -45,35 +44,38 @@ def fit_classifier(
     reg_param: float = BASELINE_REG_PARAM,
 ) -> PipelineModel:
     """A multinomial logistic regression of the distance class, with a ridge penalty."""
-    regression = LogisticRegression(family="multinomial", regParam=reg_param)
-    return _fit_prepared(regression, train, features)
+    if leaks := LEAKING_COLUMNS.intersection(features):
+        raise SettingError(f"These features give the distance away: {', '.join(sorted(leaks))}")
+    stages = [
+        StringIndexer(inputCol=CLASS_TARGET, outputCol="label", handleInvalid="skip"),
+        VectorAssembler(inputCols=list(features), outputCol="features"),
+        LogisticRegression(family="multinomial", regParam=reg_param),
+    ]
+    return estimators.fit(Pipeline(stages=stages), train.select(CLASS_TARGET, *features))
 
 
 def tune_classifier(rows: DataFrame, reg_params: Sequence[float] = REG_PARAMS) -> DataFrame:
-    """Each penalty's weighted F1 on a random fifth of the training rows, and the winner's test.
+    """Each penalty's weighted F1 on a fifth of the training rows, and the winner's test.
 
-    The classifier has no closed form, so Spark ML's tuner fits all candidates at the same time on
-    one cached copy of the prepared rows, and then refits the best on all of them.
+    The candidates are fitted side by side, and the best is refitted on all training rows. Ties go
+    to the earlier penalty.
     """
     train, test = train_test(rows)
-    regression = LogisticRegression(family="multinomial")
-    search = TrainValidationSplit(
-        estimator=regression,
-        estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, reg_params).build(),
-        evaluator=MulticlassClassificationEvaluator(metricName="f1"),
-        trainRatio=0.8,
-        parallelism=len(reg_params),
-        seed=DEFAULT_SEED,
-    )
-    model = _fit_prepared(search, train, CLASS_FEATURES)
-    searched = model.stages[-1]
-    scores = classifier_scores(classifier_confusion(model, test))
-    best, tested = searched.bestModel.getRegParam(), (True, scores["accuracy"], scores["f1"])
+
+    def scored(reg_param: float, fitting: DataFrame, judging: DataFrame) -> dict:
+        model = fit_classifier(fitting, reg_param=reg_param)
+        return classifier_scores(classifier_confusion(model, judging))
+
+    split = train.where(~is_validation()), train.where(is_validation())
+    validation_f1 = concurrently(rows.sparkSession, lambda r: scored(r, *split)["f1"], reg_params)
+    best, _ = max(zip(reg_params, validation_f1), key=lambda candidate: candidate[1] or 0)
+    scores = scored(best, train, test)
+    tested = (True, scores["accuracy"], scores["f1"])
     return small_frame(
         rows.sparkSession,
         [
             (reg_param, f1, *(tested if reg_param == best else (False, None, None)))
-            for reg_param, f1 in zip(reg_params, searched.validationMetrics)
+            for reg_param, f1 in zip(reg_params, validation_f1)
         ],
         "reg_param double, validation_f1 double, is_best boolean, test_accuracy double, "
         "test_f1 double",
@@ -107,15 +109,3 @@ def duration_rule_scores(trips: DataFrame) -> DataFrame:
     """The scores to beat: those of guessing the class from the duration by rule of thumb."""
     guess = distance_class(rule_miles(F.col("trip_duration_minutes"), F.col("pickup_hour")))
     return class_scores(confusion_counts(trips, F.col(CLASS_TARGET), guess, DISTANCE_CLASSES))
-
-
-def _fit_prepared(learner: Estimator, train: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """Fit a pipeline that numbers the classes and assembles the features for the learner."""
-    if leaks := LEAKING_COLUMNS.intersection(features):
-        raise SettingError(f"These features give the distance away: {', '.join(sorted(leaks))}")
-    stages = [
-        StringIndexer(inputCol=CLASS_TARGET, outputCol="label", handleInvalid="skip"),
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        learner,
-    ]
-    return estimators.fit(Pipeline(stages=stages), train.select(CLASS_TARGET, *features))

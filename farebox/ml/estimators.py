@@ -6,7 +6,6 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from farebox.errors import NoTrainingRowsError
-from farebox.frames import spread_over_cores
 from farebox.ml.fares import BASELINE_PENALTY
 from farebox.ml.features import FARE_COLUMNS, FARE_FEATURES, FARE_TARGET
 from farebox.ml.linear import Penalty
@@ -14,6 +13,9 @@ from farebox.operators.splits import DEFAULT_SEED
 
 _FARE_OUTPUT = {"labelCol": FARE_TARGET, "predictionCol": "predicted_fare"}
 
+_MIN_FOREST_TASKS = 8
+_FOREST_ROWS_PER_TASK = 1_000_000
+
 
 def scaled_regression(penalty: Penalty = BASELINE_PENALTY) -> Pipeline:
     """Assemble the fare features, divide them by their deviations and regress the fare on them."""
@@ -61,5 +63,10 @@ def fit(stages: Pipeline, train: DataFrame) -> PipelineModel:
 
 
 def fit_forest(train: DataFrame) -> PipelineModel:
-    """Fit `fare_forest`. Its work per row is so heavy that even a small input needs every core."""
-    return fit(fare_forest(), spread_over_cores(train.select("row_id", *FARE_COLUMNS), "row_id"))
+    """Fit `fare_forest`, to the same trees however the rows are stored.
+
+    Spark ML draws by position within a partition, so partitions and order are made from `row_id`.
+    """
+    tasks = max(_MIN_FOREST_TASKS, train.count() // _FOREST_ROWS_PER_TASK)
+    dealt = train.select("row_id", *FARE_COLUMNS).repartition(tasks, "row_id")
+    return fit(fare_forest(), dealt.sortWithinPartitions("row_id"))

@@ -81,7 +81,9 @@ def zone_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     miles_fare, minutes_fare = F.covar_pop(miles, FARE_TARGET), F.covar_pop(minutes, FARE_TARGET)
 
     determinant = miles_spread * minutes_spread - together * together
-    is_unique = determinant > _MIN_INDEPENDENT_SHARE * miles_spread * minutes_spread
+    # Merging tasks' sums can leave a constant with a trace of variance; its extremes cannot lie.
+    both_vary = (F.min(miles) < F.max(miles)) & (F.min(minutes) < F.max(minutes))
+    is_unique = both_vary & (determinant > _MIN_INDEPENDENT_SHARE * miles_spread * minutes_spread)
     divisor = F.when(is_unique, determinant)
     per_mile = (miles_fare * minutes_spread - minutes_fare * together) / divisor
     per_minute = (minutes_fare * miles_spread - miles_fare * together) / divisor

@@ -108,8 +108,8 @@ def standardized_features(rows: DataFrame) -> DataFrame:
 
 def scaled_features(rows: DataFrame) -> DataFrame:
     """Features divided, uncentred, by their training sample deviations; 0 where there is none."""
-    train, _ = train_test(rows)
-    deviations = train.agg(*[F.stddev_samp(name) for name in FARE_FEATURES]).first()
+    train = moments(train_test(rows)[0], FARE_FEATURES)
+    deviations = (train.deviation * np.sqrt(train.count / max(train.count - 1, 1))).tolist()
     scaled = [
         F.col(name) / deviation if deviation else F.lit(0.0)
         for name, deviation in zip(FARE_FEATURES, deviations)

@@ -2,15 +2,17 @@
 
 A forecast is the city's current trips per week, times the zone's share of them, times the
 weekday's share of the zone's week. The level moves with the season and has a short memory. The
-shares are steadier, but noisy in quiet zones, and have a long one.
+shares are steadier, but noisy in quiet zones, and have a long one. A zone whose last week lies far
+from all that has opened, closed or changed, and is forecast at its own new level.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.schemas import PICKUP_TIME
+from farebox.functions.values import fingerprint
+from farebox.schemas import CORE_COLUMNS, PICKUP_TIME
 from farebox.sources.workspace import materialize
 
 LEVEL_HALF_LIFE_WEEKS = 4
@@ -19,9 +21,10 @@ SHARE_HALF_LIFE_WEEKS = 26
 # A zone's weekday pattern starts from the city's, which counts as this many of its own trips.
 PRIOR_TRIPS = 100
 
-# Up to this share of the days may be spikes; they are cut to this multiple of the busiest other.
-SPIKE_SHARE = 0.05
-SPIKE_FACTOR = 3
+# A zone's week varies by chance and by about this share. A last week that is off by more than this
+# many such deviations begins to count as the zone's new level.
+WEEKLY_SWING = 0.1
+CHANGE_DEVIATIONS = 3
 
 _WEEKDAYS = range(7)
 
@@ -30,13 +33,15 @@ def zone_forecast(trips: DataFrame, zones: DataFrame, cutoff: date, days: int =
     """Each zone's forecast for `days` days from the cut-off on, beside its actual trips.
 
     The forecast sees only pickups before the cut-off. The trips are scanned once, into counts by
-    zone and date.
+    zone and date. It learns from distinct trips, so a record that a meter sent over and over counts
+    once; the actual trips include such repeats.
     """
     by_day = trips.groupBy(
         F.col("pulocationid").alias("locationid"), F.col(PICKUP_TIME).cast("date").alias("day")
     )
-    demand = materialize(by_day.agg(F.count("*").alias("trips")), "daily_zone_demand")
-    past = _without_spikes(demand.where(F.col("day") < cutoff)).withColumn(
+    distinct = F.count_distinct(fingerprint(*CORE_COLUMNS)).alias("trips")
+    demand = materialize(by_day.agg(F.count("*").alias("records"), distinct), "daily_zone_demand")
+    past = demand.where(F.col("day") < cutoff).withColumn(
         "weeks_ago", F.floor((F.datediff(F.lit(cutoff), "day") - 1) / 7)
     )
     horizon = F.explode(F.sequence(F.lit(cutoff), F.date_add(F.lit(cutoff), days - 1)))
@@ -47,39 +52,45 @@ def zone_forecast(trips: DataFrame, zones: DataFrame, cutoff: date, days: int =
         .select(
             "locationid",
             F.col("day").alias("forecast_date"),
-            F.col("trips").alias("actual_trips"),
+            F.col("records").alias("actual_trips"),
             F.get("expected_week", F.weekday("day")).alias("forecast_trips"),
         )
         .fillna(0, ["actual_trips", "forecast_trips"])
     )
 
 
-def _without_spikes(past: DataFrame) -> DataFrame:
-    """The history without its one-off peaks, such as a record that a meter sent over and over."""
-    spike_days = int(SPIKE_SHARE * past.select("day").distinct().count())
-    busiest_first = Window.partitionBy("locationid").orderBy(F.desc("trips"))
-    all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    busy_day = F.coalesce(F.nth_value("trips", spike_days + 1).over(all_days), F.lit(1))
-    return past.withColumn("trips", F.least("trips", SPIKE_FACTOR * busy_day))
+def _expected_weeks(past: DataFrame) -> DataFrame:
+    """Each zone's expected trips from Monday to Sunday, as an array.
 
+    The city's figures are taken a second time without the zones that have shot up, whose trips
+    would otherwise be credited to all the others.
+    """
+    risen = _zone_weeks(past, city=past).where("has_risen")
+    return _zone_weeks(past, city=past.join(risen, "locationid", "left_anti"))
 
-def _expected_weeks(past: DataFrame) -> DataFrame:
-    """Each zone's expected trips from Monday to Sunday, as an array."""
+
+def _zone_weeks(past: DataFrame, city: DataFrame) -> DataFrame:
     remembered = F.col("trips") * _memory(SHARE_HALF_LIFE_WEEKS)
     week = F.array(
         *[F.sum(F.when(F.weekday("day") == day, remembered).otherwise(0)) for day in _WEEKDAYS]
     )
-    city_week = [trips or 0.0 for trips in past.agg(week).first()[0]]
+    city_week = [trips or 0.0 for trips in city.agg(week).first()[0]]
     city_total = sum(city_week) or 1.0
 
     own_total = F.sum(remembered)
-    zone_week = own_total * (_weekly_level(past) / city_total)
+    usual = own_total * (_weekly_level(city) / city_total)
+    surprise = F.sum(F.when(F.col("weeks_ago") == 0, F.col("trips")).otherwise(0)) - usual
+    tolerated = CHANGE_DEVIATIONS**2 * (1 + usual + (WEEKLY_SWING * usual) ** 2)
+    credence = 1 - tolerated / F.greatest(surprise**2, tolerated)
     weekday_shares = [
         (week[day] + PRIOR_TRIPS * city_week[day] / city_total) / (own_total + PRIOR_TRIPS)
         for day in _WEEKDAYS
     ]
-    expected = F.array(*[zone_week * share for share in weekday_shares])
-    return past.groupBy("locationid").agg(expected.alias("expected_week"))
+    level = usual + credence * surprise
+    return past.groupBy("locationid").agg(
+        F.transform(F.array(*weekday_shares), lambda share: level * share).alias("expected_week"),
+        ((credence > 0.5) & (surprise > 0)).alias("has_risen"),
+    )
 
 
 def _weekly_level(past: DataFrame) -> float:

@@ -95,11 +95,13 @@ def solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
 def _minimise(curvature: np.ndarray, pull: np.ndarray, lasso: float) -> np.ndarray:
     """The b with the least b'Cb/2 - pull'b + lasso * sum|b|, by coordinate descent if lasso > 0."""
     weights = solve(curvature, pull)
-    for _ in range(_MAX_SWEEPS if lasso else 0):
+    if not lasso:
+        return weights
+    for _ in range(_MAX_SWEEPS):
         before = weights.copy()
         for index, row in enumerate(curvature):
             rest = pull[index] - row @ weights + row[index] * weights[index]
             weights[index] = (rest - np.clip(rest, -lasso, lasso)) / row[index]
         if np.abs(weights - before).max() <= _TOLERANCE:
-            break
-    return weights
+            return weights
+    raise RuntimeError(f"The lasso fit did not converge in {_MAX_SWEEPS} sweeps")

@@ -1,15 +1,16 @@
 """The fare network, trained across the cluster by model averaging (McMahan et al., 2017).
 
-Training goes through a few phases. In each, Spark deals rows into shards, every task starts from
-the shared weights and takes mini-batch steps through its shard, and Spark averages the results. A
-large table is divided among the phases, so that one epoch is enough; a small one is gone through
-several times. Phases, shards and their order come from hashes of `row_id`, so neither a lost
-executor nor the size of the cluster changes the model.
+The rows are stored once, in two halves, and an epoch has a phase for each. In a phase Spark deals
+the half into shards of a bounded number of mini-batches; every shard is learned from the shared
+weights, and Spark averages the results. A larger table has more shards and otherwise trains alike.
+Halves, shards and their order come from hashes of `row_id`, so neither a lost executor nor the size
+of the cluster changes the model.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +23,23 @@ from farebox.ml import perceptron
 from farebox.ml.features import FARE_COLUMNS, FARE_FEATURES, FARE_TARGET, Standardizer
 from farebox.ml.moments import Moments, moments_by
 from farebox.operators.splits import DEFAULT_SEED, is_test, train_test
+from farebox.sources import parquet
+from farebox.sources.workspace import scratch_folder
 
 # The tasks receive this module's code with their work, so executors need not install the package.
 cloudpickle.register_pickle_by_value(perceptron)
 
 LAYER_SIZES = (len(FARE_FEATURES), 64, 32, 1)
 
-_PHASES = 5
-_MIN_SHARDS, _MAX_SHARDS = 8, 20_000
-_MIN_ROWS_PER_SHARD, _USUAL_ROWS_PER_SHARD = 50_000, 500_000
+DEFAULT_EPOCHS = 5
+DEFAULT_BATCH_SIZE = 64
+PHASES_PER_EPOCH = 2
 
-# Without a chosen batch size, a shard is cut into this many batches, within these limits of size.
-_STEPS_PER_SHARD = 200
-_MIN_BATCH_SIZE, _MAX_BATCH_SIZE = 8, 512
+# Hashing fills shards unevenly, so they are planned smaller than the most steps between averages.
+MAX_STEPS_PER_SHARD = 500
+_PLANNED_STEPS_PER_SHARD = 400
+# Beyond this many shards, a task learns several, one after the other.
+_MAX_TASKS = 20_000
 
 
 @dataclass(frozen=True)
@@ -51,19 +56,14 @@ class Schedule:
 
     @classmethod
     def for_rows(
-        cls, train_rows: int, epochs: int | None = None, batch_size: int | None = None
+        cls, train_rows: int, epochs: int = DEFAULT_EPOCHS, batch_size: int = DEFAULT_BATCH_SIZE
     ) -> "Schedule":
-        """The schedule that suits this many rows, but for the settings that are given."""
-        if any(setting is not None and setting < 1 for setting in (epochs, batch_size)):
+        """The schedule with as many shards as this many rows need."""
+        if min(epochs, batch_size) < 1:
             raise SettingError("The number of epochs and the batch size must be at least 1")
-        phases = int(np.clip(train_rows // (_MIN_SHARDS * _MIN_ROWS_PER_SHARD), 1, _PHASES))
-        phase_rows = math.ceil(train_rows / phases)
-        shards = int(np.clip(phase_rows // _USUAL_ROWS_PER_SHARD, _MIN_SHARDS, _MAX_SHARDS))
-        shard_rows = math.ceil(phase_rows / shards)
-        fitting_size = np.clip(shard_rows // _STEPS_PER_SHARD, _MIN_BATCH_SIZE, _MAX_BATCH_SIZE)
-        batch_size = batch_size or int(fitting_size)
-        epochs = epochs or math.ceil(_PHASES / phases)
-        return cls(epochs, phases, shards, batch_size, math.ceil(shard_rows / batch_size))
+        steps = math.ceil(train_rows / (PHASES_PER_EPOCH * batch_size))
+        shards = math.ceil(steps / _PLANNED_STEPS_PER_SHARD)
+        return cls(epochs, PHASES_PER_EPOCH, shards, batch_size, math.ceil(steps / shards))
 
     def rate_at(self, phase: int) -> float:
         """The learning rate at the start of a phase; it falls in a straight line to zero."""
@@ -101,7 +101,7 @@ class Training:
 
 
 def train_network(
-    rows: DataFrame, epochs: int | None = None, batch_size: int | None = None
+    rows: DataFrame, epochs: int = DEFAULT_EPOCHS, batch_size: int = DEFAULT_BATCH_SIZE
 ) -> Training:
     """Standardise by all model rows, then learn the fare from those that are not held out."""
     parts = moments_by(rows, FARE_COLUMNS, is_test())
@@ -111,14 +111,18 @@ def train_network(
     schedule = Schedule.for_rows(train_rows, epochs, batch_size)
     scaler = Standardizer.of(Moments.total(FARE_COLUMNS, parts.values()))
     scaled = [scaler.scale(name).cast("float").alias(name) for name in FARE_COLUMNS]
-    examples = train_test(rows)[0].select("row_id", *scaled)
+    share = F.pmod(F.xxhash64("row_id"), F.lit(schedule.phases_per_epoch)).alias("share")
+    examples = train_test(rows)[0].select("row_id", *scaled, share)
 
     weights = perceptron.initial_weights(LAYER_SIZES, schedule.seed)
     error_sums = np.zeros((schedule.epochs, len(perceptron.ERROR_SUMS)))
-    for phase in range(schedule.epochs * schedule.phases_per_epoch):
-        task = _shard_task(weights, schedule, phase)
-        sums, weights = _combine_shards(_shards(examples, schedule, phase), task)
-        error_sums[phase // schedule.phases_per_epoch] += sums
+    with scratch_folder(rows.sparkSession) as folder:
+        examples = parquet.overwrite(examples, f"{folder}/examples", "share")
+        for phase in range(schedule.epochs * schedule.phases_per_epoch):
+            task = _shard_task(weights, schedule, phase)
+            if learned := _combine_shards(_shards(examples, schedule, phase), task):
+                sums, weights = learned
+                error_sums[phase // schedule.phases_per_epoch] += sums
 
     seen, loss, absolute, squared = error_sums.T
     history = {
@@ -134,34 +138,37 @@ def _shards(examples: DataFrame, schedule: Schedule, phase: int) -> DataFrame:
     """The phase's rows in shuffled shards. Every row is in exactly one phase of each epoch."""
     epoch, share = divmod(phase, schedule.phases_per_epoch)
     return (
-        examples.withColumn("draw", F.xxhash64(F.lit(f"{schedule.seed}:{epoch}"), "row_id"))
-        .where(F.pmod("draw", F.lit(schedule.phases_per_epoch)) == share)
-        .repartition(schedule.shards, "draw")
+        examples.where(F.col("share") == share)
+        .withColumn("draw", F.xxhash64(F.lit(f"{schedule.seed}:{epoch}"), "row_id"))
+        .repartition(min(schedule.shards, _MAX_TASKS), "draw")
         .sortWithinPartitions("draw")
         .select(*FARE_COLUMNS)
     )
 
 
 def _shard_task(weights: np.ndarray, schedule: Schedule, phase: int) -> Callable:
-    """One pass over a shard. It yields the error sums, then the weights times the shard's rows.
+    """One pass over a task's shards. It yields the error sums, then the weights times their rows.
 
-    The shard streams through, so a task holds only one Arrow batch at a time.
+    The rows stream through, so a task holds only one shard at a time.
     """
     batch_size, steps = schedule.batch_size, schedule.steps_per_shard
     first_rate, last_rate = schedule.rate_at(phase), schedule.rate_at(phase + 1)
 
-    def run(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (np.column_stack([column.to_numpy() for column in part.columns]) for part in shard)
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (np.column_stack([column.to_numpy() for column in part.columns]) for part in parts)
         batches = perceptron.mini_batches(blocks, batch_size)
         rates = np.linspace(first_rate, last_rate, steps, endpoint=False)
-        learned, sums = perceptron.learn(weights, LAYER_SIZES, batches, rates)
-        yield pa.record_batch({"figures": [np.concatenate([sums, sums[0] * learned])]})
+        figures = np.zeros(len(perceptron.ERROR_SUMS) + len(weights))
+        while shard := list(islice(batches, MAX_STEPS_PER_SHARD)):
+            learned, sums = perceptron.learn(weights, LAYER_SIZES, shard, rates)
+            figures += np.concatenate([sums, sums[0] * learned])
+        yield pa.record_batch({"figures": [figures]})
 
     return run
 
 
-def _combine_shards(shards: DataFrame, task: Callable) -> tuple[np.ndarray, np.ndarray]:
-    """Run the task on every shard; returns the summed errors and the averaged weights."""
+def _combine_shards(shards: DataFrame, task: Callable) -> tuple[np.ndarray, np.ndarray] | None:
+    """Run the task on every shard; returns the summed errors and the averaged weights, if any."""
     totals = (
         shards.mapInArrow(task, "figures array<double>")
         .select(F.posexplode("figures").alias("place", "figure"))
@@ -170,4 +177,4 @@ def _combine_shards(shards: DataFrame, task: Callable) -> tuple[np.ndarray, np.n
     )
     figures = np.array([total for _, total in sorted(totals.collect())])
     sums, weighted = np.split(figures, [len(perceptron.ERROR_SUMS)])
-    return sums, weighted / sums[0]
+    return (sums, weighted / sums[0]) if sums.any() else None

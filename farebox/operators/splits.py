@@ -22,6 +22,7 @@ DEFAULT_SAMPLE_FRACTION = 0.03
 FOLDS = 5
 
 _DRAW_BITS = 53
+_HISTOGRAM_BITS = 14
 
 
 def fold() -> Column:
@@ -57,6 +58,28 @@ def sample_rows(
     return rows if fraction == 1 else rows.where(_draw("sample", seed) < fraction)
 
 
+def at_most(rows: DataFrame, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The `count` rows with the least draws, or all if there are no more, left where they lie.
+
+    A `limit` would gather them in one task. Instead a few histograms narrow down the cut-off.
+    """
+    if count < 1:
+        raise SettingError(f"The number of rows must be at least 1, not {count}")
+    bits, low, unknown_bits = _draw_bits("cap", seed), 0, _DRAW_BITS
+    while count and unknown_bits:
+        undecided = rows.where(bits.between(low, low + 2**unknown_bits - 1))
+        unknown_bits = max(unknown_bits - _HISTOGRAM_BITS, 0)
+        bins = undecided.groupBy(F.shiftright(bits, unknown_bits)).count()
+        for number, size in sorted(bins.collect()):
+            if size > count:
+                low = number << unknown_bits
+                break
+            count -= size
+        else:
+            return rows
+    return rows.where(bits < low)
+
+
 def random_split(rows: DataFrame, test_share: float = 0.2, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add `split_name`: test with the given probability, independently for each row."""
     return rows.select("*", split_name(_draw("split", seed) < test_share))
@@ -97,5 +120,8 @@ def with_row_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def _draw(purpose: str, seed: int) -> Column:
     """A uniform number in [0, 1); the purpose keeps a sample independent of a split."""
-    bits = F.xxhash64(F.lit(f"{purpose}:{seed}"), "row_id")
-    return F.shiftrightunsigned(bits, 64 - _DRAW_BITS) / float(2**_DRAW_BITS)
+    return _draw_bits(purpose, seed) / float(2**_DRAW_BITS)
+
+
+def _draw_bits(purpose: str, seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose}:{seed}"), "row_id"), 64 - _DRAW_BITS)

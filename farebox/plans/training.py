@@ -22,11 +22,18 @@ from farebox.ml.features import (
     Standardizer,
     model_rows,
 )
-from farebox.ml.linear import Penalty
+from farebox.ml.linear import LinearModel, Penalty
 from farebox.ml.metrics import classifier_scores, fare_scores
-from farebox.ml.network import LAYER_SIZES, FareNetwork, Training, train_network
+from farebox.ml.network import (
+    DEFAULT_BATCH_SIZE,
+    DEFAULT_EPOCHS,
+    LAYER_SIZES,
+    FareNetwork,
+    Training,
+    train_network,
+)
 from farebox.ml.tuning import Tuning, tune
-from farebox.operators.splits import FOLDS, sample_rows, train_test
+from farebox.operators.splits import FOLDS, at_most, sample_rows, train_test
 from farebox.operators.summaries import period_summary
 from farebox.session import side_by_side
 from farebox.sources import parquet
@@ -109,7 +116,8 @@ def tune_penalties(
     """Choose the fare model's penalty and test the winner; returns one row per grid point.
 
     The choice is made within the training rows, so the winner's test scores are not flattered by
-    it. The record also holds the summary of all processed trips by time of day.
+    it. The record keeps the refitted winner for `load_tuned_model`, and also holds the summary of
+    all processed trips by time of day.
     """
     trips = read_processed(spark, processed)
     with _sampled_model_rows(trips, sample_fraction) as rows:
@@ -150,23 +158,32 @@ def tune_penalties(
     )
 
 
+def load_tuned_model(spark: SparkSession, output: str) -> tuple[LinearModel, Penalty]:
+    """The winner that `tune_penalties` kept. Its scaling is folded into its coefficients."""
+    saved = load_record(spark, output, "tuning")
+    if saved is None:
+        raise NoInputError(f"No tuned fare model has been saved in {output}")
+    search = saved["tuning"]
+    penalty = Penalty(search["best_params"]["regParam"], search["best_params"]["elasticNetParam"])
+    return LinearModel(**search["best_model"]), penalty
+
+
 def train_fare_network(
     spark: SparkSession,
     processed: str,
     output: str,
-    epochs: int | None = None,
-    batch_size: int | None = None,
+    epochs: int = DEFAULT_EPOCHS,
+    batch_size: int = DEFAULT_BATCH_SIZE,
     max_rows: int | None = None,
 ) -> DataFrame:
     """Train and keep the fare network; returns its saved predictions of the held-out trips.
 
-    `max_rows` keeps only the first model rows, for a quick trial. Unless they are given, `epochs`
-    and `batch_size` are chosen to suit the number of rows.
+    `max_rows` keeps only so many model rows, drawn from the whole table, for a quick trial.
     """
     trips = read_processed(spark, processed)
     rows = model_rows(trips)
     if max_rows is not None:
-        rows = rows.orderBy("row_id").limit(max_rows)
+        rows = at_most(rows, max_rows)
     training, input_rows = side_by_side(
         spark, lambda: train_network(rows, epochs, batch_size), trips.count
     )

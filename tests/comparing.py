@@ -14,7 +14,9 @@ def connect(data_dir: str):
     """A DuckDB connection with the data folder's tables as views."""
     connection = duckdb.connect()
     for name in TABLE_NAMES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+        path = Path(table_path(data_dir, name))
+        parts = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {name} AS FROM '{parts}'")
     return connection
 
 

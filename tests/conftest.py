@@ -1,10 +1,13 @@
 import os
 
+import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from farebox.queries.inputs import WITH_TRIPS_SQL
 from farebox.session import build_session
+from farebox.sources.tables import TABLE_NAMES, table_path
 from tests.awkward_tables import write_awkward_tables
 from tests.comparing import connect
 
@@ -27,14 +30,21 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def test_data() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(test_data) -> str:
     """A data folder with 30,000 trips, enough for the models to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(test_data, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def small_dir(test_data) -> str:
+    return os.path.join(test_data, "sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -44,9 +54,22 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="session")
+def scattered_dir(sample_dir, tmp_path_factory) -> str:
+    """The sample's tables, each as four files with the rows in no order."""
+    folder = tmp_path_factory.mktemp("scattered")
+    for name in TABLE_NAMES:
+        rows = pq.read_table(table_path(sample_dir, name))
+        os.mkdir(table_path(folder, name))
+        order = np.random.default_rng(0).permutation(rows.num_rows)
+        for part in range(4):
+            pq.write_table(rows.take(order[part::4]), f"{table_path(folder, name)}/{part}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir", "scattered_dir"])
 def data_dir(request) -> str:
-    """Each of the two data folders in turn."""
+    """Each of the three data folders in turn."""
     return request.getfixturevalue(request.param)
 
 

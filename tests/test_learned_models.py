@@ -1,5 +1,6 @@
 """The models without a closed form, judged on held-out rows."""
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -8,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from farebox.ml import perceptron
+from farebox.ml import network, perceptron
 from farebox.ml.clusters import zone_clusters
 from farebox.ml.durations import held_out_durations
 from farebox.ml.forecast import zone_forecast
-from farebox.ml.network import train_network
+from farebox.ml.network import Schedule, train_network
 from farebox.operators.cleaning import clean_trips
 from farebox.operators.splits import is_test
 from farebox.queries import models, places
@@ -89,6 +90,38 @@ def test_the_network_does_not_depend_on_how_rows_are_stored(spark, small_dir):
     assert first.history["loss"][1] < first.history["loss"][0]
 
 
+def test_a_larger_table_gets_more_shards_and_otherwise_the_same_schedule():
+    small, large = Schedule.for_rows(10**4), Schedule.for_rows(10**12)
+    assert replace(large, shards=small.shards, steps_per_shard=small.steps_per_shard) == small
+    assert large.steps_per_shard <= network.MAX_STEPS_PER_SHARD
+
+
+def test_every_row_is_learned_in_each_epoch_when_tasks_take_several_shards(
+    spark, small_dir, monkeypatch
+):
+    limits = {"MAX_STEPS_PER_SHARD": 25, "_PLANNED_STEPS_PER_SHARD": 20, "_MAX_TASKS": 2}
+    for name, value in limits.items():
+        monkeypatch.setattr(network, name, value)
+    training = train_network(model_rows_in(spark, small_dir), epochs=2, batch_size=8)
+    assert training.schedule.shards > 4 and training.schedule.phases_per_epoch > 1
+    assert training.history["rows"] == [training.train_rows] * 2
+    assert training.history["loss"][1] < training.history["loss"][0] / 2
+
+
+@on_the_sample
+def test_ten_thousand_rows_are_enough_for_the_network_to_beat_a_line(spark, data_dir, model):
+    train, test = split(model.head(12_600))
+    rows = model_rows_in(spark, data_dir).where(F.col("row_id") <= int(model.row_id[12_599]))
+    error = F.abs(train_network(rows).network.prediction() - F.col("fare_amount"))
+    mae = rows.where(is_test()).select(error.alias("error")).agg(F.avg("error")).first()[0]
+    assert mae < 0.95 * linear_scores(least_squares(train), test)[1]
+
+
+def test_the_forest_does_not_depend_on_how_rows_are_stored(spark, sample_dir, scattered_dir):
+    first, second = (models.tree_fare_model(spark, d).collect() for d in (sample_dir, scattered_dir))
+    assert_same_rows(first, second)
+
+
 def test_the_network_trains_on_fewer_rows_than_shards(spark):
     rows = clean_trips(frame(spark, [trip(minutes=minutes) for minutes in (10, 20, 30)]))
     training = train_network(rows, epochs=1)
@@ -145,6 +178,20 @@ def test_a_record_repeated_very_often_barely_moves_the_forecast(spark, sample_di
     assert disturbed.to_numpy() == approx(usual.to_numpy(), rel=0.25)
 
 
+def test_a_zone_that_opened_two_weeks_ago_is_forecast_at_its_new_level(spark, sample_dir):
+    trips, zones = trips_in(spark, sample_dir), taxi_zones(spark, sample_dir)
+    opening = datetime(2025, 11, 20)
+    times = [opening + timedelta(day, minutes=10 * n) for day in range(42) for n in range(100)]
+    opened = clean_trips(frame(spark, [trip(time, pulocationid=1) for time in times]))
+    others = trips.where("pulocationid != 1")
+    usual, found = (
+        as_pandas(zone_forecast(seen, zones, CUTOFF), "locationid", "forecast_date").forecast_trips
+        for seen in (others, others.unionByName(opened))
+    )
+    assert found[:28].to_numpy() == approx(100, rel=0.05)
+    assert found[28:].to_numpy() == approx(usual[28:].to_numpy())
+
+
 def test_the_forecast_sees_nothing_from_the_cut_off_on(spark, awkward_dir):
     trips, zones = trips_in(spark, awkward_dir), taxi_zones(spark, awkward_dir)
     cutoff = date(2025, 3, 1)
