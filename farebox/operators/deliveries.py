@@ -8,7 +8,7 @@ many copies inside the scan tasks.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.frames import MAX_BROADCAST_BYTES, join_lookup, size_bytes
+from farebox.frames import join_lookup
 from farebox.functions.clock import month_start
 from farebox.functions.rules import CLEANING_RULES, COMPLETENESS_RULES, all_hold, any_fails
 from farebox.functions.values import finite
@@ -27,15 +27,18 @@ _MONTH_IN_NAME = "[0-9]{4}-(0[1-9]|1[0-2])"
 
 
 def repeated_trips(raw: DataFrame) -> DataFrame:
-    """Each trip that occurs at least twice, with its first and last row, copies and files."""
+    """Each trip that occurs at least twice, with its first and last row, copies and files.
+
+    A set of file keys, which is never longer than the list of files, saves the second shuffle that
+    a distinct count would take.
+    """
     return (
-        _possible_repeats(raw)
-        .groupBy(*CORE_COLUMNS)
+        raw.groupBy(*CORE_COLUMNS)
         .agg(
             F.min("row_id").alias("first_row_id"),
             F.max("row_id").alias("last_row_id"),
             F.count("*").alias("copies"),
-            F.count_distinct("source_file").alias("file_count"),
+            F.size(F.collect_set(file_key())).cast("bigint").alias("file_count"),
         )
         .where(F.col("copies") > 1)
         .drop(*CORE_COLUMNS)
@@ -106,8 +109,10 @@ def late_arrivals(trips: DataFrame) -> DataFrame:
 def issue_changes(raw: DataFrame, reissued: DataFrame) -> DataFrame:
     """How many rows each issue keeps, removes and adds compared with the version it replaces."""
     issues = materialize(_numbered_issues(reissued), "issues")
-    first_issues = issues.where(F.col("number") == 1).select("source_file", "number")
-    originals = join_lookup(raw.select("source_file", *CORE_COLUMNS), first_issues, ["source_file"])
+    first_issues = issues.where(F.col("number") == 1).select("source_file")
+    # The list of names reaches the scan, which then skips the files that were never reissued.
+    names = [issue.source_file for issue in first_issues.collect()]
+    originals = raw.where(F.col("source_file").isin(names)).select("source_file", *CORE_COLUMNS)
 
     # An issue's rows are the new side of its own comparison and the old side of the next one.
     sides = F.when(F.col("is_replaced"), F.lit([0, 1])).otherwise(F.lit([0]))
@@ -118,7 +123,7 @@ def issue_changes(raw: DataFrame, reissued: DataFrame) -> DataFrame:
         .drop("issued_at", "is_replaced")
     )
     counts = (
-        later.unionByName(originals.withColumn("old", F.lit(1)))
+        later.unionByName(originals.withColumns({"number": F.lit(1), "old": F.lit(1)}))
         .groupBy("source_file", "number", *CORE_COLUMNS)
         .agg(F.sum("old").alias("before"), F.sum(1 - F.col("old")).alias("after"))
         .groupBy("source_file", "number")
@@ -138,21 +143,6 @@ def issue_changes(raw: DataFrame, reissued: DataFrame) -> DataFrame:
     )
 
 
-def _possible_repeats(raw: DataFrame) -> DataFrame:
-    """All repeated rows, with as few others as can be had cheaply.
-
-    Nearly all trips are unique, which their hashes show. That keeps them out of the two shuffles of
-    all core columns that a distinct count takes. If the shared hashes are too many to broadcast,
-    joining them would cost as much as it saves, and all rows are kept.
-    """
-    hashed = raw.withColumn("hash", F.xxhash64(*CORE_COLUMNS))
-    counts = hashed.groupBy("hash").count()
-    shared = materialize(counts.where(F.col("count") > 1).select("hash"), "shared_hashes")
-    if size_bytes(shared) > MAX_BROADCAST_BYTES:
-        return raw
-    return hashed.join(F.broadcast(shared), "hash", "left_semi").drop("hash")
-
-
 def _flawed_rows(raw: DataFrame, zones: DataFrame) -> DataFrame:
     located, unlisted = raw.select("row_id", "source_file", *CORE_COLUMNS), F.lit(False)
     for end in ROUTE:

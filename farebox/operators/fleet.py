@@ -1,49 +1,48 @@
 """How many cabs the trips take, and where the trips leave them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.clock import MICROS_PER_MINUTE, epoch_micros, from_epoch_micros
 from farebox.functions.features import pickup_period
-from farebox.schemas import DROPOFF_TIME, PICKUP_TIME
+from farebox.functions.values import fingerprint
+from farebox.schemas import CORE_COLUMNS, DROPOFF_TIME, PICKUP_TIME
 
-_MINUTES_PER_DAY = 24 * 60
+_MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
 
 def daily_peak_load(trips: DataFrame) -> DataFrame:
-    """Each date's greatest number of clean trips under way at once, and when it first occurred.
+    """Each date's greatest number of distinct trips under way at once, and when it first occurred.
 
-    The load is read on every full minute, at which a trip counts from its pickup up to, but not
-    including, its dropoff. Trips are never paired: each adds a step up and a step down, and the
-    steps are summed per minute. A trip that runs past midnight steps up again there, so each date
-    has a running sum of its own, over at most 1,440 rows. `cab_hours` is the area under the load.
+    A trip counts from its pickup up to, but not including, its dropoff, to the microsecond. Trips
+    are never paired: each is cut at the full hours, and each piece adds a step up and a step down.
+    So every hour has a running sum of its own. `cab_hours` is the area under the load.
     """
-    start, end, minute, load = map(F.col, ("start", "end", "minute", "load"))
-    midnight = end - F.pmod(end, F.lit(_MINUTES_PER_DAY))
-    up, down = F.lit(1), F.lit(-1)
-    steps = F.stack(F.lit(3), start, up, F.when(start < midnight, midnight), up, end, down)
-    by_minute = (
-        trips.withColumns({"start": _next_minute(PICKUP_TIME), "end": _next_minute(DROPOFF_TIME)})
-        .select(steps.alias("minute", "step"))
-        .where(minute.isNotNull())
-        .groupBy(F.floor(minute / _MINUTES_PER_DAY).alias("day"), minute)
+    start, end, hour, at, load = map(F.col, ("start", "end", "hour", "at", "load"))
+    distinct = trips.groupBy(
+        epoch_micros(F.col(PICKUP_TIME)).alias("start"), fingerprint(*CORE_COLUMNS)
+    ).agg(F.max(epoch_micros(F.col(DROPOFF_TIME))).alias("end"))
+    one_hour = F.lit(_MICROS_PER_HOUR)
+    hours = F.sequence(start - F.pmod(start, one_hour), end - 1, one_hour)
+    up, down = (F.greatest(start, hour), F.lit(1)), (F.least(end, hour + one_hour), F.lit(-1))
+    steps = (
+        distinct.withColumn("hour", F.explode(hours))
+        .select(hour, F.stack(F.lit(2), *up, *down).alias("at", "step"))
+        .groupBy(hour, at)
         .agg(F.sum("step").alias("step"))
     )
 
-    in_order = Window.partitionBy("day").orderBy(minute)
-    next_step = F.coalesce(F.lead(minute).over(in_order), (F.col("day") + 1) * _MINUTES_PER_DAY)
-    time = from_epoch_micros(minute * MICROS_PER_MINUTE)
+    in_order = Window.partitionBy(hour).orderBy(at)
+    lasts = F.lead(at).over(in_order) - at
     return (
-        by_minute.withColumns({"load": F.sum("step").over(in_order), "lasts": next_step - minute})
+        steps.withColumns({"load": F.sum("step").over(in_order), "lasts": lasts})
         .where(load > 0)
-        .groupBy("day")
+        .groupBy(from_epoch_micros(hour).cast("date").alias("service_date"))
         .agg(
-            F.min(time).cast("date").alias("service_date"),
             F.max(load).alias("peak_trips"),
-            F.min_by(time, F.struct(-load, minute)).alias("peak_at"),
-            (F.sum(load * F.col("lasts")) / 60).alias("cab_hours"),
+            from_epoch_micros(F.min_by(at, F.struct(-load, at))).alias("peak_at"),
+            (F.sum(load * F.col("lasts").cast("double")) / one_hour).alias("cab_hours"),
         )
-        .drop("day")
     )
 
 
@@ -70,10 +69,3 @@ def zone_balance(trips: DataFrame, zones: DataFrame) -> DataFrame:
         )
     )
     return zones.select("locationid", "zone_name").join(balance, "locationid", "right")
-
-
-def _next_minute(time_column: str) -> Column:
-    """The number of the first full minute that is not before the time."""
-    micros = epoch_micros(F.col(time_column))
-    minute = F.lit(MICROS_PER_MINUTE)
-    return F.call_function("div", micros + F.pmod(-micros, minute), minute)

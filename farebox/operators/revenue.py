@@ -1,6 +1,6 @@
 """What the revenue figures hide: refunds, trips counted twice, and changes of the tariff."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.clock import month_start
@@ -13,6 +13,9 @@ from farebox.schemas import DROPOFF_TIME, PICKUP_TIME, ROUTE, require_columns
 _AMOUNTS = ("fare_amount", "total_amount")
 _RIDE = (PICKUP_TIME, DROPOFF_TIME, "passenger_count", "trip_distance", *ROUTE, *_AMOUNTS)
 
+# Keeps the rounding errors of equal price levels from passing for a certain step.
+_MIN_VARIANCE = 1e-12
+
 
 def net_monthly_revenue(raw: DataFrame) -> DataFrame:
     """Each calendar month's clean revenue, less repeated deliveries and refunded trips.
@@ -44,48 +47,100 @@ def net_monthly_revenue(raw: DataFrame) -> DataFrame:
 
 
 def tariff_changes(
-    trips: DataFrame, min_change: float = 0.03, min_standard_errors: float = 5.0
+    trips: DataFrame, min_change: float = 0.03, min_standard_errors: float = 5.0, min_days: int = 14
 ) -> DataFrame:
-    """For each rate code, the date that best divides its fares into two price levels.
+    """For each rate code, every date on which its fares stepped to another price level.
 
     A trip's price level is its fare over that of the fixed formula, which takes out distance and
-    duration. The best date leaves the least variance within the two sides. As some date is always
-    best, `is_change` asks for levels that differ by the share `min_change`, more than the seasons
-    move them, and by `min_standard_errors`, more than chance does. A model trained before such a
-    date is out of date. The windows see one row per day.
+    duration. A span of days is cut where that leaves the least variance within the two sides, and
+    each side is cut again, for as long as the levels differ by the share `min_change`, more than
+    the seasons move them, and by `min_standard_errors`, more than chance does. Each side must have
+    trips on `min_days` dates, or weekends would pass for tariffs. A model trained before a step is
+    out of date.
+
+    The figures compare the spans between neighbouring steps. A code without any step shows its
+    likeliest date, with `is_change` false. The search sees one entry per day.
     """
     require_columns(trips.columns, ["rate_code"], "The trip table")
+    days, cuts = F.col("days"), F.col("cuts")
+
+    def steps_between(start: Column, end: Column) -> Column:
+        """Every cut between two places in `days`. The greatest is the most certain."""
+        return F.transform(F.sequence(start, end), lambda place: _step(days, start, place, end))
+
+    def best_cut(start: Column, end: Column) -> Column:
+        lasting = F.filter(steps_between(start, end), lambda step: step.shorter_side >= min_days)
+        return F.array_max(lasting)
+
+    def is_change(step: Column) -> Column:
+        is_large = F.abs(step.level_after / step.level_before - 1) >= min_change
+        return is_large & (step.standard_errors >= min_standard_errors)
+
+    def cut_further(known: Column, attempt: Column) -> Column:
+        spans = F.size(known) - 1
+        steps = F.zip_with(F.slice(known, 1, spans), F.slice(known, 2, spans), best_cut)
+        new = F.transform(F.filter(steps, is_change), lambda step: -step.earliness)
+        # Each attempt that finds something adds a span, so fewer spans mean that one found nothing.
+        return F.when(spans < attempt, known).otherwise(F.array_sort(F.concat(known, new)))
+
+    first, last = F.lit(0), F.size(days) - 1
+    searched = F.aggregate(F.sequence(first + 1, last), F.array(first, last), cut_further)
+    found = F.transform(
+        F.slice(cuts, 2, F.size(cuts) - 2), lambda cut, n: _step(days, cuts[n], cut, cuts[n + 2])
+    )
+    has_steps = (F.size(cuts) > 2).alias("is_change")
+    shown = F.when(has_steps, found).otherwise(F.array(F.array_max(steps_between(first, last))))
+    return (
+        _running_levels(trips)
+        .where(last > 1)
+        .withColumn("cuts", searched)
+        .select("rate_code", F.inline(shown), has_steps)
+        .select(
+            *("rate_code", "change_date", "trips_before", "trips_after"),
+            *("level_before", "level_after", "standard_errors", "is_change"),
+        )
+    )
+
+
+def _running_levels(trips: DataFrame) -> DataFrame:
+    """Per rate code, `days`: each date with the totals before it, and at the end those of all."""
     level = F.col("fare_amount") / formula_fare()
-    days = trips.groupBy("rate_code", F.col(PICKUP_TIME).cast("date").alias("change_date")).agg(
-        F.count("*").alias("trips"),
-        F.sum(level).alias("levels"),
-        F.sum(level * level).alias("squares"),
+    totals = {"trips": F.count("*"), "levels": F.sum(level), "squares": F.sum(level * level)}
+    earlier = (
+        Window.partitionBy("rate_code").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    before = [F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in totals]
+    in_all = F.struct(F.max("day").alias("day"), *[F.sum(name).alias(name) for name in totals])
+    return (
+        trips.groupBy("rate_code", F.col(PICKUP_TIME).cast("date").alias("day"))
+        .agg(*[total.alias(name) for name, total in totals.items()])
+        .withColumn("before", F.struct("day", *before))
+        .groupBy("rate_code")
+        .agg(F.array_append(F.sort_array(F.collect_list("before")), in_all).alias("days"))
     )
 
-    whole = Window.partitionBy("rate_code")
-    earlier = whole.orderBy("change_date").rowsBetween(Window.unboundedPreceding, -1)
-    trips_in_all, trips_before = (F.sum("trips").over(span) for span in (whole, earlier))
-    levels_in_all, levels_before = (F.sum("levels").over(span) for span in (whole, earlier))
-    trips_after = trips_in_all - trips_before
-    before, after = levels_before / trips_before, (levels_in_all - levels_before) / trips_after
-    variance = F.sum("squares").over(whole) / trips_in_all - (levels_in_all / trips_in_all) ** 2
-    standard_error = F.sqrt(F.greatest(variance, F.lit(0.0)) * (1 / trips_before + 1 / trips_after))
-    splits = days.select(
-        "rate_code",
-        "change_date",
+
+def _step(days: Column, start: Column, place: Column, end: Column) -> Column:
+    """The days from `start` up to `place` set against those from there up to `end`."""
+
+    def total(name: str, first: Column, last: Column) -> Column:
+        return days[last][name] - days[first][name]
+
+    def mean(name: str, first: Column, last: Column) -> Column:
+        return F.try_divide(total(name, first, last), total("trips", first, last))
+
+    trips_before, trips_after = total("trips", start, place), total("trips", place, end)
+    before, after = mean("levels", start, place), mean("levels", place, end)
+    variance = mean("squares", start, end) - mean("levels", start, end) ** 2
+    variance = F.greatest(variance, F.lit(_MIN_VARIANCE))
+    chance = F.sqrt(F.try_divide(variance, trips_before) + F.try_divide(variance, trips_after))
+    return F.struct(
+        (F.abs(after - before) / chance).alias("standard_errors"),
+        (-place).alias("earliness"),
+        F.least(place - start, end - place).alias("shorter_side"),
+        days[place]["day"].alias("change_date"),
         trips_before.alias("trips_before"),
         trips_after.alias("trips_after"),
         before.alias("level_before"),
         after.alias("level_after"),
-        F.zeroifnull(F.try_divide(F.abs(after - before), standard_error)).alias("standard_errors"),
-    )
-
-    is_large = F.abs(F.col("level_after") / F.col("level_before") - 1) >= min_change
-    standing = F.row_number().over(whole.orderBy(F.desc("standard_errors"), "change_date"))
-    return (
-        splits.where(F.col("trips_before").isNotNull())
-        .withColumn("standing", standing)
-        .where(F.col("standing") == 1)
-        .drop("standing")
-        .withColumn("is_change", is_large & (F.col("standard_errors") >= min_standard_errors))
     )

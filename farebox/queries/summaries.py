@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.functions.features import register_pickup_period
 from farebox.operators import fleet, revenue, summaries, timeseries
 from farebox.plans.exports import answer_questions
-from farebox.queries.inputs import WITH_TRIPS_SQL, trips_in
+from farebox.queries.inputs import CORE_COLUMNS_SQL, WITH_TRIPS_SQL, trips_in
 from farebox.sources import csv, tables
 from farebox.sources.workspace import run_folder
 
@@ -171,50 +171,28 @@ FROM marked GROUP BY month_start
 
 
 def tariff_change_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date on which each rate code's prices most likely changed, and by how much."""
+    """The dates on which each rate code's prices changed, and by how much."""
     return revenue.tariff_changes(trips_in(spark, data_dir))
 
 
-TARIFF_CHANGE_DATES_SQL = f"""{WITH_TRIPS_SQL}, levels AS (
-    SELECT rate_code, pickup_date,
-        fare_amount / (3 + 2.65 * miles + 0.35 * minutes + 1.25 * is_weekend) AS level
-    FROM clean
-), splits AS (
-    SELECT rate_code, pickup_date AS change_date,
-        count(*) OVER earlier AS trips_before, count(*) OVER later AS trips_after,
-        avg(level) OVER earlier AS level_before, avg(level) OVER later AS level_after,
-        var_pop(level) OVER (PARTITION BY rate_code) AS variance
-    FROM levels
-    WINDOW earlier AS (
-        PARTITION BY rate_code ORDER BY pickup_date
-        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING
-    ), later AS (PARTITION BY rate_code ORDER BY pickup_date DESC)
-)
-SELECT * EXCLUDE (variance),
-    abs(level_after - level_before) / sqrt(variance / trips_before + variance / trips_after)
-        AS standard_errors,
-    standard_errors >= 5 AND abs(level_after - level_before) >= 0.03 * level_before AS is_change
-FROM splits WHERE trips_before > 0
-QUALIFY row_number() OVER (PARTITION BY rate_code ORDER BY standard_errors DESC, change_date) = 1
-"""
-
-
 def daily_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most trips under way at once on each date, which is the fleet that the date needed."""
     return fleet.daily_peak_load(trips_in(spark, data_dir))
 
 
-DAILY_PEAK_LOAD_SQL = f"""{WITH_TRIPS_SQL}, readings AS (
-    SELECT tpep_pickup_datetime, unnest(range(
-        date_trunc('minute', tpep_pickup_datetime), tpep_dropoff_datetime, INTERVAL 1 MINUTE
-    )) AS read_at
-    FROM clean
+DAILY_PEAK_LOAD_SQL = f"""{WITH_TRIPS_SQL}, rides AS (
+    SELECT tpep_pickup_datetime AS began, tpep_dropoff_datetime AS ended
+    FROM (SELECT DISTINCT {CORE_COLUMNS_SQL} FROM clean)
+), pieces AS (
+    SELECT greatest(began, midnight) AS moment, least(ended, midnight + INTERVAL 1 DAY) AS ended
+    FROM (SELECT *, unnest(range(began::DATE, ended, INTERVAL 1 DAY)) AS midnight FROM rides)
 ), loads AS (
-    SELECT read_at, count(*) AS trips FROM readings
-    WHERE read_at >= tpep_pickup_datetime GROUP BY read_at
+    SELECT *, (SELECT count(*) FROM rides WHERE began <= moment AND moment < rides.ended) AS trips
+    FROM pieces
 )
-SELECT read_at::DATE AS service_date, max(trips) AS peak_trips,
-    first(read_at ORDER BY trips DESC, read_at) AS peak_at, sum(trips) / 60 AS cab_hours
+SELECT moment::DATE AS service_date, max(trips) AS peak_trips,
+    first(moment ORDER BY trips DESC, moment) AS peak_at,
+    sum(epoch_us(ended) - epoch_us(moment)) / 3.6e9 AS cab_hours
 FROM loads GROUP BY service_date
 """
 

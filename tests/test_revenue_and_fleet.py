@@ -4,11 +4,13 @@ import math
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from farebox.errors import MissingColumnsError
 from farebox.operators import deliveries, fleet, revenue
 from farebox.operators.cleaning import clean_trips
+from farebox.queries.inputs import trips_in
 from farebox.queries.summaries import tariff_change_dates
 from tests.building import MONDAY, ZONES, frame, refund, trip
 
@@ -57,6 +59,23 @@ def test_only_a_large_and_certain_step_is_a_tariff_change(spark):
     assert lines[0].level_after / lines[0].level_before == approx(1.1)
 
 
+def test_every_step_is_reported_against_its_neighbours(spark):
+    fares = [10.0] * 60 + [12.0] * 50 + [13.0] * 40 + [11.0] * 70
+    rows = [trip(MONDAY + timedelta(weeks=at), fare_amount=fare) for at, fare in enumerate(fares)]
+    lines = sorted(revenue.tariff_changes(clean_trips(frame(spark, rows))).collect())
+    assert [(line.change_date - MONDAY.date()).days / 7 for line in lines] == [60, 110, 150]
+    assert [line[2:4] for line in lines] == [(60, 50), (50, 40), (40, 70)]
+    ratios = [line.level_after / line.level_before for line in lines if line.is_change]
+    assert ratios == approx([12 / 10, 13 / 12, 11 / 13])
+
+
+def test_a_larger_rise_in_april_does_not_hide_that_of_september(spark, scattered_dir):
+    rise = F.when(F.col("tpep_pickup_datetime") >= "2025-04-01", 1.2).otherwise(1)
+    trips = trips_in(spark, scattered_dir).withColumn("fare_amount", rise * F.col("fare_amount"))
+    steps = revenue.tariff_changes(trips).where("rate_code = 1 AND is_change").collect()
+    assert sorted(step.change_date for step in steps) == [date(2025, 4, 1), date(2025, 9, 1)]
+
+
 def test_the_dearer_meter_of_september_is_found_and_the_flat_fare_left_alone(spark, sample_dir):
     found = {line.rate_code: line for line in tariff_change_dates(spark, sample_dir).collect()}
     assert (found[1].change_date, found[1].is_change) == (date(2025, 9, 1), True)
@@ -93,14 +112,22 @@ def test_a_trip_that_starts_as_another_ends_needs_no_second_cab(spark):
 @pytest.mark.parametrize("midnight", [datetime(2025, 3, 9), datetime(1969, 5, 5)])
 def test_the_load_carries_over_midnight(spark, midnight):
     evening = midnight - timedelta(minutes=30)
-    between_two_readings = trip(midnight + timedelta(days=3, seconds=5), 0.5, trip_distance=0.2)
-    rows = [trip(evening, 30), trip(evening - timedelta(seconds=59), 90), between_two_readings]
+    brief = trip(midnight + timedelta(days=3, seconds=5), 0.5, trip_distance=0.2)
+    rows = [trip(evening, 30), trip(evening - timedelta(seconds=36), 90), brief]
     assert sorted(fleet.daily_peak_load(clean_trips(frame(spark, rows))).collect()) == [
-        (evening.date(), 2, evening, 1.0),
-        (midnight.date(), 1, midnight, 1.0),
+        (evening.date(), 2, evening, 1.01),
+        (midnight.date(), 1, midnight, 0.99),
+        ((midnight + timedelta(3)).date(), 1, brief["tpep_pickup_datetime"], 1 / 120),
     ]
 
 
+def test_a_peak_of_a_few_seconds_counts_and_copies_of_a_record_do_not(spark):
+    overlap = MONDAY + timedelta(minutes=20, seconds=10)
+    rows = [*[trip(MONDAY, 20.25)] * 9, trip(overlap, 9.75)]
+    (day,) = fleet.daily_peak_load(clean_trips(frame(spark, rows))).collect()
+    assert day == (MONDAY.date(), 2, overlap, 0.5)
+
+
 def test_each_end_of_a_trip_counts_in_its_own_period(spark):
     rows = [trip(MONDAY.replace(hour=10, minute=50)), trip(pulocationid=None, dolocationid=1)]
     zones = frame(spark, [{"locationid": 1, "zone_name": "Mill"}], ZONES)

@@ -20,7 +20,7 @@ from farebox.operators import (
     zones,
 )
 from farebox.operators.medians import lower_medians
-from farebox.operators.splits import with_row_position
+from farebox.operators.splits import at_most, with_row_position
 from farebox.queries import quality
 from farebox.queries.inputs import trips_in
 from farebox.session import temporary_settings
@@ -95,15 +95,25 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, plan_of, how
     assert len({row.task for row in placed if row.key == 7}) > 4
 
 
-def test_repeats_too_many_to_broadcast_are_found_without_a_join(
-    spark, awkward_dir, plan_of, monkeypatch
-):
-    monkeypatch.setattr(deliveries, "MAX_BROADCAST_BYTES", 0)
+def test_repeats_are_found_with_one_shuffle_and_no_join(spark, awkward_dir, plan_of):
     repeats = quality.repeated_trips(spark, awkward_dir)
-    assert "Join" not in plan_of(repeats)
+    plan = plan_of(repeats)
+    assert "Join" not in plan and plan.count(") Exchange") == 1
     assert_matches_sql(repeats, quality.REPEATED_TRIPS_SQL, awkward_dir)
 
 
+def test_only_reissued_files_are_read_for_comparison(spark, small_dir, plan_of):
+    plan = plan_of(quality.reissue_change_report(spark, small_dir))
+    assert "In(source_file" in plan.split("raw_trips.parquet")[1].split("ReadSchema")[0]
+
+
+@pytest.mark.parametrize("count", [1, 777, 50_000, 50_001])
+def test_a_cap_on_rows_is_exact_and_leaves_them_in_their_tasks(spark, count):
+    capped = at_most(spark.range(50_000, numPartitions=6).toDF("row_id"), count)
+    assert capped.count() == min(count, 50_000)
+    assert capped.select(F.spark_partition_id()).distinct().count() == min(count, 6)
+
+
 @pytest.mark.parametrize("bins", [8, 2**16])
 def test_medians_are_exact_however_close_the_values(spark, bins):
     chance = random.Random(3)
