@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farebox.errors import SettingError
 from farebox.frames import small_frame
 from farebox.operators.summaries import offer_to_sql
-from farebox.schemas import PICKUP_TIME
+from farebox.schemas import CORE_SCHEMA, PICKUP_TIME
 from farebox.session import side_by_side
 from farebox.sources import csv, files, parquet
 from farebox.sources.named_outputs import write_named_outputs
@@ -57,7 +57,7 @@ def list_trip_files(spark: SparkSession, pattern: str) -> DataFrame:
     found = find_trip_files(spark, pattern)
     sizes = file_sizes(spark, pattern).items()
     contents = (
-        rows_by_part(found)
+        rows_by_part(spark, found, CORE_SCHEMA)
         .groupBy("part")
         .agg(
             F.count("*").alias("rows"),
@@ -66,7 +66,7 @@ def list_trip_files(spark: SparkSession, pattern: str) -> DataFrame:
         )
     )
     return (
-        part_listing(found)
+        part_listing(spark, found)
         .join(contents, "part", "left")
         .groupBy("path", "file_name")
         .agg(

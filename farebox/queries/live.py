@@ -6,9 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.frames import small_frame
 from farebox.queries.inputs import PERIOD_SQL, WITH_TRIPS_SQL, trips_in
 from farebox.schemas import EVENT_SCHEMA
 from farebox.sources import tables
+from farebox.sources.records import load_record
 from farebox.sources.workspace import run_folder, scratch_folder
 from farebox.streaming import demand, ingest, periods, quotes, replay
 from farebox.streaming.feed import Feed
@@ -54,6 +56,22 @@ FROM estimated GROUP BY pickup_period ORDER BY trip_count DESC, pickup_period
 """
 
 
+def stream_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job's saved record, read back: the feed's size, length and rate, and its totals."""
+    output = run_folder(spark, "live_periods")
+    with _events_as_stored(spark, data_dir) as feed:
+        periods.run_period_summary(feed, output)
+    record = load_record(spark, output, periods.RECORD_KIND)
+    listed = {"batch_events": record["micro_batches"], "summary_events": record["summary"]}
+    totals = {name: sum(line["trip_count"] for line in lines) for name, lines in listed.items()}
+    return small_frame(
+        spark,
+        [record | totals],
+        "total_events bigint, duration_seconds bigint, rows_per_second double, "
+        "micro_batch_count bigint, batch_events bigint, summary_events bigint",
+    )
+
+
 def stream_progress_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch of the live job with its size, rates and delays, and whether it kept up."""
     output = run_folder(spark, "live_periods")
@@ -108,8 +126,9 @@ UNIQUE_EVENTS_SQL = "SELECT DISTINCT * FROM trip_events"
 def stream_clean_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and store the trips as they land; returns the stored trips by file and month."""
     archive = tables.table_path(data_dir, "raw_trips")
+    trips = tables.raw_trips(spark, data_dir).select(*ingest.TRIP_COLUMNS)
     with scratch_folder(spark) as staging:
-        feed = replay.as_stored(spark, archive, ingest.TRIP_COLUMNS, staging)
+        feed = replay.of_table(trips, archive, staging)
         stored = ingest.run_trip_ingest(feed, run_folder(spark, "live_trips"))
     return stored.groupBy("source_file", "pickup_month").agg(
         F.count("*").alias("trip_count"), F.sum("total_amount").alias("total_revenue")

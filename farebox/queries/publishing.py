@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.plans import daily_revenue, exports, processing, refresh, workflow
 from farebox.queries.inputs import CLEANING_SQL, CORE_COLUMNS_SQL, WITH_TRIPS_SQL
 from farebox.schemas import CORE_COLUMNS
+from farebox.sources.named_outputs import original_name
 from farebox.sources.tables import raw_trips, table_path
 from farebox.sources.workspace import run_folder
 
@@ -63,7 +64,8 @@ def load_files_by_pattern(
     """Store the raw trips as monthly files, then load those that match and list their contents."""
     landing = run_folder(spark, "landing")
     exports.split_into_files(raw_trips(spark, data_dir), landing)
-    return exports.list_trip_files(spark, f"{landing}/{pattern}")
+    listed = exports.list_trip_files(spark, f"{landing}/{pattern}")
+    return listed.withColumn("file_name", original_name(listed.file_name)).orderBy("file_name")
 
 
 def refresh_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:

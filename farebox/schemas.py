@@ -36,6 +36,21 @@ CORE_SCHEMA = StructType(
 )
 CORE_COLUMNS = tuple(CORE_SCHEMA.names)
 
+# The table of raw trips in full.
+RAW_SCHEMA = StructType(
+    [
+        StructField("row_id", LongType()),
+        StructField("source_file", StringType()),
+        StructField("vendor_code", StringType()),
+        *CORE_SCHEMA[:4],
+        StructField("rate_code", IntegerType()),
+        *CORE_SCHEMA[4:8],
+        StructField("surcharge_amount", DoubleType()),
+        *CORE_SCHEMA[8:],
+        StructField("meter_note", StringType()),
+    ]
+)
+
 # The eight columns that cleaning adds.
 DERIVED_SCHEMA = StructType(
     [
@@ -70,9 +85,13 @@ EVENT_SCHEMA = StructType(
 ZONE_COLUMNS = ("locationid", "district", "zone_name", "service_area")
 
 
-def require_columns(present: Iterable[str], required: Iterable[str], source: str) -> None:
-    """Fail, naming every required column that `source` lacks. As in Spark, case is ignored."""
+def missing_columns(present: Iterable[str], required: Iterable[str]) -> list[str]:
+    """The required columns that are not present. As in Spark, case is ignored."""
     found = {name.lower() for name in present}
-    missing = [name for name in required if name.lower() not in found]
-    if missing:
+    return [name for name in required if name.lower() not in found]
+
+
+def require_columns(present: Iterable[str], required: Iterable[str], source: str) -> None:
+    """Fail, naming every required column that `source` lacks."""
+    if missing := missing_columns(present, required):
         raise MissingColumnsError(f"{source} lacks the columns: {', '.join(missing)}")

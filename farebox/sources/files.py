@@ -64,6 +64,12 @@ def moves_atomically(spark: SparkSession, path: str) -> bool:
     return qualified(spark, path).partition(":")[0] in _SCHEMES_WITH_ATOMIC_MOVES
 
 
+def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    """Set a file's modification time; an object store ignores this."""
+    system, target = _resolve(spark, path)
+    system.setTimes(target, epoch_millis, -1)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, target = _resolve(spark, path)
     stream = system.open(target)
@@ -89,9 +95,13 @@ def literal(path: str) -> str:
 
 
 class ScratchFolder:
-    """A new folder that exists for one `with` block and is then removed with all it holds."""
+    """A new folder that exists for one `with` block and is then removed with all it holds.
+
+    One that `outlives_failure` stays if the block raises, for a later run to recover from.
+    """
 
-    def __init__(self, spark: SparkSession, parent: str):
+    def __init__(self, spark: SparkSession, parent: str, outlives_failure: bool = False):
+        self._outlives_failure = outlives_failure
         self._path = f"{parent}/scratch-{uuid.uuid4().hex}"
         self._system, self._folder = _resolve(spark, self._path)
 
@@ -99,8 +109,9 @@ class ScratchFolder:
         self._system.mkdirs(self._folder)
         return self._path
 
-    def __exit__(self, *failure) -> None:
-        self._system.delete(self._folder, True)
+    def __exit__(self, failure, *details) -> None:
+        if not (failure and self._outlives_failure):
+            self._system.delete(self._folder, True)
 
 
 def _resolve(spark: SparkSession, path: str):

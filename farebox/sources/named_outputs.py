@@ -5,30 +5,62 @@ from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
-from farebox.session import set_defaults
+from farebox.session import concurrently, set_defaults
 from farebox.sources import files, parquet
+from farebox.sources.workspace import scratch_folder
 
-# What a folder name cannot hold, or would be hidden by; and the sign that escapes those.
-_UNSAFE_IN_NAME = re.compile(r"^[_.]|[/:\\\x00-\x1f%]")
+# What a folder name cannot hold or would be hidden by, and a percent sign that reads as its escape.
+_ESCAPE = r"%(?=[01][0-9A-F]|2[5EF]|3A|5[CF])"
+_UNSAFE_IN_NAME = re.compile(rf"^[_.]|[/:\\\x00-\x1f]|{_ESCAPE}")
+
+Writer = Callable[[DataFrame], DataFrameWriter]
 
 
 def write_named_outputs(
-    rows: DataFrame, name: Column, folder: str, writer: Callable[[DataFrame], DataFrameWriter]
+    rows: DataFrame, name: Column, folder: str, writer: Writer
 ) -> dict[str, str]:
     """Replace `folder` with one dataset for each value of `name`; returns their paths by name.
 
-    One job writes them all without a shuffle, so a large dataset is written by many tasks.
-    Characters that a path cannot hold, or that would hide it from Spark, are percent-encoded.
+    One job parts the rows without a shuffle, so a large dataset is written by many tasks. Spark
+    calls each part `output=<name>`. Where renaming moves no data, that prefix is then taken off.
+    On an object store the parts are staged instead, and tasks write each to its final place.
     """
-    spark = rows.sparkSession
+    spark, labelled = rows.sparkSession, rows.withColumn("output", name)
     set_defaults(spark, parquet.UNSORTED_WRITES)
-    named = writer(rows.withColumn("output", name)).options(**parquet.REPLACE_ALL)
-    named.mode("overwrite").partitionBy("output").save(folder)
-    outputs = {}
-    for written in files.children(spark, folder):
-        label = unquote(written.name.removeprefix("output="))
-        safe_name = _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", label)
-        outputs[label] = f"{folder}/{safe_name}"
-        files.move(spark, written.path, outputs[label])
-    return outputs
+
+    def write_parts(some: DataFrame, parts_writer: Writer, parent: str) -> list[files.Entry]:
+        parted = parts_writer(some).options(**parquet.REPLACE_ALL).partitionBy("output")
+        parted.mode("overwrite").save(parent)
+        return files.children(spark, parent)
+
+    def label(part: files.Entry) -> str:
+        return unquote(part.name.removeprefix("output="))
+
+    def target(part: files.Entry) -> str:
+        return f"{folder}/{folder_name(label(part))}"
+
+    def publish(part: files.Entry) -> None:
+        writer(parquet.read(spark, part.path, rows.schema)).save(target(part))
+
+    if files.moves_atomically(spark, folder):
+        parts = write_parts(labelled, writer, folder)
+        concurrently(spark, lambda part: files.move(spark, part.path, target(part)), parts)
+    else:
+        with scratch_folder(spark) as staging:
+            parts = write_parts(labelled, parquet.writer, staging)
+            write_parts(labelled.limit(0), writer, folder)
+            concurrently(spark, publish, parts)
+    return {label(part): target(part) for part in parts}
+
+
+def folder_name(name: str) -> str:
+    """The name itself if a folder can bear it; otherwise the obstacles are percent-encoded."""
+    return _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", name)
+
+
+def original_name(stored: Column) -> Column:
+    """The name that `folder_name` was given."""
+    plain_signs = F.regexp_replace(stored, f"(?!{_ESCAPE})%", "%25")
+    return F.url_decode(F.replace(plain_signs, F.lit("+"), F.lit("%2B")))

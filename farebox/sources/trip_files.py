@@ -1,23 +1,24 @@
 """Monthly trip files: finding them, checking them and reading them as one table.
 
 A monthly file is a Parquet file or a folder of Parquet parts. Publishers change column types and
-capitals from month to month, so the files of each schema are read by a scan of their own and then
-aligned. The plan grows with the number of schemas, not with the number of files.
+capitals from month to month, so every part is checked, and those of each schema are read by a scan of
+their own and then aligned. The plan grows with the number of schemas, not of files.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farebox.errors import NoInputError, UnsafeOutputError
 from farebox.frames import join_lookup, small_frame, union_all
-from farebox.schemas import CORE_COLUMNS, CORE_SCHEMA, require_columns
+from farebox.schemas import CORE_COLUMNS, CORE_SCHEMA, missing_columns, require_columns
 from farebox.session import concurrently
 from farebox.sources import files
+from farebox.sources.parts import Part, stored_parts
 
 # A row_id given on loading is the number of the Parquet part, then this many bits for the row.
 _ROW_BITS = 36
@@ -29,11 +30,12 @@ _MAX_LISTING_BYTES = 256 * 1024 * 1024
 
 @dataclass(frozen=True)
 class TripFile:
-    """A monthly file that has passed the column check, with its rows as stored."""
+    """A monthly file and the Parquet parts of it that are to be read; all, if it `is_whole`."""
 
     name: str
     path: str
-    rows: DataFrame
+    parts: Sequence[Part]
+    is_whole: bool = True
 
 
 def read_trip_files(
@@ -45,7 +47,12 @@ def read_trip_files(
     numbered in file order and named after their file.
     """
     found = find_trip_files(spark, pattern, required)
-    return union_all(align_core_columns(_identified(scan, found)) for scan in _scans(found))
+    return union_all(map(align_core_columns, identified_scans(spark, found)))
+
+
+def identified_scans(spark: SparkSession, found: Sequence[TripFile]) -> list[DataFrame]:
+    """The rows as stored, in one table per schema, each with a `row_id` and a `source_file`."""
+    return [_identified(scan, found) for scan in _scans(spark, found)]
 
 
 def find_trip_files(
@@ -55,14 +62,23 @@ def find_trip_files(
     entries = files.matching(spark, pattern)
     if not entries:
         raise NoInputError(f"No trip files match {pattern}")
-    return check_trip_files(spark, entries, required)
+    return checked(inspect_trip_files(spark, entries), required)
 
 
-def check_trip_files(
-    spark: SparkSession, entries: Sequence[files.Entry], required: Sequence[str] = CORE_COLUMNS
-) -> list[TripFile]:
-    """Open these files, reading only their schemas; fails if one lacks required columns."""
-    return concurrently(spark, lambda entry: _checked(spark, entry, required), entries)
+def inspect_trip_files(spark: SparkSession, entries: Sequence[files.Entry]) -> list[TripFile]:
+    """Find the parts of these files and read their schemas."""
+    parts = stored_parts(spark, [entry.path for entry in entries])
+    return [TripFile(entry.name, entry.path, parts[entry.path]) for entry in entries]
+
+
+def checked(found: list[TripFile], required: Sequence[str] = CORE_COLUMNS) -> list[TripFile]:
+    """The same files; fails if one has no parts, or any part lacks required columns."""
+    for file in found:
+        if not file.parts:
+            raise NoInputError(f"{file.path} holds no trip files")
+        for part in file.parts:
+            require_columns(part.columns, required, part.path)
+    return found
 
 
 def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
@@ -85,23 +101,26 @@ def require_apart(spark: SparkSession, pattern: str, output: str) -> None:
             raise UnsafeOutputError(f"The output {output} overlaps the input {entry.path}")
 
 
-def rows_by_part(found: Sequence[TripFile]) -> DataFrame:
-    """The core columns of the files as one table, each row with the path of its `part`."""
+def rows_by_part(spark: SparkSession, found: Sequence[TripFile], schema: StructType) -> DataFrame:
+    """The files as one table of this schema, each row with its `part` and its `row_index` there."""
     return union_all(
-        align_core_columns(scan.select(*CORE_COLUMNS, _part())) for scan in _scans(found)
+        scan.select(*conformed(scan, schema), _part(), "_metadata.row_index")
+        for scan in _scans(spark, found)
     )
 
 
-def part_listing(found: Sequence[TripFile]) -> DataFrame:
+def conformed(scan: DataFrame, schema: StructType) -> list[Column]:
+    """The scan's columns with the names, order and types of `schema`; null where it has none."""
+    present = {name.lower() for name in scan.columns}
+    values = [F.col(name) if name in present else F.lit(None) for name in schema.names]
+    return [value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema)]
+
+
+def part_listing(spark: SparkSession, found: Sequence[TripFile]) -> DataFrame:
     """Every `part` of the files in file order, with its `part_number`, `file_name` and `path`."""
-    # A scan writes `file:/a` where the list of its input has `file:///a`.
-    parts = [
-        (part.replace(":///", ":/", 1), file.name, file.path)
-        for file in found
-        for part in sorted(file.rows.inputFiles())
-    ]
+    parts = [(part.uri, file.name, file.path) for file in found for part in file.parts]
     return small_frame(
-        found[0].rows.sparkSession,
+        spark,
         [(number, *part) for number, part in enumerate(parts)],
         "part_number bigint, part string, file_name string, path string",
     )
@@ -123,31 +142,24 @@ def align_core_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns(casts) if casts else rows
 
 
-def _checked(spark: SparkSession, entry: files.Entry, required: Sequence[str]) -> TripFile:
-    try:
-        rows = spark.read.parquet(files.literal(entry.path))
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            raise NoInputError(f"{entry.path} holds no trip files") from None
-        raise
-    require_columns(rows.columns, required, entry.path)
-    return TripFile(entry.name, entry.path, rows)
-
-
-def _scans(found: Sequence[TripFile]) -> list[DataFrame]:
-    """One scan for each schema among the files."""
-    by_schema = defaultdict(list)
+def _scans(spark: SparkSession, found: Sequence[TripFile]) -> list[DataFrame]:
+    """One scan for each schema among the parts, and for each file with columns in folder names."""
+    paths = defaultdict(list)
     for file in found:
-        by_schema[file.rows.schema].append(file)
-
-    def scan(alike: list[TripFile]) -> DataFrame:
-        first = alike[0].rows
-        if len(alike) == 1:
-            return first
-        paths = [files.literal(file.path) for file in alike]
-        return first.sparkSession.read.schema(first.schema).parquet(*paths)
-
-    return [scan(alike) for alike in by_schema.values()]
+        groups = defaultdict(list)
+        for part in file.parts:
+            groups[part.schema, file.path if part.folder_columns else None].append(part.path)
+        # Naming a whole folder spares Spark from looking up each of its parts.
+        is_plain = all(len(part.folders) == len(part.folder_columns) for part in file.parts)
+        as_one = file.is_whole and is_plain and len(groups) == 1
+        for kind, members in groups.items():
+            paths[kind] += [file.path] if as_one else members
+    return [
+        spark.read.schema(schema)
+        .options(**{"basePath": base} if base else {})
+        .parquet(*map(files.literal, members))
+        for (schema, base), members in paths.items()
+    ]
 
 
 def _identified(scan: DataFrame, found: Sequence[TripFile]) -> DataFrame:
@@ -156,13 +168,13 @@ def _identified(scan: DataFrame, found: Sequence[TripFile]) -> DataFrame:
         "row_id": F.shiftleft("part_number", _ROW_BITS) + F.col("row_index"),
         "source_file": F.col("file_name"),
     }
-    lacking = [name for name in made_up if name not in scan.columns]
+    lacking = missing_columns(scan.columns, made_up)
     if not lacking:
         return scan
     # Should a file system spell a path in two ways, its rows must not be lost without a word.
     unlisted = F.raise_error(F.concat(F.lit("No listed trip file has the part "), "part"))
     placed = scan.select(F.struct("*").alias("stored"), _part(), "_metadata.row_index")
-    listing = part_listing(found).drop("path")
+    listing = part_listing(scan.sparkSession, found).drop("path")
     return join_lookup(placed, listing, ["part"], "left", _MAX_LISTING_BYTES).select(
         *[F.coalesce(made_up[name], unlisted).alias(name) for name in lacking], "stored.*"
     )

@@ -1,17 +1,18 @@
 """Live jobs that count pickups and expected dropoffs in windows of event time.
 
-They expect the feed in order of arrival. Events that are not on time are taken out before the
-watermark sees them, so a cab clock that runs ahead cannot move it, and the watermark in turn never
-drops an event that is on time. It bounds the state to about an hour of events.
+An event counts if it was on time when it was received, however late its file lands. A watermark
+would drop the events of such a file, so the ids seen and the counts are kept on storage, by date,
+instead of in streaming state. Files may then come in any order and any number of times.
 """
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable
+from datetime import date, datetime, timedelta
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from farebox.frames import join_lookup
 from farebox.functions.clock import (
@@ -24,152 +25,188 @@ from farebox.functions.clock import (
 from farebox.functions.estimates import rule_minutes
 from farebox.functions.features import UNKNOWN
 from farebox.sources import files, parquet
+from farebox.sources.records import load_record, save_record
 from farebox.streaming.events import ALLOWED_DELAY_SECONDS, is_on_time, plausible_miles
 from farebox.streaming.feed import Feed
-from farebox.streaming.sinks import append_sink, checkpoint_path, upsert_sink
+from farebox.streaming.sinks import append_sink, batch_sink, store_unseen, upsert
 
-# Spark also drops an event that lies exactly on the watermark, hence the extra second.
-WATERMARK_DELAY = f"{ALLOWED_DELAY_SECONDS + 1} seconds"
+log = logging.getLogger(__name__)
 
+# An hour is closed once an hour that starts this much later has an event.
+_CLOSING_DELAY = timedelta(hours=1, seconds=ALLOWED_DELAY_SECONDS)
 
-def run_hourly_zone_demand(feed: Feed, output: str) -> DataFrame:
-    """Keep pickups and miles by zone and hour, and set aside the events that are not on time."""
-    events, table = feed.read(), f"{output}/hourly_demand"
-    counts = (
-        _distinct_on_time(events, "pulocationid", "trip_distance")
-        .groupBy(F.window("event_time", "1 hour"), "pulocationid")
-        .agg(
-            F.count("*").alias("trip_count"),
-            F.coalesce(F.sum(plausible_miles()), F.lit(0.0)).alias("total_distance"),
-        )
-        .transform(_with_window_start)
-    )
+_HOUR_COUNTS = "window_start timestamp_ntz, pulocationid bigint, trip_count bigint"
+
+
+def run_hourly_zone_demand(feed: Feed, output: str, watermark: str | None = None) -> DataFrame:
+    """Keep pickups and miles by zone and hour, and set aside the events that are not on time.
+
+    For a feed that is sure to land in order, a `watermark` of over an hour, such as "2 hours", is
+    cheaper: copies are then recognised in bounded streaming state, and no ids are stored. Events
+    that arrive behind it are lost, and a warning gives their number.
+    """
+    table = f"{output}/hourly_demand"
+
+    def count(events: DataFrame) -> DataFrame:
+        miles = F.coalesce(F.sum(plausible_miles()), F.lit(0.0)).alias("total_distance")
+        return _pickups_by(events, F.window(_event_time(), "1 hour"), "pulocationid", miles)
+
+    pickups = _on_time(feed, "pulocationid", "trip_distance")
     feed.run(
-        _window_sink(counts, "pulocationid", table),
-        append_sink(events.where(~is_on_time()), f"{output}/not_on_time"),
+        _counting_sink(pickups, count, table, watermark),
+        append_sink(feed.read().where(~is_on_time()), f"{output}/not_on_time"),
+        on_progress=_warn_of_dropped_events if watermark else None,
     )
-    return parquet.read(feed.spark, table, counts.schema)
+    return parquet.read(feed.spark, table, count(pickups).schema)
 
 
 def run_sliding_district_demand(feed: Feed, zones: DataFrame, output: str) -> DataFrame:
     """Keep each district's pickups in one-hour windows that start every quarter of an hour."""
     districts = zones.select(F.col("locationid").alias("pulocationid"), "district")
-    pickups, table = _distinct_on_time(feed.read(), "pulocationid"), f"{output}/district_demand"
-    counts = (
-        join_lookup(pickups, districts, ["pulocationid"], "left")
-        .fillna(UNKNOWN, ["district"])
-        .groupBy(F.window("event_time", "1 hour", "15 minutes"), "district")
-        .agg(F.count("*").alias("trip_count"))
-        .transform(_with_window_start)
-    )
-    feed.run(_window_sink(counts, "district", table))
-    return parquet.read(feed.spark, table, counts.schema)
+    pickups, table = _on_time(feed, "pulocationid"), f"{output}/district_demand"
+
+    def count(events: DataFrame) -> DataFrame:
+        return _pickups_by(events, F.window(_event_time(), "1 hour", "15 minutes"), "district")
+
+    placed = join_lookup(pickups, districts, ["pulocationid"], "left").fillna(UNKNOWN, ["district"])
+    feed.run(_counting_sink(placed, count, table))
+    return parquet.read(feed.spark, table, count(placed).schema)
 
 
 def run_surge_alerts(feed: Feed, output: str, min_trips: int = 5, factor: float = 3) -> DataFrame:
     """Alert on each zone and hour with `min_trips` pickups and `factor` times the hour before.
 
-    An alert is appended to `alerts` once, when the watermark closes its hour. When the feed is
-    drained, the hours still open are judged as they stand into `open_alerts`, which every run
-    replaces. Returns both together.
+    The table `alerts`, which is returned, has one row per hour and zone. An hour is judged when
+    later events have closed it, and the last hours are judged when a finite feed ends. Should
+    events still come for an hour after that, its alerts are corrected in place.
     """
-    spark, table = feed.spark, f"{output}/alerts"
+    alerts = _Alerts(feed.spark, output, min_trips, factor)
 
-    def surges(hour_pairs: DataFrame) -> DataFrame:
-        trips, before = F.col("trip_count"), F.col("previous_count")
-        judged_hour = to_wall_clock(F.col("window.start")) + F.expr("INTERVAL 1 HOUR")
-        return hour_pairs.where((trips >= min_trips) & (trips >= factor * before)).select(
-            judged_hour.alias("window_start"), "pulocationid", trips, before
-        )
+    def count(events: DataFrame) -> DataFrame:
+        return _pickups_by(events, F.window(_event_time(), "1 hour"), "pulocationid")
 
-    hour_pairs = _hour_pairs(feed.read())
-    alerts = surges(hour_pairs)
-    feed.run(append_sink(alerts, table), close_windows=True)
-    closed = parquet.read(spark, table, alerts.schema)
-    if not files.children(spark, f"{checkpoint_path(table)}/commits"):
-        return closed
-    still_open = _open_windows(spark, checkpoint_path(table)).toDF(*hour_pairs.columns)
-    return closed.unionByName(parquet.overwrite(surges(still_open), f"{output}/open_alerts"))
+    pickups = _on_time(feed, "pulocationid").dropna(subset=["pulocationid"])
+    feed.run(_counting_sink(pickups, count, alerts.counts, then=alerts.judge))
+    if feed.trigger_interval is None:
+        alerts.judge(set(), open_for=timedelta(0))
+    return alerts.read()
 
 
 def run_expected_dropoffs(feed: Feed, output: str, window_minutes: int = 15) -> DataFrame:
     """Keep the number of cabs that are expected to come free in each zone and window.
 
     A trip is expected to end after its estimated duration, so it needs a plausible distance and a
-    dropoff zone. That can be hours past the watermark, so the counts are added up on storage
-    instead of in streaming state.
+    dropoff zone.
     """
     sent = F.col("event_timestamp")
     duration = F.rint(rule_minutes(plausible_miles(), F.hour(sent)) * MICROS_PER_MINUTE)
     due = epoch_micros(sent) + duration.cast("bigint")
     window_start = from_epoch_micros(due - F.pmod(due, F.lit(window_minutes * MICROS_PER_MINUTE)))
-    keys, table = ["window_start", "dolocationid"], f"{output}/expected_dropoffs"
-    headed = feed.read().withColumn("window_start", window_start).dropna(subset=keys)
-
-    def count_dropoffs(events: DataFrame) -> DataFrame:
-        return events.groupBy(*keys).agg(F.count("*").alias("expected_cabs"))
-
-    day, add_up = F.col("window_start").cast("date"), F.sum("expected_cabs").alias("expected_cabs")
-    dropoffs = _distinct_on_time(headed, *keys)
-    feed.run(upsert_sink(dropoffs, table, keys, day, [add_up], count_dropoffs))
-    return parquet.read(feed.spark, table, count_dropoffs(dropoffs).schema)
-
-
-def _distinct_on_time(events: DataFrame, *columns: str) -> DataFrame:
-    """These columns of the events that are on time, each once, with a watermarked `event_time`."""
-    event_time = to_instant(F.col("event_timestamp")).alias("event_time")
-    return (
-        events.where(is_on_time())
-        .select("event_id", event_time, *columns)
-        .transform(_thin_out_copies)
-        .withWatermark("event_time", WATERMARK_DELAY)
-        .dropDuplicates(["event_id", "event_time"])
-    )
+    trips, table = _on_time(feed, "dolocationid", "trip_distance"), f"{output}/expected_dropoffs"
+
+    def count(events: DataFrame) -> DataFrame:
+        headed = events.select(window_start.alias("window_start"), "dolocationid").dropna()
+        return headed.groupBy(*headed.columns).agg(F.count("*").alias("expected_cabs"))
+
+    feed.run(_counting_sink(trips, count, table))
+    return parquet.read(feed.spark, table, count(trips).schema)
+
+
+class _Alerts:
+    """The alert table, derived a day at a time from the hourly counts, so a repeat does no harm."""
+
+    def __init__(self, spark: SparkSession, output: str, min_trips: int, factor: float):
+        self._spark, self._output, self._table = spark, output, f"{output}/alerts"
+        self.counts = f"{output}/hourly_counts"
+        trips = F.col("trip_count")
+        self._is_surge = (trips >= min_trips) & (trips >= factor * F.col("previous_count"))
+
+    def read(self) -> DataFrame:
+        schema = StructType.fromDDL(f"{_HOUR_COUNTS}, previous_count bigint")
+        return parquet.read(self._spark, self._table, schema)
+
+    def judge(self, changed: set[str], open_for: timedelta = _CLOSING_DELAY) -> None:
+        """Judge the hours that have closed since the last time, and the `changed` shards anew."""
+        counted = self._days(self.counts)
+        if not counted:
+            return
+        newest = self._hours({max(counted)}).agg(F.max("window_start")).first()[0]
+        noted = load_record(self._spark, self._output, "judged")
+        judged = datetime.fromisoformat(noted["last_hour"]) if noted else datetime.min
+        closed = max(judged, newest - open_for)
+        affected = {_day_of(shard) + timedelta(later) for shard in changed for later in (0, 1)}
+        days = {day for day in counted if day in affected or day >= judged.date()}
+
+        hour = F.col("window_start")
+        in_order = Window.partitionBy("pulocationid").orderBy(hour)
+        follows = F.lag(hour).over(in_order) == hour - F.expr("INTERVAL 1 HOUR")
+        previous = F.when(follows, F.lag("trip_count").over(in_order)).otherwise(0)
+        is_closed = hour <= F.lit(closed.isoformat()).cast("timestamp_ntz")
+        alerts = (
+            self._hours(days | {day - timedelta(1) for day in days})
+            .withColumn("previous_count", previous)
+            .where(F.col("shard").isin(days) & is_closed & self._is_surge)
+        )
+        parquet.overwrite_partitions(alerts.repartition("shard"), self._table, "shard")
+        written = {f"shard={day}" for day in days & self._days(self._table)}
+        withdrawn = written - parquet.partitions_of(alerts, "shard")
+        parquet.empty_partitions(alerts.drop("shard"), self._table, withdrawn)
+        save_record(self._spark, self._output, "judged", {"last_hour": closed.isoformat()})
 
+    def _days(self, table: str) -> set[date]:
+        return {_day_of(entry.name) for entry in files.children(self._spark, table)}
 
-def _thin_out_copies(events: DataFrame) -> DataFrame:
-    """Drop the copies that a scan task meets close together.
+    def _hours(self, days: set[date]) -> DataFrame:
+        schema = StructType.fromDDL(f"{_HOUR_COUNTS}, shard date")
+        folders = [f"shard={day}" for day in days]
+        return parquet.read_partitions(self._spark, self.counts, schema, folders)
 
-    On a stream, `dropDuplicates` does nothing before its shuffle, so all copies of a message that
-    a gateway keeps repeating would go to one task.
-    """
 
-    def first_copies(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            ids = block["event_id"]
-            yield block.take(pc.index_in(pc.unique(ids), ids))
-
-    return events.mapInArrow(first_copies, events.schema)
-
-
-def _hour_pairs(events: DataFrame) -> DataFrame:
-    """Each zone's pickups in the second and in the first hour of every two-hour window."""
-    in_second_hour = F.unix_seconds("event_time") - F.unix_seconds("window.start") >= 3600
-    return (
-        _distinct_on_time(events.where(F.col("pulocationid").isNotNull()), "pulocationid")
-        .withColumn("window", F.window("event_time", "2 hours", "1 hour"))
-        .select("window", "pulocationid", in_second_hour.alias("in_second_hour"))
-        .groupBy("window", "pulocationid")
-        .agg(
-            F.count_if("in_second_hour").alias("trip_count"),
-            F.count_if(~F.col("in_second_hour")).alias("previous_count"),
-        )
-    )
+def _day_of(shard: str) -> date:
+    return date.fromisoformat(shard.removeprefix("shard="))
+
+
+def _event_time() -> Column:
+    return to_instant(F.col("event_timestamp"))
 
 
-def _open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The keys and counts that a query's final aggregation has not emitted yet."""
-    state = spark.read.format("statestore").load(checkpoint)
-    return state.select("key.*", F.inline(F.array("value")))
+def _on_time(feed: Feed, *columns: str) -> DataFrame:
+    events = feed.read().where(is_on_time())
+    return events.select("event_id", "event_timestamp", "received_at", *columns)
 
 
-def _with_window_start(counts: DataFrame) -> DataFrame:
+def _pickups_by(events: DataFrame, window: Column, place: str, *measures: Column) -> DataFrame:
+    counts = events.groupBy(window, place).agg(F.count("*").alias("trip_count"), *measures)
     start = to_wall_clock(F.col("window.start")).alias("window_start")
     return counts.select(start, *counts.drop("window").columns)
 
 
-def _window_sink(counts: DataFrame, place: str, table: str) -> DataStreamWriter:
-    """Keep the latest counts of each window and place, in one shard per day."""
-    keys = ["window_start", place]
-    latest = [F.max_by(name, "is_change").alias(name) for name in counts.drop(*keys).columns]
-    return upsert_sink(counts, table, keys, F.col("window_start").cast("date"), latest)
+def _counting_sink(
+    events: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    table: str,
+    watermark: str | None = None,
+    then: Callable[[set[str]], None] = lambda shards: None,
+) -> DataStreamWriter:
+    """Add the `count` of each batch's new events to a table that has a shard per day.
+
+    `count` gives a window's start, a place, and figures that can be added up. `then` is told which
+    shards changed.
+    """
+    if watermark:
+        timed = events.withColumn("instant", _event_time()).withWatermark("instant", watermark)
+        events = timed.dropDuplicates(["event_id", "instant"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = count(batch if watermark else store_unseen(batch, batch_id, f"{table}_events"))
+        keys, figures = counts.columns[:2], counts.columns[2:]
+        day, sums = F.col("window_start").cast("date"), [F.sum(n).alias(n) for n in figures]
+        then(upsert(counts, batch_id, table, keys, day, sums))
+
+    return batch_sink(events, table, write)
+
+
+def _warn_of_dropped_events(reports: list) -> None:
+    for report in reports:
+        if dropped := sum(state.numRowsDroppedByWatermark for state in report.stateOperators):
+            log.warning("Batch %d lost %d events behind the watermark", report.batchId, dropped)

@@ -2,7 +2,7 @@
 
 import math
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -26,7 +26,8 @@ class Feed:
     `files_per_batch` limits the intake rate. With a `trigger_interval`, such as "30 seconds", a job
     keeps waiting for files; without one it works off what has landed and ends. Either way it is
     stopped after `run_seconds`, if given, and its next run goes on from there. `state_partitions`
-    replaces the session's number of shuffle partitions.
+    replaces the session's number of shuffle partitions. A feed that `is_replay` delivers an
+    archive, so its events' times say nothing about the time now.
     """
 
     spark: SparkSession
@@ -36,6 +37,7 @@ class Feed:
     trigger_interval: str | None = None
     run_seconds: float | None = None
     state_partitions: int | None = None
+    is_replay: bool = False
 
     def read(self) -> DataFrame:
         """The rows as a stream."""
@@ -46,27 +48,32 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)
 
-    def run(self, *sinks: DataStreamWriter, close_windows: bool = False) -> None:
+    def run(
+        self, *sinks: DataStreamWriter, on_progress: Callable[[list], None] | None = None
+    ) -> None:
         """Run the sinks side by side; if one fails, the others are stopped.
 
-        With `close_windows`, an extra batch emits the windows that the watermark has just passed,
-        without waiting for more rows.
+        `on_progress` is given Spark's reports on the first sink's batches as they are finished.
         """
         trigger = {"processingTime": self.trigger_interval}
         if self.trigger_interval is None:
             trigger = {"availableNow": True}
-        with self._started(sinks, close_windows, **trigger) as running:
+        with self._started(sinks, **trigger) as queries:
             deadline = math.inf if self.run_seconds is None else time.monotonic() + self.run_seconds
+            running, reported = queries, -1
             while running and time.monotonic() < deadline:
                 running = [query for query in running if not query.awaitTermination(1)]
+                if on_progress and (reports := _finished_after(queries[0], reported)):
+                    on_progress(reports)
+                    reported = reports[-1].batchId
 
     @contextmanager
     def _started(
-        self, sinks: Sequence[DataStreamWriter], close_windows: bool, **trigger
+        self, sinks: Sequence[DataStreamWriter], **trigger
     ) -> Iterator[list[StreamingQuery]]:
         """The sinks' queries, running for one `with` block."""
         settings = {
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(close_windows).lower(),
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
             # A sink's cache of a small batch then has few partitions, not the session's number.
             "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         }
@@ -83,3 +90,10 @@ class Feed:
         finally:
             for query in queries:
                 query.stop()
+
+
+def _finished_after(query: StreamingQuery, batch_id: int) -> list:
+    """The query's reports on later batches, without those on triggers that found nothing."""
+    last = query.lastProgress
+    reports = query.recentProgress if last and last.batchId > batch_id else []
+    return [r for r in reports if r.batchId > batch_id and "addBatch" in r.durationMs]

@@ -1,18 +1,27 @@
 """Live jobs that turn a feed into a stored table."""
 
+from urllib.parse import unquote
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from farebox.errors import NoInputError
-from farebox.frames import union_all
+from farebox.errors import MissingColumnsError, NoInputError
 from farebox.operators.cleaning import clean_trips
-from farebox.schemas import CORE_COLUMNS, PROCESSED_COLUMNS, require_columns
+from farebox.schemas import CORE_COLUMNS, CORE_SCHEMA, PROCESSED_SCHEMA, RAW_SCHEMA, require_columns
 from farebox.sources import files, parquet
-from farebox.sources.trip_files import align_core_columns, check_trip_files
+from farebox.sources.trip_files import checked, inspect_trip_files, rows_by_part
 from farebox.streaming.feed import Feed
-from farebox.streaming.sinks import append_sink, unique_event_sink
+from farebox.streaming.sinks import batch_sink, unique_event_sink
+
+TRIP_SCHEMA = StructType([RAW_SCHEMA["row_id"], RAW_SCHEMA["source_file"], *CORE_SCHEMA])
+TRIP_COLUMNS = tuple(TRIP_SCHEMA.names)
 
-TRIP_COLUMNS = ("row_id", "source_file", *CORE_COLUMNS)
+_STORED_SCHEMA = StructType([*PROCESSED_SCHEMA, RAW_SCHEMA["source_file"]])
+# Tasks publish their own files. By default, those of a stopped batch would lie hidden until the
+# next one published them along with its copies of the same rows.
+_PUBLISH_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 def run_unique_events(feed: Feed, output: str) -> DataFrame:
@@ -22,43 +31,67 @@ def run_unique_events(feed: Feed, output: str) -> DataFrame:
 
 
 def trip_feed(spark: SparkSession, folder: str, **options) -> Feed:
-    """A `Feed` of the monthly trip files in a landing folder, with the widest of their types.
-
-    Every file that has landed is checked for the core columns. A stream would read a missing one
-    as nulls, and cleaning would then drop the whole file.
-    """
-    landed = check_trip_files(spark, files.children(spark, folder))
+    """A `Feed` of the trip files in a landing folder; fails if one there lacks core columns."""
+    landed = files.children(spark, folder)
     if not landed:
         raise NoInputError(f"{folder} holds no trip files")
-    one_per_schema = {file.rows.schema: file.rows.select(*CORE_COLUMNS) for file in landed}
-    schema = union_all(one_per_schema.values()).schema
-    return Feed(spark, folder, schema.add("row_id", "long").add("source_file", "string"), **options)
+    checked(inspect_trip_files(spark, landed))
+    return Feed(spark, folder, TRIP_SCHEMA, **options)
 
 
 def run_trip_ingest(feed: Feed, output: str) -> DataFrame:
     """Clean newly landed trips and append them to a processed table; returns the table.
 
+    The stream decides which parts are new. Each is then checked for the core columns and read with
+    its own types: by one schema for all, a missing column would be read as nulls, and cleaning
+    would drop the whole part. A `row_id` is stored once, so a file that is delivered again, or a
+    batch that is repeated, adds nothing.
+
     The table is `clean_trips` under `output`. The model jobs can read it while this job runs.
     """
-    require_columns(feed.schema.names, TRIP_COLUMNS, feed.folder)
-    raw = align_core_columns(_identified_trips(feed))
-    trips = clean_trips(raw).select(*PROCESSED_COLUMNS, "source_file")
-    feed.run(append_sink(trips, f"{output}/clean_trips", "pickup_month"))
-    return parquet.read(feed.spark, f"{output}/clean_trips", trips.schema)
+    require_columns(feed.schema.names, CORE_COLUMNS, feed.folder)
+    table, refusals = f"{output}/clean_trips", []
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        try:
+            if parts := [unquote(uri) for (uri,) in batch.distinct().collect()]:
+                _append_new(clean_trips(_landed_trips(feed, parts)), table)
+        except MissingColumnsError as refusal:
+            refusals.append(refusal)
+            raise
 
-def _identified_trips(feed: Feed) -> DataFrame:
-    """The stream, with a `row_id` and `source_file` for the rows of files that bring none.
+    try:
+        feed.run(batch_sink(feed.read().select("_metadata.file_path"), table, write))
+    except StreamingQueryException:
+        # Spark passes on only the text of a batch's error, buried in a stack trace.
+        if refusals:
+            raise refusals[0] from None
+        raise
+    return parquet.read(feed.spark, table, _STORED_SCHEMA)
+
+
+def _landed_trips(feed: Feed, parts: list[str]) -> DataFrame:
+    """The rows of some parts, with a `row_id` and `source_file` for those that bring none.
 
     Files that are still to come cannot be numbered, so each counts its rows up from a hash of its
     path. Its name is that of the entry of the landing folder that it is, or is a part of.
     """
-    path = F.col("_metadata.file_path")
-    number = F.shiftrightunsigned(F.xxhash64(path), 2) + F.col("_metadata.row_index")
+    found = checked(inspect_trip_files(feed.spark, [files.Entry(part, part) for part in parts]))
+    number = F.shiftrightunsigned(F.xxhash64("part"), 2) + F.col("row_index")
     folders = [name for name in files.qualified(feed.spark, feed.folder).split("/") if name]
-    encoded_name = F.split(path, "/+")[len(folders)]
+    encoded_name = F.split("part", "/+")[len(folders)]
     # In a path, unlike in a form, a plus sign stands for itself.
     name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
-    return feed.read().withColumns(
+    return rows_by_part(feed.spark, found, TRIP_SCHEMA).withColumns(
         {"row_id": F.coalesce("row_id", number), "source_file": F.coalesce("source_file", name)}
     )
+
+
+def _append_new(trips: DataFrame, table: str) -> None:
+    """Append the trips whose ids are new. Stored files outside their range of ids are skipped."""
+    least, greatest = trips.agg(F.min("row_id"), F.max("row_id")).first()
+    stored = parquet.read(trips.sparkSession, table, _STORED_SCHEMA).select("row_id")
+    known = stored.where(F.col("row_id").between(F.lit(least), F.lit(greatest)))
+    distinct = trips.select(*_STORED_SCHEMA.names).dropDuplicates(["row_id"])
+    new = parquet.writer(distinct.join(known, "row_id", "left_anti")).partitionBy("pickup_month")
+    new.mode("append").save(table, **parquet.REPLACE_ALL, **_PUBLISH_BY_TASK)

@@ -1,113 +1,135 @@
-"""The main live job: running totals by time of day, with a record of every batch.
+"""The main live job: running totals by time of day, with a record of its batches.
 
-Spark keeps the totals in its state, five rows in all. Each batch stores a snapshot of them under
-its number, and what a batch brought is the difference between two snapshots.
+Spark keeps the totals in its state, five rows in all. What a batch brought is the difference
+between two states, and goes into a ledger of bounded length.
 """
 
 import time
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from farebox.frames import small_frame
-from farebox.functions.clock import seconds_between
+from farebox.functions.clock import epoch_micros, from_epoch_micros, seconds_between
 from farebox.session import side_by_side
-from farebox.sources import csv, parquet
-from farebox.sources.records import as_dicts, save_record
+from farebox.sources import csv
+from farebox.sources.records import as_dicts, load_record, save_record
 from farebox.streaming.events import estimate_means, estimate_totals, is_on_time, with_estimates
 from farebox.streaming.feed import Feed
 from farebox.streaming.sinks import batch_sink
 
 RECORD_KIND = "stream"
 
+# Earlier batches are added up in the first entry, so the entries always cover the whole feed.
+MAX_LISTED_BATCHES = 1000
+
 # The scan tasks do the summing, so the five rows of state need no more partitions than this.
 _STATE_PARTITIONS = 2
+_MICROS_PER_SECOND = 1_000_000
 
-_SNAPSHOT_COLUMNS = """
-    batch_id bigint, finished_at timestamp_ntz, batch_seconds double,
-    pickup_period string, trip_count bigint,
-    estimated_fare_sum double, estimated_fare_count bigint,
-    distance_sum double, distance_count bigint,
-    duration_minutes_sum double, duration_minutes_count bigint,
-    delay_sum double, delay_count bigint,
-    first_received timestamp_ntz, last_received timestamp_ntz
-"""
+_TOTALS = {"trip_count": "bigint"} | {
+    f"{measure}_{part}": kind
+    for measure in ("estimated_fare", "distance", "duration_minutes", "delay")
+    for part, kind in (("sum", "double"), ("count", "bigint"))
+}
+_TOTAL_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in _TOTALS.items())
+_EMPTY_LEDGER = {"batch_id": -1, "periods": [], "batches": []}
 
 
 def run_period_summary(feed: Feed, output: str) -> DataFrame:
     """Update the summary by time of day after every batch, and return it when the feed is drained.
 
-    The job then saves a JSON record with the total, each batch's figures and the final summary.
+    The job then saves a JSON record with the feed's size, length and rate, each batch's figures
+    and the final summary.
     """
     spark = feed.spark
 
     def publish(totals: DataFrame, batch_id: int) -> None:
-        started = time.monotonic()
-        computed = small_frame(spark, totals.collect(), totals.schema.toDDL()).coalesce(1)
-        snapshot = computed.withColumns(
-            {"finished_at": F.localtimestamp(), "batch_seconds": F.lit(time.monotonic() - started)}
-        )
-        side_by_side(
-            spark,
-            lambda: parquet.overwrite(snapshot, f"{output}/totals/batch_id={batch_id}"),
-            lambda: csv.overwrite_single_file(_summary(computed), f"{output}/summary"),
-        )
+        started, periods = time.monotonic(), as_dicts(totals)
+        csv.overwrite_single_file(_summary(spark, periods), f"{output}/summary")
+        now = spark.range(1).select(epoch_micros(F.localtimestamp()))
+        timing = {
+            "batch_seconds": time.monotonic() - started,
+            "finished_at": None if feed.is_replay else now.first()[0],
+        }
+        ledger = _extended(_ledger(spark, output, batch_id - 1), periods, batch_id, timing)
+        save_record(spark, f"{output}/totals", f"ledger{batch_id % 2}", ledger)
+
+    def note_durations(reports: list) -> None:
+        known = _durations(spark, output)
+        known |= {str(r.batchId): r.durationMs["triggerExecution"] / 1000 for r in reports}
+        latest = dict(list(known.items())[-MAX_LISTED_BATCHES:])
+        save_record(spark, f"{output}/totals", "durations", latest)
 
     sink = batch_sink(_running_totals(feed.read()), f"{output}/totals", publish, "complete")
-    replace(feed, state_partitions=_STATE_PARTITIONS).run(sink)
+    replace(feed, state_partitions=_STATE_PARTITIONS).run(sink, on_progress=note_durations)
     return _record_run(feed, output)
 
 
 def batch_progress(spark: SparkSession, output: str) -> DataFrame:
     """Each batch's size, rates and delays, from the outputs of a running or finished job.
 
-    The job `keeps_up` if it worked a batch off in less time than its events took to arrive.
-    `lag_seconds` is the age of the newest event when the batch was done, by the session's clock.
+    `batch_seconds` is Spark's time for the whole trigger, with the writes and the commit. The job
+    `keeps_up` if that is less than the batch's events took to arrive. `lag_seconds` is the age of
+    the newest event when the batch was done. A replay has its own clock for this: a batch starts
+    when its last event has arrived and the batch before it is done.
     """
-
-    def seconds(start: str, end: str) -> Column:
-        return seconds_between(F.col(start), F.col(end))
-
-    rows, arrival_seconds = F.col("trip_count"), seconds("received_from", "received_until")
-    return _batch_totals(_snapshots(spark, output)).select(
+    durations, batches, clock = _durations(spark, output), _latest(spark, output)["batches"], None
+    for batch in batches:
+        batch["batch_seconds"] = durations.get(str(batch["batch_id"]), batch["batch_seconds"])
+        batch["batch_seconds"] += batch["earlier_seconds"]
+        if batch["finished_at"] is None and (arrived := batch["received_until"]) is not None:
+            worked = round(batch["batch_seconds"] * _MICROS_PER_SECOND)
+            batch["finished_at"] = clock = max(clock or arrived, arrived) + worked
+    columns = (
+        "batch_id bigint, batch_seconds double, finished_at bigint, received_from bigint, "
+        f"received_until bigint, {_TOTAL_COLUMNS}"
+    )
+    rows, until, finished = F.col("trip_count"), F.col("received_until"), F.col("finished_at")
+    arrival_seconds = (until - F.col("received_from")) / _MICROS_PER_SECOND
+    return small_frame(spark, batches, columns).select(
         "batch_id",
-        "finished_at",
+        from_epoch_micros(finished).alias("finished_at"),
         rows.alias("input_rows"),
         (rows - F.col("delay_count")).alias("late_or_misdated_rows"),
         "batch_seconds",
         F.try_divide(rows, F.col("batch_seconds")).alias("processed_rows_per_second"),
         F.try_divide(rows, arrival_seconds).alias("arrived_rows_per_second"),
         F.try_divide("delay_sum", "delay_count").alias("avg_delivery_delay_seconds"),
-        "received_until",
-        seconds("received_until", "finished_at").alias("lag_seconds"),
+        from_epoch_micros(until).alias("received_until"),
+        ((finished - until) / _MICROS_PER_SECOND).alias("lag_seconds"),
         (F.col("batch_seconds") <= arrival_seconds).alias("keeps_up"),
     )
 
 
 def _record_run(feed: Feed, output: str) -> DataFrame:
-    """Save the JSON record of all batches so far, and return the summary after the last."""
-    # Five rows per batch, all bound for one record, need no shuffle.
-    snapshots = _snapshots(feed.spark, output).coalesce(1)
-    batches = as_dicts(
-        _batch_totals(snapshots)
+    """Save the JSON record of all batches so far, and return the summary after the last.
+
+    The feed's length counts the clock seconds from its first arrival to its last, both included.
+    """
+    spark, ledger = feed.spark, _latest(feed.spark, output)
+    summary = _summary(spark, ledger["periods"])
+    by_batch = (
+        small_frame(spark, ledger["batches"], f"batch_id bigint, {_TOTAL_COLUMNS}")
         .groupBy(F.col("batch_id").alias("micro_batch_id"))
         .agg(*estimate_means("estimated_fare", "distance"))
-        .orderBy("micro_batch_id")
     )
-    last_batch = max((batch["micro_batch_id"] for batch in batches), default=0)
-    summary = _summary(snapshots.where(F.col("batch_id") == last_batch))
-    periods = as_dicts(summary)
+    batches, periods = side_by_side(spark, lambda: as_dicts(by_batch), lambda: as_dicts(summary))
+    total = sum(period["trip_count"] for period in periods)
+    first, last = _arrival_span(ledger["periods"])
+    seconds = 0 if first is None else last // _MICROS_PER_SECOND - first // _MICROS_PER_SECOND + 1
     record = {
         "source": feed.folder,
         "files_per_batch": feed.files_per_batch,
-        "total_events": sum(period["trip_count"] for period in periods),
+        "rows_per_second": total / seconds if seconds else 0.0,
+        "duration_seconds": seconds,
+        "total_events": total,
         "micro_batch_count": len(batches),
-        "micro_batches": batches,
+        "micro_batches": sorted(batches, key=lambda batch: batch["micro_batch_id"]),
         "summary": periods,
     }
-    save_record(feed.spark, output, RECORD_KIND, record)
+    save_record(spark, output, RECORD_KIND, record)
     return summary
 
 
@@ -120,33 +142,58 @@ def _running_totals(events: DataFrame) -> DataFrame:
             *estimate_totals(),
             F.sum(F.when(is_on_time(), delay)).alias("delay_sum"),
             F.count_if(is_on_time()).alias("delay_count"),
-            F.min("received_at").alias("first_received"),
-            F.max("received_at").alias("last_received"),
+            epoch_micros(F.min("received_at")).alias("first_received"),
+            epoch_micros(F.max("received_at")).alias("last_received"),
         )
     )
 
 
-def _summary(totals: DataFrame) -> DataFrame:
+def _summary(spark: SparkSession, periods: list[dict]) -> DataFrame:
+    totals = small_frame(spark, periods, f"pickup_period string, {_TOTAL_COLUMNS}").coalesce(1)
     means = estimate_means("estimated_fare", "distance", "duration_minutes")
-    periods = totals.groupBy("pickup_period").agg(*means)
-    return periods.orderBy(F.desc("trip_count"), "pickup_period")
+    by_period = totals.groupBy("pickup_period").agg(*means)
+    return by_period.orderBy(F.desc("trip_count"), "pickup_period")
 
 
-def _snapshots(spark: SparkSession, output: str) -> DataFrame:
-    return parquet.read(spark, f"{output}/totals", StructType.fromDDL(_SNAPSHOT_COLUMNS))
+def _ledger(spark: SparkSession, output: str, batch_id: int) -> dict:
+    """Batches take turns with two files, so a repeated one still finds the ledger before it."""
+    saved = batch_id >= 0 and load_record(spark, f"{output}/totals", f"ledger{batch_id % 2}")
+    return saved or _EMPTY_LEDGER
 
 
-def _batch_totals(snapshots: DataFrame) -> DataFrame:
-    """What each batch added to the snapshot before it, over all periods."""
-    in_order = Window.partitionBy("pickup_period").orderBy("batch_id")
-    additive = [name for name in snapshots.columns if name.endswith(("_sum", "_count"))]
-    growth = {name: F.col(name) - F.zeroifnull(F.lag(name).over(in_order)) for name in additive}
-    return (
-        snapshots.withColumns(growth | {"received_before": F.lag("last_received").over(in_order)})
-        .groupBy("batch_id", "finished_at", "batch_seconds")
-        .agg(
-            *[F.sum(name).alias(name) for name in additive],
-            F.coalesce(F.max("received_before"), F.min("first_received")).alias("received_from"),
-            F.max("last_received").alias("received_until"),
-        )
-    )
+def _latest(spark: SparkSession, output: str) -> dict:
+    return max((_ledger(spark, output, turn) for turn in (0, 1)), key=lambda kept: kept["batch_id"])
+
+
+def _durations(spark: SparkSession, output: str) -> dict[str, float]:
+    return load_record(spark, f"{output}/totals", "durations") or {}
+
+
+def _extended(ledger: dict, periods: list[dict], batch_id: int, timing: dict) -> dict:
+    """The ledger after a batch that brought the totals to `periods`."""
+
+    def total(name: str, lines: list[dict]) -> float:
+        return sum(line[name] or 0 for line in lines)
+
+    (first, last), (_, last_before) = _arrival_span(periods), _arrival_span(ledger["periods"])
+    entry = {
+        "batch_id": batch_id,
+        **{name: total(name, periods) - total(name, ledger["periods"]) for name in _TOTALS},
+        "received_from": first if last_before is None else last_before,
+        "received_until": last,
+        "earlier_seconds": 0.0,
+        **timing,
+    }
+    batches = [*ledger["batches"], entry]
+    if len(batches) > MAX_LISTED_BATCHES:
+        oldest = batches.pop(0)
+        batches[0] |= {name: oldest[name] + batches[0][name] for name in _TOTALS}
+        batches[0]["received_from"] = oldest["received_from"]
+        batches[0]["earlier_seconds"] = oldest["earlier_seconds"] + oldest["batch_seconds"]
+    return {"batch_id": batch_id, "periods": periods, "batches": batches}
+
+
+def _arrival_span(periods: list[dict]) -> tuple[int | None, int | None]:
+    """The first and the last arrival, in microseconds."""
+    times = {period[end] for period in periods for end in ("first_received", "last_received")}
+    return min(times - {None}, default=None), max(times - {None}, default=None)

@@ -17,7 +17,7 @@ from farebox.sources import parquet
 from farebox.sources.records import load_record, save_record
 from farebox.streaming.events import added_totals, estimate_means, estimate_totals, with_estimates
 from farebox.streaming.feed import Feed
-from farebox.streaming.sinks import append_sink, unique_event_sink, upsert_sink
+from farebox.streaming.sinks import append_sink, batch_sink, unique_event_sink, upsert
 
 IDS_PER_SLICE = 1000
 
@@ -45,15 +45,16 @@ def run_slice_summary(feed: Feed, output: str, ids_per_slice: int = IDS_PER_SLIC
     A slice can grow at any time and their number has no limit, so the totals are kept on storage
     instead of in streaming state.
     """
-
-    def slice_totals(events: DataFrame) -> DataFrame:
-        number = F.expr(f"event_id div {ids_per_slice:d}").alias("micro_batch_id")
-        return with_estimates(events).groupBy(number).agg(*estimate_totals())
-
     table = f"{output}/slices"
+    number = F.expr(f"event_id div {ids_per_slice:d}").alias("micro_batch_id")
     shard = F.expr(f"pmod(micro_batch_id div {_SLICES_PER_RUN}, {_SHARDS})")
     merge = [*estimate_means(*_SLICE_MEASURES), *added_totals(*_SLICE_MEASURES)]
-    feed.run(upsert_sink(feed.read(), table, ["micro_batch_id"], shard, merge, slice_totals))
+
+    def write(events: DataFrame, batch_id: int) -> None:
+        totals = with_estimates(events).groupBy(number).agg(*estimate_totals())
+        upsert(totals, batch_id, table, ["micro_batch_id"], shard, merge)
+
+    feed.run(batch_sink(feed.read(), table, write))
     slices = parquet.read(feed.spark, table, StructType.fromDDL(_SLICE_COLUMNS))
     return slices.orderBy("micro_batch_id")
 

@@ -1,114 +1,83 @@
 """Delivering an archived table to a live job in several batches, to backfill its outputs."""
 
 import math
+import time
 from collections.abc import Sequence
-from dataclasses import dataclass
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from farebox.session import temporary_settings
+from farebox.session import concurrently
 from farebox.sources import files, parquet
 from farebox.sources.tables import read_columns
 from farebox.streaming.feed import Feed
 
 MIN_BATCHES = 3
+# About the most stored bytes in a batch, and so the most work that a stop can undo.
+MAX_BATCH_BYTES = 32 * 1024**3
+MAX_ROWS_PER_FILE = 5_000_000
 
-# Rows per task and batch. The upper limit bounds the state that a task of a windowed job holds.
-_MIN_ROWS_PER_TASK = 50_000
-_MAX_ROWS_PER_TASK = 250_000
 
-_RESTART_SETTINGS = {
-    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
-    "spark.sql.streaming.stateStore.minDeltasForSnapshot": "1",
-}
-
-
-def as_stored(spark: SparkSession, archive: str, columns: Sequence[str], staging: str) -> Feed:
-    """A feed of the archive in any order, for the jobs whose result doesn't depend on it.
+def as_stored(
+    spark: SparkSession,
+    archive: str,
+    columns: Sequence[str],
+    staging: str,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+) -> Feed:
+    """A feed of the archive in any order.
 
     A folder of several files is streamed where it lies. Only an archive that would make a single
     batch, or whose columns are partly in folder names, is first copied to files in `staging`.
     """
-    table = read_columns(spark, archive, columns)
-    parts = table.inputFiles()
+    return of_table(read_columns(spark, archive, columns), archive, staging, max_batch_bytes)
+
+
+def of_table(
+    table: DataFrame, archive: str, staging: str, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> Feed:
+    """Like `as_stored`, for a `table` that has been read from `archive` already."""
+    spark, parts = table.sparkSession, table.inputFiles()
     is_flat = {PurePosixPath(part).parent.name for part in parts} == {PurePosixPath(archive).name}
     if len(parts) >= MIN_BATCHES and is_flat:
-        return Feed(spark, archive, table.schema, files_per_batch=len(parts) // MIN_BATCHES)
-
+        return _replay(spark, archive, table.schema, MIN_BATCHES, max_batch_bytes)
     if not parquet.is_finished(spark, staging):
-        rows = table.count()
-        file_count = MIN_BATCHES * _tasks_per_batch(spark, rows, MIN_BATCHES)
-        parquet.overwrite(table, staging, rows_per_file=math.ceil(rows / file_count))
-    staged = len(files.children(spark, staging))
-    return Feed(spark, staging, table.schema, files_per_batch=max(1, staged // MIN_BATCHES))
+        rows_per_file = min(math.ceil(table.count() / MIN_BATCHES), MAX_ROWS_PER_FILE)
+        parquet.overwrite(table, staging, rows_per_file=rows_per_file)
+    return _replay(spark, staging, table.schema, MIN_BATCHES, max_batch_bytes)
 
 
 def in_order(
-    table: DataFrame, column: str, staging: str, min_batches: int = MIN_BATCHES
-) -> "OrderedReplay":
-    """A feed of the table by rising `column`, in batches sized to the cluster's cores."""
-    spark, rows = table.sparkSession, table.count()
-    batch_limit = spark.sparkContext.defaultParallelism * _MAX_ROWS_PER_TASK
-    batches = max(min_batches, math.ceil(rows / batch_limit))
-    tasks = max(2, _tasks_per_batch(spark, rows, batches))
-
-    waiting, landed = f"{staging}/waiting", f"{staging}/landed"
-    if not parquet.is_finished(spark, waiting):
+    table: DataFrame,
+    column: str,
+    staging: str,
+    min_batches: int = MIN_BATCHES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+) -> Feed:
+    """A feed of the table by rising `column`, sorted in one job straight into its landing folder.
+
+    Spark takes files by modification time, so these are stamped in order. An object store keeps
+    the times at which the tasks ended, which follow the order only roughly; no job's totals depend
+    on it.
+    """
+    spark = table.sparkSession
+    if not parquet.is_finished(spark, staging):
+        file_count = max(min_batches, math.ceil(table.count() / MAX_ROWS_PER_FILE))
         # The second key lets a range end among rows with the same value.
         ticked = table.withColumn("_tick", F.monotonically_increasing_id())
-        ranges = ticked.repartitionByRange(batches * tasks, column, "_tick").drop("_tick")
-        parts = ranges.withColumn("part", F.floor(F.spark_partition_id() / tasks))
-        parquet.overwrite(parts, waiting, "part")
-    files.make_folder(spark, landed)
-    return OrderedReplay(spark, landed, table.schema, state_partitions=tasks, waiting=waiting)
-
-
-@dataclass(frozen=True, kw_only=True)
-class OrderedReplay(Feed):
-    """A feed whose parts are moved in from the folder `waiting`, each when the last is worked off.
-
-    Spark orders files by their modification time, which an object store does not let one set.
-    Landing one part at a time keeps the order anywhere, and a stopped replay goes on where it was.
-    """
-
-    waiting: str
-
-    def run(self, *sinks: DataStreamWriter, close_windows: bool = False) -> None:
-        parts = files.children(self.spark, self.waiting)
-        parts.sort(key=lambda part: int(part.name.removeprefix("part=")))
-        if files.moves_atomically(self.spark, self.folder):
-            self._deliver(parts, sinks, close_windows)
-            return
-        # A running query could see half a part here. It is restarted for each instead, and has to
-        # load its state anew every time, so it must not leave the earlier copies in memory.
-        with temporary_settings(self.spark, _RESTART_SETTINGS):
-            for delivery in [[part] for part in parts] or [[]]:
-                self._deliver(delivery, sinks, close_windows)
-
-    def _deliver(
-        self, parts: list[files.Entry], sinks: Sequence[DataStreamWriter], close_windows: bool
-    ) -> None:
-        """One run of the queries: the first part lands before it, and the others during it."""
-        if parts:
-            self._land(parts[0])
-        with self._started(sinks, close_windows, processingTime="0 seconds") as queries:
-            for part in parts[1:]:
-                _catch_up(queries)
-                self._land(part)
-            _catch_up(queries)
-
-    def _land(self, part: files.Entry) -> None:
-        files.move(self.spark, part.path, f"{self.folder}/{part.name.replace('=', '-')}")
-
-
-def _catch_up(queries: list[StreamingQuery]) -> None:
-    for query in queries:
-        query.processAllAvailable()
-
-
-def _tasks_per_batch(spark: SparkSession, rows: int, batches: int) -> int:
-    worthwhile = math.ceil(rows / (batches * _MIN_ROWS_PER_TASK))
-    return max(1, min(worthwhile, spark.sparkContext.defaultParallelism))
+        ranges = ticked.repartitionByRange(file_count, column, "_tick").drop("_tick")
+        parquet.overwrite(ranges, staging)
+    landed = files.children(spark, staging)
+    stamps = enumerate(landed, start=int(1000 * time.time()) - len(landed))
+    concurrently(spark, lambda stamp: files.set_modified(spark, stamp[1].path, stamp[0]), stamps)
+    return _replay(spark, staging, table.schema, min_batches, max_batch_bytes)
+
+
+def _replay(
+    spark: SparkSession, folder: str, schema: StructType, min_batches: int, max_batch_bytes: int
+) -> Feed:
+    batches = max(min_batches, math.ceil(files.size_bytes(spark, folder) / max_batch_bytes))
+    files_per_batch = max(1, len(files.children(spark, folder)) // batches)
+    return Feed(spark, folder, schema, files_per_batch, is_replay=True)

@@ -41,70 +41,67 @@ def batch_sink(
     return writer.option("checkpointLocation", checkpoint_path(path))
 
 
-def upsert_sink(
+def upsert(
     changes: DataFrame,
+    batch_id: int,
     path: str,
     keys: Sequence[str],
     shard: Column,
     merge: Sequence[Column],
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> DataStreamWriter:
-    """Keep a table with one row per key, rewriting only the shards that a batch touches.
+) -> set[str]:
+    """Merge a batch into a table with one row per key; returns the shard folders that it rewrote.
 
-    `prepare` reduces a batch to one row per key, and `shard` maps a key to a number or date; one
-    task writes each shard. `merge` aggregates a key's stored row and its change, which the column
-    `is_change` tells apart.
+    `changes` has one row per key, and `shard` maps a key to a number or date; one task writes each
+    shard. `merge` aggregates a key's stored row and its change.
 
     The merged shards go to `<path>_pending` first and are copied from there. A batch that is
     repeated finds them and only copies them again, so it never merges twice and never reads a
     shard that a stop left half-written.
     """
-    pending = f"{path}_pending"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark, staged = batch.sparkSession, f"{pending}/batch_id={batch_id}"
-        with persisted(prepare(batch).withColumn("shard", shard)) as changed:
-            touched = parquet.partitions_of(changed, "shard")
-            stored = parquet.read_partitions(spark, path, changed.schema, touched)
-            merged = (
-                stored.withColumn("is_change", F.lit(False))
-                .unionByName(changed.withColumn("is_change", F.lit(True)))
-                .repartition("shard")
-                .groupBy("shard", *keys)
-                .agg(*merge)
-            )
-            if not (parquet.is_finished(spark, pending) and files.exists(spark, staged)):
-                numbered = merged.withColumn("batch_id", F.lit(batch_id))
-                parquet.overwrite(numbered, pending, "batch_id")
-        parquet.overwrite_partitions(parquet.read(spark, staged, merged.schema), path, "shard")
-
-    return batch_sink(changes, path, write)
+    spark, pending = changes.sparkSession, f"{path}_pending"
+    staged = f"{pending}/batch_id={batch_id}"
+    with persisted(changes.withColumn("shard", shard)) as changed:
+        touched = parquet.partitions_of(changed, "shard")
+        stored = parquet.read_partitions(spark, path, changed.schema, touched)
+        both = stored.unionByName(changed).repartition("shard")
+        merged = both.groupBy("shard", *keys).agg(*merge)
+        if not (parquet.is_finished(spark, pending) and files.exists(spark, staged)):
+            parquet.overwrite(merged.withColumn("batch_id", F.lit(batch_id)), pending, "batch_id")
+    parquet.overwrite_partitions(parquet.read(spark, staged, merged.schema), path, "shard")
+    return touched
 
 
 def unique_event_sink(rows: DataFrame, path: str) -> DataStreamWriter:
-    """Append one row per `event_id`, however long after the first a copy arrives.
+    """Append one row per `event_id`, however long after the first a copy arrives."""
+    return batch_sink(rows, path, lambda batch, batch_id: store_unseen(batch, batch_id, path))
+
+
+def store_unseen(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Store the events that no earlier batch had, each once, and return them as stored.
 
     Spark's own deduplication would have to keep every id in its state for ever. Here the table is
     the memory. Copies share their `received_at`, so a batch is compared only with the ids stored
-    under its own dates. Those far outnumber the ids of a batch of live size, which are therefore
-    broadcast to pick out the few that matter; only a large batch has both sides shuffled.
+    for its own span of time. A batch of live size is broadcast to pick out the few that matter;
+    only a large one has both sides shuffled.
     """
-    received_date = F.coalesce(F.col("received_at").cast("date"), F.lit(_NO_ARRIVAL_DATE))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        labelled = batch.withColumns({"received_date": received_date, "batch_id": F.lit(batch_id)})
-        rows_by_date = dict(batch.groupBy(received_date).count().collect())
-        folders = [f"received_date={day}" for day in rows_by_date]
-        stored = parquet.read_partitions(batch.sparkSession, path, labelled.schema, folders)
-        seen = stored.where(F.col("batch_id") < batch_id).select("event_id")
-        if sum(rows_by_date.values()) <= MAX_BROADCAST_IDS:
-            arrived = F.broadcast(batch.select("event_id"))
-            seen = F.broadcast(seen.join(arrived, "event_id", "left_semi"))
-        unseen = labelled.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti")
-        gathered = _gathered_by_date(unseen, max(rows_by_date.values(), default=0))
-        parquet.overwrite_partitions(gathered, path, "received_date", "batch_id")
-
-    return batch_sink(rows, path, write)
+    spark, received = batch.sparkSession, F.col("received_at")
+    received_date = F.coalesce(received.cast("date"), F.lit(_NO_ARRIVAL_DATE))
+    labelled = batch.withColumns({"received_date": received_date, "batch_id": F.lit(batch_id)})
+    first_time = F.min(received).cast("string").alias("first_time")
+    dates = labelled.groupBy("received_date").agg(F.count("*").alias("rows"), first_time).collect()
+    folders = [f"received_date={day.received_date}" for day in dates]
+    earliest = min((day.first_time for day in dates if day.first_time), default=None)
+    in_span = received.isNull() | (received >= F.lit(earliest).cast("timestamp_ntz"))
+    stored = parquet.read_partitions(spark, path, labelled.schema, folders)
+    seen = stored.where((F.col("batch_id") < batch_id) & in_span).select("event_id")
+    if sum(day.rows for day in dates) <= MAX_BROADCAST_IDS:
+        arrived = F.broadcast(batch.select("event_id"))
+        seen = F.broadcast(seen.join(arrived, "event_id", "left_semi"))
+    unseen = labelled.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti")
+    gathered = _gathered_by_date(unseen, max((day.rows for day in dates), default=0))
+    parquet.overwrite_partitions(gathered, path, "received_date", "batch_id")
+    own_folders = [f"{folder}/batch_id={batch_id}" for folder in folders]
+    return parquet.read_partitions(spark, path, batch.schema, own_folders)
 
 
 def _gathered_by_date(events: DataFrame, busiest_date_rows: int) -> DataFrame:

@@ -5,11 +5,13 @@ import json
 import logging
 import math
 from datetime import datetime
+from unittest import mock
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameReader
 
 from farebox.errors import MissingColumnsError, NoInputError, UnsafeOutputError
 from farebox.operators.cleaning import clean_trips
@@ -17,10 +19,11 @@ from farebox.operators.profiling import schema_report
 from farebox.plans import exports, processing, refresh
 from farebox.queries.publishing import load_files_by_pattern
 from farebox.schemas import CORE_SCHEMA
+from farebox.sources import files
 from farebox.sources.processed import read_processed
 from farebox.sources.trip_files import read_trip_files
 from tests.awkward_tables import NOTES
-from tests.building import JANUARY_FILE, TRIPS, frame, store, table, trip, without
+from tests.building import ISSUES, JANUARY_FILE, TRIPS, frame, store, table, trip, without
 from tests.comparing import as_tuples, connect, data_files, single_csv
 
 PUBLISHING_JOBS = [processing.process_trips, processing.rebuild_processed, exports.export_csv]
@@ -223,3 +226,40 @@ def test_each_question_gets_its_own_answer(spark, tmp_path):
     assert single_csv(tmp_path / "when") == [["period"], ["morning"]]
     with pytest.raises(ValueError, match="folder name"):
         exports.answer_questions(trips, {"../elsewhere": "SELECT 1"}, f"{tmp_path}/answers")
+
+
+@pytest.mark.parametrize("parts", [3, 20])
+@pytest.mark.parametrize("job", [processing.process_trips, refresh.apply_issues])
+def test_one_bad_part_in_a_folder_fails_the_job_before_it_writes(spark, tmp_path, job, parts):
+    for part in range(parts - 1):
+        store(tmp_path / f"in/{part}.parquet", [trip()], ISSUES)
+    store(tmp_path / "in/last.parquet", [trip()], without(ISSUES, "fare_amount"))
+    with pytest.raises(MissingColumnsError, match="last.parquet lacks the columns: fare_amount"):
+        job(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_parts_of_one_folder_may_differ_in_type_and_are_not_opened_one_by_one(spark, tmp_path):
+    whole_numbers = pa.schema([*without(TRIPS, "passenger_count"), ("passenger_count", pa.int64())])
+    for part in range(20):
+        rows = [trip(passenger_count=part)]
+        store(tmp_path / f"in 5%/{part}.parquet", rows, whole_numbers if part % 2 else TRIPS)
+    read = DataFrameReader.parquet
+    with mock.patch.object(DataFrameReader, "parquet", autospec=True, side_effect=read) as opened:
+        raw = read_trip_files(spark, f"{tmp_path}/in 5%")
+    assert sorted(row.passenger_count for row in raw.collect()) == list(range(20))
+    assert opened.call_count == 5
+
+
+@pytest.mark.parametrize("cheap_renames", [True, False])
+def test_outputs_keep_their_names_on_any_store(spark, tmp_path, monkeypatch, cheap_renames):
+    names = sorted(f"tripdata_2025-{odd}.parquet" for odd in ("01 50%", "a/b", "a%2Fb", "1+%20"))
+    store(tmp_path / "raw_trips.parquet", [trip(source_file=name) for name in names])
+    monkeypatch.setattr(files, "moves_atomically", lambda spark, path: cheap_renames)
+    with mock.patch.object(files, "move", side_effect=files.move) as moved:
+        listed = load_files_by_pattern(spark, str(tmp_path)).collect()
+        (tmp_path / "csv/stale").mkdir(parents=True)
+        exports.export_csv(spark, f"{tmp_path}/raw_trips.parquet", f"{tmp_path}/csv")
+    assert [line[:2] for line in listed] == [(name, 1) for name in names]
+    assert len(single_csv(tmp_path / "csv/tripdata_2025-01 50%")) == 2
+    assert moved.called == cheap_renames and not (tmp_path / "csv/stale").exists()

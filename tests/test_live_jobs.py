@@ -3,27 +3,27 @@
 import json
 import os
 import threading
+import time
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
-from unittest import mock
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from farebox.errors import MissingColumnsError
 from farebox.operators.cleaning import clean_trips
 from farebox.queries import live
-from farebox.sources import files, parquet, tables
+from farebox.sources import parquet, tables
 from farebox.sources.processed import read_processed
+from farebox.sources.records import save_record
 from farebox.streaming import demand, ingest, periods, quotes, replay, sinks
 from farebox.streaming.feed import Feed
 from tests.building import EVENTS, MONDAY, TRIPS, event, frame, store, trip, without
 from tests.comparing import assert_matches_sql, connect, data_files, single_csv
-from tests.stopping import Stop, stopped_after
+from tests.stopping import stopped_after
 
 HOUR = timedelta(hours=1)
 
@@ -118,6 +118,7 @@ def test_the_live_summary_records_every_batch(feed, output):
     periods.run_period_summary(feed, output)
     record = json.loads(Path(output, "stream_record.json").read_text())
     assert (record["total_events"], record["micro_batch_count"]) == (4, 3)
+    assert (record["duration_seconds"], record["rows_per_second"]) == (14_501, 4 / 14_501)
     assert [tuple(batch.values()) for batch in record["micro_batches"]] == [
         (0, 2, 13.2, 2.0),
         (1, 1, None, None),
@@ -140,6 +141,30 @@ def test_the_progress_record_accounts_for_every_event_in_order(spark, awkward_di
     total = tables.trip_events(spark, awkward_dir).count()
     assert sum(batch.input_rows for batch in batches) == total
     assert batches == sorted(batches, key=lambda batch: batch.received_until)
+    worked = sum(batch.batch_seconds for batch in batches)
+    assert all(batch.batch_seconds <= batch.lag_seconds <= worked + 1e-6 for batch in batches)
+
+
+def test_old_batches_are_added_up_and_times_are_those_of_whole_triggers(feed, output, monkeypatch):
+    def save_slowly(*args):
+        time.sleep(1)
+        return save_record(*args)
+
+    monkeypatch.setattr(periods, "MAX_LISTED_BATCHES", 2)
+    monkeypatch.setattr(periods, "save_record", save_slowly)
+    land(feed.folder, [event(1)], [event(2), event(3)], [event(4)])
+    periods.run_period_summary(feed, output)
+    progress = periods.batch_progress(feed.spark, output).collect()
+    assert [(line.batch_id, line.input_rows) for line in progress] == [(1, 3), (2, 1)]
+    assert progress[-1].batch_seconds > 1
+
+
+def test_the_run_record_covers_the_whole_feed(spark, data_dir):
+    span = "date_diff('second', min(received_at), max(received_at)) + 1"
+    expected = connect(data_dir).execute(f"SELECT count(*), {span} FROM trip_events")
+    total, seconds = expected.fetchone()
+    record = live.stream_run_record(spark, data_dir).drop("micro_batch_count").first()
+    assert record == (total, seconds, total / seconds, total, total)
 
 
 def test_a_waiting_job_takes_files_as_they_land_until_its_time_is_up(feed, output, tmp_path):
@@ -185,16 +210,42 @@ def test_copies_are_found_in_batches_of_any_size(feed, output, monkeypatch, broa
     assert sorted(row.event_id for row in stored.collect()) == [1, 2, 3]
 
 
-def test_an_alert_is_provisional_until_its_hour_closes_and_is_then_written_once(feed, output):
-    def alerts_in(table: str) -> list:
-        return feed.spark.read.parquet(f"{output}/{table}").collect()
+def test_the_alert_table_alone_holds_each_alert_once(feed, output):
+    def alerts() -> list:
+        demand.run_surge_alerts(feed, output)
+        return feed.spark.read.parquet(f"{output}/alerts").drop("shard").collect()
+
+    midnight = MONDAY - 8 * HOUR
+    land(feed.folder, [event(n, midnight) for n in range(5)])
+    assert alerts() == [(midnight, 1, 5, 0)]
+    land(feed.folder, [event(5, midnight, delay=900), event(6, MONDAY + 500 * HOUR)])
+    assert alerts() == [(midnight, 1, 6, 0)]
+    land(feed.folder, [event(n, midnight - HOUR) for n in (7, 8, 9)])
+    assert alerts() == []
+
+
+def test_a_job_that_keeps_waiting_alerts_only_on_closed_hours(feed, output, monkeypatch):
+    land(feed.folder, [event(n, MONDAY + 2 * (n % 2) * HOUR) for n in range(10)])
+    drain = feed.run
+    monkeypatch.setattr(Feed, "run", lambda waiting, *sinks: drain(*sinks))
+    alerts = demand.run_surge_alerts(replace(feed, trigger_interval="1 second"), output)
+    assert alerts.collect() == [(MONDAY, 1, 5, 0)]
+
+
+@pytest.mark.parametrize("job", list(JOBS)[4:])
+def test_windows_are_right_when_files_land_in_reverse(feed, output, awkward_dir, job):
+    received = connect(awkward_dir).sql("FROM trip_events ORDER BY received_at").fetchall()
+    events = [dict(zip(EVENTS.names, row)) for row in received]
+    land(feed.folder, events[700:], events[:800])
+    assert_matches_sql(run(job, feed, output, awkward_dir), JOBS[job], awkward_dir)
 
-    land(feed.folder, [event(n) for n in range(5)])
-    assert demand.run_surge_alerts(feed, output).collect() == [(MONDAY, 1, 5, 0)]
-    assert alerts_in("alerts") == []
-    land(feed.folder, [event(5, delay=900), event(6, MONDAY + 5 * HOUR)])
-    assert demand.run_surge_alerts(feed, output).collect() == [(MONDAY, 1, 6, 0)]
-    assert (alerts_in("alerts"), alerts_in("open_alerts")) == ([(MONDAY, 1, 6, 0)], [])
+
+def test_a_watermark_drops_copies_and_reports_the_events_that_it_loses(feed, output, caplog):
+    later = [[event(2, MONDAY + 9 * HOUR)]] * 2
+    land(feed.folder, [event(1), event(1)], *later, [event(3)])
+    counts = demand.run_hourly_zone_demand(feed, output, watermark="2 hours")
+    assert sorted(counts.collect()) == [(MONDAY, 1, 1, 3.0), (MONDAY + 9 * HOUR, 1, 1, 3.0)]
+    assert "Batch 3 lost 1 events" in caplog.text
 
 
 def test_a_restart_keeps_quoting_with_the_saved_model(spark, feed, output):
@@ -243,26 +294,45 @@ def test_files_as_published_are_ingested_into_a_table_for_the_model_jobs(spark,
 def test_an_ordered_replay_has_even_parts_even_if_many_rows_tie(spark, awkward_dir, tmp_path):
     events = tables.trip_events(spark, awkward_dir)
     feed = replay.in_order(events, "received_at", str(tmp_path), min_batches=12)
-    staged = spark.read.parquet(feed.waiting).groupBy("part")
+    staged = spark.read.parquet(feed.folder).groupBy("_metadata.file_modification_time")
     parts = sorted(staged.agg(F.min("received_at"), F.max("received_at"), F.count("*")).collect())
     assert len(parts) == 12 and sum(part[3] for part in parts) == events.count()
     assert all(earlier[2] <= later[1] for earlier, later in zip(parts, parts[1:]))
     assert max(part[3] for part in parts) < events.count() / 8
 
 
-@pytest.mark.parametrize(("atomic_moves", "starts"), [(True, 1), (False, 2)])
-def test_a_stopped_replay_goes_on_and_restarts_its_query_only_where_it_must(
-    spark, awkward_dir, tmp_path, output, monkeypatch, atomic_moves, starts
-):
+def test_a_stopped_replay_goes_on(spark, awkward_dir, tmp_path, output):
     def alerts():
         events = tables.trip_events(spark, awkward_dir)
-        feed = replay.in_order(events, "received_at", f"{tmp_path}/replay", min_batches=4)
+        feed = replay.in_order(events, "received_at", f"{tmp_path}/replay")
         return demand.run_surge_alerts(feed, output)
 
-    monkeypatch.setattr(files, "moves_atomically", lambda spark, path: atomic_moves)
-    with pytest.raises(Stop), stopped_after(files, "move", calls=2):
+    with pytest.raises(StreamingQueryException), stopped_after(demand, "upsert", calls=2):
         alerts()
-    start = DataStreamWriter.start
-    with mock.patch.object(DataStreamWriter, "start", autospec=True, side_effect=start) as started:
-        assert_matches_sql(alerts(), live.DEMAND_SURGES_SQL, awkward_dir)
-    assert started.call_count == starts and not spark.streams.active
+    assert_matches_sql(alerts(), live.DEMAND_SURGES_SQL, awkward_dir)
+    assert not spark.streams.active
+
+
+def test_the_intake_of_a_replay_is_bounded(spark, tmp_path):
+    archive = f"{tmp_path}/archive"
+    land(archive, *[[event(1)]] * 12)
+    size = Path(archive, "0.parquet").stat().st_size
+    feeds = [replay.as_stored(spark, archive, EVENTS.names, "", n * size) for n in (2, 100)]
+    assert [feed.files_per_batch for feed in feeds] == [2, 4]
+
+
+def test_each_landed_part_is_checked_read_with_its_own_types_and_stored_once(
+    spark, tmp_path, output
+):
+    landing = f"{tmp_path}/trips"
+    whole_numbers = pa.schema([*without(TRIPS, "passenger_count"), ("passenger_count", pa.int64())])
+    land(landing, [trip(row_id=1)], schema=TRIPS)
+    feed = ingest.trip_feed(spark, landing, files_per_batch=2)
+    land(landing, [trip(row_id=2, passenger_count=3)] * 2, schema=whole_numbers)
+    land(landing, [trip(row_id=1)], schema=TRIPS)
+    stored = ingest.run_trip_ingest(feed, output)
+    assert sorted(stored.select("row_id", "passenger_count").collect()) == [(1, 1.0), (2, 3.0)]
+
+    land(landing, [trip(row_id=3)], schema=without(TRIPS, "fare_amount"))
+    with pytest.raises(MissingColumnsError, match="3.parquet lacks the columns: fare_amount"):
+        ingest.run_trip_ingest(feed, output)
