@@ -11,7 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.errors import JobError
 from farebox.operators.run_history import model_scores
-from farebox.plans import daily_revenue, exports, processing, refresh, scoring, training, workflow
+from farebox.plans import (
+    compaction,
+    daily_revenue,
+    exports,
+    processing,
+    promotion,
+    refresh,
+    scoring,
+    training,
+    unification,
+    workflow,
+)
 from farebox.queries import catalogue
 from farebox.schemas import ZONE_COLUMNS
 from farebox.session import build_session
@@ -52,6 +63,9 @@ BATCH_COMMANDS = {
     "process": processing.process_trips,
     "rebuild": processing.rebuild_processed,
     "quarantine": processing.quarantine_trips,
+    "repair": processing.repair_trips,
+    "unify": unification.unify_trips,
+    "compact": compaction.compact_processed,
     "list-files": exports.list_trip_files,
     "preview": exports.preview_file,
     "export-csv": exports.export_csv,
@@ -61,6 +75,8 @@ BATCH_COMMANDS = {
     "tune": training.tune_penalties,
     "train-network": training.train_fare_network,
     "score": scoring.score_trip_files,
+    "score-held-out": scoring.score_held_out,
+    "promote": promotion.promote_fare_model,
     "results": saved_results,
     "build-refreshable": refresh.build_refreshable,
     "refresh": refresh.apply_issues,

@@ -1,9 +1,15 @@
 """Strict reading of JSON text that may be cut off or hold text where numbers belong."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document"
+# Spark would otherwise refuse a whole object for one repeated key. The last value counts.
+PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# Drawn anew by every process, so that no stored text can bring the mark with it.
+_END_MARK = uuid.uuid4().hex
 
 
 def parse_document(text: Column) -> Column:

@@ -12,8 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.frames import join_lookup, small_frame
-from farebox.functions.json_values import number, parse_document, whole_number, whole_object
+from farebox.functions.json_values import (
+    PARSER_SETTINGS,
+    number,
+    parse_document,
+    whole_number,
+    whole_object,
+)
 from farebox.functions.values import evaluated_once
+from farebox.session import set_defaults
 from farebox.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -175,6 +182,7 @@ def stream_record_check(records: DataFrame) -> DataFrame:
 
 
 def _parsed(records: DataFrame, kinds: list[str]) -> DataFrame:
+    set_defaults(records.sparkSession, PARSER_SETTINGS)
     document = evaluated_once(parse_document(F.col("payload")))
     return records.where(F.col("job_kind").isin(kinds)).withColumn("document", document)
 

@@ -11,6 +11,7 @@ from farebox.functions.rules import CLEANING_RULES, PickedUpIn
 from farebox.operators import summaries
 from farebox.operators.cleaning import clean_trips, rejected_trips, retention_by_file
 from farebox.operators.profiling import raw_profile
+from farebox.operators.repairs import MIN_ROUTE_TRIPS, repaired_trips
 from farebox.session import concurrently, side_by_side
 from farebox.sources import csv, parquet
 from farebox.sources.processed import write_processed
@@ -47,8 +48,8 @@ def process_trips(
     raw, table = read_trip_files(spark, source), processed_path(output)
     require_rows(raw, source)
     require_apart(spark, source, table)
-    input_files = file_sizes(spark, source)
-    log.info("Input files and their bytes: %s", input_files)
+    inputs = {"input_files": file_sizes(spark, source), "raw_schema": dict(raw.dtypes)}
+    log.info("Input files with their bytes, and columns with their types: %s", inputs)
 
     mark_unfinished(spark, output, RECORD_KIND)
     rules = CLEANING_RULES if year is None else (*CLEANING_RULES, PickedUpIn(year))
@@ -67,7 +68,7 @@ def process_trips(
         "retention_rate": clean_rows / raw_rows,
     }
     log.info("Retention: %s", retention)
-    save_record(spark, output, RECORD_KIND, retention | profile | {"input_files": input_files})
+    save_record(spark, output, RECORD_KIND, retention | profile | inputs)
     return trips
 
 
@@ -118,3 +119,21 @@ def quarantine_trips(spark: SparkSession, source: str, table: str) -> DataFrame:
         raise RowCountError(f"{clean_rows} clean and {rejected_rows} rejected of {raw_rows} rows")
     log.info("Quarantined %d of %d rows in %s", rejected_rows, raw_rows, table)
     return quarantine
+
+
+def repair_trips(
+    spark: SparkSession, source: str, table: str, min_route_trips: int = MIN_ROUTE_TRIPS
+) -> DataFrame:
+    """Replace the table of rejected trips that typical values make clean, and return it."""
+    raw = read_trip_files(spark, source)
+    require_apart(spark, source, table)
+    repaired = parquet.overwrite(repaired_trips(raw, min_route_trips), table)
+    beyond_repair = rejected_trips(raw).join(repaired, "row_id", "left_anti")
+    raw_rows, *counts = concurrently(
+        spark, lambda rows: rows.count(), [raw, clean_trips(raw), repaired, beyond_repair]
+    )
+    account = "{} clean, {} repaired and {} still rejected of {} rows".format(*counts, raw_rows)
+    if sum(counts) != raw_rows:
+        raise RowCountError(account)
+    log.info("Found %s", account)
+    return repaired

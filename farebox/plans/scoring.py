@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.errors import NoInputError
+from farebox.ml.fares import fare_predictions
 from farebox.ml.features import FARE_TARGET, model_rows
 from farebox.ml.metrics import error_scores
 from farebox.operators.cleaning import clean_trips
 from farebox.operators.deliveries import ISSUE
-from farebox.plans.training import load_fare_network, load_scaled_model
+from farebox.operators.splits import train_test
+from farebox.plans.promotion import load_serving_model
+from farebox.plans.training import load_fare_network, load_scaled_model, load_tuned_model
 from farebox.sources import parquet
+from farebox.sources.processed import read_processed
 from farebox.sources.records import load_record
 from farebox.sources.trip_files import read_trip_files, require_apart
 
@@ -19,7 +23,7 @@ def score_trip_files(
 ) -> DataFrame:
     """Predict the fares of new trip files with a kept model, and return its errors per file.
 
-    `model` is the output folder of the scaled regression or of the network. The predictions
+    `model` is the output folder of the scaled, tuned, neural or promotion job. The predictions
     replace `table`. A file `is_degraded` if its RMSE exceeds the one that the model reached on
     its held-out trips by more than the share `tolerance`. Issues of one file are judged apart.
     """
@@ -40,12 +44,29 @@ def score_trip_files(
     )
 
 
+def score_held_out(spark: SparkSession, model: str, processed: str, table: str) -> DataFrame:
+    """Replace `table` with the tuned model's predictions of the held-out trips, and return it.
+
+    `model` is the output folder of the tuning job. Each row also names the winning penalty.
+    """
+    winner, penalty = load_tuned_model(spark, model)
+    _, test = train_test(model_rows(read_processed(spark, processed)))
+    require_apart(spark, processed, table)
+    named = {name: F.lit(value) for name, value in penalty._asdict().items()}
+    return parquet.overwrite(fare_predictions(test, winner.prediction()).withColumns(named), table)
+
+
 def _apply_kept_model(folder: str, rows: DataFrame) -> tuple[DataFrame, float | None]:
     """The rows with `predicted_fare`, and the held-out RMSE in the model's record."""
     spark = rows.sparkSession
     if record := load_record(spark, folder, "scaled"):
         return load_scaled_model(folder).transform(rows), record["rmse"]
     if record := load_record(spark, folder, "neural"):
-        prediction = load_fare_network(spark, folder).prediction()
-        return rows.withColumn("predicted_fare", prediction), record["test_metrics"]["rmse"]
-    raise NoInputError(f"No finished fare model is kept in {folder}; train one first")
+        model, rmse = load_fare_network(spark, folder), record["test_metrics"]["rmse"]
+    elif record := load_record(spark, folder, "tuning"):
+        model, rmse = load_tuned_model(spark, folder)[0], record["tuning"]["test_metrics"]["rmse"]
+    elif load_record(spark, folder, "serving"):
+        model, rmse = load_serving_model(spark, folder)
+    else:
+        raise NoInputError(f"No finished fare model is kept in {folder}; train one first")
+    return rows.withColumn("predicted_fare", model.prediction()), rmse

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farebox.ml import comparison, distance_classes, durations, estimators, fares, ranges, tuning
 from farebox.operators.splits import train_test
-from farebox.plans import scoring, training
+from farebox.plans import promotion, scoring, training
 from farebox.queries.inputs import WITH_TRIPS_SQL, model_rows_in, processed_table_of, trips_in
 from farebox.sources.tables import table_path
 from farebox.sources.workspace import materialize, run_folder
@@ -29,6 +29,20 @@ def tune_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
         return training.tune_penalties(spark, processed, run_folder(spark, "tuning"))
 
 
+def tuned_fare_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out predictions of the tuning's winner, saved and loaded again by a separate job."""
+    output = run_folder(spark, "tuning")
+    with processed_table_of(spark, data_dir) as processed:
+        training.tune_penalties(spark, processed, output)
+        return scoring.score_held_out(spark, output, processed, f"{output}/predictions")
+
+
+def promote_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each later issue, whether the model retrained with it replaced the serving one."""
+    trips, issues = table_path(data_dir, "raw_trips"), table_path(data_dir, "reissued_trips")
+    return promotion.promote_fare_model(spark, trips, issues, run_folder(spark, "model_store"))
+
+
 def train_neural_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out predictions of the fare network."""
     with processed_table_of(spark, data_dir) as processed:

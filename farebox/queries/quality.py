@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.functions.features import pickup_period
 from farebox.operators import cleaning, deliveries, profiling
-from farebox.plans.processing import quarantine_trips
-from farebox.queries.inputs import CORE_COLUMNS_SQL, WITH_TRIPS_SQL, trips_in
-from farebox.schemas import DERIVED_COLUMNS
+from farebox.plans.processing import quarantine_trips, repair_trips
+from farebox.queries.inputs import CLEANING_SQL, CORE_COLUMNS_SQL, WITH_TRIPS_SQL, trips_in
+from farebox.schemas import DERIVED_COLUMNS, DROPOFF_TIME, PICKUP_TIME
 from farebox.sources import csv, tables
 from farebox.sources.workspace import run_folder
 
@@ -130,6 +130,43 @@ FROM verdicts WHERE failed GROUP BY row_id, source_file
 """
 
 
+def repair_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rejected trips that typical values make clean, and list what was filled in."""
+    source = tables.table_path(data_dir, "raw_trips")
+    return repair_trips(spark, source, run_folder(spark, "repaired")).select(
+        *("row_id", PICKUP_TIME, DROPOFF_TIME, "passenger_count", "trip_distance"),
+        *("fare_amount", "total_amount", "filled_columns"),
+    )
+
+
+REPAIRED_TRIPS_SQL = f"""{WITH_TRIPS_SQL}, routes AS (
+    SELECT pulocationid, dolocationid, quantile_disc(miles, 0.5) AS usual_miles,
+        quantile_disc(tpep_dropoff_datetime - tpep_pickup_datetime, 0.5) AS usual_time
+    FROM model GROUP BY ALL HAVING count(*) >= 5
+), gaps AS (
+    SELECT *,
+        (passenger_count > 0 AND NOT isnan(passenger_count)) IS NOT TRUE AS no_passengers,
+        (trip_distance > 0 AND NOT isnan(trip_distance)) IS NOT TRUE AS no_miles,
+        (tpep_dropoff_datetime > tpep_pickup_datetime) IS NOT TRUE AS no_end
+    FROM raw_trips ANTI JOIN clean USING (row_id)
+), filled AS (
+    SELECT * REPLACE (
+        if(no_passengers, (SELECT quantile_disc(c.passenger_count, 0.5) FROM clean AS c),
+            passenger_count) AS passenger_count,
+        if(no_miles, usual_miles, trip_distance) AS trip_distance,
+        if(no_end, tpep_pickup_datetime + usual_time, tpep_dropoff_datetime)
+            AS tpep_dropoff_datetime
+    )
+    FROM gaps LEFT JOIN routes USING (pulocationid, dolocationid)
+)
+SELECT row_id, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
+    fare_amount, total_amount,
+    list_where(['passenger_count', 'trip_distance', 'tpep_dropoff_datetime'],
+        [no_passengers, no_miles, no_end]) AS filled_columns
+FROM (WITH delivered AS (FROM filled), {CLEANING_SQL} FROM clean)
+"""
+
+
 def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly file's incomplete, misdated, unlocatable and repeated rows."""
     raw, zones = tables.raw_trips(spark, data_dir), tables.taxi_zones(spark, data_dir)

@@ -1,14 +1,16 @@
 """The linear fare models against brute-force fits and against Spark ML."""
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
 from farebox.errors import NoTrainingRowsError
-from farebox.ml import estimators
+from farebox.ml import estimators, linear
 from farebox.ml.fares import fit_baseline, fit_robust, zone_tariffs
-from farebox.ml.features import FARE_COLUMNS, FARE_FEATURES
+from farebox.ml.features import FARE_COLUMNS, FARE_FEATURES, scaled_features
 from farebox.ml.huber import fit_huber
 from farebox.ml.linear import fit_linear
 from farebox.ml.moments import moments
@@ -17,8 +19,8 @@ from farebox.ml.tuning import PENALTY_GRID
 from farebox.operators.cleaning import clean_trips
 from farebox.queries import live, models, places
 from farebox.queries.inputs import CLEANING_SQL, model_rows_in
-from tests.brute_force import design, elastic_net, huber, linear_scores, split
-from tests.building import frame, trip
+from tests.brute_force import design, elastic_net, huber, linear_scores, scores, split
+from tests.building import frame, store, trip
 from tests.comparing import as_pandas, connect
 
 
@@ -218,3 +220,31 @@ def test_equal_fares_give_a_flat_model_and_no_rows_give_an_error(spark, fit):
     assert (flat.intercept, set(flat.coefficients.values())) == (15.1, {0.0})
     with pytest.raises(NoTrainingRowsError):
         fit(trips.limit(0))
+
+
+@pytest.mark.parametrize("rows_per_file", [49, 61, 100, 103])
+def test_a_constant_is_recognised_in_a_table_of_several_files(spark, tmp_path, rows_per_file):
+    for part in range(4):
+        ids = range(part * rows_per_file, (part + 1) * rows_per_file)
+        varying = [{"row_id": n, "minutes": 9 + n % 17, "fare_amount": 9.0 + n % 7} for n in ids]
+        rows = [trip(datetime(2025, 3, 3), trip_distance=3.3, **values) for values in varying]
+        store(tmp_path / f"raw_trips.parquet/{part}.parquet", rows)
+    trips = model_rows_in(spark, str(tmp_path))
+    assert zone_tariffs(trips).collect() == [(1, 4 * rows_per_file, None, None, None, None)]
+    scaled = np.array([row.features for row in scaled_features(trips).collect()])
+    assert list(scaled.any(axis=0)) == [name == "trip_duration_minutes" for name in FARE_FEATURES]
+
+
+def test_a_lasso_fit_that_does_not_converge_says_so(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(linear, "_MAX_SWEEPS", 2)
+    with pytest.raises(RuntimeError, match="converge"):
+        fit_linear(moments(model_rows_in(spark, small_dir), FARE_COLUMNS), PENALTY_GRID[-1])
+
+
+def test_the_loaded_winner_of_the_tuning_predicts_as_its_exact_minimiser(spark, data_dir, model):
+    train, test = split(model)
+    found = as_pandas(models.tuned_fare_predictions(spark, data_dir), "row_id")
+    (penalty,) = set(zip(found.reg_param, found.elastic_net))
+    assert list(found.row_id) == list(test.row_id) and penalty in PENALTY_GRID
+    expected = linear_scores(elastic_net(train, *penalty), test)
+    assert scores(found.fare_amount, found.predicted_fare) == approx(expected)

@@ -39,6 +39,7 @@ IN_ANY_ORDER = {
     quality.numeric_ranges: quality.NUMERIC_RANGES_SQL,
     quality.trip_features: quality.TRIP_FEATURES_SQL,
     quality.cleaning_rule_audit: quality.CLEANING_RULE_AUDIT_SQL,
+    quality.repair_rejected_trips: quality.REPAIRED_TRIPS_SQL,
     quality.quarantine_rejected_trips: quality.QUARANTINE_REJECTED_TRIPS_SQL,
     quality.file_quality_report: quality.FILE_QUALITY_REPORT_SQL,
     quality.meter_vendor_report: quality.METER_VENDOR_REPORT_SQL,
@@ -49,7 +50,6 @@ IN_ANY_ORDER = {
     summaries.hourly_demand_series: summaries.HOURLY_DEMAND_SERIES_SQL,
     summaries.daily_revenue_trend: summaries.DAILY_REVENUE_TREND_SQL,
     summaries.net_monthly_revenue: summaries.NET_MONTHLY_REVENUE_SQL,
-    summaries.tariff_change_dates: summaries.TARIFF_CHANGE_DATES_SQL,
     summaries.daily_peak_load: summaries.DAILY_PEAK_LOAD_SQL,
     summaries.adhoc_trip_sql: summaries.CARD_TIPS_SQL,
     places.zone_demand_summary: places.ZONE_DEMAND_SUMMARY_SQL,
