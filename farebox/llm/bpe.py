@@ -4,6 +4,8 @@ A task takes its partition a few megabytes at a time, merges the distinct words
 through a `PairIndex`, and spells out the texts from the words' tokens. Nothing is shuffled.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,7 +18,7 @@ from farebox.llm.vocabulary import SPECIAL_MARK, Vocabulary
 from farebox.llm.words import Texts
 
 # Larger batches share the work on each rank among more words.
-_INDEX_BYTES = 3 * batches.BATCH_BYTES
+_INDEX_BYTES = 4 * batches.BATCH_BYTES
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -55,15 +57,33 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def encode_texts(text: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    """The lists of token ids for a batch of one or more texts."""
-    split = vocabulary.splitter.words
-    by_text = [pa.array(split(value.as_py() or ""), pa.binary()) for value in text]
-    words = pa.concat_arrays(by_text).dictionary_encode()
+    """The lists of token ids for a batch of texts. Equal pieces and words are worked on once."""
+    pieces, first_pieces = _pieces(Texts(text), vocabulary.splitter.parts_at_spaces)
+    pieces = pieces.dictionary_encode()
+    spellings = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+    words, first_words = vocabulary.splitter.words(spellings)
+    words = pa.array(words, pa.binary()).dictionary_encode()
     index = PairIndex(*_symbols(words.dictionary, vocabulary), vocabulary.merges)
-    tokens, offsets = index.merge_all()
-    spelled = arrays.lists(tokens, offsets).take(words.indices)
-    first_words = arrays.offsets_of([len(part) for part in by_text])
-    return arrays.lists(spelled.values, spelled.offsets.to_numpy()[first_words])
+    piece_ids = _spelled(arrays.lists(*index.merge_all()), words.indices, first_words)
+    return _spelled(piece_ids, pieces.indices, first_pieces)
+
+
+def _pieces(texts: Texts, at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before the spaces that surely follow a visible character, and their offsets."""
+    data, cuts = texts.data, np.zeros(len(texts.data) + 1, bool)
+    if at_spaces:
+        is_visible = (data > 0x20) & (data < 0x7F)
+        is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+        cuts[1:-1] = is_visible[:-1] & (data[1:] == ord(" "))
+    cuts[texts.offsets] = True
+    offsets = np.flatnonzero(cuts)
+    return arrays.binaries(data, offsets).cast(pa.string()), np.searchsorted(offsets, texts.offsets)
+
+
+def _spelled(ids_of_parts: pa.Array, parts: pa.Array, offsets: Sequence[int]) -> pa.Array:
+    """For each segment of `parts`, the ids of all its parts end to end."""
+    ids = ids_of_parts.take(parts)
+    return arrays.lists(ids.values, ids.offsets.take(offsets))
 
 
 def _symbols(words: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:

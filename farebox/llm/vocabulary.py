@@ -3,6 +3,8 @@
 import json
 import re
 import unicodedata
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +22,8 @@ BYTE_OF_CHARACTER = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {
 }
 # The word pattern that is built into the format's ByteLevel step.
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# That of tokenizers which mark word ends and drop white space.
+_SPACELESS_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # No UTF-8 text has this byte, so it can mark a special token among the words.
 SPECIAL_MARK = b"\xff"
 
@@ -70,45 +74,72 @@ class WordSplitter:
     """The steps before merging: special tokens, normalisation and the word pattern.
 
     Libraries differ in which recent characters they know. A text with one that is younger than
-    Unicode 3.2 therefore takes these steps in `tokenizers` itself, which is several times slower.
+    Unicode 3.2 therefore takes these steps, but not the merging, in `tokenizers` itself.
     """
 
     def __init__(self, spec: dict):
-        self._normalizers = _steps(spec["normalizer"], "normalizers")
-        known = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "Replace"}
-        _require({step["type"] for step in self._normalizers} <= known, "normalizer")
+        steps = _steps(spec["normalizer"], "normalizers")
         self._word = regex.compile(_word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers")))
+        if self._word.pattern == _SPACELESS_WORDS and sum("pattern" in step for step in steps) == 1:
+            steps = [step for step in steps if not _collapses_spaces(step)]
+        self._normalizers = [_normalizer(step) for step in steps]
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len)
+        # Whether no step looks from a visible character across the space that follows it.
+        self.parts_at_spaces = (
+            self._word.pattern in (_BYTE_LEVEL_WORDS, _SPACELESS_WORDS)
+            and not any(step["type"] == "Replace" for step in steps)
+            and not any(" " in token for token in specials)
+        )
         self._special = re.compile(f"({'|'.join(map(re.escape, reversed(specials))) or '(?!)'})")
         settled = (c for c in map(chr, range(0x10000)) if unicodedata.ucd_3_2_0.category(c) != "Cn")
-        self._recent = re.compile(f"[^{re.escape(''.join(settled))}]")
+        self._unusual = re.compile(f"[^{re.escape(''.join(settled))}]|{self._special.pattern}")
         no_model = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self._library = tokenizers.Tokenizer.from_str(json.dumps(spec | no_model))
 
-    def words(self, text: str) -> list[str | bytes]:
-        """The words of a text. A special token comes as bytes, after `SPECIAL_MARK`."""
+    def words(self, texts: list[str]) -> tuple[list[str | bytes], list[int]]:
+        """The words of all texts, and their offsets. A special token follows `SPECIAL_MARK`."""
+        found, offsets = [], [0]
+        for text, plain in zip(texts, self._plain_words(texts), strict=True):
+            found += self._unusual_words(text) if self._unusual.search(text) else plain
+            offsets.append(len(found))
+        return found, offsets
+
+    def _plain_words(self, texts: Iterable[str]) -> Iterator[list[str]]:
+        for normalizer in self._normalizers:
+            texts = map(normalizer, texts)
+        return map(self._word.findall, texts)
+
+    def _unusual_words(self, text: str) -> list[str | bytes]:
         found = []
         for number, piece in enumerate(self._special.split(text)):
             if number % 2:
                 found.append(SPECIAL_MARK + piece.encode())
-            elif piece.isascii() or not self._recent.search(piece):
-                found += self._word.findall(self._normalized(piece))
-            else:
+            elif self._unusual.search(piece):
                 normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
-                piece = normalizer.normalize_str(piece) if self._normalizers else piece
+                piece = piece if normalizer is None else normalizer.normalize_str(piece)
                 found += [piece[start:end] for _, (start, end) in splitter.pre_tokenize_str(piece)]
+            else:
+                found += next(self._plain_words([piece]))
         return found
 
-    def _normalized(self, text: str) -> str:
-        for step in self._normalizers:
-            if step["type"] == "Lowercase":
-                # The format lowers letter by letter, so a sigma never takes its final form.
-                text = text.replace("Σ", "σ").lower()
-            elif step["type"] == "Replace":
-                text = regex.sub(_pattern(step), step["content"].replace("\\", r"\\"), text)
-            else:
-                text = unicodedata.normalize(step["type"], text)
-        return text
+
+def _normalizer(step: dict) -> Callable[[str], str]:
+    if step["type"] == "Lowercase":
+        return _lowercase
+    if step["type"] == "Replace":
+        return partial(regex.sub, _pattern(step), step["content"].replace("\\", r"\\"))
+    _require(step["type"] in ("NFC", "NFD", "NFKC", "NFKD"), "normalizer")
+    return partial(unicodedata.normalize, step["type"])
+
+
+def _lowercase(text: str) -> str:
+    """The format lowers letter by letter, so a sigma never takes its final form."""
+    return text.replace("Σ", "σ").lower()
+
+
+def _collapses_spaces(step: dict) -> bool:
+    """Whether a step only shortens white space, which is idle work if the words then drop it."""
+    return step["type"] == "Replace" and (_pattern(step), step["content"]) == (r"\s+", " ")
 
 
 def _steps(stage: dict | None, members: str) -> list[dict]:
