@@ -5,9 +5,9 @@ otherwise, it returns a row for each input row, repeated rows included, reads a
 empty one, and replaces any input column that has the name of one of its outputs.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# The kernels travel with their tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import farebox
+
+# The kernels travel with their tasks, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(farebox)

@@ -1,12 +1,14 @@
 """Running a numpy kernel over a table in Arrow batches of a bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
@@ -82,6 +84,17 @@ def keep_where(
     return kept.toDF(*rows.columns)
 
 
+def broadcast_model(spark: SparkSession, model: Any) -> Broadcast:
+    """Broadcast an object of bounded size together with the code of its classes."""
+    content = cloudpickle.dumps(model)
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (content,)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def resized(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that end with the row that fills `max_bytes`. None is empty."""
     held, room = [], max_bytes

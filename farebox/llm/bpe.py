@@ -27,7 +27,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     No special token is added, but one that is spelled out in a text gets its id. Truncation and
     padding settings in the tokenizer file are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = batches.broadcast_model(docs.sparkSession, vocabulary)
 
     def kernel(text: pa.Array) -> Columns:
         return {"token_ids": encode_texts(text, shared.value)}

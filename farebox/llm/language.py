@@ -100,7 +100,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Every word of the text counts. Spans are in code points, end exclusive. A text that is null or
     has no letter is `und` with score 0, and so is any text if the model knows no language.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = batches.broadcast_model(docs.sparkSession, model)
     return batches.extend(
         docs, ["text"], lambda text: _label(text, shared.value), _SCHEMA, _batch_bytes(model)
     )
@@ -113,7 +113,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = batches.broadcast_model(docs.sparkSession, model)
 
     def is_identified(text: pa.Array) -> np.ndarray:
         scores = _label(text, shared.value)["score"]
