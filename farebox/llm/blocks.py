@@ -32,6 +32,21 @@ _LARGE_ROWS = {
 }
 
 
+@dataclass(frozen=True)
+class Tally:
+    """How a key's values are combined, and the type that they travel in. Totals stop at its top."""
+
+    combine: np.ufunc
+    dtype: type
+
+    def by_slot(self, slots: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The distinct slots in order, their totals, and each entry's place among them."""
+        distinct, place = np.unique(slots, return_inverse=True)
+        totals = np.full(len(distinct), self.combine.identity, np.int64)
+        self.combine.at(totals, place, values.astype(np.int64, copy=False))
+        return distinct, np.minimum(totals, np.iinfo(self.dtype).max).astype(self.dtype), place
+
+
 @dataclass(frozen=True)
 class Blocks:
     """A stored table with a row per block, and the size of the rows that the blocks hold."""
@@ -70,7 +85,7 @@ class Blocks:
     def map_with_totals(
         self,
         entries: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
-        combine: np.ufunc,
+        tally: Tally,
         kernel: Callable[[int, pa.RecordBatch, Totals], Iterable[Columns]],
         schema: str | StructType,
     ) -> DataFrame:
@@ -87,22 +102,23 @@ class Blocks:
         def send(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for part in parts:
                 for block, packed in zip(part["block"].to_pylist(), part["packed"], strict=True):
-                    slots, values, _ = _by_slot(*entries(_unpack(packed)), buckets, combine)
+                    keys, values = entries(_unpack(packed))
+                    slots, values, _ = tally.by_slot(_slots(keys, buckets), values)
                     yield _entry_rows(np.full(len(slots), block), slots, values, by=slots >> 32)
 
         layout = batches.arrow_schema(_ENTRIES)
 
         def answer(received):
-            block, slots, values = _entries_in(received)
-            _, totals, place = _combined(slots, values, combine)
+            block, slots, values = _entries_in(received, tally.dtype)
+            _, totals, place = tally.by_slot(slots, values)
             news = np.flatnonzero(totals[place] != values)
             answers = _entry_rows(block[news], slots[news], totals[place[news]], by=block[news])
             return pa.Table.from_batches([batches.to_batch(answers, layout)])
 
         def visit(block: int, rows: pa.RecordBatch, answers: pa.Table) -> Iterable[Columns]:
             def totals(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-                slots, known, place = _by_slot(keys, values, buckets, combine)
-                _, answered, news = _entries_in(answers)
+                slots, known, place = tally.by_slot(_slots(keys, buckets), values)
+                _, answered, news = _entries_in(answers, tally.dtype)
                 known[np.searchsorted(slots, answered)] = news
                 return known[place]
 
@@ -125,21 +141,14 @@ def _unpack(packed: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(packed.as_py(), options=options).read_next_batch()
 
 
-def _by_slot(keys: np.ndarray, values: np.ndarray, buckets: int, combine: np.ufunc) -> tuple:
-    """Combine values by slot, which is a key's bucket above its low 32 bits."""
-    slots = ((keys >> 32) * np.uint64(buckets) >> 32 << 32) | (keys & 0xFFFFFFFF)
-    return _combined(slots.view(np.int64), values.astype(np.int64, copy=False), combine)
-
-
-def _combined(slots: np.ndarray, values: np.ndarray, combine: np.ufunc) -> tuple:
-    """The distinct slots in order, their combined values, and each entry's place among them."""
-    distinct, place = np.unique(slots, return_inverse=True)
-    totals = np.full(len(distinct), combine.identity, np.int64)
-    combine.at(totals, place, values)
-    return distinct, totals, place
+def _slots(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Each key's bucket, above its low 32 bits."""
+    return (((keys >> 32) * np.uint64(buckets) >> 32 << 32) | (keys & 0xFFFFFFFF)).view(np.int64)
 
 
-def _entry_rows(block: np.ndarray, slots: np.ndarray, values: np.ndarray, by: np.ndarray) -> Columns:
+def _entry_rows(
+    block: np.ndarray, slots: np.ndarray, values: np.ndarray, by: np.ndarray
+) -> Columns:
     """One row for each run of entries that agree in `by`."""
     offsets = arrays.run_offsets(by)
     return {
@@ -150,9 +159,9 @@ def _entry_rows(block: np.ndarray, slots: np.ndarray, values: np.ndarray, by: np
     }
 
 
-def _entries_in(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _entries_in(rows: pa.Table, dtype: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The block, slot and value of every entry in rows that `_entry_rows` made."""
     keys, values = (Texts(rows[name].combine_chunks()) for name in ("keys", "values"))
     counts = np.diff(keys.offsets) // 4
     block, bucket = (np.repeat(rows[name].to_numpy(), counts) for name in ("block", "bucket"))
-    return block, (bucket << 32) | keys.data.view(np.uint32), values.data.view(np.int64)
+    return block, (bucket << 32) | keys.data.view(np.uint32), values.data.view(dtype)

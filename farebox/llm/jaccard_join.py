@@ -24,7 +24,7 @@ from farebox.errors import SettingError
 from farebox.frames import join_lookup, union_all
 from farebox.llm import arrays, batches, pivots
 from farebox.llm.batches import Columns
-from farebox.llm.blocks import Blocks, Totals
+from farebox.llm.blocks import Blocks, Tally, Totals
 from farebox.llm.components import connected_components
 from farebox.llm.pivots import Sets
 from farebox.llm.tables import shuffle_partitions, store
@@ -186,7 +186,7 @@ def _shingled(blocks: Blocks, join: JaccardJoin) -> DataFrame:
     )
     unnamed = F.isnull("doc_id").alias("unnamed")
     node = F.struct(unnamed, "doc_id", "text_hash", "block", "row").alias("node")
-    described = blocks.map_with_totals(occurrences, np.add, describe, schema)
+    described = blocks.map_with_totals(occurrences, Tally(np.add, np.uint8), describe, schema)
     return described.select(node, "size", "set_key", "shingles")
 
 
@@ -245,7 +245,7 @@ def _split(blocks: Blocks, depth: int, join: JaccardJoin) -> DataFrame:
             "parent_load": dealt["home_load"],
         }
 
-    return blocks.map_with_totals(poured, np.bitwise_or, deal, _MEMBERS)
+    return blocks.map_with_totals(poured, Tally(np.bitwise_or, np.int64), deal, _MEMBERS)
 
 
 def _tiles(members: DataFrame, fair_share: int, join: JaccardJoin) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from farebox.errors import SettingError
 from farebox.llm import arrays, batches, radix
 from farebox.llm.batches import Columns
-from farebox.llm.blocks import Blocks, Totals
+from farebox.llm.blocks import Blocks, Tally, Totals
 from farebox.llm.tables import shuffle_partitions
 from farebox.llm.words import Texts
 
@@ -92,7 +92,7 @@ def remove_repeated_passages(
         yield _without_repeats(_in_corpus_order(rows), repeats, window)
 
     in_order = (
-        blocks.map_with_totals(anchors, np.add, send, _STRETCHES)
+        blocks.map_with_totals(anchors, Tally(np.add, np.int32), send, _STRETCHES)
         .repartition("route")
         .sortWithinPartitions("route", F.asc_nulls_last("doc_id"), "text_hash", "block", "start")
     )
