@@ -58,33 +58,14 @@ def find_contamination(
     not listed. Each row is judged by its own text, also where ids repeat or are null. Other
     columns are ignored, and an empty benchmark hits nothing.
     """
-    windows = store(_item_windows(benchmark, winnowing).distinct())
-    sizes = dict(windows.groupBy("size").count().collect())
-    bitmap = _fingerprint_bitmap(windows, sum(sizes.values()))
-    probed = _probe(docs, bitmap, sorted(sizes), winnowing)
-    matched = join_lookup(probed, windows, ["fingerprint", "words"], "left")
-    is_document, is_hit = F.col("n_words").isNotNull(), F.col("size").isNotNull()
-    found = (
-        matched.where(is_document | is_hit)
-        .groupBy("doc_key", "doc_id")
-        .agg(
-            F.count_if(is_document).cast("int").alias("copies"),
-            F.max("n_words").alias("n_words"),
-            F.collect_set(F.when(is_hit, F.struct("start", "size"))).alias("hits"),
-            F.array_sort(F.collect_set("item_id")).alias("item_ids"),
-        )
-    )
-    covered = F.transform("hits", lambda hit: F.sequence(hit.start, hit.start + hit["size"] - 1))
-    return (
-        found.withColumn("hit_words", F.sort_array(F.array_distinct(F.flatten(covered))))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select(
-            "doc_id",
-            "n_words",
-            F.size("hit_words").cast("long").alias("n_hit"),
-            _runs(F.col("hit_words")).alias("spans"),
-            "item_ids",
-        )
+    documents, hits = _search(docs, benchmark, winnowing)
+    hit_words = F.coalesce("hit_words", F.array())
+    return documents.join(hits, "doc_key", "left").select(
+        "doc_id",
+        "n_words",
+        F.size(hit_words).cast("long").alias("n_hit"),
+        _runs(hit_words).alias("spans"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
     )
 
 
@@ -92,12 +73,30 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing = Winnowing()
 ) -> DataFrame:
     """The rows, with all their columns, in which `find_contamination` hits no word."""
-    keyed = docs.select(document_key(docs).alias("doc_id"), "text")
-    hit = find_contamination(keyed, benchmark, winnowing).where("n_hit > 0")
-    flagged = store(hit.select(F.col("doc_id").alias("doc_key")))
+    flagged = _search(docs, benchmark, winnowing)[1].select("doc_key")
     return docs.join(flagged, document_key(docs) == flagged["doc_key"], "left_anti")
 
 
+def _search(
+    docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's word count, and for each `doc_key` with hits, its hit words and their items."""
+    windows = store(_item_windows(benchmark, winnowing).distinct())
+    sizes = dict(windows.groupBy("size").count().collect())
+    bitmap = _fingerprint_bitmap(windows, sum(sizes.values()))
+    probed = store(_probe(docs, bitmap, sorted(sizes), winnowing))
+    matched = join_lookup(probed.where("words IS NOT NULL"), windows, ["fingerprint", "words"])
+    covered = F.transform(
+        F.collect_set(F.struct("start", "size")),
+        lambda hit: F.sequence(hit.start, hit.start + hit["size"] - 1),
+    )
+    hits = matched.groupBy("doc_key").agg(
+        F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    )
+    return probed.where("n_words IS NOT NULL"), store(hits)
+
+
 def _words(text: pa.Array) -> Words:
     return Texts(pc.ascii_lower(text)).words(LOWER_ALPHANUMERIC)
 
@@ -153,14 +152,11 @@ def _probe(
         for batch in batches.resized(parts, batches.BATCH_BYTES):
             words = _words(batch["text"])
             hashes = words.hashes()
-            # These rows match no window; their fingerprint only spreads them over the join's tasks.
             yield {
                 "doc_key": batch["doc_key"],
                 "doc_id": batch["doc_id"],
                 "n_words": words.counts(),
-                "start": pa.nulls(batch.num_rows),
-                "fingerprint": np.frombuffer(Texts(batch["doc_key"]).data, np.int64)[::2],
-                "words": pa.nulls(batch.num_rows),
+                **dict.fromkeys(("start", "fingerprint", "words"), pa.nulls(batch.num_rows)),
             }
             for size in sizes:
                 all_starts, fingerprints = suspects(words, hashes, size)
@@ -177,10 +173,7 @@ def _probe(
                     }
 
     keyed = docs.select(document_key(docs).alias("doc_key"), "doc_id", "text")
-    schema = (
-        f"doc_key binary, doc_id {keyed.schema['doc_id'].dataType.simpleString()}, n_words long, "
-        "start long, fingerprint long, words binary"
-    )
+    schema = "doc_key binary, doc_id long, n_words long, start long, fingerprint long, words binary"
     return batches.map_partitions(keyed, task, schema)
 
 
