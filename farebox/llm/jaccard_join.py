@@ -48,12 +48,14 @@ class JaccardJoin:
 
     Words are parted by ASCII white space, and A-Z match a-z. A shorter text is one shingle; a text
     without words has none and links with nothing. `region_load` is about the most shingles that a
-    task holds for each side of a region. It does not affect the result.
+    task holds for each side of a region, and `block_bytes` the text that it shingles at a time.
+    Neither affects the result.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
     region_load: int = 1_000_000
+    block_bytes: int = batches.BATCH_BYTES
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.similarity <= 1:
@@ -74,7 +76,7 @@ def similarity_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Dat
     only an id do not. Other columns are ignored.
     """
     with scratch_folder(docs.sparkSession) as folder:
-        grouped = _group(Blocks.pack(_identified(docs), folder), join, folder)
+        grouped = _group(Blocks.pack(_identified(docs), folder, join.block_bytes), join, folder)
         component = F.col("leader.doc_id").alias("component_id")
         return store(grouped.select("node.doc_id", "n_shingles", component, "n_links"))
 
@@ -88,7 +90,8 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     names = [name if name == "text" else f"_{at}" for at, name in enumerate(docs.columns)]
     renamed = docs.toDF(*names)
     with_id = renamed.withColumn("doc_id", F.col(names[docs.columns.index("doc_id")]))
-    blocks = Blocks.pack(_identified(with_id, *(name for name in names if name != "text")))
+    identified = _identified(with_id, *(name for name in names if name != "text"))
+    blocks = Blocks.pack(identified, block_bytes=join.block_bytes)
     with scratch_folder(docs.sparkSession) as folder:
         led = _group(blocks, join, folder).where("node != leader")
         surplus = store(led.select("node.block", "node.row"))
@@ -206,7 +209,8 @@ def _regions(members: DataFrame, join: JaccardJoin, folder: str) -> DataFrame:
         finished.append(measured.where(fits))
         if loads.where(~fits).isEmpty():
             return union_all(finished)
-        members = store(_split(Blocks.pack(measured.where(~fits), folder), depth, join), folder)
+        crowded = Blocks.pack(measured.where(~fits), folder, join.block_bytes)
+        members = store(_split(crowded, depth, join), folder)
 
 
 def _sets_in(rows: pa.RecordBatch) -> Sets:

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.errors import SettingError
 from farebox.llm import arrays, batches, crf
 from farebox.llm.batches import Columns
 from farebox.llm.training import Adam, SampleBound, bounded_sample, sampled_keys
@@ -22,6 +23,8 @@ from farebox.llm.words import Texts, Words, byte_set
 UNDETERMINED = "und"
 # A longer text is labelled as consecutive chains of this many words.
 CHAIN_WORDS = 512
+# Keeps the weights, which are broadcast, within 64 MB.
+MAX_LANGUAGES = 256
 
 _ASCII_LETTERS = byte_set(string.ascii_letters.encode())
 _AFFIX_BYTES = (1, 2, 3, 4)
@@ -83,6 +86,8 @@ def train_language_model(docs: DataFrame, bound: SampleBound = SampleBound(2000)
     sample = sample.filter(_letter_words(sample["text"]).counts() > 0).sort_by("lang")
     words, names = _letter_words(sample["text"]), sample["lang"].dictionary_encode()
     labels, count = np.repeat(names.indices.to_numpy(), words.counts()), len(names.dictionary)
+    if count > MAX_LANGUAGES:
+        raise SettingError(f"At most {MAX_LANGUAGES} languages can be learned, not {count}")
     model = LanguageModel(
         names.dictionary.to_pylist(),
         *_lexicon(words, labels, count),

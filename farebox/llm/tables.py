@@ -11,6 +11,8 @@ from farebox.sources.workspace import run_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+_WORTH_FREEING_BYTES = 8 * 1024 * 1024
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts of the corpus, with the language and the host that each is filed under."""
@@ -53,5 +55,6 @@ def store(rows: DataFrame, folder: str | None = None, **options: str) -> DataFra
     rows.write.options(**{"compression": "zstd", **options}).parquet(path)
     # Spark frees the shuffle files behind the table only when the JVM collects their plan, which
     # it may put off for half an hour. Meanwhile the next step's files would pile on top.
-    spark._jvm.System.gc()
+    if files.size_bytes(spark, path) > _WORTH_FREEING_BYTES:
+        spark._jvm.System.gc()
     return spark.read.schema(rows.schema).parquet(files.literal(path))

@@ -27,7 +27,7 @@ def corpus_with_copies():
     return with_odd_rows(texts)
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(4, 0.85, region_load=5000)])
+@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(4, 0.85, 5000, block_bytes=20_000)])
 def test_groups_and_link_counts_equal_a_comparison_of_all_pairs(spark, monkeypatch, join):
     monkeypatch.setattr(jaccard_join, "_SMALLEST_SHARE", 100)
     rows = corpus_with_copies()

@@ -8,11 +8,13 @@ import zlib
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from farebox.llm import queries
 from tests.llm import brute_force
 from tests.llm.test_pii import plain_base_spans
+from tests.stopping import lose_executor_data
 
 
 def digest(content):
@@ -98,3 +100,21 @@ def test_page_texts(spark, sample_dir):
     pages = table(sample_dir, "pages", "page_id", "url", "html")
     expected = [(at, url, article(page), len(article(page))) for at, url, page in pages]
     assert sorted(queries.page_texts(spark, sample_dir).collect()) == expected
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.benchmark_contamination, queries.near_duplicate_groups, queries.repeated_passages],
+)
+def test_results_stand_although_executors_keep_being_lost(spark, small_dir, monkeypatch, query):
+    expected, write = sorted(query(spark, small_dir).collect()), DataFrameWriter.parquet
+
+    def write_after_a_loss(*args, **options):
+        lose_executor_data(spark)
+        write(*args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_after_a_loss)
+    result = query(spark, small_dir)
+    for _ in range(2):
+        assert sorted(result.collect()) == expected
+        lose_executor_data(spark)
