@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -33,7 +34,13 @@ def map_partitions(
     """The rows that `task` yields, as columns by name, from the batches of each partition."""
     set_defaults(rows.sparkSession, SMALL_TRANSFERS)
     layout = arrow_schema(schema)
-    return rows.mapInArrow(lambda parts: (to_batch(made, layout) for made in task(parts)), schema)
+
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(partial(to_batch, schema=layout), task(parts))
+        # Workers are reused, and Arrow would keep this task's buffers through all later stages.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_batches(

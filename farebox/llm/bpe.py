@@ -18,7 +18,7 @@ from farebox.llm.vocabulary import SPECIAL_MARK, Vocabulary
 from farebox.llm.words import Texts
 
 # Larger batches share the work on each rank among more words.
-_INDEX_BYTES = 4 * batches.BATCH_BYTES
+_INDEX_BYTES = 2 * batches.BATCH_BYTES
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -41,21 +41,40 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     If the file names no decoder, that is the tokens joined by spaces. Null and unknown ids are
     skipped, a null list gives the empty text, and broken characters become U+FFFD.
     """
-    spellings = pa.array([*vocabulary.spellings(), None], pa.binary())
-    shared = encoded.sparkSession.sparkContext.broadcast(spellings)
-    separator, unknown = b"" if vocabulary.decodes_bytes else b" ", len(spellings) - 1
+    shared = batches.broadcast_model(encoded.sparkSession, vocabulary)
 
     def kernel(token_ids: pa.Array) -> Columns:
-        ids = token_ids.flatten().fill_null(unknown).to_numpy()
-        tokens = shared.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        offsets = arrays.offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())
-        offsets -= np.searchsorted(pc.indices_nonzero(tokens.is_null()).to_numpy(), offsets)
-        joined = pc.binary_join(arrays.lists(tokens.drop_null(), offsets), separator)
-        return {"decoded": [content.decode(errors="replace") for content in joined.to_pylist()]}
+        return {"decoded": decode_ids(token_ids, shared.value)}
 
     return batches.extend(encoded, ["token_ids"], kernel, "decoded string")
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode` and then `decode`, with one Python worker per task where these would take two."""
+    shared = batches.broadcast_model(docs.sparkSession, vocabulary)
+
+    def kernel(text: pa.Array) -> Columns:
+        token_ids = encode_texts(text, shared.value)
+        return {"token_ids": token_ids, "decoded": decode_ids(token_ids, shared.value)}
+
+    schema = "token_ids array<int>, decoded string"
+    return batches.extend(docs, ["text"], kernel, schema, _INDEX_BYTES)
+
+
+def decode_ids(token_ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """The texts for a batch of lists of token ids."""
+    unknown = len(vocabulary.spellings) - 1
+    ids = token_ids.flatten().fill_null(unknown).to_numpy()
+    tokens = vocabulary.spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+    offsets = arrays.offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())
+    offsets -= np.searchsorted(pc.indices_nonzero(tokens.is_null()).to_numpy(), offsets)
+    by_text = arrays.lists(tokens.drop_null(), offsets)
+    if not vocabulary.decodes_bytes:
+        return pc.binary_join(by_text, b" ").cast(pa.string())
+    joined = pc.binary_join(by_text, b"").to_pylist()
+    return pa.array([content.decode(errors="replace") for content in joined], pa.string())
+
+
 def encode_texts(text: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The lists of token ids for a batch of texts. Equal pieces and words are worked on once."""
     pieces, first_pieces = _pieces(Texts(text), vocabulary.splitter.parts_at_spaces)

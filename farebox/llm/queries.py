@@ -68,9 +68,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids, and the text that they decode to."""
-    vocabulary = default_vocabulary()
-    encoded = bpe.encode(_texts(spark, data_dir), vocabulary).drop("text")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(_texts(spark, data_dir), default_vocabulary()).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         _digest(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),

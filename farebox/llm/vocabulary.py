@@ -8,6 +8,7 @@ from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import regex
 import tokenizers
 
@@ -50,7 +51,7 @@ class Vocabulary:
         self.byte_ids = np.array([ids[letter] for letter in alphabet], np.int32)
         self.last_byte_ids = np.array([ids[letter + ending] for letter in alphabet], np.int32)
         self.special_ids = {token["content"]: token["id"] for token in added}
-        self.tokens = {number: token for token, number in (ids | self.special_ids).items()}
+        self.spellings = self._spellings(ids | self.special_ids)
 
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         rules = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
@@ -58,16 +59,16 @@ class Vocabulary:
         _require(self.merges.builds_upwards(), "order of merges")
         self.splitter = WordSplitter(spec)
 
-    def spellings(self) -> list[bytes | None]:
-        """What each id decodes to; None for an id that no token has."""
+    def _spellings(self, ids: dict[str, int]) -> pa.Array:
+        """What each id decodes to; null for an id that no token has, as for the last one."""
 
         def spelling(token: str) -> bytes:
             if self.decodes_bytes and all(letter in BYTE_OF_CHARACTER for letter in token):
                 return bytes(map(BYTE_OF_CHARACTER.get, token))
             return token.encode()
 
-        tokens = map(self.tokens.get, range(max(self.tokens) + 1))
-        return [None if token is None else spelling(token) for token in tokens]
+        by_id = {number: spelling(token) for token, number in ids.items()}
+        return pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
 
 
 class WordSplitter:
