@@ -39,8 +39,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add `token_ids`, the text that they give back as `decoded`, and `n_tokens`."""
-    vocabulary = default_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, default_vocabulary())
     return decoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
