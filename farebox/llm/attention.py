@@ -75,7 +75,9 @@ class AttentionNetwork(NamedTuple):
         ]
 
 
-def train_network(features: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> AttentionNetwork:
+def train_network(
+    features: np.ndarray, offsets: np.ndarray, labels: np.ndarray
+) -> AttentionNetwork:
     """Learn from one 0/1 label per bag. Without any bags, the network scores everything 0.5."""
     rng = np.random.default_rng(0)
 

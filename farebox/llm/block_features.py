@@ -82,11 +82,12 @@ def _zones(page: Page) -> dict[Element, _Zone]:
     for element in page.elements:
         tag, names, outer = element.tag, element.names, zones[element.parent]
         is_header = tag == "header" or "header" in names
+        of_article = outer.article or outer.main or bool(names & _CONTENT_NAMES - {"main"})
         furniture = (
             tag in _FURNITURE_TAGS
             or tag == "form"
             or not names.isdisjoint(_FURNITURE_NAMES)
-            or (is_header and not (outer.article or outer.main or names & _CONTENT_NAMES - {"main"}))
+            or (is_header and not of_article)
             # The standard gives an article inside another the meaning of a comment on it.
             or (tag == "article" and outer.article)
         )

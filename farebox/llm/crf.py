@@ -20,7 +20,9 @@ def potentials(scores: np.ndarray) -> np.ndarray:
     return np.exp(np.maximum(by_label - by_label.max(axis=0), -30))
 
 
-def forward_backward(factors: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> Posterior:
+def forward_backward(
+    factors: np.ndarray, transitions: np.ndarray, offsets: np.ndarray
+) -> Posterior:
     """Infer the labels of the chains that `offsets` cuts, given transition scores (from, to).
 
     Positions are laid out step by step with the longest chains first, so that one matrix product

@@ -144,5 +144,5 @@ class Page:
 
 
 def _decoded(raw: str) -> str:
-    """Decode character references. Overlong numbers are cut first, as Python refuses to read them."""
+    """Decode character references. Overlong numbers, which Python refuses, are cut first."""
     return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", raw) if "&#" in raw else raw)

@@ -36,12 +36,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Of responses with one date, the greatest record id counts, then the greatest hash of the
     content. A repeated revisit is returned as often as it came. Other columns are ignored.
     """
-    is_revisit = (F.col("warc_type") == "revisit") & F.col("profile").contains("server-not-modified")
-    is_full = (F.col("warc_type") == "response") & (F.col("status") == 200) & F.isnull("truncated")
+    kind = F.col("warc_type")
+    is_revisit = (kind == "revisit") & F.col("profile").contains("server-not-modified")
+    is_full = (kind == "response") & (F.col("status") == 200) & F.isnull("truncated")
     captures = records.where(is_revisit | is_full).select(
         *("record_id", "url", "date", "headers", "payload"),
         canonical_url(F.col("url")).alias("canonical_url"),
-        (F.col("warc_type") == "response").alias("is_response"),
+        (kind == "response").alias("is_response"),
         F.hash("headers", "payload").alias("content_hash"),
         F.monotonically_increasing_id().alias("row"),
     )

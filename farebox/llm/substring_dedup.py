@@ -105,7 +105,7 @@ def _in_corpus_order(rows: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _stretches(texts: Texts, window: int) -> _Stretches:
-    """Cut all windows into stretches. An anchor is a quarter of a window; the leftmost wins ties."""
+    """Cut all windows into stretches. An anchor is a quarter of a window; ties go to the left."""
     length = max((window - 1) // 4, 1)
     count = max(len(texts.data) - length + 1, 0)
     ranked = np.zeros(count, np.uint64)

@@ -14,7 +14,7 @@ from farebox.errors import SettingError
 from farebox.frames import small_frame
 from farebox.llm import bpe
 from farebox.llm.vocabulary import Vocabulary
-from tests.llm.corpora import frame, prose, with_odd_rows
+from tests.llm.corpora import frame, in_order, prose, with_odd_rows
 
 PIECES = ["a", "aa", "é", "Σ", "İ", " ", "\n", "'s", "'LL", "1", "!", "<|endoftext|>", "😀"]
 
@@ -48,11 +48,12 @@ def test_every_character_of_the_basic_plane_is_treated_as_the_library_treats_it(
 
 def test_whole_documents_are_encoded_and_decoded_as_by_the_library(spark, pair):
     vocabulary, library = pair
-    texts = ["It's <|startoftext|>x<|ENDOFTEXT|>", "ab" * 3000, "é", prose(random.Random(1), 50_000)]
-    rows = with_odd_rows(texts)
+    texts = ["It's <|startoftext|>x<|ENDOFTEXT|>", "ab" * 3000, "é"]
+    rows = with_odd_rows([*texts, prose(random.Random(1), 50_000)])
     docs = frame(spark, rows).withColumn("token_ids", F.lit("mine"))
     found = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect()
     assert len(found) == len(rows)
+    assert in_order(bpe.round_trip(docs, vocabulary).collect()) == in_order(found)
     for row in found:
         assert row.token_ids == library.encode(row.text or "", add_special_tokens=False).ids
         assert row.decoded == library.decode(row.token_ids, skip_special_tokens=False)

@@ -10,7 +10,11 @@ from farebox.llm.language import drop_unidentified, identify_language, train_lan
 from tests.llm.corpora import frame, with_odd_rows
 
 # Three invented languages, which all have the word "ok".
-SYLLABLES = {"ka": "ka ki ro mu te".split(), "zé": "zé lü ô pha xi".split(), "да": ["да", "но", "ри"]}
+SYLLABLES = {
+    "ka": ["ka", "ki", "ro", "mu", "te"],
+    "zé": ["zé", "lü", "ô", "pha", "xi"],
+    "да": ["да", "но", "ри"],
+}
 
 
 def speech(rng, language, words):

@@ -20,8 +20,8 @@ PAGES = "page_id long, url string, html string"
 LONG = "The ferry left the harbour at dawn and nobody on board knew where it was bound that day."
 MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "About us"))
 
-MARKED = f"""<!DOCTYPE html><html><head><title>Ferry &amp; fog</title><style>p {{ margin: 0 }}</style>
-<script>var end = "</p><p>code";</script></head><body class="has-sidebar">
+MARKED = f"""<!DOCTYPE html><html><head><title>Ferry &amp; fog</title>
+<style>p {{ margin: 0 }}</style><script>var end = "</p><p>code";</script></head><body class="has-sidebar">
 <header><h1>The Daily Site</h1></header><nav><ul>{MENU}</ul></nav>
 <div class="cookie-notice"><p>{LONG}</p></div><!-- <p>gone</p> -->
 <form id="page"><main><article class="post comments-open"><header><h1>Ferry &amp; fog</h1></header>
@@ -63,9 +63,9 @@ def weights(request, spark, sample_dir):
     return trained
 
 
-@pytest.mark.parametrize("page, blocks", [(MARKED, MARKED_TEXT), (UNMARKED, UNMARKED_TEXT)], ids=len)
-def test_only_the_article_is_kept(weights, page, blocks):
-    assert main_text(page, weights).split("\n\n") == blocks
+def test_only_the_article_is_kept(weights):
+    assert main_text(MARKED, weights).split("\n\n") == MARKED_TEXT
+    assert main_text(UNMARKED, weights).split("\n\n") == UNMARKED_TEXT
 
 
 def test_odd_pages(spark):

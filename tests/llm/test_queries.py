@@ -1,4 +1,4 @@
-"""The ready-made reports on a whole sample corpus, against plain restatements or held-out labels."""
+"""The ready-made reports on a sample corpus, against plain restatements or held-out labels."""
 
 import hashlib
 import html
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from farebox.llm import queries
+from farebox.llm.pii_patterns import BASE_KINDS
 from tests.llm import brute_force
 from tests.llm.test_pii import plain_base_spans
 from tests.stopping import lose_executor_data
@@ -45,7 +46,8 @@ def test_line_quality(spark, sample_dir, rows):
 
 
 def test_near_duplicate_groups(spark, small_dir):
-    expected = brute_force.similarity_groups(table(small_dir, "documents", "doc_id", "text"), 4, 0.85)
+    texts = table(small_dir, "documents", "doc_id", "text")
+    expected = brute_force.similarity_groups(texts, 4, 0.85)
     assert sorted(queries.near_duplicate_groups(spark, small_dir).collect()) == expected
 
 
@@ -85,7 +87,7 @@ def test_personal_data(spark, sample_dir, rows):
     found = sorted(queries.personal_data(spark, sample_dir).collect())
     for row, (at, text) in zip(found, rows, strict=True):
         base = [":".join(map(str, span)) for span in plain_base_spans(text)]
-        counts = [sum(s.startswith(kind) for s in base) for kind in ("email", "ip", "card", "phone")]
+        counts = [sum(span.startswith(kind) for span in base) for kind in BASE_KINDS]
         assert row[:6] == (at, *counts, digest(",".join(base)))
         assert set(base) <= set(row.spans.split(","))
         assert bool(row.spans) == bool(base or re.search(r"(?i)\d{16}|token = ", text))

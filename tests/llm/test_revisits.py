@@ -109,7 +109,7 @@ def test_canonical_urls(spark):
 
 def test_plain_and_gzipped_files_are_read_by_their_stated_lengths(spark, tmp_path):
     nested = b"\x00\xff\r\n\r\n" + response("inner", "http://h/", 1)
-    records = [record("response", "a", "http://h/", 1, 200, [], nested), revisit("b", "http://h", 2)]
+    records = [record("response", "a", "http://h", 1, 200, [], nested), revisit("b", "http://h", 2)]
     (tmp_path / "plain.warc").write_bytes(b"".join(records))
     (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     found = read_warc(spark, str(tmp_path)).select("record_id", "status", "payload").collect()
