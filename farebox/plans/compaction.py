@@ -85,7 +85,9 @@ def compact_processed(
     return contents.join(layouts, "pickup_month")
 
 
-def _rewrite(spark: SparkSession, month: str, copy: str, before: _Layout, target_bytes: int) -> None:
+def _rewrite(
+    spark: SparkSession, month: str, copy: str, before: _Layout, target_bytes: int
+) -> None:
     """Write the month to `copy` in ranges of pickup time; `row_id` lets a range end among ties."""
     trips = spark.read.option("mergeSchema", "true").parquet(files.literal(month))
     written = before

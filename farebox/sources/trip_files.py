@@ -1,8 +1,8 @@
 """Monthly trip files: finding them, checking them and reading them as one table.
 
 A monthly file is a Parquet file or a folder of Parquet parts. Publishers change column types and
-capitals from month to month, so every part is checked, and those of each schema are read by a scan of
-their own and then aligned. The plan grows with the number of schemas, not of files.
+capitals from month to month, so every part is checked, and those of each schema are read by a scan
+of their own and then aligned. The plan grows with the number of schemas, not of files.
 """
 
 from collections import defaultdict

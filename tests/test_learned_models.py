@@ -118,8 +118,8 @@ def test_ten_thousand_rows_are_enough_for_the_network_to_beat_a_line(spark, data
 
 
 def test_the_forest_does_not_depend_on_how_rows_are_stored(spark, sample_dir, scattered_dir):
-    first, second = (models.tree_fare_model(spark, d).collect() for d in (sample_dir, scattered_dir))
-    assert_same_rows(first, second)
+    first, second = (models.tree_fare_model(spark, data) for data in (sample_dir, scattered_dir))
+    assert_same_rows(first.collect(), second.collect())
 
 
 def test_the_network_trains_on_fewer_rows_than_shards(spark):

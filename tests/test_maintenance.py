@@ -27,8 +27,8 @@ def test_gaps_are_filled_with_lower_medians_of_routes_that_have_enough_trips(spa
     rows += [trip(trip_distance=0, pulocationid=9), trip(passenger_count=0, fare_amount=-1)]
     source = store(tmp_path / "raw.parquet", rows)
     repaired = processing.repair_trips(spark, source, f"{tmp_path}/out", min_route_trips=4)
-    shown = ("row_id", "passenger_count", "trip_distance", "trip_duration_minutes", "filled_columns")
-    assert sorted(repaired.select(*shown).collect()) == [
+    shown = ("row_id", "passenger_count", "trip_distance", "trip_duration_minutes")
+    assert sorted(repaired.select(*shown, "filled_columns").collect()) == [
         (4, 2, 2, 20, ["passenger_count", "trip_distance", "tpep_dropoff_datetime"]),
         (5, 2, 3, 20, ["passenger_count"]),
     ]
