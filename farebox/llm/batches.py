@@ -63,7 +63,7 @@ def extend(
     """
     added = StructType.fromDDL(schema)
     names = [name.lower() for name in rows.columns]
-    wanted = [names.index(name) for name in inputs]
+    wanted = [names.index(name.lower()) for name in inputs]
     kept = [place for place, name in enumerate(names) if name not in added.names]
     passed = [StructField(f"_{place}", rows.schema[place].dataType) for place in kept]
 

@@ -3,66 +3,65 @@
 import math
 import re
 from collections import Counter
-from typing import NamedTuple
+from collections.abc import Iterable
 
-from farebox.llm.html_blocks import HEADINGS, Element, Page
+from farebox.llm.html_blocks import HEADINGS, Block, Element, Page
 
 # Each feature's log odds in favour of content before any training. The markup features come first.
 MARKUP_PRIOR = {"in_article": 7.0, "beside_article": -7.0, "in_furniture": -18.0}
 PRIOR = MARKUP_PRIOR | {
-    "constant": -3.0,
+    "constant": -4.5,
     "named_as_content": 1.5,
     "link_share": -5.0,
     "log_words": 0.6,
     "ends_sentence": 0.7,
     "paragraph": 1.0,
     "heading": 1.5,
-    "repeats_title": 2.0,
-    "legal_wording": -3.0,
-    "parent_share_of_prose": 2.5,
+    "repeats_title": 3.0,
+    "legal_wording": -4.0,
+    "parent_share_of_prose": 1.0,
+    "in_box_of_prose": 4.0,
 }
 
 # Tags, and words in class, id or role, by which sites commonly mark the parts of a page.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disqus foot
-    footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related replies reply search share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
+    disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo recommended related replies reply search share sharing side sidebar
+    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-_CONTENT_NAMES = frozenset("article body content entry main post story text".split())
+_CONTENT_NAMES = frozenset("article body content entry post story text".split())
+_LAYOUT_NAMES = frozenset("has layout no page with without".split())
 _LEGAL_WORDING = re.compile(r"©|all rights reserved|cookies|privacy policy|terms of (use|service)")
+_FURNITURE_HEADING = re.compile(
+    r"(?i)(\d+ |reader |leave a )?(comments?|reply|replies|responses)|related( \w+)?"
+)
 
-
-class _Zone(NamedTuple):
-    """What an element's ancestors, and the element itself, say about the text inside it."""
-
-    article: bool = False
-    main: bool = False
-    furniture: bool = False
-    named_as_content: bool = False
+# The share of a page's prose from which an element may be taken for the article, or a part of it.
+_SUBSTANTIAL_SHARE = 0.25
 
 
 def block_features(page: Page) -> list[tuple]:
     """For each block, the features in the order of `PRIOR`."""
-    zones = _zones(page)
-    placed = [(block, zones[block.element]) for block in page.blocks]
-    prose = Counter()
-    for block, zone in placed:
-        if not zone.furniture:
-            prose[block.element.box.parent] += len(block.text) * (1 - block.link_share)
-    all_prose = max(prose.total(), 1)
-    # The article is what <article> holds or, failing that, <main>.
-    open_zones = {zone for _, zone in placed if not zone.furniture}
-    article = {zone for zone in open_zones if zone.article} or {z for z in open_zones if z.main}
+    furniture = _furniture(page)
+    open_blocks = [block for block in page.blocks if block.element not in furniture]
+    article = _inside(page, _marked_as_article(page, open_blocks)) - furniture
+    named_as_content = _inside(page, (e for e in page.elements if e.names & _CONTENT_NAMES))
+    parents, by_parent = _parents(page), Counter()
+    for block in open_blocks:
+        by_parent[parents[block.element.box]] += _prose(block)
+    prose = max(by_parent.total(), 1)
+    enough = min(_SUBSTANTIAL_SHARE * prose, max(by_parent.values(), default=0) / 3)
+    in_box_of_prose = _inside(page, (box for box, chars in by_parent.items() if chars > enough))
     return [
         (
-            zone in article,
-            bool(article) and zone not in article,
-            zone.furniture,
+            block.element in article,
+            bool(article) and block.element not in article,
+            block.element in furniture,
             1,
-            zone.named_as_content,
+            block.element in named_as_content,
             block.link_share,
             math.log(min(block.text.count(" ") + 1, 100)),
             block.text[-1] in ".!?。…\"”»",
@@ -70,58 +69,110 @@ def block_features(page: Page) -> list[tuple]:
             block.element.box.tag in HEADINGS,
             2 * len(block.text) >= len(page.title) and block.text in page.title,
             len(block.text) < 300 and bool(_LEGAL_WORDING.search(block.text.lower())),
-            prose[block.element.box.parent] / all_prose,
+            by_parent[parents[block.element.box]] / prose,
+            block.element in in_box_of_prose,
         )
-        for block, zone in placed
+        for block in page.blocks
     ]
 
 
-def _zones(page: Page) -> dict[Element, _Zone]:
-    wrappers = _wrappers(page)
-    zones = {None: _Zone()}
-    for element in page.elements:
-        tag, names, outer = element.tag, element.names, zones[element.parent]
-        is_header = tag == "header" or "header" in names
-        of_article = outer.article or outer.main or bool(names & _CONTENT_NAMES - {"main"})
-        furniture = (
-            tag in _FURNITURE_TAGS
-            or tag == "form"
-            or not names.isdisjoint(_FURNITURE_NAMES)
-            or (is_header and not of_article)
+def _furniture(page: Page) -> set[Element]:
+    """The elements that lie in a menu, header, footer, form, advert, notice or comment."""
+    in_article = _inside(page, (e for e in page.elements if e.landmark == "article"))
+    in_landmark = _inside(page, (e for e in page.elements if e.landmark))
+    headed_as_furniture = {
+        block.element.box.parent
+        for block in page.blocks
+        if block.element.box.tag in HEADINGS and _FURNITURE_HEADING.fullmatch(block.text)
+    }
+
+    def is_marked(element: Element) -> bool:
+        if element.tag == "header" or "header" in element.names:
+            if element not in in_landmark and not element.names & _CONTENT_NAMES:
+                return True
+        return (
+            element.tag in _FURNITURE_TAGS
+            or element.tag == "form"
+            or not element.names.isdisjoint(_FURNITURE_NAMES)
+            or (element in headed_as_furniture and not element.landmark)
             # The standard gives an article inside another the meaning of a comment on it.
-            or (tag == "article" and outer.article)
-        )
-        zones[element] = _Zone(
-            outer.article or tag == "article",
-            outer.main or tag == "main",
-            outer.furniture or (furniture and element not in wrappers),
-            outer.named_as_content or not names.isdisjoint(_CONTENT_NAMES),
+            or (element.landmark == "article" and element.parent in in_article)
         )
-    return zones
+
+    return _inside(page, set(filter(is_marked, page.elements)) - _wrappers(page))
 
 
 def _wrappers(page: Page) -> set[Element]:
     """Elements that enclose the article, and so are no furniture even if called `with-sidebar`."""
-    chars = Counter()
-    for block in page.blocks:
-        chars[block.element] += len(block.text)
-    total, with_headline, with_landmark = chars.total(), set(), set()
-    for element in reversed(page.elements):
-        chars[element.parent] += chars[element]
-        if element.tag in _FURNITURE_TAGS:
-            continue
-        if element.tag == "h1" or element in with_headline:
-            with_headline.add(element.parent)
-        is_landmark = element.tag == "main" or element.tag == "article" and element in with_headline
-        if is_landmark or element in with_landmark:
-            with_landmark.update((element, element.parent))
-    return {
-        element
-        for element in page.elements
-        if element.tag not in _FURNITURE_TAGS
-        and (
-            element.tag in ("html", "body")
-            or element in with_landmark
-            or (element in with_headline and 2 * chars[element] > total)
-        )
+    certain = _inside(page, (e for e in page.elements if e.tag in _FURNITURE_TAGS))
+    doubtful = [element for element in page.elements if element not in certain]
+    with_headline = _around(e for e in doubtful if e.tag == "h1")
+    with_landmark = _around(
+        e for e in doubtful if e.landmark == "main" or (e.landmark and e in with_headline)
+    )
+    share = _shares_of_prose(page, page.blocks)
+    return with_landmark | {
+        e
+        for e in doubtful
+        if e.tag in ("html", "body")
+        or (share[e] > 0.5 and e in with_headline)
+        or (share[e] > 0.8 and not with_headline and (e.tag == "form" or e.names & _LAYOUT_NAMES))
     }
+
+
+def _marked_as_article(page: Page, open_blocks: list[Block]) -> list[Element]:
+    """The articles with a headline, or else the substantial ones, or else the main element.
+
+    The page's first headline goes with them wherever it stands.
+    """
+    share = _shares_of_prose(page, open_blocks)
+    headlines = [block.element.box for block in open_blocks if block.element.box.tag == "h1"]
+    if headed := [element for element in _around(headlines) if element.landmark == "article"]:
+        return headed
+    for landmark, least in (("article", _SUBSTANTIAL_SHARE), ("main", 0)):
+        if found := [e for e in page.elements if e.landmark == landmark and share[e] > least]:
+            return found + headlines[:1]
+    return []
+
+
+def _parents(page: Page) -> dict[Element, Element | None]:
+    """Each element's parent, looking past those that wrap nothing else."""
+    children, parents = Counter(element.parent for element in page.elements), {None: None}
+    for element in page.elements:
+        is_only_child = children[element.parent] == 1
+        parents[element] = parents[element.parent] if is_only_child else element.parent
+    return parents
+
+
+def _prose(block: Block) -> float:
+    return len(block.text) * (1 - block.link_share)
+
+
+def _shares_of_prose(page: Page, blocks: list[Block]) -> Counter:
+    """How much of these blocks' unlinked text lies in each element."""
+    shares, total = Counter(), max(sum(map(_prose, blocks)), 1)
+    for block in blocks:
+        shares[block.element] += _prose(block) / total
+    for element in reversed(page.elements):
+        if element in shares:
+            shares[element.parent] += shares[element]
+    return shares
+
+
+def _inside(page: Page, roots: Iterable[Element | None]) -> set[Element]:
+    """These elements and all that they contain."""
+    found = set(roots)
+    for element in page.elements if found else ():
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
+def _around(leaves: Iterable[Element]) -> set[Element]:
+    """These elements and all that contain them."""
+    found = set()
+    for element in leaves:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found

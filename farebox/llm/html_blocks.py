@@ -14,6 +14,7 @@ _BLOCK_LEVEL = HEADINGS | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
+_LANDMARKS = ("article", "main")
 _RAW_TEXT_ENDS = {
     name: re.compile(rf"</{name}(?![^\s/>])[^>]*+>?|\Z", re.IGNORECASE)
     for name in "iframe noembed noframes noscript script style textarea title".split()
@@ -39,12 +40,16 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """`names` are the words of its class, id and role; `box` is the nearest block-level element."""
+    """`names` are the words of its class, id and role; `box` is the nearest block-level element.
+
+    `landmark` is `article` or `main` if its tag or role says so.
+    """
 
     tag: str
     parent: "Element | None"
     depth: int
     names: frozenset[str] = frozenset()
+    landmark: str | None = None
     hidden: bool = False
     in_link: bool = False
     box: "Element | None" = None
@@ -104,13 +109,16 @@ class Page:
         element = Element(tag, parent, parent.depth + 1)
         element.box = element if tag in _BLOCK_LEVEL else parent.box
         element.hidden, element.in_link = parent.hidden or tag in _UNSEEN, parent.in_link
+        role = tag
         if attributes:
             given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
             labels = " ".join(given.get(name, "") for name in ("class", "id", "role"))
             element.names = frozenset(map(str.lower, _NAME_PART.findall(labels)))
+            role = given.get("role", tag).strip("\"'").lower()
             element.in_link |= tag == "a" and "href" in given
             if "hidden" in given or _HIDING_STYLE.search(given.get("style", "")):
                 element.hidden |= tag not in ("html", "body")
+        element.landmark = next((name for name in _LANDMARKS if name in (tag, role)), None)
         self.elements.append(element)
         self._open[tag].append(element)
         self._current = element

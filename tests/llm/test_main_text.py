@@ -21,7 +21,8 @@ LONG = "The ferry left the harbour at dawn and nobody on board knew where it was
 MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "About us"))
 
 MARKED = f"""<!DOCTYPE html><html><head><title>Ferry &amp; fog</title>
-<style>p {{ margin: 0 }}</style><script>var end = "</p><p>code";</script></head><body class="has-sidebar">
+<style>p {{ margin: 0 }}</style><script>var end = "</p><p>code";</script></head>
+<body class="has-sidebar">
 <header><h1>The Daily Site</h1></header><nav><ul>{MENU}</ul></nav>
 <div class="cookie-notice"><p>{LONG}</p></div><!-- <p>gone</p> -->
 <form id="page"><main><article class="post comments-open"><header><h1>Ferry &amp; fog</h1></header>
@@ -68,6 +69,25 @@ def test_only_the_article_is_kept(weights):
     assert main_text(UNMARKED, weights).split("\n\n") == UNMARKED_TEXT
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div id=header>{menu}</div><div>{story}</div><div class=side><p>{junk}</div>",
+        "<table><tr><td>{menu}<td>{story}<td>{junk}<tr><td>&copy; Site</table>",
+        "<main>{story}<section><h2>3 Comments</h2><p>{junk}</section></main>",
+        "<div>{story}</div><div><article><h3><a href=x>Other</a></h3><p>Teaser.</article></div>",
+        "<article>{story}</article><article><p>{junk}</article><article><p>{junk}</article>",
+        "<div role=main>{story}</div><div><p>{junk}<p>{junk}</div>",
+        "<div class='layout with-sidebar'><div>{story}</div><div class=sidebar>{junk}</div></div>",
+        "<form>{menu}<div>{story}</div></form>",
+    ],
+)
+def test_the_article_is_found_in_common_layouts(weights, layout):
+    story = f"<h1>Fog</h1><p>{LONG * 3}</p><ul><li>Item</ul><div><p>{LONG * 2}</p></div>"
+    page = layout.format(menu=f"<ul>{MENU}</ul>", story=story, junk="Nice post, thanks a lot.")
+    assert main_text(page, weights).split("\n\n") == ["Fog", LONG * 3, "Item", LONG * 2]
+
+
 def test_odd_pages(spark):
     many = "<article>" + f"<p>{LONG}" * 20_000
     expected = {
