@@ -1,10 +1,10 @@
 """Telling short, medium and long trips apart without seeing their distance."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,26 +28,43 @@ REG_PARAMS = (0.01, BASELINE_REG_PARAM, 0.25)
 
 def class_index(rows: DataFrame) -> DataFrame:
     """The classes numbered as `StringIndexer` does: most frequent first, ties by name."""
-    counts = rows.groupBy(CLASS_TARGET).count().collect()
-    total = sum(count for _, count in counts)
-    ranked = sorted(counts, key=lambda line: (-line["count"], line[CLASS_TARGET]))
     return small_frame(
         rows.sparkSession,
-        [(name, index, count, count / total) for index, (name, count) in enumerate(ranked)],
+        ranked_classes(dict(rows.groupBy(CLASS_TARGET).count().collect())),
         f"{CLASS_TARGET} string, label_index int, trip_count bigint, class_share double",
     )
 
 
+def ranked_classes(counts: Mapping[str, int]) -> list[dict]:
+    """The rows of `class_index`, from counts that are known already."""
+    total, ranked = sum(counts.values()), sorted(counts, key=lambda name: (-counts[name], name))
+    return [
+        {
+            CLASS_TARGET: name,
+            "label_index": index,
+            "trip_count": counts[name],
+            "class_share": counts[name] / total,
+        }
+        for index, name in enumerate(ranked)
+    ]
+
+
 def fit_classifier(
     train: DataFrame,
     features: Sequence[str] = CLASS_FEATURES,
     reg_param: float = BASELINE_REG_PARAM,
+    class_counts: Mapping[str, int] | None = None,
 ) -> PipelineModel:
-    """A multinomial logistic regression of the distance class, with a ridge penalty."""
+    """A multinomial logistic regression of the distance class, with a ridge penalty.
+
+    Giving the training rows' `class_counts` saves the scan that would find them.
+    """
     if leaks := LEAKING_COLUMNS.intersection(features):
         raise SettingError(f"These features give the distance away: {', '.join(sorted(leaks))}")
+    labelling = {"inputCol": CLASS_TARGET, "outputCol": "label", "handleInvalid": "skip"}
+    known = [line[CLASS_TARGET] for line in ranked_classes(class_counts or {})]
     stages = [
-        StringIndexer(inputCol=CLASS_TARGET, outputCol="label", handleInvalid="skip"),
+        StringIndexerModel.from_labels(known, **labelling) if known else StringIndexer(**labelling),
         VectorAssembler(inputCols=list(features), outputCol="features"),
         LogisticRegression(family="multinomial", regParam=reg_param),
     ]

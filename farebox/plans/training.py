@@ -1,29 +1,32 @@
 """The four model jobs. Each reads the processed table and saves a JSON record of its scores."""
 
 import logging
+from collections import Counter
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.errors import NoInputError
 from farebox.frames import persisted, small_frame
 from farebox.ml import estimators
-from farebox.ml.distance_classes import class_index, classifier_confusion, fit_classifier
-from farebox.ml.fares import fare_predictions, fit_baseline
+from farebox.ml.distance_classes import classifier_confusion, fit_classifier, ranked_classes
+from farebox.ml.fares import BASELINE_PENALTY, fare_predictions
 from farebox.ml.features import (
     CLASS_FEATURES,
     CLASS_TARGET,
+    FARE_COLUMNS,
     FARE_FEATURES,
     FARE_TARGET,
     Standardizer,
     model_rows,
 )
-from farebox.ml.linear import LinearModel, Penalty
+from farebox.ml.linear import LinearModel, Penalty, fit_linear
 from farebox.ml.metrics import classifier_scores, fare_scores
+from farebox.ml.moments import Moments, moments_by
 from farebox.ml.network import (
     DEFAULT_BATCH_SIZE,
     DEFAULT_EPOCHS,
@@ -33,7 +36,7 @@ from farebox.ml.network import (
     train_network,
 )
 from farebox.ml.tuning import Tuning, tune
-from farebox.operators.splits import FOLDS, at_most, sample_rows, train_test
+from farebox.operators.splits import FOLDS, at_most, is_test, sample_rows, train_test
 from farebox.operators.summaries import period_summary
 from farebox.session import side_by_side
 from farebox.sources import parquet
@@ -55,15 +58,16 @@ def train_baselines(
     """
     trips = read_processed(spark, processed)
     with _sampled_model_rows(trips, sample_fraction) as rows:
-        classifier, regression, counts = side_by_side(
-            spark,
-            lambda: _classifier(rows),
-            lambda: _regression(rows),
-            lambda: _row_counts(trips, rows, sample_fraction),
+        groups = moments_by(rows, FARE_COLUMNS, F.struct(CLASS_TARGET, is_test().alias("is_test")))
+        classifier, regression, input_rows = side_by_side(
+            spark, lambda: _classifier(rows, groups), lambda: _regression(rows, groups), trips.count
         )
+    rows_used = sum(group.count for group in groups.values())
     record = {
-        **counts,
-        "sample_rows": counts["rows_used"],
+        "input_rows": input_rows,
+        "rows_used": rows_used,
+        "sample_fraction": sample_fraction,
+        "sample_rows": rows_used,
         "test_rows": regression.pop("row_count"),
         "linear_regression": regression,
         "logistic_regression": classifier,
@@ -237,23 +241,25 @@ def _tuned_regression(rows: DataFrame) -> tuple[Tuning, dict]:
     return tuning, report_fare_scores(f"regression with {tuning.best}", predictions)
 
 
-def _regression(rows: DataFrame) -> dict:
-    train, test = train_test(rows)
-    model = fit_baseline(train)
+def _regression(rows: DataFrame, groups: dict[Row, Moments]) -> dict:
+    """`groups` has the rows' moments by distance class and by whether they are held out."""
+    _, test = train_test(rows)
+    train = Moments.total(FARE_COLUMNS, [part for key, part in groups.items() if not key.is_test])
+    model = fit_linear(train, BASELINE_PENALTY)
     scores = report_fare_scores("baseline regression", fare_predictions(test, model.prediction()))
     return {**_FARE_TASK, **scores, **asdict(model)}
 
 
-def _classifier(rows: DataFrame) -> dict:
+def _classifier(rows: DataFrame, groups: dict[Row, Moments]) -> dict:
     train, test = train_test(rows)
-    confusion, distribution = side_by_side(
-        rows.sparkSession,
-        lambda: classifier_confusion(fit_classifier(train), test),
-        lambda: as_dicts(class_index(rows)),
+    in_train, in_test = (
+        Counter({name: part.count for (name, side), part in groups.items() if side == held_out})
+        for held_out in (False, True)
     )
+    confusion = classifier_confusion(fit_classifier(train, class_counts=in_train), test)
     report = {
         **classifier_scores(confusion),
-        "class_distribution": distribution,
+        "class_distribution": ranked_classes(in_train + in_test),
         "confusion": as_dicts(confusion),
     }
     log.info("Distance classifier: %s", report)

@@ -62,11 +62,6 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/_SUCCESS")
 
 
-def is_streamed(spark: SparkSession, path: str) -> bool:
-    """Whether a live job appends to the table. Readers then see only its finished batches."""
-    return files.exists(spark, f"{path}/_spark_metadata")
-
-
 def read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A table with its columns in the schema's order; empty if nothing has been written yet."""
     return _read_folders(spark, path, [path], schema)
