@@ -2,7 +2,8 @@
 
 The operators take documents with an integer `doc_id` and a string `text`. Unless one says
 otherwise, it returns a row for each input row, repeated rows included, reads a null text as an
-empty one, and replaces any input column that has the name of one of its outputs.
+empty one, and replaces any input column that has the name of one of its outputs. Those that need
+characters read broken UTF-8 as U+FFFD.
 """
 
 from pyspark import cloudpickle

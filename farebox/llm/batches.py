@@ -68,7 +68,7 @@ def extend(
     passed = [StructField(f"_{place}", rows.schema[place].dataType) for place in kept]
 
     def compute(batch: pa.RecordBatch) -> Columns:
-        computed = kernel(*(batch.column(place) for place in wanted))
+        computed = kernel(*(readable(batch.column(place)) for place in wanted))
         return {**{f"_{place}": batch.column(place) for place in kept}, **computed}
 
     numbered = rows.toDF(*(f"_{place}" for place in range(len(names))))
@@ -85,10 +85,21 @@ def keep_where(
     """The rows whose value in `column` passes `test`, with all their columns."""
     numbered = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
     place = rows.columns.index(column)
-    kept = map_batches(
-        numbered, lambda batch: batch.filter(test(batch[place])), numbered.schema, batch_bytes
-    )
-    return kept.toDF(*rows.columns)
+
+    def passing(batch: pa.RecordBatch) -> Columns:
+        return batch.filter(test(readable(batch.column(place))))
+
+    return map_batches(numbered, passing, numbered.schema, batch_bytes).toDF(*rows.columns)
+
+
+def readable(column: pa.Array) -> pa.Array:
+    """The column with U+FFFD for broken UTF-8, which Spark lets through when bytes are cast."""
+    try:
+        column.validate(full=True)
+    except pa.ArrowInvalid:
+        values = column.cast(pa.large_binary()).to_pylist()
+        return pa.array([value and value.decode(errors="replace") for value in values], column.type)
+    return column
 
 
 def broadcast_model(spark: SparkSession, model: Any) -> Broadcast:

@@ -90,7 +90,7 @@ def _lines_by_document(docs: DataFrame, host: str) -> DataFrame:
     """Each document's distinct line hashes."""
 
     def kernel(batch: pa.RecordBatch) -> Columns:
-        lines, offsets = split_lines(batch["text"])
+        lines, offsets = split_lines(batches.readable(batch["text"]))
         hashes, row = _line_hashes(lines, offsets, batch["host"]), arrays.owners(offsets)
         counted = (hashes != 0) & arrays.first_occurrences(hashes ^ arrays.mix(row).view(np.int64))
         per_document = arrays.offsets_of(arrays.segment_sums(counted, offsets))

@@ -48,7 +48,10 @@ class Detector:
 def train_detector(
     annotated: DataFrame, bound: SampleBound = SampleBound(), precision: float = 0.98
 ) -> Detector:
-    """Learn from a sample, within `bound`, of documents with true `spans` (kind, start, end)."""
+    """Learn from a sample, within `bound`, of documents with true `spans` (kind, start, end).
+
+    Fails if these texts have no candidate to learn from.
+    """
     rows = annotated.select("doc_id", "text", "spans")
     sample = bounded_sample(rows, sampled_keys(rows, "doc_id", bound.rows), bound)
     examples = (

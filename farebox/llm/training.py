@@ -52,7 +52,8 @@ def bounded_sample(
         spent = accumulate(row[1] for row in sizes)
         count = sum(total <= bound.text_bytes for total in spent)
         table = sample.where(F.col("draw") <= (sizes[count - 1].draw if count else -1)).toArrow()
-    return batches.to_batch(table.sort_by("draw"), table.schema)
+    ordered = batches.to_batch(table.sort_by("draw"), table.schema)
+    return pa.record_batch(list(map(batches.readable, ordered.columns)), schema=table.schema)
 
 
 class Adam:

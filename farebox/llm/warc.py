@@ -3,6 +3,7 @@
 import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -36,7 +37,8 @@ _LENGTH = re.compile(r"[0-9]{1,18}")
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of the plain or gzipped WARC files at `path`, as `parse_records` gives them.
 
-    A task holds one stored file at a time and unpacks it record by record.
+    A task holds one stored file at a time and unpacks it record by record. Damaged gzip data ends
+    its file with a row of nulls.
     """
 
     def split(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -86,13 +88,22 @@ def _records_in(content: bytes) -> Iterator[bytes]:
     stream = io.BytesIO(content)
     if content.startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream)
-    for line in stream:
-        if line.startswith(b"WARC/"):
-            lines = [line]
-            while lines[-1].strip():
-                lines.append(stream.readline())
-            head = b"".join(lines)
-            yield head + stream.read(_stated_length(_by_name(_message(head)[1])) or 0)
+    try:
+        yield from (_read_record(line, stream) for line in stream if line.startswith(b"WARC/"))
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        yield b""
+
+
+def _read_record(first_line: bytes, stream: io.IOBase) -> bytes:
+    """The block is read in pieces, so that an absurd stated length reserves no memory."""
+    pieces = [first_line]
+    while pieces[-1].strip():
+        pieces.append(stream.readline())
+    left = _stated_length(_by_name(_message(b"".join(pieces))[1])) or 0
+    while piece := stream.read(min(left, batches.BATCH_BYTES)):
+        pieces.append(piece)
+        left -= len(piece)
+    return b"".join(pieces)
 
 
 def _parsed(records: pa.Array) -> Columns:

@@ -81,3 +81,29 @@ def without_repeats(rows, size=100) -> list[tuple]:
         kept = bytes(byte for byte, gone in zip(content, removed, strict=True) if not gone)
         found.append((doc_id, len(content), spans, kept))
     return found
+
+
+def luhn(digits):
+    values = [int(digit) * (1 + at % 2) for at, digit in enumerate(reversed(digits))]
+    return sum(value - 9 * (value > 9) for value in values) % 10 == 0
+
+
+def plain_base_spans(text):
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value, digits: True),
+        "ip": (
+            r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+            lambda value, digits: max(map(int, value.split("."))) <= 255,
+        ),
+        "card": (
+            r"[0-9]([\x20-]?[0-9])+",
+            lambda value, digits: 13 <= len(digits) <= 19 and luhn(digits),
+        ),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value, digits: 9 <= len(digits) <= 15),
+    }
+    return [
+        (kind, *match.span())
+        for kind, (pattern, passes) in rules.items()
+        for match in re.finditer(pattern, text)
+        if passes(match[0], re.findall("[0-9]", match[0]))
+    ]

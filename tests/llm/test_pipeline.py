@@ -48,3 +48,11 @@ def test_a_stage_takes_odd_rows_extra_columns_and_an_empty_table(spark, data_fol
     kept = in_order(result.select("doc_id", "text", "lang", *extras).collect())
     assert kept and set(kept) <= {(*row, *["mine"] * len(extras)) for row in rows}
     assert stage(spark, frame(spark, []), data_folder).count() == 0
+
+
+def test_broken_utf8_passes_through_all_stages(spark, data_folder):
+    # The last byte is corrupted on purpose.
+    text = F.lit("gö on".encode() + b"\xc3").cast("string")
+    docs = frame(spark, [(1, "", "xx")]).withColumn("text", text)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, data_folder).count() == 1

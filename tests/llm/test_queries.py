@@ -14,7 +14,6 @@ from tokenizers import Tokenizer
 from farebox.llm import queries
 from farebox.llm.pii_patterns import BASE_KINDS
 from tests.llm import brute_force
-from tests.llm.test_pii import plain_base_spans
 from tests.stopping import lose_executor_data
 
 
@@ -86,7 +85,7 @@ def test_document_languages(spark, sample_dir):
 def test_personal_data(spark, sample_dir, rows):
     found = sorted(queries.personal_data(spark, sample_dir).collect())
     for row, (at, text) in zip(found, rows, strict=True):
-        base = [":".join(map(str, span)) for span in plain_base_spans(text)]
+        base = [":".join(map(str, span)) for span in brute_force.plain_base_spans(text)]
         counts = [sum(span.startswith(kind) for span in base) for kind in BASE_KINDS]
         assert row[:6] == (at, *counts, digest(",".join(base)))
         assert set(base) <= set(row.spans.split(","))

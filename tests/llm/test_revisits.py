@@ -114,3 +114,12 @@ def test_plain_and_gzipped_files_are_read_by_their_stated_lengths(spark, tmp_pat
     (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     found = read_warc(spark, str(tmp_path)).select("record_id", "status", "payload").collect()
     assert sorted(found) == [("a", 200, nested)] * 2 + [("b", 304, b"")] * 2
+
+
+def test_damaged_files_give_what_can_be_read(spark, tmp_path):
+    first, second = (gzip.compress(response(name, "http://h", 1)) for name in "ab")
+    (tmp_path / "cut.warc.gz").write_bytes(first + second[:30])
+    boastful = response("c", "http://h", 1, extra=[f"Content-Length: {10**17}"])
+    (tmp_path / "long.warc.gz").write_bytes(gzip.compress(boastful))
+    found = read_warc(spark, str(tmp_path)).select("record_id", "truncated").collect()
+    assert dict(found) == {"a": None, None: None, "c": "unspecified"}
