@@ -4,6 +4,8 @@ Each stage takes (spark, docs, data_dir) and works on all that the one before ke
 return the columns that they were given. Models are trained on the stage's own input.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from farebox.llm.language import drop_unidentified, train_language_model
 from farebox.llm.pii import bootstrap_detector, redact
 from farebox.llm.queries import default_vocabulary
 from farebox.llm.training import is_held_out
+from farebox.session import build_session
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = tables.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the tokenized documents")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
