@@ -1,12 +1,14 @@
 """The five tables of a data folder, each stored as `<name>.parquet`."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.errors import NoInputError
 from farebox.schemas import EVENT_SCHEMA, ZONE_COLUMNS, require_columns
 from farebox.sources import files
+from farebox.sources.parts import stored_parts
 from farebox.sources.trip_files import read_trip_files
 
 TABLE_NAMES = ("raw_trips", "reissued_trips", "trip_events", "run_records", "taxi_zones")
@@ -43,9 +45,10 @@ def taxi_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_columns(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """These columns of a Parquet table; fails, naming them, if any are missing."""
-    if not files.matching(spark, path):
+    """These columns of a Parquet table; fails, naming them, if any part lacks some."""
+    paths = [entry.path for entry in files.matching(spark, path)]
+    if not paths:
         raise NoInputError(f"There is no table at {path}")
-    table = spark.read.parquet(path)
-    require_columns(table.columns, columns, path)
-    return table.select(*columns)
+    for part in chain.from_iterable(stored_parts(spark, paths).values()):
+        require_columns(part.columns, columns, part.path)
+    return spark.read.parquet(path).select(*columns)
