@@ -40,6 +40,8 @@ MAX_STEPS_PER_SHARD = 500
 _PLANNED_STEPS_PER_SHARD = 400
 # Beyond this many shards, a task learns several, one after the other.
 _MAX_TASKS = 20_000
+# The weights of this many tasks, some megabytes, are added up without a further shuffle.
+_MAX_COLLECTED_TASKS = 256
 
 
 @dataclass(frozen=True)
@@ -120,7 +122,7 @@ def train_network(
         examples = parquet.overwrite(examples, f"{folder}/examples", "share")
         for phase in range(schedule.epochs * schedule.phases_per_epoch):
             task = _shard_task(weights, schedule, phase)
-            if learned := _combine_shards(_shards(examples, schedule, phase), task):
+            if learned := _combine_shards(_shards(examples, schedule, phase), task, schedule):
                 sums, weights = learned
                 error_sums[phase // schedule.phases_per_epoch] += sums
 
@@ -167,14 +169,15 @@ def _shard_task(weights: np.ndarray, schedule: Schedule, phase: int) -> Callable
     return run
 
 
-def _combine_shards(shards: DataFrame, task: Callable) -> tuple[np.ndarray, np.ndarray] | None:
+def _combine_shards(
+    shards: DataFrame, task: Callable, schedule: Schedule
+) -> tuple[np.ndarray, np.ndarray] | None:
     """Run the task on every shard; returns the summed errors and the averaged weights, if any."""
-    totals = (
-        shards.mapInArrow(task, "figures array<double>")
-        .select(F.posexplode("figures").alias("place", "figure"))
-        .groupBy("place")
-        .sum("figure")
-    )
-    figures = np.array([total for _, total in sorted(totals.collect())])
+    by_task = shards.mapInArrow(task, "figures array<double>")
+    if schedule.shards <= _MAX_COLLECTED_TASKS:
+        figures = np.array([row.figures for row in by_task.collect()], ndmin=2).sum(axis=0)
+    else:
+        totals = by_task.select(F.posexplode("figures")).groupBy("pos").sum("col")
+        figures = np.array([total for _, total in sorted(totals.collect())])
     sums, weighted = np.split(figures, [len(perceptron.ERROR_SUMS)])
     return (sums, weighted / sums[0]) if sums.any() else None

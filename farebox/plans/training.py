@@ -7,26 +7,24 @@ from dataclasses import asdict
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.errors import NoInputError
 from farebox.frames import persisted, small_frame
 from farebox.ml import estimators
 from farebox.ml.distance_classes import classifier_confusion, fit_classifier, ranked_classes
-from farebox.ml.fares import BASELINE_PENALTY, fare_predictions
+from farebox.ml.fares import fare_predictions, fit_baseline
 from farebox.ml.features import (
     CLASS_FEATURES,
     CLASS_TARGET,
-    FARE_COLUMNS,
     FARE_FEATURES,
     FARE_TARGET,
     Standardizer,
     model_rows,
 )
-from farebox.ml.linear import LinearModel, Penalty, fit_linear
+from farebox.ml.linear import LinearModel, Penalty
 from farebox.ml.metrics import classifier_scores, fare_scores
-from farebox.ml.moments import Moments, moments_by
 from farebox.ml.network import (
     DEFAULT_BATCH_SIZE,
     DEFAULT_EPOCHS,
@@ -58,11 +56,9 @@ def train_baselines(
     """
     trips = read_processed(spark, processed)
     with _sampled_model_rows(trips, sample_fraction) as rows:
-        groups = moments_by(rows, FARE_COLUMNS, F.struct(CLASS_TARGET, is_test().alias("is_test")))
-        classifier, regression, input_rows = side_by_side(
-            spark, lambda: _classifier(rows, groups), lambda: _regression(rows, groups), trips.count
+        (classifier, rows_used), regression, input_rows = side_by_side(
+            spark, lambda: _classifier(rows), lambda: _regression(rows), trips.count
         )
-    rows_used = sum(group.count for group in groups.values())
     record = {
         "input_rows": input_rows,
         "rows_used": rows_used,
@@ -241,19 +237,19 @@ def _tuned_regression(rows: DataFrame) -> tuple[Tuning, dict]:
     return tuning, report_fare_scores(f"regression with {tuning.best}", predictions)
 
 
-def _regression(rows: DataFrame, groups: dict[Row, Moments]) -> dict:
-    """`groups` has the rows' moments by distance class and by whether they are held out."""
-    _, test = train_test(rows)
-    train = Moments.total(FARE_COLUMNS, [part for key, part in groups.items() if not key.is_test])
-    model = fit_linear(train, BASELINE_PENALTY)
+def _regression(rows: DataFrame) -> dict:
+    train, test = train_test(rows)
+    model = fit_baseline(train)
     scores = report_fare_scores("baseline regression", fare_predictions(test, model.prediction()))
     return {**_FARE_TASK, **scores, **asdict(model)}
 
 
-def _classifier(rows: DataFrame, groups: dict[Row, Moments]) -> dict:
+def _classifier(rows: DataFrame) -> tuple[dict, int]:
+    """The classifier's report and the number of rows. One count gives that and the labels."""
     train, test = train_test(rows)
+    counts = rows.groupBy(CLASS_TARGET, is_test()).count().collect()
     in_train, in_test = (
-        Counter({name: part.count for (name, side), part in groups.items() if side == held_out})
+        Counter({name: count for name, side, count in counts if side == held_out})
         for held_out in (False, True)
     )
     confusion = classifier_confusion(fit_classifier(train, class_counts=in_train), test)
@@ -263,7 +259,8 @@ def _classifier(rows: DataFrame, groups: dict[Row, Moments]) -> dict:
         "confusion": as_dicts(confusion),
     }
     log.info("Distance classifier: %s", report)
-    return {"target": CLASS_TARGET, "features": CLASS_FEATURES, **report}
+    task = {"target": CLASS_TARGET, "features": CLASS_FEATURES}
+    return task | report, in_train.total() + in_test.total()
 
 
 def _training_figures(training: Training) -> dict:

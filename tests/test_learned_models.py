@@ -100,7 +100,7 @@ def test_every_row_is_learned_in_each_epoch_when_tasks_take_several_shards(
     spark, small_dir, monkeypatch
 ):
     limits = {"MAX_STEPS_PER_SHARD": 25, "_PLANNED_STEPS_PER_SHARD": 20, "_MAX_TASKS": 2}
-    for name, value in limits.items():
+    for name, value in (limits | {"_MAX_COLLECTED_TASKS": 1}).items():
         monkeypatch.setattr(network, name, value)
     training = train_network(model_rows_in(spark, small_dir), epochs=2, batch_size=8)
     assert training.schedule.shards > 4 and training.schedule.phases_per_epoch > 1
