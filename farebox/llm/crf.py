@@ -1,5 +1,6 @@
 """The forward-backward algorithm of a linear-chain conditional random field, on many chains."""
 
+import itertools
 from typing import NamedTuple
 
 import numpy as np
@@ -21,36 +22,46 @@ def potentials(scores: np.ndarray) -> np.ndarray:
 
 
 def forward_backward(
-    factors: np.ndarray, transitions: np.ndarray, offsets: np.ndarray
+    factors: np.ndarray, transitions: np.ndarray, offsets: np.ndarray, stride: int = 64
 ) -> Posterior:
     """Infer the labels of the chains that `offsets` cuts, given transition scores (from, to).
 
-    Positions are laid out step by step with the longest chains first, so that one matrix product
-    advances all the chains that are still running.
+    Chains may be empty or of any length. `stride` affects only the speed; see `_messages`.
     """
-    lengths = np.diff(offsets)
-    longest_first = np.argsort(-lengths)
-    running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
-    steps = arrays.offsets_of(running)
-    layout = offsets[longest_first][arrays.ranges(0, running)] + arrays.owners(steps)
-    links = [
-        (slice(steps[step - 1], steps[step - 1] + running[step]), slice(*steps[step : step + 2]))
-        for step in range(1, len(running))
-    ]
-
-    moves, emitted = np.exp(transitions), factors.take(layout, axis=1)
-    forward = emitted / emitted.sum(axis=0)
-    for before, here in links:
-        arriving = moves.T @ forward[:, before]
-        emitted[:, here] /= (arriving * emitted[:, here]).sum(axis=0)
-        forward[:, here] = arriving * emitted[:, here]
-
-    backward, counts = np.ones_like(forward), np.zeros_like(moves)
-    for before, here in reversed(links):
-        message = emitted[:, here] * backward[:, here]
-        counts += forward[:, before] @ message.T
-        backward[:, before] = moves @ message
-
-    restored = np.empty_like(layout)
-    restored[layout] = np.arange(len(layout))
-    return Posterior((forward * backward).take(restored, axis=1), counts * moves)
+    moves = np.exp(transitions)
+    forward = factors * _messages(factors, moves, offsets, stride)
+    backward = _messages(factors[:, ::-1].copy(), moves.T, offsets[-1] - offsets[::-1], stride)
+    backward = backward[:, ::-1]
+    marginals = forward * backward
+
+    before, after = forward[:, :-1], (factors * backward)[:, 1:]
+    in_one_chain = arrays.ranges(0, np.diff(offsets))[1:] > 0
+    scales = in_one_chain / (moves.T @ before * after).sum(axis=0)
+    return Posterior(marginals / marginals.sum(axis=0), (before * scales) @ after.T * moves)
+
+
+def _messages(
+    factors: np.ndarray, moves: np.ndarray, offsets: np.ndarray, stride: int
+) -> np.ndarray:
+    """By label and position, the normalised message from all earlier positions of the chain.
+
+    A sweep starts at every `stride`-th position as if a chain began there, and one matrix product
+    advances them all. Each goes on to correct the sweep ahead of it, and stops where the two agree
+    up to rounding, since they would agree from there on. Chains soon forget how they began, so a
+    long one usually takes few more steps than a short one.
+    """
+    messages = np.full_like(factors, 1 / len(factors))
+    places = arrays.ranges(0, np.diff(offsets))
+    has_next, sweeps = np.roll(places, -1) > 0, np.flatnonzero(places % stride == 0)
+    rounding = 8 * np.finfo(factors.dtype).eps
+    for step in itertools.count(1):
+        sweeps = sweeps[has_next[sweeps]]
+        if not len(sweeps):
+            return messages
+        sent = moves.T @ (messages.take(sweeps, axis=1) * factors.take(sweeps, axis=1))
+        sent /= sent.sum(axis=0)
+        sweeps = sweeps + 1
+        if step >= stride:
+            corrects = (abs(sent - messages.take(sweeps, axis=1)) > rounding * sent).any(axis=0)
+            sweeps, sent = sweeps[corrects], sent[:, corrects]
+        messages[:, sweeps] = sent

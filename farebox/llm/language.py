@@ -21,8 +21,6 @@ from farebox.llm.training import Adam, SampleBound, bounded_sample, sampled_keys
 from farebox.llm.words import Texts, Words, byte_set
 
 UNDETERMINED = "und"
-# A longer text is labelled as consecutive chains of this many words.
-CHAIN_WORDS = 512
 # Keeps the weights, which are broadcast, within 64 MB.
 MAX_LANGUAGES = 256
 
@@ -102,8 +100,8 @@ def train_language_model(docs: DataFrame, bound: SampleBound = SampleBound(2000)
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, its expected share of the words as `score`, and each language's `spans`.
 
-    Every word of the text counts. Spans are in code points, end exclusive. A text that is null or
-    has no letter is `und` with score 0, and so is any text if the model knows no language.
+    A text of any length is one chain. Spans are in code points, end exclusive. A text that is null
+    or has no letter is `und` with score 0, and so is any text if the model knows no language.
     """
     shared = batches.broadcast_model(docs.sparkSession, model)
     return batches.extend(
@@ -162,7 +160,7 @@ def _fit(model: LanguageModel, words: Words, labels: np.ndarray) -> None:
         wanted = rng.geometric(1 / _MEAN_RUN_WORDS, _RUNS_PER_STEP)
         chosen = arrays.ranges(first, np.minimum(wanted, bounds[language + 1] - first))
         truth, lengths = labels[chosen], words.lengths[chosen]
-        chains = _chains(np.array([len(chosen)]), _TRAINING_CHAIN_WORDS)
+        chains = np.append(np.arange(0, len(chosen), _TRAINING_CHAIN_WORDS), len(chosen))
 
         of_word, of_byte = model.features(words, chosen)
         factors = model.factors(of_word, of_byte, lengths)
@@ -178,11 +176,6 @@ def _fit(model: LanguageModel, words: Words, labels: np.ndarray) -> None:
         optimiser.step([np.stack(by_weight, axis=1, dtype=np.float32), by_transition], rate)
 
 
-def _chains(counts: np.ndarray, longest: int) -> np.ndarray:
-    """Offsets that cut the words at each text's start and after every `longest` words of it."""
-    return np.append(np.flatnonzero(arrays.ranges(0, counts) % longest == 0), counts.sum())
-
-
 def _label(text: pa.Array, model: LanguageModel) -> Columns:
     if not model.languages:
         rows = len(text)
@@ -193,8 +186,8 @@ def _label(text: pa.Array, model: LanguageModel) -> Columns:
     examples = np.empty(len(spellings.dictionary), np.int64)
     examples[spelling] = np.arange(len(words))
     factors = model.factors(*model.features(words, examples), words.lengths[examples])
-    chains = _chains(words.counts(), CHAIN_WORDS)
-    marginals, _ = crf.forward_backward(factors.take(spelling, axis=1), model.transitions, chains)
+    factors = factors.take(spelling, axis=1)
+    marginals = crf.forward_backward(factors, model.transitions, words.offsets).marginals
 
     expected = np.array([arrays.segment_sums(row, words.offsets) for row in marginals], float)
     names = pa.array([*model.languages, UNDETERMINED])

@@ -32,7 +32,8 @@ def model(spark):
     return train_language_model(frame(spark, rows))
 
 
-def test_forward_backward_equals_a_sum_over_all_labellings():
+@pytest.mark.parametrize("stride", [1, 2, 64])
+def test_forward_backward_equals_a_sum_over_all_labellings(stride):
     rng = np.random.default_rng(2)
     scores, transitions, offsets = rng.normal(size=(8, 3)), rng.normal(size=(3, 3)), [0, 1, 5, 8]
     marginals, counts = np.zeros((3, 8)), np.zeros((3, 3))
@@ -43,10 +44,25 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
         for path, chance in zip(paths, odds / odds.sum(), strict=True):
             marginals[path, places] += chance
             np.add.at(counts, (path[:-1], path[1:]), chance)
-    found = crf.forward_backward(crf.potentials(scores), transitions, np.array(offsets))
+    found = crf.forward_backward(crf.potentials(scores), transitions, np.array(offsets), stride)
     assert np.allclose(found.marginals, marginals) and np.allclose(found.transition_counts, counts)
 
 
+@pytest.mark.parametrize("stickiness", [0, 4, 14])
+def test_many_sweeps_over_long_and_empty_chains_equal_one_sweep(stickiness):
+    factors = crf.potentials(np.random.default_rng(5).normal(0, 0.1, (900, 3)))
+    transitions, offsets = stickiness * np.eye(3), np.array([0, 0, 700, 700, 701, 900, 900])
+    one, many = (crf.forward_backward(factors, transitions, offsets, n) for n in (900, 7))
+    assert all(np.allclose(a, b, rtol=1e-9, atol=0) for a, b in zip(one, many, strict=True))
+
+
+def test_one_telling_word_is_felt_at_both_ends_of_a_long_chain():
+    scores = np.zeros((3000, 2))
+    scores[1500, 1] = 20
+    found = crf.forward_backward(crf.potentials(scores), 14 * np.eye(2), np.array([0, 3000]))
+    assert found.marginals[1].min() > 0.99
+
+
 def test_a_switch_of_language_is_found_and_shared_words_follow_their_neighbours(spark, model):
     rng = random.Random(3)
     first, second = speech(rng, "zé", 20), speech(rng, "да", 1300)
