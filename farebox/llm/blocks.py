@@ -1,8 +1,8 @@
 """Rows grouped into stored blocks of a few megabytes, for jobs that visit each text repeatedly.
 
 Shingles and byte windows outnumber documents by hundreds to one. A block combines its own before
-they are shuffled and ships them as arrays, so the busiest key costs one entry per block. Answers
-are addressed to the block, and no group of copies can make a block large.
+they are shuffled and ships them as arrays (see `tally`). Answers are addressed to the block, and no
+group of copies can make a block large.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -14,16 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farebox.llm import arrays, batches
+from farebox.llm import batches
 from farebox.llm.batches import Columns
 from farebox.llm.tables import shuffle_partitions, store
-from farebox.llm.words import Texts
+from farebox.llm.tally import ENTRIES, Hop, Tally, slots_of
 
 Totals = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # The keys of this many blocks are totalled at a time.
 _BLOCKS_PER_BUCKET = 4
-_ENTRIES = "block long, bucket long, keys binary, values binary"
 _LARGE_ROWS = {
     "compression": "none",
     "parquet.enable.dictionary": "false",
@@ -32,21 +31,6 @@ _LARGE_ROWS = {
 }
 
 
-@dataclass(frozen=True)
-class Tally:
-    """How a key's values are combined, and the type that they travel in. Totals stop at its top."""
-
-    combine: np.ufunc
-    dtype: type
-
-    def by_slot(self, slots: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The distinct slots in order, their totals, and each entry's place among them."""
-        distinct, place = np.unique(slots, return_inverse=True)
-        totals = np.full(len(distinct), self.combine.identity, np.int64)
-        self.combine.at(totals, place, values.astype(np.int64, copy=False))
-        return distinct, np.minimum(totals, np.iinfo(self.dtype).max).astype(self.dtype), place
-
-
 @dataclass(frozen=True)
 class Blocks:
     """A stored table with a row per block, and the size of the rows that the blocks hold."""
@@ -98,34 +82,22 @@ class Blocks:
         """
         buckets = self.total_bytes // (_BLOCKS_PER_BUCKET * self.block_bytes) + 1
         buckets = max(buckets, shuffle_partitions(self.table))
+        hop = Hop.first(tally, buckets)
 
         def send(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for part in parts:
                 for block, packed in zip(part["block"].to_pylist(), part["packed"], strict=True):
                     keys, values = entries(_unpack(packed))
-                    slots, values, _ = tally.by_slot(_slots(keys, buckets), values)
-                    yield _entry_rows(np.full(len(slots), block), slots, values, by=slots >> 32)
-
-        layout = batches.arrow_schema(_ENTRIES)
-
-        def answer(received):
-            block, slots, values = _entries_in(received, tally.dtype)
-            _, totals, place = tally.by_slot(slots, values)
-            news = np.flatnonzero(totals[place] != values)
-            answers = _entry_rows(block[news], slots[news], totals[place[news]], by=block[news])
-            return pa.Table.from_batches([batches.to_batch(answers, layout)])
+                    yield hop.send(block, slots_of(keys, buckets), values)
 
-        def visit(block: int, rows: pa.RecordBatch, answers: pa.Table) -> Iterable[Columns]:
+        def visit(block: int, rows: pa.RecordBatch, heard: pa.Table) -> Iterable[Columns]:
             def totals(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-                slots, known, place = tally.by_slot(_slots(keys, buckets), values)
-                _, answered, news = _entries_in(answers, tally.dtype)
-                known[np.searchsorted(slots, answered)] = news
-                return known[place]
+                return hop.totals(slots_of(keys, buckets), values, heard)
 
             return kernel(block, rows, totals)
 
-        sent = batches.map_partitions(self.table, send, _ENTRIES)
-        return self.map_with(sent.groupBy("bucket").applyInArrow(answer, _ENTRIES), visit, schema)
+        answers = hop.answers(batches.map_partitions(self.table, send, ENTRIES))
+        return self.map_with(answers.withColumnRenamed("sender", "block"), visit, schema)
 
 
 def _pack(rows: pa.RecordBatch) -> Columns:
@@ -139,29 +111,3 @@ def _pack(rows: pa.RecordBatch) -> Columns:
 def _unpack(packed: pa.Scalar) -> pa.RecordBatch:
     options = pa.ipc.IpcReadOptions(use_threads=False)
     return pa.ipc.open_stream(packed.as_py(), options=options).read_next_batch()
-
-
-def _slots(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Each key's bucket, above its low 32 bits."""
-    return (((keys >> 32) * np.uint64(buckets) >> 32 << 32) | (keys & 0xFFFFFFFF)).view(np.int64)
-
-
-def _entry_rows(
-    block: np.ndarray, slots: np.ndarray, values: np.ndarray, by: np.ndarray
-) -> Columns:
-    """One row for each run of entries that agree in `by`."""
-    offsets = arrays.run_offsets(by)
-    return {
-        "block": block[offsets[:-1]],
-        "bucket": slots[offsets[:-1]] >> 32,
-        "keys": arrays.binaries(slots.astype(np.uint32), offsets),
-        "values": arrays.binaries(values, offsets),
-    }
-
-
-def _entries_in(rows: pa.Table, dtype: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The block, slot and value of every entry in rows that `_entry_rows` made."""
-    keys, values = (Texts(rows[name].combine_chunks()) for name in ("keys", "values"))
-    counts = np.diff(keys.offsets) // 4
-    block, bucket = (np.repeat(rows[name].to_numpy(), counts) for name in ("block", "bucket"))
-    return block, (bucket << 32) | keys.data.view(np.uint32), values.data.view(dtype)

@@ -24,10 +24,11 @@ from farebox.errors import SettingError
 from farebox.frames import join_lookup, union_all
 from farebox.llm import arrays, batches, pivots
 from farebox.llm.batches import Columns
-from farebox.llm.blocks import Blocks, Tally, Totals
+from farebox.llm.blocks import Blocks, Totals
 from farebox.llm.components import connected_components
 from farebox.llm.pivots import Sets
 from farebox.llm.tables import shuffle_partitions, store
+from farebox.llm.tally import Tally
 from farebox.llm.words import NOT_SPACE, Texts, gram_hashes, sequence_hashes
 from farebox.sources.workspace import scratch_folder
 

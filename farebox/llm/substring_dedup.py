@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from farebox.errors import SettingError
 from farebox.llm import arrays, batches, radix
 from farebox.llm.batches import Columns
-from farebox.llm.blocks import Blocks, Tally, Totals
+from farebox.llm.blocks import Blocks, Totals
 from farebox.llm.tables import shuffle_partitions
+from farebox.llm.tally import Tally
 from farebox.llm.words import Texts
 
 _STRETCHES = (
