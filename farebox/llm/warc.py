@@ -5,8 +5,10 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,11 @@ _FIELDS = {
 _SCHEMA = ", ".join(f"{name} string" for name in _FIELDS) + (
     ", status int, headers array<struct<name string, value string>>, payload binary"
 )
+# Where a crawler that stores no HTTP message for a revisit notes the validators instead.
+_NOTED_VALIDATORS = {"ETag": "warc-etag", "Last-Modified": "warc-last-modified"}
 # Query parameters that only track the visitor.
 _TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|fbclid|gclid|msclkid)(=|$)"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
 
 _BLANK_LINE = re.compile(rb"\n\r?\n|\Z")
 _FOLD = re.compile(r"\n[ \t]+")
@@ -34,19 +39,21 @@ _STATUS_LINE = re.compile(r"HTTP/[0-9.]+ +([0-9]{3})")
 _LENGTH = re.compile(r"[0-9]{1,18}")
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, streamed: bool = False) -> DataFrame:
     """The records of the plain or gzipped WARC files at `path`, as `parse_records` gives them.
 
-    A task holds one stored file at a time and unpacks it record by record. Damaged gzip data ends
-    its file with a row of nulls.
+    Spark's own reader reaches any store, but hands a task each stored file whole, and none over
+    2 GB. If `streamed`, tasks open the files with PyArrow instead and hold only a few records of
+    them at a time. Damaged gzip data ends its file with a row of nulls.
     """
+    column, opened = ("path", _open_stored) if streamed else ("content", io.BytesIO)
 
     def split(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        contents = (content.as_py() for part in parts for content in part["content"])
-        singly = (pa.record_batch({"record": [raw]}) for c in contents for raw in _records_in(c))
+        sources = (opened(value.as_py()) for part in parts for value in part[column])
+        singly = (pa.record_batch({"record": [raw]}) for s in sources for raw in _records_in(s))
         return (_parsed(batch["record"]) for batch in batches.resized(singly, batches.BATCH_BYTES))
 
-    stored = spark.read.format("binaryFile").load(path).select("content")
+    stored = spark.read.format("binaryFile").load(path).select(column)
     return _with_dates(batches.map_partitions(stored, split, _SCHEMA))
 
 
@@ -54,9 +61,10 @@ def parse_records(records: DataFrame) -> DataFrame:
     """From a binary column `record`, each value one whole record, to a row of fields for each.
 
     Returns record_id, warc_type, url, date, profile and truncated, and for an HTTP response its
-    status, headers and payload; any other block is the payload itself. A field that is absent or
-    unreadable is null, as are all fields of what is no record. A block shorter than its stated
-    length counts as truncated. Other columns are ignored.
+    status, headers and payload. Any other block is the payload itself, and its headers are the
+    validators, if any, that the WARC header notes. A field that is absent or unreadable is null, as
+    are all fields of what is no record. A block shorter than its stated length counts as truncated.
+    Other columns are ignored.
     """
     raw = records.select(F.col("record").cast("binary"))
     return _with_dates(batches.map_batches(raw, lambda batch: _parsed(batch["record"]), _SCHEMA))
@@ -67,31 +75,63 @@ def canonical_url(url: Column) -> Column:
 
     As in web archives' indexes, `http` and `https` are alike and a leading `www.` is dropped. So
     are credentials, default ports, the fragment and tracking parameters. The host is lower-cased
-    and the other parameters are sorted. What is not a web address is only trimmed.
+    and the other parameters are sorted. Percent escapes and dot segments are normalised as in
+    RFC 3986, section 6.2.2. What is not a web address is only trimmed.
     """
     pattern = r"(?is)^<?https?://(?:[^/?#]*@)?(?:www\.)?([^/?#>]+)([^?#>]*)\??([^#>]*)"
     host, path, query = (F.regexp_extract(F.trim(url), pattern, group) for group in (1, 2, 3))
+    path, query = _without_dot_segments(_plain_escapes(path)), _plain_escapes(query)
     wanted = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(_TRACKING_PARAMETER))
-    location = F.concat(
-        F.regexp_replace(F.lower(host), r"\.?(:80|:443)?$", ""),
-        F.coalesce(F.nullif(path, F.lit("")), F.lit("/")),
-    )
+    location = F.concat(F.regexp_replace(F.lower(host), r"\.?(:80|:443)?$", ""), path)
     parameters = F.nullif(F.array_join(F.sort_array(wanted), "&"), F.lit(""))
     return F.when(host == "", F.trim(url)).when(host != "", F.concat_ws("?", location, parameters))
 
 
+def _plain_escapes(text: Column) -> Column:
+    """Decode the escapes of characters that need none, and write the others in capitals."""
+
+    def respelled(piece: Column) -> Column:
+        character = F.char(F.conv(piece.substr(2, 2), 16, 10).cast("int"))
+        return (
+            F.when(~piece.rlike(f"^{_ESCAPE}"), piece)
+            .when(character.rlike("[A-Za-z0-9._~-]"), character)
+            .otherwise(F.upper(piece))
+        )
+
+    return F.array_join(F.transform(F.split(text, f"(?={_ESCAPE})|(?<={_ESCAPE})"), respelled), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """Resolve `.` and `..`. The result begins with a slash, also for the empty path."""
+
+    def walk(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        deeper = F.array_append(kept, segment)
+        return F.when(segment == ".", kept).when(segment == "..", parent).otherwise(deeper)
+
+    as_folder = F.regexp_replace(path, r"/\.\.?$", "$0/")
+    segments = F.split(F.regexp_replace(as_folder, "^/", ""), "/")
+    resolved = F.aggregate(segments, F.array().cast("array<string>"), walk)
+    return F.concat(F.lit("/"), F.array_join(resolved, "/"))
+
+
 def _with_dates(records: DataFrame) -> DataFrame:
     return records.withColumn("date", F.col("date").try_cast("timestamp"))
 
 
-def _records_in(content: bytes) -> Iterator[bytes]:
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    try:
-        yield from (_read_record(line, stream) for line in stream if line.startswith(b"WARC/"))
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield b""
+def _open_stored(path: str) -> pa.NativeFile:
+    """Open a file by the name that Spark lists it under."""
+    system, inner = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
+    return system.open_input_stream(inner, compression=None)
+
+
+def _records_in(source: io.IOBase | pa.NativeFile) -> Iterator[bytes]:
+    with io.BufferedReader(source, batches.BATCH_BYTES) as stored:
+        stream = gzip.GzipFile(fileobj=stored) if stored.peek().startswith(b"\x1f\x8b") else stored
+        try:
+            yield from (_read_record(line, stream) for line in stream if line.startswith(b"WARC/"))
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            yield b""
 
 
 def _read_record(first_line: bytes, stream: io.IOBase) -> bytes:
@@ -125,6 +165,8 @@ def _fields(raw: bytes) -> dict:
     if block.startswith(b"HTTP/"):
         first_line, row["headers"], row["payload"] = _message(row["payload"])
         row["status"] = int(status[1]) if (status := _STATUS_LINE.match(first_line)) else None
+    elif noted := [(name, header[f]) for name, f in _NOTED_VALIDATORS.items() if f in header]:
+        row["headers"] = noted
     return row
 
 

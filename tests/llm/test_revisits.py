@@ -3,6 +3,7 @@
 import gzip
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from farebox.frames import small_frame
@@ -92,6 +93,16 @@ def test_only_permitted_headers_are_updated(spark):
     assert lines == ["Content-Length: 1", "Server: old, folded", TAG, "LINK: c", "Age: 5"]
 
 
+def test_a_revisit_without_an_http_message_is_checked_by_its_warc_header(spark):
+    def bare(name, tag):
+        fields = [f"WARC-Profile: {PROFILES}/server-not-modified", f"WARC-Etag: {tag}"]
+        raw = record("revisit", name, "http://h", 2, 304, [], extra=[*fields, "Content-Length: 0"])
+        return raw[: raw.index(b"HTTP/1.1")]
+
+    found = resolved(spark, [response("r", "http://h", 1), bare("a", '"v1"'), bare("b", '"v2"')])
+    assert {row.record_id: row.payload for row in found} == {"a": b"r", "b": None}
+
+
 def test_an_empty_table(spark):
     assert resolved(spark, []) == []
 
@@ -100,6 +111,8 @@ def test_canonical_urls(spark):
     expected = {
         " <HTTP://me:pw@WWW.Example.org.:80?b=2&utm_term=x&a=1#f> ": "example.org/?a=1&b=2",
         "https://example.org:8080/A/b@c": "example.org:8080/A/b@c",
+        "http://h/%7euser/%41%2f%c3%a9/100%?%62=%2b&a=%zz": "h/~user/A%2F%C3%A9/100%?a=%zz&b=%2B",
+        "http://h/../a/./b/%2E%2e/c//d.../e/..": "h/a/c//d.../",
         "dns:example.org": "dns:example.org",
         None: None,
     }
@@ -107,19 +120,21 @@ def test_canonical_urls(spark):
     assert dict(urls.select("url", canonical_url(F.col("url"))).collect()) == expected
 
 
-def test_plain_and_gzipped_files_are_read_by_their_stated_lengths(spark, tmp_path):
+@pytest.mark.parametrize("streamed", [False, True])
+def test_plain_and_gzipped_files_are_read_by_their_stated_lengths(spark, tmp_path, streamed):
     nested = b"\x00\xff\r\n\r\n" + response("inner", "http://h/", 1)
     records = [record("response", "a", "http://h", 1, 200, [], nested), revisit("b", "http://h", 2)]
-    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    (tmp_path / "plain 50%25 #é.warc").write_bytes(b"".join(records))
     (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
-    found = read_warc(spark, str(tmp_path)).select("record_id", "status", "payload").collect()
-    assert sorted(found) == [("a", 200, nested)] * 2 + [("b", 304, b"")] * 2
+    found = read_warc(spark, str(tmp_path), streamed).select("record_id", "status", "payload")
+    assert sorted(found.collect()) == [("a", 200, nested)] * 2 + [("b", 304, b"")] * 2
 
 
-def test_damaged_files_give_what_can_be_read(spark, tmp_path):
+@pytest.mark.parametrize("streamed", [False, True])
+def test_damaged_files_give_what_can_be_read(spark, tmp_path, streamed):
     first, second = (gzip.compress(response(name, "http://h", 1)) for name in "ab")
     (tmp_path / "cut.warc.gz").write_bytes(first + second[:30])
     boastful = response("c", "http://h", 1, extra=[f"Content-Length: {10**17}"])
     (tmp_path / "long.warc.gz").write_bytes(gzip.compress(boastful))
-    found = read_warc(spark, str(tmp_path)).select("record_id", "truncated").collect()
+    found = read_warc(spark, str(tmp_path), streamed).select("record_id", "truncated").collect()
     assert dict(found) == {"a": None, None: None, "c": "unspecified"}
