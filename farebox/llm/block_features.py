@@ -4,8 +4,9 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable
+from itertools import pairwise
 
-from farebox.llm.html_blocks import HEADINGS, Block, Element, Page
+from farebox.llm.html_blocks import HEADINGS, Block, Element, Page, name_words
 
 # Each feature's log odds in favour of content before any training. The markup features come first.
 MARKUP_PRIOR = {"in_article": 7.0, "beside_article": -7.0, "in_furniture": -18.0}
@@ -26,18 +27,25 @@ PRIOR = MARKUP_PRIOR | {
 # Tags, and words in class, id or role, by which sites commonly mark the parts of a page.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo recommended related replies reply search share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad adbox ads adsbygoogle adslot advert advertisement advertising adverts alert alertdialog
+    aside banner breadcrumb breadcrumbs comment commentlist comments complementary consent
+    contentinfo cookie cookiebar cookies copyright dialog disqus foot footer gdpr login mainmenu
+    mainnav masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    recommended related replies reply respond search share sharing side sidebar signup social
+    sponsor sponsored submenu subnav subscribe toolbar topbar topnav widget""".split()
 )
 _CONTENT_NAMES = frozenset("article body content entry post story text".split())
 _LAYOUT_NAMES = frozenset("has layout no page with without".split())
-_LEGAL_WORDING = re.compile(r"©|all rights reserved|cookies|privacy policy|terms of (use|service)")
+_LEGAL_WORDING = re.compile(
+    r"©|all rights reserved|(uses?|accept|allow)( of| all)? cookies|(cookie|privacy) policy"
+    r"|terms of (use|service)"
+)
 _FURNITURE_HEADING = re.compile(
-    r"(?i)(\d+ |reader |leave a )?(comments?|reply|replies|responses)|related( \w+)?"
+    r"(?i)((\d+ |reader |leave a )?(comments?|reply|replies|responses)( \(\d+\))?"
+    r"|related( (articles?|content|links|news|posts?|stories))?|share this( \w+)?):?"
 )
+_ADVERT_LABEL = re.compile(r"(?i)advertisement|sponsored( content| links?)?")
+_SUBHEADINGS = HEADINGS - {"h1"}
 
 # The share of a page's prose from which an element may be taken for the article, or a part of it.
 _SUBSTANTIAL_SHARE = 0.25
@@ -80,11 +88,9 @@ def _furniture(page: Page) -> set[Element]:
     """The elements that lie in a menu, header, footer, form, advert, notice or comment."""
     in_article = _inside(page, (e for e in page.elements if e.landmark == "article"))
     in_landmark = _inside(page, (e for e in page.elements if e.landmark))
-    headed_as_furniture = {
-        block.element.box.parent
-        for block in page.blocks
-        if block.element.box.tag in HEADINGS and _FURNITURE_HEADING.fullmatch(block.text)
-    }
+    share = _shares_of_prose(page, page.blocks)
+    adverts = {block.element.box for block in page.blocks if _ADVERT_LABEL.fullmatch(block.text)}
+    sections = _named_after_headings(page) & in_landmark
 
     def is_marked(element: Element) -> bool:
         if element.tag == "header" or "header" in element.names:
@@ -93,24 +99,58 @@ def _furniture(page: Page) -> set[Element]:
         return (
             element.tag in _FURNITURE_TAGS
             or element.tag == "form"
-            or not element.names.isdisjoint(_FURNITURE_NAMES)
-            or (element in headed_as_furniture and not element.landmark)
+            or (not element.names.isdisjoint(_FURNITURE_NAMES) and element not in sections)
+            or (element in adverts and share[element] < _SUBSTANTIAL_SHARE)
             # The standard gives an article inside another the meaning of a comment on it.
             or (element.landmark == "article" and element.parent in in_article)
         )
 
-    return _inside(page, set(filter(is_marked, page.elements)) - _wrappers(page))
+    marked = set(filter(is_marked, page.elements)) - _wrappers(page, share)
+    return _inside(page, marked) | _under_furniture_headings(page)
+
+
+def _subheadings(page: Page) -> dict[Element, str]:
+    return {b.element.box: b.text for b in page.blocks if b.element.box.tag in _SUBHEADINGS}
+
+
+def _named_after_headings(page: Page) -> set[Element]:
+    """Headings and sections whose id only repeats the heading, as `social-life` may."""
+    return {
+        element
+        for heading, text in _subheadings(page).items()
+        for element in (heading, heading.parent)
+        if element.names == name_words(text) and not element.names <= _FURNITURE_NAMES
+    }
 
 
-def _wrappers(page: Page) -> set[Element]:
-    """Elements that enclose the article, and so are no furniture even if called `with-sidebar`."""
+def _under_furniture_headings(page: Page) -> set[Element]:
+    """What follows a heading such as "3 comments" in its box, up to the next one of its rank."""
+    openers = {e for e, text in _subheadings(page).items() if _FURNITURE_HEADING.fullmatch(text)}
+    found, opener = set(), None
+    for previous, element in pairwise(page.elements if openers else ()):
+        if opener and (
+            element.depth < opener.depth
+            or element.landmark == "main"
+            or (element.tag in HEADINGS and element.tag <= opener.tag)
+        ):
+            opener = None
+        if not opener and element in openers:
+            opener = element
+            if previous is element.parent and not previous.landmark:
+                found.add(previous)
+        if opener:
+            found.add(element)
+    return found
+
+
+def _wrappers(page: Page, share: Counter) -> set[Element]:
+    """Elements that enclose the article, and so are no furniture even if called `sidebar-page`."""
     certain = _inside(page, (e for e in page.elements if e.tag in _FURNITURE_TAGS))
     doubtful = [element for element in page.elements if element not in certain]
     with_headline = _around(e for e in doubtful if e.tag == "h1")
     with_landmark = _around(
         e for e in doubtful if e.landmark == "main" or (e.landmark and e in with_headline)
     )
-    share = _shares_of_prose(page, page.blocks)
     return with_landmark | {
         e
         for e in doubtful

@@ -4,6 +4,7 @@ import html
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from itertools import filterfalse
 
 # Element names of the HTML standard, by how they affect the text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -36,13 +37,17 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes that tell an element's topic or state, such as `tag-social`, and not what it is.
+_TOPIC_OR_STATE = re.compile(
+    r"^(tag|category|topic|has|no|with|without)[-_]|[-_](open|closed|enabled|disabled)$"
+)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
     """`names` are the words of its class, id and role; `box` is the nearest block-level element.
 
-    `landmark` is `article` or `main` if its tag or role says so.
+    `landmark` is `article` or `main` if its tag, role or microdata says so.
     """
 
     tag: str
@@ -111,10 +116,11 @@ class Page:
         element.hidden, element.in_link = parent.hidden or tag in _UNSEEN, parent.in_link
         role = tag
         if attributes:
-            given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-            labels = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-            element.names = frozenset(map(str.lower, _NAME_PART.findall(labels)))
-            role = given.get("role", tag).strip("\"'").lower()
+            pairs = _ATTRIBUTE.findall(attributes)
+            given = {name.lower(): value.strip("\"'") for name, value in pairs}
+            element.names = _names(given)
+            is_body = given.get("itemprop") == "articleBody"
+            role = "main" if is_body else given.get("role", tag).lower()
             element.in_link |= tag == "a" and "href" in given
             if "hidden" in given or _HIDING_STYLE.search(given.get("style", "")):
                 element.hidden |= tag not in ("html", "body")
@@ -151,6 +157,19 @@ class Page:
             self.blocks.append(Block(text, outermost, linked / len(whole)))
 
 
+def name_words(label: str) -> frozenset[str]:
+    """The words of a label in lower case, be they parted by punctuation or by capitals."""
+    return frozenset(map(str.lower, _NAME_PART.findall(label)))
+
+
+def _names(attributes: dict[str, str]) -> frozenset[str]:
+    """An accessible label counts if it is one word; a longer one may be the article's title."""
+    labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+    if (spoken := attributes.get("aria-label", "")).isalpha():
+        labels.append(spoken)
+    return name_words(" ".join(filterfalse(_TOPIC_OR_STATE.search, labels)))
+
+
 def _decoded(raw: str) -> str:
     """Decode character references. Overlong numbers, which Python refuses, are cut first."""
     return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", raw) if "&#" in raw else raw)

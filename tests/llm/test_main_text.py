@@ -80,6 +80,10 @@ def test_only_the_article_is_kept(weights):
         "<div role=main>{story}</div><div><p>{junk}<p>{junk}</div>",
         "<div class='layout with-sidebar'><div>{story}</div><div class=sidebar>{junk}</div></div>",
         "<form>{menu}<div>{story}</div></form>",
+        "<article>{story}<h2>Comments (2)</h2><p>{junk}<h3>Kim</h3><p>{junk}</article>",
+        "<article>{story}<div><span>Advertisement</span><p>{junk}</div></article>",
+        "<main>{story}<div aria-label=Advertisement>{junk}</div><ol class=commentlist><li>{junk}",
+        "<div itemprop=articleBody>{story}</div><div><p>{junk}<p>{junk}<p>{junk}<p>{junk}</div>",
     ],
 )
 def test_the_article_is_found_in_common_layouts(weights, layout):
@@ -88,6 +92,33 @@ def test_the_article_is_found_in_common_layouts(weights, layout):
     assert main_text(page, weights).split("\n\n") == ["Fog", LONG * 3, "Item", LONG * 2]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article class='post tag-social category-advertising'>{story}</article>",
+        "<div class='post has-comments share-enabled'>{story}</div><div id=comments><p>Nice.</div>",
+        "<div class=content>{story}<h3>1 comment</h3><p>Nice.</div>",
+        "<article><h2>Related posts</h2><p>Elsewhere.{story}</article>",
+    ],
+)
+def test_an_article_without_a_top_headline_is_not_taken_for_furniture(weights, layout):
+    page = f"<ul>{MENU}</ul>" + layout.format(story=f"<h2>Fog</h2><p>{LONG}<p>{LONG}</p>")
+    assert main_text(page, weights).split("\n\n") == ["Fog", LONG, LONG]
+
+
+@pytest.mark.parametrize("title", ["Social life", "The search begins", "Related work"])
+def test_a_section_stays_although_its_title_sounds_like_furniture(weights, title):
+    section = f"<section id='{title.lower().replace(' ', '-')}'><h2>{title}</h2><p>{LONG}</section>"
+    page = f"<article><h1>Fog</h1><p>{LONG}</p>{section}</article>"
+    assert main_text(page, weights).split("\n\n") == ["Fog", LONG, title, LONG]
+
+
+def test_a_recipe_for_cookies_is_no_legal_notice(weights):
+    recipe = f"<div><h1>Cookies</h1><p>Bake the cookies.<p>{LONG}</div>"
+    page = f"<div><p>We use cookies.</div><ul>{MENU}</ul>{recipe}"
+    assert main_text(page, weights).split("\n\n") == ["Cookies", "Bake the cookies.", LONG]
+
+
 def test_odd_pages(spark):
     many = "<article>" + f"<p>{LONG}" * 20_000
     expected = {
