@@ -20,6 +20,7 @@ _ALPHABETS = {
     "*": string.ascii_letters + string.digits,
 }
 _MAILBOXES = ("~@~.", "é~.99@~9.~.", "~ @ ~.", "~ [at] ~ [dot] ", "~.~(at)~.", "~ at ~ dot ")
+_PRIVATE_KEY = "-----BEGIN PRIVATE KEY-----\n{}-----END PRIVATE KEY-----"
 
 # Formats that speak for themselves. A card number counts even with a wrong check digit, since a
 # mistyped one still gives the card away.
@@ -33,24 +34,33 @@ _EVIDENT = {
     ],
     "iban": ["DE00" + "9" * 18, "GB00 ^^^^ 9999 9999 9999 99", "ES00" + " 9999" * 5],
     "national_id": ["999-99-9999"],
-    "secret": [key + tail for key in pii_patterns.KEY_PREFIXES for tail in ("^" * 16, "*" * 36)],
+    "secret": [
+        *(key + tail for key in pii_patterns.KEY_PREFIXES for tail in ("^" * 16, "*" * 36)),
+        *(_PRIVATE_KEY.format(("*" * 64 + "\n") * lines) for lines in (1, 3)),
+        ".".join(["eyJ" + "*" * 17, "eyJ" + "*" * 40, "*" * 43]),
+    ],
 }
 # Formats that are personal only after a word that says so.
 _ANNOUNCED = {
     "card": ["9" * 15, "9999 999999 99999"],
     "phone": ["9" * 10, "999-9999", "999 999 999"],
     "national_id": ["9" * 9, "999 99 9999"],
-    "secret": ["%" * 32, "%" * 40, "%" * 64, "*" * 24, "*" * 44, "~9999!", "9" + "*" * 9],
+    "secret": [
+        *("%" * 32, "%" * 40, "%" * 64, "*" * 24, "*" * 44, "~9999!", "9" + "*" * 9),
+        *("/".join(["9" + symbol * 12] * 3) for symbol in "*^"),
+    ],
 }
 _HARMLESS = (
     *("2099-09-19", "19.09.2099", "09/19/2099", "2099-2099", "19:39:49", "9:19:29", "99.999999"),
     *("9 999 999", "999.999.999", "9.99.9999", "99 99 99 99", "9" * 7, "9" * 9, "9" * 10, "9" * 13),
     *("999-9-99-999999-9", "%" * 32, "%" * 40, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "%%::%%"),
     *("/~/2099/~-~-~", "~_~_~_v9", "~ @ 9.99", "~é@2x.png", "~ at ~ dot ~", "XK99" + "^" * 12),
-    *("key: ~~", "password: required"),
+    *("key: ~~", "password: required", "2099 2099 2099", "2099 2099 2099 2099"),
 )
 # Formats that are harmless only after a word that says so.
 _EXCUSED = ("9" * 16, "9999-9999-9999-9999", "999-999-9999", "999-99-9999", "9" * 19, "^" * 24)
+# Numbers that may follow a value without being part of it, such as a card's date of expiry.
+_NEIGHBOURS = (" 09/29", " 1999-09-19", " 19.09.2099", " 99999")
 
 
 def planted_examples(texts: Sequence[str], count: int) -> Iterator[tuple[str, list[Span]]]:
@@ -73,7 +83,7 @@ def planted_examples(texts: Sequence[str], count: int) -> Iterator[tuple[str, li
         return harmless(formats) if pii_patterns.base_spans(value) else value
 
     def announcing(cues: Sequence[str]) -> str:
-        return rng.choice(cues) + rng.choice((" ", ": ", "=", ' = "', " is ", " no. "))
+        return rng.choice(cues) + rng.choice((" ", ": ", "=", " = ", ' = "', " is ", " no. "))
 
     for _ in range(count):
         kind, announced = rng.choice((rng.choice(KINDS), None)), rng.random() < 0.5
@@ -88,6 +98,10 @@ def planted_examples(texts: Sequence[str], count: int) -> Iterator[tuple[str, li
             before, value = before.upper(), value.upper()
         after = ('"' if cue.endswith('"') else rng.choice(("", "", ".", ","))) + " " + prose(4)
         truth = [Span(kind, len(before), len(before) + len(value))] if kind else []
+        if kind and rng.random() < 0.2:
+            crowded = drawn(_NEIGHBOURS) + after
+            if truth[0] in pii_patterns.candidate_spans(before + value + crowded):
+                after = crowded
         yield before + value + after, truth
 
 

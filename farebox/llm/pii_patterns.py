@@ -16,7 +16,7 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "national_id", "secret")
 
 # Each pattern below needs one of these, so a text without any is not searched.
-TRIGGER = r"(?i)[0-9@:=]|[ \[(]dot[ \])]|[\[(]at[\])]"
+TRIGGER = r"(?i)[0-9@:=]|[ \[(]dot[ \])]|[\[(]at[\])]|-----BEGIN"
 
 # Words that announce each kind, and words that announce a harmless number or code.
 CUES = {
@@ -100,15 +100,23 @@ _MAILBOX, _LABEL = r"(?i)(?<![\w.%+-])[\w.%+-]{1,64}+", r"[\w-]{1,63}+"
 _AT, _DOT = r"(?:@| @ | ?[\[(]at[\])] ?)", r"(?: dot | ?[\[(]dot[\])] ?)"
 _DOMAIN = rf"(?:{_AT}{_LABEL}(?:(?:\.|{_DOT}){_LABEL})+| at {_LABEL}(?:{_DOT}{_LABEL})+)"
 _DIGIT_GROUPS = re.compile(r"(?<![\w+])[+(]?[0-9]++(?:(?:[ ./-]| ?\(|\) ?)[0-9]++)*+")
+# A number of a known layout, which may stand in a row of other numbers.
+_IN_A_ROW = r"(?<![\w.-])%s(?![\w-]|\.[0-9])"
+_KEY_LINE = "-----%s [A-Z ]{0,20}PRIVATE KEY-----"
 _CANDIDATE_RULES = (
     ("email", re.compile(_MAILBOX + _DOMAIN), bool),
     ("ip", re.compile(r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}(?![\w:])"), bool),
     ("card", _DIGIT_GROUPS, _has_digits(13, 19)),
     ("card", re.compile(r"(?<!\w)[0-9]{13,19}(?!\w)"), bool),
+    ("card", re.compile(_IN_A_ROW % "[0-9]{4}(?:[ -][0-9]{4}){3}"), _is_card),
     ("phone", _DIGIT_GROUPS, _has_digits(7, 15)),
+    ("phone", re.compile(_IN_A_ROW % "[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}"), bool),
     ("phone", re.compile(r"(?:\+[0-9]{1,3} )?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}"), bool),
     ("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"), bool),
     ("national_id", _DIGIT_GROUPS, _has_digits(9, 9)),
+    ("national_id", re.compile(_IN_A_ROW % "[0-9]{3}-[0-9]{2}-[0-9]{4}"), bool),
+    ("secret", re.compile(r"(?<![\w.-])eyJ[\w-]++\.[\w-]++\.[\w-]++"), bool),
+    ("secret", re.compile(_KEY_LINE % "BEGIN" + r"[A-Za-z0-9+/=\s]++" + _KEY_LINE % "END"), bool),
     ("secret", re.compile(r"(?<![\w+/-])[A-Za-z0-9_+/-]{16,}+={0,2}"), _mixes_letters_and_digits),
     (
         "secret",
@@ -160,6 +168,7 @@ def span_features(text: str, span: Span) -> list[float]:
         -sum(count / len(value) * math.log2(count / len(value)) for count in symbols.values()),
         value[0] in "+0",
         bool(re.search(r"^(19|20)\d\d[./-]|[./-](19|20)\d\d$", value)),
+        bool(re.fullmatch(r"(?:(?:19|20)\d\d\W?)++", value)),
         _is_well_formed(span.kind, value),
         closeness(CUES[span.kind]),
         closeness(HARMLESS_CUES),
@@ -181,5 +190,5 @@ def _is_well_formed(kind: str, value: str) -> bool:
         case "national_id":
             return bool(re.fullmatch(r"\d{3}-\d\d-\d{4}", value))
         case "secret":
-            return value.startswith(KEY_PREFIXES)
+            return value.startswith((*KEY_PREFIXES, "-----BEGIN"))
     return bool(re.search(r"\d{3}\)?[ .-]\d{3}[ .-]\d{4}$", value))

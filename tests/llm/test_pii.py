@@ -4,6 +4,7 @@ import random
 import re
 import time
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -59,6 +60,21 @@ def test_context_and_format_decide_what_is_redacted(spark, detector):
         assert [span[:3] for span in row.spans if span.base] == plain_base_spans(row.text)
 
 
+@pytest.mark.parametrize(
+    "text, redacted",
+    [
+        ("card 4111 1111 1111 1111 12/28", "card [CARD] 12/28"),
+        ("ring 202-555-0143 202-555-0199", "ring [PHONE] [PHONE]"),
+        ("ssn 078-05-1120 1984-03-15", "ssn [NATIONAL_ID] 1984-03-15"),
+        ("access_key = qTmadeUpXnFEMI/K7ZDENG/bPxRfiCYnotReal", "access_key = [SECRET]"),
+        ("-----BEGIN EC PRIVATE KEY-----\nmadeUp\nQQ==\n-----END EC PRIVATE KEY-----", "[SECRET]"),
+        ("in 2001 2002 2003 2005 alike", "in 2001 2002 2003 2005 alike"),
+    ],
+)
+def test_numbers_in_a_row_and_keys_of_several_parts(detector, text, redacted):
+    assert pii.scan(pa.array([text]), detector)["redacted"] == [redacted]
+
+
 def test_a_detector_trained_on_annotations_is_right_on_held_out_ones(spark):
     examples = list(enumerate(planted_examples([prose(random.Random(2), 900)], 5000)))
     schema = "doc_id long, text string, spans array<struct<kind string, start long, end long>>"
