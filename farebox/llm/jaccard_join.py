@@ -1,12 +1,13 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
-1. Documents farther than the join distance from the pool of all others are set aside, and
-   documents with equal shingle sets become one weighted set.
-2. Pivots split the sets into Voronoi regions with windows (see `pivots`), again and again, until
+1. Documents farther than the join distance from the pool of all others are set aside. Twins, which
+   are of one size and differ only in shingles that nobody else has, become one weighted set.
+2. The cores of large crowds of near copies are linked without comparing them (see `crowds`).
+3. Pivots split the sets into Voronoi regions with windows (see `pivots`), again and again, until
    each region fits a task. The task goes on splitting, and compares what is left exactly.
-3. Tasks report link counts and a spanning forest, which connected components turn into groups.
+4. Tasks report link counts and a spanning forest, which connected components turn into groups.
 
-Shingles are compared by 64-bit hashes. Nothing else is approximate, sampled or capped.
+Shingles are compared by 64-bit hashes. Apart from that, the result is exact.
 """
 
 import itertools
@@ -17,16 +18,16 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.errors import SettingError
 from farebox.frames import join_lookup, union_all
-from farebox.llm import arrays, batches, pivots
+from farebox.llm import arrays, batches, crowds, pivots
 from farebox.llm.batches import Columns
 from farebox.llm.blocks import Blocks, Totals
 from farebox.llm.components import connected_components
-from farebox.llm.pivots import Sets
+from farebox.llm.pivots import NO_CORE, Sets
 from farebox.llm.tables import shuffle_partitions, store
 from farebox.llm.tally import Tally
 from farebox.llm.words import NOT_SPACE, Texts, gram_hashes, sequence_hashes
@@ -35,9 +36,12 @@ from farebox.sources.workspace import scratch_folder
 # A node names one input row. Nodes sort by id with nulls last, so a group's least one leads it.
 _NODE = "struct<unnamed boolean, doc_id long, text_hash int, block long, row int>"
 _MEMBERS = (
-    f"node {_NODE}, weight long, size long, shingles binary, region long, at_home boolean, "
-    "parent_load long"
+    f"node {_NODE}, weight long, size long, shingles binary, core long, region long, "
+    "at_home boolean, parent_load long"
 )
+_SET_COLUMNS = ("node", "weight", "size", "shingles", "core")
+# Cores have the lowest pools to themselves, so each stays whole and others come to visit it.
+_CORE_POOLS = 7
 # What a set adds to a region's load besides its shingles.
 _SET_LOAD = 64
 _SMALLEST_SHARE = 400
@@ -77,7 +81,8 @@ def similarity_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Dat
     only an id do not. Other columns are ignored.
     """
     with scratch_folder(docs.sparkSession) as folder:
-        grouped = _group(Blocks.pack(_identified(docs), folder, join.block_bytes), join, folder)
+        blocks = Blocks.pack(_identified(docs), folder, join.block_bytes)
+        grouped = _group(blocks, join, folder, count_links=True)
         component = F.col("leader.doc_id").alias("component_id")
         return store(grouped.select("node.doc_id", "n_shingles", component, "n_links"))
 
@@ -94,7 +99,7 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     identified = _identified(with_id, *(name for name in names if name != "text"))
     blocks = Blocks.pack(identified, block_bytes=join.block_bytes)
     with scratch_folder(docs.sparkSession) as folder:
-        led = _group(blocks, join, folder).where("node != leader")
+        led = _group(blocks, join, folder, count_links=False).where("node != leader")
         surplus = store(led.select("node.block", "node.row"))
 
     def without_surplus(block: int, rows: pa.RecordBatch, gone: pa.Table) -> Iterator[Columns]:
@@ -109,11 +114,14 @@ def _identified(docs: DataFrame, *others: str) -> DataFrame:
     return docs.select(doc_id, F.hash("text").alias("text_hash"), "text", *others)
 
 
-def _group(blocks: Blocks, join: JaccardJoin, folder: str) -> DataFrame:
-    """For each row: its node, n_shingles, the node that leads its group, and n_links."""
+def _group(blocks: Blocks, join: JaccardJoin, folder: str, count_links: bool) -> DataFrame:
+    """For each row: its node, n_shingles, the node that leads its group, and n_links.
+
+    Without `count_links`, n_links only tells whether there are any, which spares work in crowds.
+    """
     documents = store(_shingled(blocks, join), folder)
     candidates = documents.where("set_key IS NOT NULL")
-    sets = candidates.groupBy("set_key", "size").agg(
+    sets = candidates.groupBy("set_key", "size", "likeness").agg(
         F.min("node").alias("node"),
         F.count("*").alias("weight"),
         F.first("shingles").alias("shingles"),
@@ -121,11 +129,13 @@ def _group(blocks: Blocks, join: JaccardJoin, folder: str) -> DataFrame:
     whole = {"region": F.lit(0).cast("long"), "at_home": F.lit(True), "parent_load": F.lit(2**62)}
     sets = store(sets.withColumns(whole), folder)
     fair_share = max(_SMALLEST_SHARE, sets.count() // shuffle_partitions(sets))
-    regions = _regions(sets.drop("set_key"), join, folder)
-    found = store(_join_tiles(_tiles(regions, fair_share, join), join), folder)
+    sets = crowds.mark_cores(sets, join.threshold, count_links, folder)
+    regions = _regions(sets.drop("set_key", "likeness"), join, folder)
+    compared = store(_join_tiles(_tiles(regions, fair_share, join), join), folder)
+    found = compared.unionByName(crowds.links_within_cores(sets, folder))
     leaders = connected_components(found.select("node", "root"), folder)
     facts = [
-        sets.select("node", "set_key", (F.col("weight") - 1).alias("links")),
+        sets.select("node", "set_key", _links_among_twins(join).alias("links")),
         found.select("node", "links"),
         leaders,
     ]
@@ -135,10 +145,19 @@ def _group(blocks: Blocks, join: JaccardJoin, folder: str) -> DataFrame:
         F.sum("links").alias("n_links"),
     )
     linked = candidates.join(store(verdicts.drop("node"), folder), "set_key")
+    linked = linked.withColumn("leader", F.expr("if(n_links > 0, leader, node)"))
     alone = documents.where("set_key IS NULL").selectExpr("*", "node AS leader", "0L AS n_links")
     return linked.unionByName(alone).selectExpr("node", "size AS n_shingles", "leader", "n_links")
 
 
+def _links_among_twins(join: JaccardJoin) -> Column:
+    """Twins have just their listed shingles in common, so either all of them link or none."""
+    shared = F.expr("length(shingles) div 8")
+    union = 2 * F.col("size") - shared
+    are_linked = shared * join.threshold.denominator >= union * join.threshold.numerator
+    return F.when(are_linked, F.col("weight") - 1).otherwise(0)
+
+
 def _shingle_sets(text: pa.Array, size: int) -> Sets:
     words = Texts(pc.ascii_lower(text)).words(NOT_SPACE)
     hashes, counts = words.hashes(), words.counts()
@@ -157,7 +176,10 @@ def _shingle_sets(text: pa.Array, size: int) -> Sets:
 
 
 def _shingled(blocks: Blocks, join: JaccardJoin) -> DataFrame:
-    """A row per document. One that may have a partner has a `set_key` and its shared shingles."""
+    """A row per document. One that may have a partner has a `set_key` and its shared shingles.
+
+    Twins have the same key, and near copies mostly have the same `likeness`.
+    """
 
     def occurrences(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         shingles = _shingle_sets(rows["text"], join.shingle_words).shingles
@@ -172,8 +194,12 @@ def _shingled(blocks: Blocks, join: JaccardJoin) -> DataFrame:
         listed = np.flatnonzero((frequency > 1) & sets.per_shingle(close))
         offsets = arrays.offsets_of(shared * close)
         order = np.lexsort((sets.shingles[listed], frequency[listed], arrays.owners(offsets)))
-        halves = [arrays.segment_sums(arrays.mix(sets.shingles, n), sets.offsets) for n in (0, 1)]
+        sets = Sets(sets.shingles[listed[order]], offsets, sets.sizes)
+        halves = [arrays.segment_sums(arrays.mix(sets.shingles, n), offsets) for n in (0, 1)]
+        halves[0] += arrays.mix(sets.sizes)
         keys = arrays.binaries(np.column_stack(halves).ravel(), 2 * np.arange(len(sets) + 1))
+        likeness = np.zeros(len(sets), np.int64)
+        likeness[close] = sets.take(np.flatnonzero(close)).min_hashes(0).view(np.int64)
         yield {
             "doc_id": rows["doc_id"],
             "text_hash": rows["text_hash"],
@@ -181,31 +207,34 @@ def _shingled(blocks: Blocks, join: JaccardJoin) -> DataFrame:
             "row": np.arange(len(sets)),
             "size": sets.sizes,
             "set_key": pc.if_else(close, keys, None),
-            "shingles": arrays.binaries(sets.shingles[listed[order]], offsets),
+            "likeness": likeness,
+            "shingles": arrays.binaries(sets.shingles, offsets),
         }
 
     schema = (
         "doc_id long, text_hash int, block long, row int, size long, set_key binary, "
-        "shingles binary"
+        "likeness long, shingles binary"
     )
     unnamed = F.isnull("doc_id").alias("unnamed")
     node = F.struct(unnamed, "doc_id", "text_hash", "block", "row").alias("node")
     described = blocks.map_with_totals(occurrences, Tally(np.add, np.uint8), describe, schema)
-    return described.select(node, "size", "set_key", "shingles")
+    return described.select(node, "size", "set_key", "likeness", "shingles")
 
 
 def _regions(members: DataFrame, join: JaccardJoin, folder: str) -> DataFrame:
-    """The members of regions whose homes fit a task, each with its region's loads."""
+    """The members of regions whose homes fit a task or are one core, with the region's loads."""
     load = F.length("shingles") / 8 + _SET_LOAD
-    fits = (F.col("home_load") <= join.region_load) | (F.col("homes") == 1)
+    core = F.when(F.col("at_home"), F.col("core"))
+    fits = (F.col("home_load") <= join.region_load) | (F.col("homes") == 1) | F.col("is_core")
     finished = []
     for depth in itertools.count():
         loads = members.groupBy("region").agg(
             F.count_if("at_home").alias("homes"),
             F.sum(F.when(F.col("at_home"), load)).cast("long").alias("home_load"),
             F.sum(F.when(~F.col("at_home"), load)).cast("long").alias("visitor_load"),
+            ((F.min(core) == F.max(core)) & (F.min(core) != NO_CORE)).alias("is_core"),
         )
-        loads = store(loads.where("homes > 0"), folder)
+        loads = store(loads.where("homes > 0 AND (visitor_load > 0 OR NOT is_core)"), folder)
         measured = join_lookup(members, loads, ["region"])
         finished.append(measured.where(fits))
         if loads.where(~fits).isEmpty():
@@ -214,23 +243,21 @@ def _regions(members: DataFrame, join: JaccardJoin, folder: str) -> DataFrame:
         members = store(_split(crowded, depth, join), folder)
 
 
-def _sets_in(rows: pa.RecordBatch) -> Sets:
-    packed = Texts(rows["shingles"])
-    return Sets(packed.data.view(np.uint64), packed.offsets // 8, rows["size"].to_numpy())
-
-
 def _split(blocks: Blocks, depth: int, join: JaccardJoin) -> DataFrame:
     """Split every region by pivots. The pools are never gathered: each shingle gets a mask."""
 
     def pooled(rows: pa.RecordBatch) -> tuple[Sets, np.ndarray, np.ndarray]:
-        sets, load = _sets_in(rows), rows["home_load"].to_numpy()
-        by_likeness = sets.min_hashes(depth) % pivots.MAX_POOLS
+        sets, load = Sets.unpack(rows["shingles"], rows["size"]), rows["home_load"].to_numpy()
+        cores, open_pools = rows["core"].to_numpy(), pivots.MAX_POOLS - _CORE_POOLS
+        by_likeness = sets.min_hashes(depth) % open_pools
         # A region that the last split barely shrank is one crowd of near copies. Pooling them at
         # random, and as coarsely as will do, is sure to make progress.
-        parts = np.minimum(2 * load // join.region_load + 1, pivots.MAX_POOLS).astype(np.uint64)
+        parts = np.minimum(2 * load // join.region_load + 1, open_pools).astype(np.uint64)
         block, row = (rows["node"].field(name).to_numpy() for name in ("block", "row"))
         at_random = (arrays.mix(block, depth) ^ arrays.mix(row, depth + 1)) % parts
         pools = np.where(2 * load > rows["parent_load"].to_numpy(), at_random, by_likeness)
+        by_core = arrays.mix(cores, depth) % _CORE_POOLS
+        pools = np.where(cores == NO_CORE, _CORE_POOLS + pools, by_core)
         return sets, pools.astype(np.int64), rows["at_home"].to_numpy(zero_copy_only=False)
 
     def poured(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -244,7 +271,7 @@ def _split(blocks: Blocks, depth: int, join: JaccardJoin) -> DataFrame:
         member, pool, stays = pivots.assign(sets, masks, pools, at_home, join.threshold)
         dealt = rows.take(member)
         yield {
-            **{name: dealt[name] for name in ("node", "weight", "size", "shingles")},
+            **{name: dealt[name] for name in _SET_COLUMNS},
             "region": arrays.mix(dealt["region"].to_numpy()).view(np.int64) ^ pool,
             "at_home": stays,
             "parent_load": dealt["home_load"],
@@ -258,17 +285,22 @@ def _tiles(members: DataFrame, fair_share: int, join: JaccardJoin) -> DataFrame:
 
     Homes and visitors are dealt into parts. The tile (first, second) pairs the homes of part
     `first` with part `second`; where the two are one, it also gets the visitors' first part.
-    Most regions are a single tile.
+    The parts of a core meet only visitors. Most regions are a single tile.
     """
-    home_parts = F.ceil(F.col("homes") / fair_share)
+    by_load = F.when(F.col("is_core"), F.ceil(F.col("home_load") / join.region_load))
+    home_parts = F.greatest(F.ceil(F.col("homes") / fair_share), by_load)
     visitor_parts = F.coalesce(F.ceil(F.col("visitor_load") / join.region_load), F.lit(1))
     at_home, other = F.col("at_home"), F.col("other")
     own = F.pmod(F.xxhash64("node"), F.when(at_home, home_parts).otherwise(visitor_parts))
-    partners = F.when(at_home, home_parts + visitor_parts - 1).otherwise(home_parts)
+    last = F.when(at_home, home_parts + visitor_parts - 2).otherwise(home_parts - 1)
+    # A core's sets skip the other homes: the last part of these gives way to their own.
+    beyond_core = F.array_prepend(F.slice(F.sequence(home_parts - 1, last), 2, visitor_parts), own)
+    partners = F.when(at_home & F.col("is_core"), beyond_core).otherwise(F.sequence(F.lit(0), last))
     first = F.when(at_home, F.least(own, other)).otherwise(other)
     second = F.when(at_home, F.greatest(own, other)).when(own == 0, other)
-    return members.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1))).select(
-        *("region", "node", "weight", "size", "shingles"),
+    return members.withColumn("other", F.explode(partners)).select(
+        "region",
+        *_SET_COLUMNS,
         first.alias("first"),
         second.otherwise(home_parts - 1 + own).alias("second"),
         (at_home & (own <= other)).alias("at_home"),
@@ -284,8 +316,8 @@ def _join_tiles(tiles: DataFrame, join: JaccardJoin) -> DataFrame:
         rows = pa.concat_batches(tile.to_batches())
         at_home = rows["at_home"].to_numpy(zero_copy_only=False)
         settled = at_home & (rows["first"].to_numpy() != rows["second"].to_numpy())
-        weights = rows["weight"].to_numpy()
-        region = pivots.RegionJoin(_sets_in(rows), weights, settled, join.threshold)
+        sets, weights = Sets.unpack(rows["shingles"], rows["size"]), rows["weight"].to_numpy()
+        region = pivots.RegionJoin(sets, weights, settled, join.threshold, rows["core"].to_numpy())
         region.join(np.arange(rows.num_rows), at_home, seed=rows["region"][0].as_py() % 2**32)
         linked = np.flatnonzero(region.links)
         found = {

@@ -15,11 +15,14 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 
 from farebox.llm import arrays
+from farebox.llm.words import Texts
 
 # A pool is one bit of a signed 64-bit mask.
 MAX_POOLS = 63
+NO_CORE = -1
 
 _POOLS_IN_TASK = 16
 _DIRECT_SETS = 48
@@ -35,6 +38,12 @@ class Sets:
     offsets: np.ndarray
     sizes: np.ndarray
 
+    @classmethod
+    def unpack(cls, shingles: pa.Array, sizes: pa.Array) -> "Sets":
+        """The sets in a binary column that has eight bytes for each listed shingle."""
+        packed = Texts(shingles)
+        return cls(packed.data.view(np.uint64), packed.offsets // 8, sizes.to_numpy())
+
     def __len__(self) -> int:
         return len(self.sizes)
 
@@ -83,12 +92,20 @@ class RegionJoin:
     """The links within a region that fits a task, kept as totals and never as a list of pairs.
 
     After `join`, `links` has each set's summed partner weights, and sets that are connected have
-    the same entry in `roots`. Links between two `settled` sets are another task's to report.
+    the same entry in `roots`. Links between two `settled` sets are another task's to report, and
+    those within one of the `cores` are known already.
     """
 
-    def __init__(self, sets: Sets, weights: np.ndarray, settled: np.ndarray, similarity: Fraction):
+    def __init__(
+        self,
+        sets: Sets,
+        weights: np.ndarray,
+        settled: np.ndarray,
+        similarity: Fraction,
+        cores: np.ndarray | int = NO_CORE,
+    ):
         self._sets, self._weights, self._settled = sets, weights, settled
-        self._similarity = similarity
+        self._similarity, self._cores = similarity, np.broadcast_to(cores, len(sets))
         self.links = np.zeros(len(sets), np.int64)
         self.roots = np.arange(len(sets))
 
@@ -117,14 +134,22 @@ class RegionJoin:
             rows = homes[first : first + _TILE_SETS]
             for other in range(first, len(everyone), _TILE_SETS):
                 columns = everyone[other : other + _TILE_SETS]
+                wanted = ~self._accounted_for(rows, columns)
+                if not wanted.any():
+                    continue
                 left, right = self._sets.take(rows), self._sets.take(columns)
                 shared = _intersection_sizes(left, right)
                 union = left.sizes[:, None] + right.sizes - shared
                 linked = shared * self._similarity.denominator >= union * self._similarity.numerator
-                linked &= ~(self._settled[rows, None] & self._settled[columns])
+                linked &= wanted
                 row, column = np.nonzero(np.triu(linked, 1) if other == first else linked)
                 self._link(rows[row], columns[column])
 
+    def _accounted_for(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        cores = self._cores[rows, None]
+        in_one_core = (cores != NO_CORE) & (cores == self._cores[columns])
+        return in_one_core | (self._settled[rows, None] & self._settled[columns])
+
     def _link(self, one: np.ndarray, other: np.ndarray) -> None:
         np.add.at(self.links, one, self._weights[other])
         np.add.at(self.links, other, self._weights[one])

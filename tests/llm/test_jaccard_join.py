@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.frames import small_frame
-from farebox.llm import arrays, jaccard_join, pivots
+from farebox.llm import arrays, crowds, jaccard_join, pivots
 from farebox.llm.components import connected_components
 from farebox.llm.jaccard_join import JaccardJoin, drop_near_duplicates, similarity_groups
 from tests.llm import brute_force
@@ -35,6 +35,53 @@ def test_groups_and_link_counts_equal_a_comparison_of_all_pairs(spark, monkeypat
     assert in_order(similarity_groups(frame(spark, rows), join).collect()) == in_order(expected)
 
 
+def corpus_with_crowds():
+    """Two crowds that touch and a third apart, each from close copies out to distant ones."""
+    rng = random.Random(8)
+    first = prose(rng, 120)
+    originals = [first, edited(rng, first, 3), prose(rng, 150)]
+    texts = [edited(rng, text, rng.randrange(5)) for text in originals for _ in range(130)]
+    rng.shuffle(texts)
+    return list(enumerate(texts))
+
+
+@pytest.mark.parametrize("region_load", [3000, 1_000_000])
+def test_cores_change_neither_groups_nor_link_counts(spark, monkeypatch, region_load):
+    monkeypatch.setattr(crowds, "MIN_CROWD", 3)
+    rows, join = corpus_with_crowds(), JaccardJoin(4, 0.8, region_load)
+    expected = brute_force.similarity_groups(rows, join.shingle_words, join.similarity)
+    assert in_order(similarity_groups(frame(spark, rows), join).collect()) == in_order(expected)
+    kept = drop_near_duplicates(frame(spark, rows), join).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({row[2] for row in expected})
+
+
+def test_the_members_of_a_tight_crowd_are_not_compared(spark, monkeypatch):
+    rng, compared, join_tiles = random.Random(9), [], jaccard_join._join_tiles
+    text = prose(rng, 300)
+    docs = frame(spark, [(at, edited(rng, text, 2)) for at in range(3000)])
+
+    def counting(tiles, join):
+        compared.append(tiles.count())
+        return join_tiles(tiles, join)
+
+    monkeypatch.setattr(jaccard_join, "_join_tiles", counting)
+    found = similarity_groups(docs).groupBy("component_id", "n_links").count()
+    assert found.collect() == [(0, 2999, 3000)]
+    assert compared == [0]
+
+
+def test_twins_link_only_if_they_share_enough(spark):
+    def twins(name, shared, own):
+        common = [f"{name}{at}" for at in range(shared)]
+        return [common + [f"{name}{twin}_{at}" for at in range(own)] for twin in range(3)]
+
+    texts = [*twins("near", 18, 2), *twins("far", 17, 3), *twins("met", 17, 3)]
+    rows = [(at, " ".join(words)) for at, words in enumerate([*texts, texts[-1][:17]])]
+    found = sorted(similarity_groups(frame(spark, rows), JaccardJoin(1, 0.8)).collect())
+    assert [row.component_id for row in found] == [0, 0, 0, 3, 4, 5, 6, 6, 6, 6]
+    assert [row.n_links for row in found] == [2, 2, 2, 0, 0, 0, 1, 1, 1, 3]
+
+
 def test_a_pair_right_on_the_threshold_links(spark):
     words = [f"w{number}" for number in range(21)]
     texts = [words[:17], words[:20], words[4:20]]
