@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable
-from itertools import pairwise
+from itertools import pairwise, takewhile
 
 from farebox.llm.html_blocks import HEADINGS, Block, Element, Page, name_words
 
@@ -14,6 +14,7 @@ PRIOR = MARKUP_PRIOR | {
     "constant": -4.5,
     "named_as_content": 1.5,
     "link_share": -5.0,
+    "links_at_an_edge": -8.0,
     "log_words": 0.6,
     "ends_sentence": 0.7,
     "paragraph": 1.0,
@@ -46,6 +47,8 @@ _FURNITURE_HEADING = re.compile(
 )
 _ADVERT_LABEL = re.compile(r"(?i)advertisement|sponsored( content| links?)?")
 _SUBHEADINGS = HEADINGS - {"h1"}
+_QUOTING_TAGS = ("blockquote", "figure")
+_PROSE_TAGS = HEADINGS | frozenset("blockquote dd figcaption p pre td th".split())
 
 # The share of a page's prose from which an element may be taken for the article, or a part of it.
 _SUBSTANTIAL_SHARE = 0.25
@@ -63,6 +66,7 @@ def block_features(page: Page) -> list[tuple]:
     prose = max(by_parent.total(), 1)
     enough = min(_SUBSTANTIAL_SHARE * prose, max(by_parent.values(), default=0) / 3)
     in_box_of_prose = _inside(page, (box for box, chars in by_parent.items() if chars > enough))
+    edge_links = _links_at_the_edges([b for b in open_blocks if b.element in article])
     return [
         (
             block.element in article,
@@ -71,6 +75,7 @@ def block_features(page: Page) -> list[tuple]:
             1,
             block.element in named_as_content,
             block.link_share,
+            block in edge_links,
             math.log(min(block.text.count(" ") + 1, 100)),
             block.text[-1] in ".!?。…\"”»",
             block.element.box.tag in ("p", "blockquote", "pre"),
@@ -93,6 +98,8 @@ def _furniture(page: Page) -> set[Element]:
     sections = _named_after_headings(page) & in_landmark
 
     def is_marked(element: Element) -> bool:
+        if element.tag == "footer" and element.parent.tag in _QUOTING_TAGS:
+            return False
         if element.tag == "header" or "header" in element.names:
             if element not in in_landmark and not element.names & _CONTENT_NAMES:
                 return True
@@ -109,6 +116,22 @@ def _furniture(page: Page) -> set[Element]:
     return _inside(page, marked) | _under_furniture_headings(page)
 
 
+def _links_at_the_edges(blocks: list[Block]) -> set[Block]:
+    """The short bare links that begin or end an article, such as share bars, tags and pagers.
+
+    A list counts only as a whole.
+    """
+
+    def is_bare(block: Block) -> bool:
+        is_short = block.text.count(" ") < 10
+        return is_short and block.link_share > 0.6 and block.element.box.tag not in _PROSE_TAGS
+
+    found = {*takewhile(is_bare, blocks), *takewhile(is_bare, reversed(blocks))}
+    boxes = (block.element.box for block in blocks if block not in found)
+    mixed_lists = {box.parent for box in boxes if box.tag == "li"}
+    return {block for block in found if block.element.box.parent not in mixed_lists}
+
+
 def _subheadings(page: Page) -> dict[Element, str]:
     return {b.element.box: b.text for b in page.blocks if b.element.box.tag in _SUBHEADINGS}
 

@@ -14,7 +14,9 @@ _BLOCK_LEVEL = HEADINGS | frozenset(
     summary table tbody td tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
+_UNSEEN = frozenset("audio button canvas datalist label object select svg template video".split())
+# A slash closes a tag unless it is the end of an attribute without quotes.
+_SELF_CLOSING = ("/", " /", '"/', "'/")
 _LANDMARKS = ("article", "main")
 _RAW_TEXT_ENDS = {
     name: re.compile(rf"</{name}(?![^\s/>])[^>]*+>?|\Z", re.IGNORECASE)
@@ -60,7 +62,7 @@ class Element:
     box: "Element | None" = None
 
 
-@dataclass(slots=True)
+@dataclass(eq=False, slots=True)
 class Block:
     """Text between two block-level tags, and the outermost element that any of it lies in."""
 
@@ -85,7 +87,7 @@ class Page:
             done, tag = match.end(), (match[2] or "").lower()
             if match[1]:
                 self._end(tag)
-            elif tag in _RAW_TEXT_ENDS and not match[3].endswith("/"):
+            elif tag in _RAW_TEXT_ENDS and match[3][-2:] not in _SELF_CLOSING:
                 end = _RAW_TEXT_ENDS[tag].search(source, done)
                 if tag == "title" and not self.title:
                     self.title = " ".join(_decoded(source[done : end.start()]).split())
@@ -124,6 +126,8 @@ class Page:
             element.in_link |= tag == "a" and "href" in given
             if "hidden" in given or _HIDING_STYLE.search(given.get("style", "")):
                 element.hidden |= tag not in ("html", "body")
+            # This marks icons and anchors, but also the whole page behind an open dialog.
+            element.hidden |= tag in ("a", "i", "span") and given.get("aria-hidden") == "true"
         element.landmark = next((name for name in _LANDMARKS if name in (tag, role)), None)
         self.elements.append(element)
         self._open[tag].append(element)

@@ -84,6 +84,12 @@ def test_only_the_article_is_kept(weights):
         "<article>{story}<div><span>Advertisement</span><p>{junk}</div></article>",
         "<main>{story}<div aria-label=Advertisement>{junk}</div><ol class=commentlist><li>{junk}",
         "<div itemprop=articleBody>{story}</div><div><p>{junk}<p>{junk}<p>{junk}<p>{junk}</div>",
+        "<article>{menu}{story}{menu}</article>",
+        "<article>{story}<div><a href=a>Mail</a> | <a href=b>Print</a></div></article>",
+        "<main><a href=#top>Skip to content</a>{story}<div><a href=b>Next story</a></div></main>",
+        "<article>{story}<div><label>Your name</label><input></div></article>",
+        "<div aria-hidden=true><article>{story}<span aria-hidden=true>#</span></article></div>",
+        "<article>{story}<script src=/code/>var x = 1;</script></article>",
     ],
 )
 def test_the_article_is_found_in_common_layouts(weights, layout):
@@ -113,6 +119,14 @@ def test_a_section_stays_although_its_title_sounds_like_furniture(weights, title
     assert main_text(page, weights).split("\n\n") == ["Fog", LONG, title, LONG]
 
 
+def test_links_and_attributions_that_belong_to_the_article_stay(weights):
+    page = f"""<article><h1><a href=a>Fog</a></h1><p>{LONG}</p><ul><li><a href=b>The log</a></ul>
+    <blockquote><p>Ahoy.</p><footer>The pilot</footer></blockquote>
+    <ul><li>Rope<li><a href=c>Tar</a></ul></article>"""
+    expected = ["Fog", LONG, "The log", "Ahoy.", "The pilot", "Rope", "Tar"]
+    assert main_text(page, weights).split("\n\n") == expected
+
+
 def test_a_recipe_for_cookies_is_no_legal_notice(weights):
     recipe = f"<div><h1>Cookies</h1><p>Bake the cookies.<p>{LONG}</div>"
     page = f"<div><p>We use cookies.</div><ul>{MENU}</ul>{recipe}"
