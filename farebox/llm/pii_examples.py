@@ -55,12 +55,16 @@ _HARMLESS = (
     *("9 999 999", "999.999.999", "9.99.9999", "99 99 99 99", "9" * 7, "9" * 9, "9" * 10, "9" * 13),
     *("999-9-99-999999-9", "%" * 32, "%" * 40, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "%%::%%"),
     *("/~/2099/~-~-~", "~_~_~_v9", "~ @ 9.99", "~é@2x.png", "~ at ~ dot ~", "XK99" + "^" * 12),
+    *("0." + "9" * 15, "9." + "9" * 16, "99." + "9" * 16),
     *("key: ~~", "password: required", "2099 2099 2099", "2099 2099 2099 2099"),
 )
 # Formats that are harmless only after a word that says so.
 _EXCUSED = ("9" * 16, "9999-9999-9999-9999", "999-999-9999", "999-99-9999", "9" * 19, "^" * 24)
 # Numbers that may follow a value without being part of it, such as a card's date of expiry.
-_NEIGHBOURS = (" 09/29", " 1999-09-19", " 19.09.2099", " 99999")
+_NEIGHBOURS = (" 09/29", " 1999-09-19", " 19.09.2099", " 99999", " 999")
+# A name and password as they stand before the host in a web or database address.
+_LOGINS = ("~:~99", "~:" + "*" * 12, "~_~:" + "*" * 24)
+_SCHEMES = ("https", "ftp", "postgres", "redis")
 
 
 def planted_examples(texts: Sequence[str], count: int) -> Iterator[tuple[str, list[Span]]]:
@@ -85,7 +89,15 @@ def planted_examples(texts: Sequence[str], count: int) -> Iterator[tuple[str, li
     def announcing(cues: Sequence[str]) -> str:
         return rng.choice(cues) + rng.choice((" ", ": ", "=", " = ", ' = "', " is ", " no. "))
 
+    def login() -> tuple[str, list[Span]]:
+        before, value = f"{prose(rng.randrange(8))} {rng.choice(_SCHEMES)}://", drawn(_LOGINS)
+        span = Span("secret", len(before), len(before) + len(value))
+        return f"{before}{value}{drawn(['@~:9999/~'])} {prose(4)}", [span]
+
     for _ in range(count):
+        if rng.random() < 0.02:
+            yield login()
+            continue
         kind, announced = rng.choice((rng.choice(KINDS), None)), rng.random() < 0.5
         if kind:
             value = drawn(_EVIDENT[kind] + _ANNOUNCED.get(kind, []) * 2 * announced)

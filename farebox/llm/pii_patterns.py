@@ -102,13 +102,15 @@ _DOMAIN = rf"(?:{_AT}{_LABEL}(?:(?:\.|{_DOT}){_LABEL})+| at {_LABEL}(?:{_DOT}{_L
 _DIGIT_GROUPS = re.compile(r"(?<![\w+])[+(]?[0-9]++(?:(?:[ ./-]| ?\(|\) ?)[0-9]++)*+")
 # A number of a known layout, which may stand in a row of other numbers.
 _IN_A_ROW = r"(?<![\w.-])%s(?![\w-]|\.[0-9])"
+_FOUR_BY_FOUR = "[0-9]{4}(?:[ -][0-9]{4}){3}"
 _KEY_LINE = "-----%s [A-Z ]{0,20}PRIVATE KEY-----"
 _CANDIDATE_RULES = (
     ("email", re.compile(_MAILBOX + _DOMAIN), bool),
     ("ip", re.compile(r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}(?![\w:])"), bool),
     ("card", _DIGIT_GROUPS, _has_digits(13, 19)),
     ("card", re.compile(r"(?<!\w)[0-9]{13,19}(?!\w)"), bool),
-    ("card", re.compile(_IN_A_ROW % "[0-9]{4}(?:[ -][0-9]{4}){3}"), _is_card),
+    ("card", re.compile(_IN_A_ROW % _FOUR_BY_FOUR), _is_card),
+    ("card", re.compile(rf"(?<![0-9] ){_IN_A_ROW % _FOUR_BY_FOUR}(?! [0-9]{{4}}\b)"), bool),
     ("phone", _DIGIT_GROUPS, _has_digits(7, 15)),
     ("phone", re.compile(_IN_A_ROW % "[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}"), bool),
     ("phone", re.compile(r"(?:\+[0-9]{1,3} )?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}"), bool),
@@ -116,6 +118,7 @@ _CANDIDATE_RULES = (
     ("national_id", _DIGIT_GROUPS, _has_digits(9, 9)),
     ("national_id", re.compile(_IN_A_ROW % "[0-9]{3}-[0-9]{2}-[0-9]{4}"), bool),
     ("secret", re.compile(r"(?<![\w.-])eyJ[\w-]++\.[\w-]++\.[\w-]++"), bool),
+    ("secret", re.compile(r"://([^\s/:@]++:[^\s/@]++)@"), bool),
     ("secret", re.compile(_KEY_LINE % "BEGIN" + r"[A-Za-z0-9+/=\s]++" + _KEY_LINE % "END"), bool),
     ("secret", re.compile(r"(?<![\w+/-])[A-Za-z0-9_+/-]{16,}+={0,2}"), _mixes_letters_and_digits),
     (
@@ -173,6 +176,8 @@ def span_features(text: str, span: Span) -> list[float]:
         closeness(CUES[span.kind]),
         closeness(HARMLESS_CUES),
         before.rstrip(" \"'").endswith((":", "=")),
+        before.endswith("://") and after.startswith("@"),
+        bool(re.fullmatch(r"[0-9]\.", before[-2:])),
         before.endswith(("#", "$", "€", "£")) or after.strip() in ("%", "€"),
     ]
 

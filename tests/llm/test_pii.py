@@ -75,6 +75,22 @@ def test_numbers_in_a_row_and_keys_of_several_parts(detector, text, redacted):
     assert pii.scan(pa.array([text]), detector)["redacted"] == [redacted]
 
 
+@pytest.mark.parametrize(
+    "text, redacted",
+    [
+        ("card 4111 1111 1111 1112 12/28", "card [CARD] 12/28"),
+        # The security code goes with its card.
+        ("pay 4111-1111-1111-1112 123", "pay [CARD]"),
+        ("see https://kim:madeup22@localhost:8080/", "see https://[SECRET]@localhost:8080/"),
+        ("see https://localhost:8080/a@b", None),
+        ("pi is 3.1415926535897932", None),
+        ("rows 5120 7311 6402 8853 4174 9035", None),
+    ],
+)
+def test_mistyped_cards_and_logins_go_but_fractions_and_tables_stay(detector, text, redacted):
+    assert pii.scan(pa.array([text]), detector)["redacted"] == [redacted or text]
+
+
 def test_a_detector_trained_on_annotations_is_right_on_held_out_ones(spark):
     examples = list(enumerate(planted_examples([prose(random.Random(2), 900)], 5000)))
     schema = "doc_id long, text string, spans array<struct<kind string, start long, end long>>"
