@@ -5,6 +5,9 @@ and Aiken, 2003). Equal windows have equal fingerprints, so no shared span of a
 missed, while neighbouring windows mostly share one, so a text has few. A document's fingerprints
 are probed in a bitmap of the benchmark's; each hit is extended to the whole windows that it stands
 for, and those are joined with the benchmark's by fingerprint and words.
+
+Thousands of items may open with the same instructions. Such a window is joined once, with a key for
+the set of its items, and a document's items are listed from its distinct keys only at the end.
 """
 
 from collections.abc import Iterator
@@ -58,9 +61,21 @@ def find_contamination(
     not listed. Each row is judged by its own text, also where ids repeat or are null. Other
     columns are ignored, and an empty benchmark hits nothing.
     """
-    documents, hits = _search(docs, benchmark, winnowing)
+    item_windows, windows = _benchmark_windows(benchmark, winnowing)
+    documents, matched = _search(docs, windows, winnowing)
+    covered = F.transform(
+        F.collect_set(F.struct("start", "size")),
+        lambda hit: F.sequence(hit.start, hit.start + hit["size"] - 1),
+    )
+    hits = store(
+        matched.groupBy("doc_key").agg(
+            F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
+            F.collect_set("item_set").alias("item_sets"),
+        )
+    )
+    listed = store(hits.drop("item_sets").join(_items_hit(hits, item_windows, windows), "doc_key"))
     hit_words = F.coalesce("hit_words", F.array())
-    return documents.join(hits, "doc_key", "left").select(
+    return documents.join(listed, "doc_key", "left").select(
         "doc_id",
         "n_words",
         F.size(hit_words).cast("long").alias("n_hit"),
@@ -73,28 +88,37 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing = Winnowing()
 ) -> DataFrame:
     """The rows, with all their columns, in which `find_contamination` hits no word."""
-    flagged = _search(docs, benchmark, winnowing)[1].select("doc_key")
+    _, windows = _benchmark_windows(benchmark, winnowing)
+    _, matched = _search(docs, windows, winnowing)
+    flagged = store(matched.select("doc_key").distinct())
     return docs.join(flagged, document_key(docs) == flagged["doc_key"], "left_anti")
 
 
+def _benchmark_windows(benchmark: DataFrame, winnowing: Winnowing) -> tuple[DataFrame, DataFrame]:
+    """The windows of each item, and each distinct window with `item_set`, a hash of its items."""
+    item_windows = store(_item_windows(benchmark, winnowing).distinct())
+    item_set = F.bit_xor(F.xxhash64("item_id")).alias("item_set")
+    return item_windows, store(item_windows.groupBy("fingerprint", "words", "size").agg(item_set))
+
+
 def _search(
-    docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing
+    docs: DataFrame, windows: DataFrame, winnowing: Winnowing
 ) -> tuple[DataFrame, DataFrame]:
-    """Each row's word count, and for each `doc_key` with hits, its hit words and their items."""
-    windows = store(_item_windows(benchmark, winnowing).distinct())
+    """Each row's word count, and by `doc_key` every place at which one of the windows occurs."""
     sizes = dict(windows.groupBy("size").count().collect())
     bitmap = _fingerprint_bitmap(windows, sum(sizes.values()))
     probed = store(_probe(docs, bitmap, sorted(sizes), winnowing))
     matched = join_lookup(probed.where("words IS NOT NULL"), windows, ["fingerprint", "words"])
-    covered = F.transform(
-        F.collect_set(F.struct("start", "size")),
-        lambda hit: F.sequence(hit.start, hit.start + hit["size"] - 1),
-    )
-    hits = matched.groupBy("doc_key").agg(
-        F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
-    return probed.where("n_words IS NOT NULL"), store(hits)
+    return probed.where("n_words IS NOT NULL"), matched
+
+
+def _items_hit(hits: DataFrame, item_windows: DataFrame, windows: DataFrame) -> DataFrame:
+    """For each `doc_key`, the sorted `item_ids` of its item sets. Any one window spells a set."""
+    examples = store(windows.groupBy("item_set").agg(F.min("words").alias("words")))
+    members = store(join_lookup(item_windows, examples, ["words"]).select("item_set", "item_id"))
+    item_sets = hits.select("doc_key", F.explode("item_sets").alias("item_set"))
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    return join_lookup(item_sets, members, ["item_set"]).groupBy("doc_key").agg(item_ids)
 
 
 def _words(text: pa.Array) -> Words:

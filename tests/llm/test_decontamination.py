@@ -50,6 +50,22 @@ def test_ten_shared_words_hit_and_nine_do_not(spark):
     assert sorted(found.collect()) == [(1, 23, 21, [(1, 11), (12, 23)], ["7"]), (2, 9, 0, [], [])]
 
 
+def test_a_window_that_many_items_share_is_matched_once(spark, monkeypatch):
+    matches, search = [], decontamination._search
+
+    def counting(*arguments):
+        documents, matched = search(*arguments)
+        matches.append(matched.count())
+        return documents, matched
+
+    monkeypatch.setattr(decontamination, "_search", counting)
+    items = [(number, f"{COUNTING} question{number}") for number in range(500)]
+    rows = [(1, COUNTING), (2, f"so {COUNTING} question7")]
+    found = find_contamination(frame(spark, rows), items_of(spark, items)).drop("spans")
+    assert in_order(found.collect()) == in_order(brute_force.contamination(rows, items))
+    assert matches == [3 + 4]
+
+
 def test_only_contaminated_rows_are_dropped_and_all_columns_stay(spark):
     rows = [(1, COUNTING), (1, "clean"), (None, COUNTING), (None, None), (2, "fine"), (2, "fine")]
     docs = frame(spark, rows).withColumns({"doc_key": F.lit(1), "n_hit": F.lit(2)})
