@@ -1,14 +1,18 @@
 """The fare models that are Spark ML pipelines, and so can be saved and loaded by any Spark user."""
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from farebox.errors import NoTrainingRowsError
+from farebox.frames import small_frame
 from farebox.ml.fares import BASELINE_PENALTY
 from farebox.ml.features import FARE_COLUMNS, FARE_FEATURES, FARE_TARGET
 from farebox.ml.linear import Penalty
+from farebox.ml.moments import moments
 from farebox.operators.splits import DEFAULT_SEED
 
 _FARE_OUTPUT = {"labelCol": FARE_TARGET, "predictionCol": "predicted_fare"}
@@ -62,6 +66,28 @@ def fit(stages: Pipeline, train: DataFrame) -> PipelineModel:
     return stages.fit(train)
 
 
+def fit_scaled_regression(stages: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit the stages of `scaled_regression` from one aggregation, where `fit` takes three scans.
+
+    Scaling and least squares depend on the rows only through their means and covariance. Spark sums
+    these over all rows, and the stages are fitted on the sigma points, which gives the same model.
+    """
+    summary = moments(train, FARE_COLUMNS)
+    if not summary.count:
+        raise NoTrainingRowsError
+    assembler, scaler, regression = stages.getStages()
+    points = summary.sigma_points()
+    # The scaler takes sample deviations, whose correction must be that of the rows, not the points.
+    stretch = math.sqrt((1 - 1 / len(points)) * summary.count / max(summary.count - 1, 1))
+    schema = ", ".join(f"{name} double" for name in FARE_COLUMNS)
+    as_population, as_sample = (
+        assembler.transform(small_frame(train.sparkSession, values.tolist(), schema).coalesce(1))
+        for values in (points, summary.mean + stretch * (points - summary.mean))
+    )
+    scaling = scaler.fit(as_sample)
+    return PipelineModel([assembler, scaling, regression.fit(scaling.transform(as_population))])
+
+
 def fit_forest(train: DataFrame) -> PipelineModel:
     """Fit `fare_forest`, to the same trees however the rows are stored.
 

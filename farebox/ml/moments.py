@@ -54,6 +54,13 @@ class Moments:
         offset = np.array([1.0, *(self.mean - centre)])
         return self.count * (np.outer(offset, offset) + np.pad(self.covariance, (1, 0)))
 
+    def sigma_points(self) -> np.ndarray:
+        """Two points per column that together have these means and this population covariance."""
+        scale = np.where(self.deviation > 0, self.deviation, 1.0)
+        variances, axes = np.linalg.eigh(self.covariance / np.outer(scale, scale))
+        reach = (axes * np.sqrt(len(self.columns) * np.maximum(variances, 0))).T * self.deviation
+        return self.mean + np.concatenate([reach, -reach])
+
 
 def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of numeric columns that hold no nulls."""

@@ -38,8 +38,12 @@ PHASES_PER_EPOCH = 2
 # Hashing fills shards unevenly, so they are planned smaller than the most steps between averages.
 MAX_STEPS_PER_SHARD = 500
 _PLANNED_STEPS_PER_SHARD = 400
-# Beyond this many shards, a task learns several, one after the other.
+# Rows are dealt into a lane per shard, but no more lanes than this; each then holds several shards.
 _MAX_TASKS = 20_000
+# Starting a task costs more than learning a shard, so a task takes up to this many lanes.
+_LANES_PER_TASK = 32
+# This many shards take their steps together; more would not fit the processor's cache.
+_STACKED_SHARDS = 8
 # The weights of this many tasks, some megabytes, are added up without a further shuffle.
 _MAX_COLLECTED_TASKS = 256
 
@@ -112,17 +116,16 @@ def train_network(
     train_rows = parts[False].count
     schedule = Schedule.for_rows(train_rows, epochs, batch_size)
     scaler = Standardizer.of(Moments.total(FARE_COLUMNS, parts.values()))
-    scaled = [scaler.scale(name).cast("float").alias(name) for name in FARE_COLUMNS]
-    share = F.pmod(F.xxhash64("row_id"), F.lit(schedule.phases_per_epoch)).alias("share")
-    examples = train_test(rows)[0].select("row_id", *scaled, share)
+    examples = _examples(train_test(rows)[0], scaler, schedule)
 
     weights = perceptron.initial_weights(LAYER_SIZES, schedule.seed)
     error_sums = np.zeros((schedule.epochs, len(perceptron.ERROR_SUMS)))
+    tasks = _task_count(schedule, rows.sparkSession.sparkContext.defaultParallelism)
     with scratch_folder(rows.sparkSession) as folder:
         examples = parquet.overwrite(examples, f"{folder}/examples", "share")
         for phase in range(schedule.epochs * schedule.phases_per_epoch):
             task = _shard_task(weights, schedule, phase)
-            if learned := _combine_shards(_shards(examples, schedule, phase), task, schedule):
+            if learned := _combine_shards(_shards(examples, schedule, phase, tasks), task, tasks):
                 sums, weights = learned
                 error_sums[phase // schedule.phases_per_epoch] += sums
 
@@ -136,45 +139,73 @@ def train_network(
     return Training(FareNetwork(scaler, weights.tolist()), train_rows, schedule, history)
 
 
-def _shards(examples: DataFrame, schedule: Schedule, phase: int) -> DataFrame:
-    """The phase's rows in shuffled shards. Every row is in exactly one phase of each epoch."""
+def _examples(train: DataFrame, scaler: Standardizer, schedule: Schedule) -> DataFrame:
+    """Each row's half, and its ten scaled numbers as one value, which is cheaper to shuffle."""
+
+    def packed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            rows = np.column_stack([part[name].to_numpy() for name in FARE_COLUMNS])
+            whole_row = pa.binary(rows.shape[1] * rows.itemsize)
+            values = pa.Array.from_buffers(whole_row, len(rows), [None, pa.py_buffer(rows.ravel())])
+            yield part.drop_columns(FARE_COLUMNS).append_column("example", values.cast(pa.binary()))
+
+    scaled = [scaler.scale(name).cast("float").alias(name) for name in FARE_COLUMNS]
+    share = F.pmod(F.xxhash64("row_id"), F.lit(schedule.phases_per_epoch)).alias("share")
+    schema = train.select("row_id", share, F.lit(b"").alias("example")).schema
+    return train.select("row_id", share, *scaled).mapInArrow(packed, schema)
+
+
+def _task_count(schedule: Schedule, cores: int) -> int:
+    """The fewest tasks that give each core equally many and none more than `_LANES_PER_TASK`."""
+    lanes = min(schedule.shards, _MAX_TASKS)
+    return min(lanes, cores * math.ceil(lanes / (cores * _LANES_PER_TASK)))
+
+
+def _shards(examples: DataFrame, schedule: Schedule, phase: int, tasks: int) -> DataFrame:
+    """The phase's rows in shuffled lanes. Every row is in exactly one phase of each epoch."""
     epoch, share = divmod(phase, schedule.phases_per_epoch)
+    lane = F.pmod(F.hash("draw"), F.lit(min(schedule.shards, _MAX_TASKS)))
     return (
         examples.where(F.col("share") == share)
-        .withColumn("draw", F.xxhash64(F.lit(f"{schedule.seed}:{epoch}"), "row_id"))
-        .repartition(min(schedule.shards, _MAX_TASKS), "draw")
+        .select(F.xxhash64(F.lit(f"{schedule.seed}:{epoch}"), "row_id").alias("draw"), "example")
+        .repartitionById(tasks, lane % tasks)
         .sortWithinPartitions("draw")
-        .select(*FARE_COLUMNS)
+        .select(lane.alias("lane"), "example")
     )
 
 
 def _shard_task(weights: np.ndarray, schedule: Schedule, phase: int) -> Callable:
     """One pass over a task's shards. It yields the error sums, then the weights times their rows.
 
-    The rows stream through, so a task holds only one shard at a time.
+    The rows stream through, so a task holds only a shard per lane and those that it is learning.
     """
     batch_size, steps = schedule.batch_size, schedule.steps_per_shard
     first_rate, last_rate = schedule.rate_at(phase), schedule.rate_at(phase + 1)
+    example = np.dtype((np.float32, len(FARE_COLUMNS)))
+
+    def unpacked(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        rows = part["example"].cast(pa.binary(example.itemsize))
+        start = rows.offset * example.itemsize
+        return part["lane"].to_numpy(), np.frombuffer(rows.buffers()[1], example, len(rows), start)
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (np.column_stack([column.to_numpy() for column in part.columns]) for part in parts)
-        batches = perceptron.mini_batches(blocks, batch_size)
+        shards = perceptron.cut_shards(map(unpacked, parts), MAX_STEPS_PER_SHARD * batch_size)
         rates = np.linspace(first_rate, last_rate, steps, endpoint=False)
         figures = np.zeros(len(perceptron.ERROR_SUMS) + len(weights))
-        while shard := list(islice(batches, MAX_STEPS_PER_SHARD)):
-            learned, sums = perceptron.learn(weights, LAYER_SIZES, shard, rates)
-            figures += np.concatenate([sums, sums[0] * learned])
+        while stack := list(islice(shards, _STACKED_SHARDS)):
+            learned, sums = perceptron.learn(weights, LAYER_SIZES, stack, batch_size, rates)
+            figures += np.hstack([sums, sums[:, :1] * learned]).sum(axis=0)
         yield pa.record_batch({"figures": [figures]})
 
     return run
 
 
 def _combine_shards(
-    shards: DataFrame, task: Callable, schedule: Schedule
+    shards: DataFrame, task: Callable, tasks: int
 ) -> tuple[np.ndarray, np.ndarray] | None:
     """Run the task on every shard; returns the summed errors and the averaged weights, if any."""
     by_task = shards.mapInArrow(task, "figures array<double>")
-    if schedule.shards <= _MAX_COLLECTED_TASKS:
+    if tasks <= _MAX_COLLECTED_TASKS:
         figures = np.array([row.figures for row in by_task.collect()], ndmin=2).sum(axis=0)
     else:
         totals = by_task.select(F.posexplode("figures")).groupBy("pos").sum("col")

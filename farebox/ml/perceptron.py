@@ -1,10 +1,12 @@
 """The arithmetic of a small rectified network, as one task runs it on its share of the rows.
 
-All weights are kept in one flat vector, which makes them easy to send, update and average.
+All weights are kept in one flat vector, which makes them easy to send, update and average. A stack
+of such vectors, with a stack of batches, takes the same step for several shards in one call.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, pairwise, repeat
+from itertools import pairwise
 
 import numpy as np
 
@@ -33,45 +35,57 @@ def gradient(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The mean Huber loss's gradient, and the errors, on rows of features followed by a target."""
     layers = _layers(weights, sizes)
-    *inputs, output = _activations(layers, batch[:, :-1])
-    errors = output - batch[:, -1:]
-    blame = np.clip(errors, -HUBER_THRESHOLD, HUBER_THRESHOLD) / len(batch)
+    *inputs, output = _activations(layers, batch[..., :-1])
+    errors = output - batch[..., -1:]
+    blame = np.clip(errors, -HUBER_THRESHOLD, HUBER_THRESHOLD) / batch.shape[-2]
     slopes = []
     for (matrix, _), seen in zip(reversed(layers), reversed(inputs)):
-        slopes += [blame.sum(axis=0), (seen.T @ blame).ravel()]
-        blame = (blame @ matrix.T) * (seen > 0)
-    return np.concatenate(slopes[::-1]), errors[:, 0]
-
-
-def mini_batches(blocks: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
-    """Recut blocks of rows into batches of `size` rows; only the last one can be smaller."""
-    rest = None
-    for block in blocks:
-        rows = block if rest is None else np.concatenate([rest, block])
-        *whole, rest = np.split(rows, range(size, len(rows), size))
-        yield from whole
-    if rest is not None:
-        yield rest
+        by_weight = seen.swapaxes(-1, -2) @ blame
+        slopes += [blame.sum(axis=-2), by_weight.reshape(*weights.shape[:-1], -1)]
+        if seen is not inputs[0]:
+            back = matrix.swapaxes(-1, -2)
+            blame = blame * back if blame.shape[-1] == 1 else blame @ back
+            blame *= seen > 0
+    return np.concatenate(slopes[::-1], axis=-1), errors[..., 0]
+
+
+def cut_shards(blocks: Iterable[tuple[np.ndarray, np.ndarray]], size: int) -> Iterator[np.ndarray]:
+    """Recut blocks of lane numbers and rows into shards of up to `size` rows of one lane each."""
+    waiting, counts = defaultdict(list), defaultdict(int)
+    for lanes, rows in blocks:
+        for lane in np.unique(lanes).tolist():
+            waiting[lane].append(rows.compress(lanes == lane, axis=0))
+            counts[lane] += len(waiting[lane][-1])
+            if counts[lane] > size:
+                cuts = range(size, counts[lane], size)
+                *whole, rest = np.split(np.concatenate(waiting[lane]), cuts)
+                waiting[lane], counts[lane] = [rest], len(rest)
+                yield from whole
+    for lane in sorted(waiting):
+        yield np.concatenate(waiting.pop(lane))
 
 
 def learn(
-    weights: np.ndarray, sizes: Sequence[int], batches: Iterable[np.ndarray], rates: Sequence[float]
+    weights: np.ndarray,
+    sizes: Sequence[int],
+    shards: Sequence[np.ndarray],
+    batch_size: int,
+    rates: Sequence[float],
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Take one Adam step per batch; returns the new weights and the `ERROR_SUMS` met on the way.
+    """Learn each shard on its own from `weights`; returns the weights and `ERROR_SUMS` of each.
 
-    Batches beyond the end of `rates` are learned at the last rate.
+    There is one Adam step per batch, at the last rate if `rates` has ended. Such small steps cost
+    mostly the calls, so the shards take them together for as long as all have whole batches.
     """
-    weights = weights.astype(np.float32)
-    direction, magnitude = np.zeros_like(weights), np.zeros_like(weights)
-    sums = np.zeros(len(ERROR_SUMS))
-    for step, (batch, rate) in enumerate(zip(batches, chain(rates, repeat(rates[-1]))), start=1):
-        slope, errors = gradient(weights, sizes, batch)
-        sums += len(errors), huber_loss(errors).sum(), np.abs(errors).sum(), errors @ errors
-        direction += (1 - _MOMENTUM) * (slope - direction)
-        magnitude += (1 - _SQUARE_MOMENTUM) * (slope * slope - magnitude)
-        unbiased_rate = float(rate) * (1 - _SQUARE_MOMENTUM**step) ** 0.5 / (1 - _MOMENTUM**step)
-        weights -= unbiased_rate * direction / (np.sqrt(magnitude) + _EPSILON)
-    return weights.astype(np.float64), sums
+    state = np.zeros((3, len(shards), len(weights)), np.float32)
+    state[0] = weights
+    steps = min(map(len, shards)) // batch_size
+    together = np.stack([shard[: steps * batch_size] for shard in shards])
+    sums = _descend(state, sizes, together, batch_size, rates, steps_done=0)
+    for place, shard in enumerate(shards):
+        own, rest = slice(place, place + 1), shard[None, steps * batch_size :]
+        sums[own] += _descend(state[:, own], sizes, rest, batch_size, rates, steps)
+    return state[0].astype(np.float64), sums
 
 
 def huber_loss(errors: np.ndarray) -> np.ndarray:
@@ -79,13 +93,36 @@ def huber_loss(errors: np.ndarray) -> np.ndarray:
     return capped * (np.abs(errors) - capped / 2)
 
 
+def _descend(
+    state: np.ndarray,
+    sizes: Sequence[int],
+    shards: np.ndarray,
+    batch_size: int,
+    rates: Sequence[float],
+    steps_done: int,
+) -> np.ndarray:
+    """Update the weights and Adam's averages of equally long shards; returns their `ERROR_SUMS`."""
+    weights, direction, magnitude = state
+    errors = np.empty(shards.shape[:2])
+    for step, start in enumerate(range(0, shards.shape[1], batch_size), start=steps_done + 1):
+        batch, rate = slice(start, start + batch_size), float(rates[min(step, len(rates)) - 1])
+        slope, errors[:, batch] = gradient(weights, sizes, shards[:, batch])
+        direction += (1 - _MOMENTUM) * (slope - direction)
+        magnitude += (1 - _SQUARE_MOMENTUM) * (slope * slope - magnitude)
+        unbiased_rate = rate * (1 - _SQUARE_MOMENTUM**step) ** 0.5 / (1 - _MOMENTUM**step)
+        weights -= unbiased_rate * direction / (np.sqrt(magnitude) + _EPSILON)
+    terms = np.ones_like(errors), huber_loss(errors), np.abs(errors), errors * errors
+    return np.column_stack([term.sum(axis=1) for term in terms])
+
+
 def _layers(weights: np.ndarray, sizes: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each layer's matrix and biases, as views of the flat vector."""
+    """Each layer's matrix and line of biases, as views of the flat vector."""
     layers, start = [], 0
     for inputs, units in pairwise(sizes):
-        block = weights[start : start + (inputs + 1) * units].reshape(inputs + 1, units)
-        layers.append((block[:-1], block[-1]))
-        start += block.size
+        end = start + (inputs + 1) * units
+        block = weights[..., start:end].reshape(*weights.shape[:-1], inputs + 1, units)
+        layers.append((block[..., :-1, :], block[..., -1:, :]))
+        start = end
     return layers
 
 
@@ -93,5 +130,7 @@ def _activations(layers: list, features: np.ndarray) -> list[np.ndarray]:
     *hidden, (matrix, bias) = layers
     values = [features]
     for hidden_matrix, hidden_bias in hidden:
-        values.append(np.maximum(values[-1] @ hidden_matrix + hidden_bias, 0))
+        sums = values[-1] @ hidden_matrix
+        sums += hidden_bias
+        values.append(np.maximum(sums, np.zeros_like(sums), out=sums))
     return [*values, values[-1] @ matrix + bias]

@@ -89,7 +89,7 @@ def train_scaled_model(
     stages = estimators.scaled_regression()
     with _sampled_model_rows(trips, sample_fraction) as rows:
         train, test = train_test(rows)
-        model = estimators.fit(stages, train)
+        model = estimators.fit_scaled_regression(stages, train)
         held_out = fare_predictions(model.transform(test), F.col("predicted_fare"))
         mark_unfinished(spark, output, "scaled")
         predictions, counts, _ = side_by_side(
