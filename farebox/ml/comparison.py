@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.frames import persisted, small_frame
+from farebox.frames import small_frame
 from farebox.functions.estimates import formula_fare
 from farebox.ml import estimators
 from farebox.ml.fares import fit_baseline, fit_robust
@@ -15,21 +15,25 @@ from farebox.ml.network import train_network
 from farebox.ml.tuning import tune
 from farebox.operators.splits import train_test
 from farebox.session import side_by_side
+from farebox.sources import parquet
+from farebox.sources.workspace import scratch_folder
 
 
 def compare_fare_models(rows: DataFrame) -> DataFrame:
     """Train five models on the same rows and rank them, with the formula, by held-out RMSE.
 
-    The fits run at the same time on one cached copy of the rows, and one pass scores them all.
+    The fits run at the same time on one stored copy of the rows, and one pass scores them all.
+    Parquet is quicker to scan than Spark's cache, and leaves the executors' memory to the forest.
     """
     spark = rows.sparkSession
-    with persisted(rows.select("row_id", *FARE_COLUMNS)) as cached:
-        train, test = train_test(cached)
+    with scratch_folder(spark) as folder:
+        stored = parquet.overwrite(rows.select("row_id", *FARE_COLUMNS), f"{folder}/rows")
+        train, test = train_test(stored)
         test_rows = test.count()
         forest, network, robust, tuned, baseline = side_by_side(
             spark,
             lambda: estimators.fit_forest(train),
-            lambda: train_network(cached).network,
+            lambda: train_network(stored).network,
             lambda: fit_robust(train),
             lambda: tune(train).model,
             lambda: fit_baseline(train),

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from farebox.ml import estimators, network, perceptron
+from farebox.ml import comparison, estimators, network, perceptron
 from farebox.operators.cleaning import clean_trips
 from tests.building import MONDAY, frame, trip
 
@@ -73,3 +73,16 @@ def test_one_aggregation_gives_the_pipeline_that_all_rows_give(spark, count, cha
     assert list(scaling.mean) == approx(list(plain_scaling.mean), rel=1e-9)
     assert list(regression.coefficients) == approx(list(plain_regression.coefficients), abs=1e-8)
     assert regression.intercept == approx(plain_regression.intercept, abs=1e-8)
+
+
+def test_the_comparison_keeps_its_rows_on_storage_and_not_in_the_cache(spark, monkeypatch):
+    seen = []
+
+    def watched(rows) -> network.Training:
+        seen.append((rows.is_cached, bool(rows.inputFiles()), rows.count()))
+        return network.train_network(rows)
+
+    monkeypatch.setattr(comparison, "train_network", watched)
+    lines = comparison.compare_fare_models(varied_trips(spark, 60)).collect()
+    assert seen == [(False, True, 60)]
+    assert [line.test_rows for line in lines] == [12] * 6
